@@ -29,13 +29,13 @@ def run_sql(sql: str, data_dir: str) -> list[tuple]:
         return connection.sql(sql).fetchall()
 
 
-def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
-    """Check column names, column types and rows, in any row order."""
+def assert_matches_sql(df: DataFrame, sql: str, data_dir: str, other_columns: bool = False) -> None:
+    """Check column names, types and rows; with ``other_columns``, only those that the SQL has."""
     described = run_sql(f"DESCRIBE {sql}", data_dir)
-    assert df.dtypes == [
-        (name, _SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in described
-    ]
-    assert_rows(df, run_sql(sql, data_dir))
+    columns = {name: _SPARK_TYPES.get(kind, kind.lower()) for name, kind, *_ in described}
+    stated = df.select(*columns) if other_columns else df
+    assert stated.dtypes == list(columns.items()), f"got {stated.dtypes}, expected {columns}"
+    assert_rows(stated, run_sql(sql, data_dir))
 
 
 def assert_rows(df: DataFrame, expected: Iterable[Sequence]) -> None:

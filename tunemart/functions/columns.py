@@ -20,6 +20,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def sums(names: Iterable[str]) -> list[Column]:
+    """Aggregate each column to its sum, under the same name."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """Combine one or more conditions with AND."""
     return reduce(operator.and_, conditions)

@@ -7,23 +7,25 @@ The comparisons use windows, so they are meant for aggregated cells, whose numbe
 bound, and not for fact rows.
 """
 
-from collections.abc import Sequence
-from itertools import combinations
+from collections.abc import Mapping, Sequence
+from itertools import chain, combinations
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-Level = Sequence[str]
+from tunemart.functions.columns import named, sums
+
+Level = tuple[str, ...]
 
 
 def hierarchy_levels(path: Sequence[str]) -> list[Level]:
     """Every level of a hierarchy from its top down, without the grand total."""
-    return [path[:depth] for depth in range(1, len(path) + 1)]
+    return [tuple(path[:depth]) for depth in range(1, len(path) + 1)]
 
 
 def cube_levels(attributes: Sequence[str]) -> list[Level]:
-    """Every combination of the attributes, without the grand total."""
-    sizes = range(1, len(attributes) + 1)
+    """Every combination of the attributes, the grand total first."""
+    sizes = range(len(attributes) + 1)
     return [level for size in sizes for level in combinations(attributes, size)]
 
 
@@ -37,25 +39,51 @@ def hierarchy_depth(path: Sequence[str]) -> Column:
     return (len(path) - F.bit_count("rolled_up")).alias("depth")
 
 
-def group_once_per_cell(
+def total_once_per_cell(
     links: DataFrame,
-    attributes: Sequence[str],
     levels: Sequence[Level],
     entities: Sequence[Sequence[str]],
-) -> GroupedData:
-    """Group many-to-many links so that an entity counts once in a cell, however many reach it.
+    totals: Mapping[str, Column],
+) -> DataFrame:
+    """Total many-to-many links so that an entity counts once in a cell, however many lead there.
+
+    The longest level holds all the attributes. Each entity is given as its key followed by its
+    measures. ``totals`` are counts and sums of those columns, and see one row per entity and cell,
+    in which the other entities' columns are null.
 
-    Each entity is given as its key and its measures. A cell's group has one row per distinct
-    entity, in which the other entities' columns are null: count keys and sum measures over it.
-    Entities are part of the shuffle key, so a large cell is spread over all tasks.
+    Links are not copied to every level, which would multiply the shuffle. They are reduced to one
+    row per entity and finest cell, so even the busiest entity has no more rows than the result.
+    Sorting those rows shows at which levels each is its entity's first, and only the sums over
+    equal rows are then spread to these levels.
     """
-    entity_columns = [name for entity in entities for name in entity]
-    grouping_sets = [[*entity, *level] for level in levels for entity in entities]
-    level_bits = F.grouping_id().bitwiseAND(2 ** len(attributes) - 1).cast("int")
+    attributes = max(levels, key=len)
+    bits = {name: 2**place for place, name in enumerate(reversed(attributes))}
+    own_rows = Window.partitionBy(*(key for key, *_ in entities))
+
+    def level_if_first(level: Level) -> Column:
+        number = F.lit(sum(bit for name, bit in bits.items() if name not in level))
+        if level == attributes:
+            return number
+        # Levels that start alike share one sort.
+        order = max((other for other in levels if other[: len(level)] == level), key=len)
+        cell = F.struct(number, *level)
+        return F.when(~F.equal_null(cell, F.lag(cell).over(own_rows.orderBy(*order))), number)
+
+    members = [
+        F.when(F.col("rolled_up").bitwiseAND(bits[name]) == 0, F.col(name)).alias(name)
+        for name in attributes
+    ]
     return (
-        links.groupingSets(grouping_sets, *entity_columns, *attributes)
-        .agg(level_bits.alias("rolled_up"))
-        .groupBy("rolled_up", *attributes)
+        links.groupingSets(
+            [[*entity, *attributes] for entity in entities], *chain(*entities), *attributes
+        )
+        .agg(F.grouping_id())
+        .withColumn("_levels", F.array([level_if_first(level) for level in levels]))
+        .groupBy("_levels", *attributes)
+        .agg(*named(totals))
+        .withColumn("rolled_up", F.explode(F.array_compact("_levels")))
+        .groupBy("rolled_up", *members)
+        .agg(*sums(totals))
     )
 
 

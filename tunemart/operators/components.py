@@ -1,20 +1,28 @@
 """Connected components by randomised contraction.
 
-In each step every node merges into the member of its neighbourhood, itself included, with the
-lowest hash. That removes a constant share of the nodes whatever the graph's shape, so even a long
-chain takes a logarithmic number of steps, each on a smaller table than the last. See Bögeholz,
-Brand and Todor, "In-database connected component analysis" (ICDE 2020).
+In each step every node merges into the node with the lowest hash that it is seen to be connected
+to within one batch of edges, which covers at least its neighbours. That removes a constant share
+of the nodes whatever the graph's shape, so even a long chain takes a logarithmic number of steps,
+each on a smaller table than the last. See Bögeholz, Brand and Todor, "In-database connected
+component analysis" (ICDE 2020).
 """
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.operators.joins import lookup
+from tunemart.operators.passes import ship_with_tasks
 from tunemart.sources.scratch import materialize
 
+ship_with_tasks(__name__)
+
 
 def connected_components(edges: DataFrame, source: str, target: str) -> DataFrame:
-    """Return ``node`` and ``component`` for every node that has an edge to another node.
+    """Return ``node`` and ``component`` for every bigint node that has an edge to another node.
 
     A component is named after one of its nodes, the same one on every run.
     """
@@ -41,10 +49,24 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
-    hash_a, hash_b = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(hash_a <= hash_b, F.col("a")).otherwise(F.col("b")).alias("winner"),
-        F.least(hash_a, hash_b).alias("hash"),
+    hashed = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end) for end in ("a", "b")))
+    offers = hashed.mapInArrow(
+        partial(map, _offer_winners), "node bigint, winner bigint, hash bigint"
     )
     return materialize(offers.groupBy("node").agg(F.min_by("winner", "hash").alias("component")))
+
+
+def _offer_winners(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Offer each node the lowest-hashed node that this batch's edges connect it to."""
+    a, b, hash_a, hash_b = (column.to_numpy() for column in batch.columns)
+    ends = np.concatenate([a, b])
+    # The hash of one 64-bit value never collides, so it can stand for the node.
+    hashes, firsts, ranks = np.unique([hash_a, hash_b], return_index=True, return_inverse=True)
+    winners, pairs = np.arange(len(hashes)), ranks.reshape(2, -1)
+    while (pairs[0] != pairs[1]).any():
+        np.minimum.at(winners, pairs.max(axis=0), pairs.min(axis=0))
+        while (winners != winners[winners]).any():
+            winners = winners[winners]
+        pairs = winners[pairs]
+    nodes = ends[firsts]
+    return pa.record_batch({"node": nodes, "winner": nodes[winners], "hash": hashes[winners]})

@@ -2,12 +2,16 @@
 
 import math
 from collections.abc import Sequence
+from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunemart.functions.columns import named
 from tunemart.functions.numbers import finite
-from tunemart.operators.medians import exact_medians
+from tunemart.operators.medians import exact_medians, stack_features
+from tunemart.session import side_by_side
+from tunemart.sources.literals import small_table
 
 # Values within 1/64 of a bandwidth are pooled at their mean, and a kernel is cut off 10
 # bandwidths out. Together this moves a density by less than 0.2% of the curve's peak.
@@ -17,36 +21,36 @@ _KERNEL_REACH = 10
 
 def histograms(df: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFrame:
     """Count each column's values in equal-width bins, even empty ones, with mean and median."""
-    numbers = _finite_columns(df, columns)
-    medians = [F.lit(median).cast("double") for median in exact_medians(numbers, columns).values()]
-    values = _stacked(numbers)
+    spark, values = df.sparkSession, _finite_values(df, columns)
     margin = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
-    ranges = _settled(
-        values.groupBy("feature").agg(
-            (F.min("value") - margin).alias("low"),
-            (F.max("value") + margin).alias("high"),
-            F.avg("value").alias("mean"),
-        )
+    extent = {
+        "low": F.min("value") - margin,
+        "high": F.max("value") + margin,
+        "mean": F.avg("value"),
+    }
+    medians, ranges = side_by_side(
+        spark, lambda: exact_medians(values), lambda: _summary(values, extent)
     )
+
     low, width = F.col("low"), F.col("high") - F.col("low")
     bin_of_value = F.least(
         F.floor(F.try_divide(F.col("value") - low, width) * bins), F.lit(bins - 1)
     )
-    counts = (
-        values.join(F.broadcast(ranges), "feature")
-        .groupBy("feature", bin_of_value.cast("int").alias("bin"))
-        .count()
-    )
+    counts = values.join(ranges, "feature").groupBy("feature", bin_of_value.alias("bin")).count()
     return (
-        ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+        ranges.join(
+            small_table(spark, medians.items(), {"feature": "string", "median": "double"}),
+            "feature",
+        )
+        .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
         .join(counts, ["feature", "bin"], "left")
         .select(
-            F.lit(list(columns))[F.col("feature")].alias("feature"),
+            "feature",
             "bin",
             (low + F.col("bin") * width / bins).alias("bin_start"),
             F.coalesce("count", F.lit(0)).alias("n_values"),
             "mean",
-            F.array(medians)[F.col("feature")].alias("median"),
+            "median",
         )
     )
 
@@ -56,47 +60,38 @@ def densities(df: DataFrame, columns: Sequence[str], points: int = 200) -> DataF
 
     Close values are pooled first, so the kernel is evaluated per pool and not per row.
     """
-    values = _stacked(_finite_columns(df, columns))
-    grids = _settled(
-        values.groupBy("feature")
-        .agg(
-            F.min("value").alias("low"),
-            (F.max("value") - F.min("value")).alias("width"),
-            (F.stddev_samp("value") * F.count("*") ** -0.2).alias("bandwidth"),
-            F.count("*").alias("n"),
-        )
-        .where(F.col("width") > 0)
-    )
-    value, low, width, bandwidth = map(F.col, ("value", "low", "width", "bandwidth"))
+    values = _finite_values(df, columns)
+    extent = {
+        "low": F.min("value"),
+        "width": F.max("value") - F.min("value"),
+        "bandwidth": F.stddev_samp("value") * F.count("*") ** -0.2,
+        "n": F.count("*"),
+    }
+    value, low, width, bandwidth, n = map(F.col, ("value", *extent))
+    grids = _summary(values, extent).where(width > 0)
     pools = (
-        values.join(F.broadcast(grids), "feature")
-        .groupBy("feature", F.floor((value - low) / bandwidth * _POOLS_PER_BANDWIDTH).alias("pool"))
+        values.join(grids, "feature")
+        .groupBy(*grids.columns, F.floor((value - low) / bandwidth * _POOLS_PER_BANDWIDTH))
         .agg(F.avg("value").alias("value"), F.count("*").alias("size"))
     )
+
     last = points - 1
     x = low + F.col("point") * width / last
     nearest, reach = (value - low) / width * last, _KERNEL_REACH * bandwidth / width * last
     in_reach = F.sequence(
-        F.greatest(F.floor(nearest - reach), F.lit(0)).cast("int"),
-        F.least(F.ceil(nearest + reach), F.lit(last)).cast("int"),
+        F.greatest(F.floor(nearest - reach), F.lit(0)),
+        F.least(F.ceil(nearest + reach), F.lit(last)),
     )
     heights = (
-        pools.join(F.broadcast(grids), "feature")
-        .withColumn("point", F.explode(in_reach))
+        pools.withColumn("point", F.explode(in_reach))
         .groupBy("feature", "point")
         .agg(F.sum(F.col("size") * F.exp(-(((x - value) / bandwidth) ** 2) / 2)).alias("height"))
     )
-    density = F.coalesce("height", F.lit(0.0)) / (F.col("n") * bandwidth * math.sqrt(2 * math.pi))
+    density = F.coalesce("height", F.lit(0.0)) / (n * bandwidth * math.sqrt(2 * math.pi))
     return (
         grids.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(last))))
         .join(heights, ["feature", "point"], "left")
-        .select(
-            F.lit(list(columns))[F.col("feature")].alias("feature"),
-            "point",
-            x.alias("x"),
-            "bandwidth",
-            density.alias("density"),
-        )
+        .select("feature", "point", x.alias("x"), "bandwidth", density.alias("density"))
     )
 
 
@@ -105,14 +100,13 @@ def approx_quantiles(
 ) -> DataFrame:
     """Sketch percentiles in one pass, their ranks off by about ``1 / accuracy`` at most."""
     found = F.approx_percentile("value", [percent / 100 for percent in percents], accuracy)
-    sketched = _stacked(_finite_columns(df, columns)).groupBy("feature").agg(
-        F.count("*").alias("n_values"), found.alias("found")
-    )
-    return sketched.select("feature", "n_values", F.posexplode("found")).select(
-        F.lit(list(columns))[F.col("feature")].alias("feature"),
-        F.lit(list(percents))[F.col("pos")].alias("percent"),
-        "n_values",
-        F.col("col").alias("value"),
+    quantiles = F.inline(F.arrays_zip(F.lit(list(percents)), "found")).alias("percent", "value")
+    return (
+        _finite_values(df, columns)
+        .groupBy("feature")
+        .agg(F.count("*").alias("n_values"), found.alias("found"))
+        .select("feature", "n_values", quantiles)
+        .select("feature", "percent", "n_values", "value")
     )
 
 
@@ -122,30 +116,27 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     r = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     measured = (
-        df.select(F.array([finite(name) for name in names]).alias("values"))
-        .select(F.posexplode("values").alias("a", "x"), "values")
-        .select("a", "x", F.posexplode("values").alias("b", "y"))
+        df.select(F.transform(F.array(names), finite).alias("values"))
+        .select(F.posexplode_outer("values").alias("a", "x"), "values")
+        .select("a", "x", F.posexplode_outer("values").alias("b", "y"))
         .where((F.col("a") < F.col("b")) & F.isnotnull("x") & F.isnotnull("y"))
         .groupBy("a", "b")
         .agg(F.count("*").alias("n_rows"), F.when(varies, finite(r)).alias("r"))
     )
-    pairs = df.sparkSession.range(1).select(F.posexplode(F.lit(names)).alias("a", "column_a"))
-    pairs = pairs.select("*", F.posexplode(F.lit(names)).alias("b", "column_b")).where("a < b")
-    return pairs.join(measured, ["a", "b"], "left").select(
-        "column_a", "column_b", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "r"
+    pairs = [(*first, *second) for first, second in combinations(enumerate(names), 2)]
+    schema = {"a": "int", "column_a": "string", "b": "int", "column_b": "string"}
+    return (
+        small_table(df.sparkSession, pairs, schema)
+        .join(measured, ["a", "b"], "left")
+        .select("column_a", "column_b", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "r")
     )
 
 
-def _finite_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select([finite(name).alias(name) for name in columns])
-
-
-def _stacked(numbers: DataFrame) -> DataFrame:
-    """One row per non-null cell: ``feature``, the column's index, and ``value``."""
-    cells = F.posexplode(F.array(numbers.columns)).alias("feature", "value")
-    return numbers.select(cells).where(F.isnotnull("value"))
+def _finite_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return stack_features(df, columns).where(F.isnotnull(finite("value")))
 
 
-def _settled(per_feature: DataFrame) -> DataFrame:
-    """Compute a summary of one row per column now, so that its several uses share one scan."""
-    return per_feature.sparkSession.createDataFrame(per_feature.toArrow(), per_feature.schema)
+def _summary(values: DataFrame, measures: dict[str, Column]) -> DataFrame:
+    """Compute one row per feature now, so that its several uses share one scan."""
+    summary = values.groupBy("feature").agg(*named(measures))
+    return small_table(values.sparkSession, summary.collect(), dict(summary.dtypes))

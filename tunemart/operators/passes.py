@@ -2,7 +2,7 @@
 
 import sys
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -10,38 +10,40 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The sums of up to this many tasks are fetched as they are; more are first added up in a shuffle.
+MAX_UNMERGED_TASKS = 64
+
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions with the tasks that call them, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache a table for a block. Its lineage stays, so that lost partitions are recomputed."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
+class Passes:
+    """Caches a table for a ``with`` block. Its lineage stays, so lost partitions are recomputed."""
+
+    def __init__(self, table: DataFrame) -> None:
+        self.table = table
 
+    def __enter__(self) -> Self:
+        self._has_many_tasks = self.table.persist().rdd.getNumPartitions() > MAX_UNMERGED_TASKS
+        return self
 
-def sum_over_batches(
-    df: DataFrame, summarize: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
-) -> np.ndarray:
-    """Add up the arrays that ``summarize`` makes of each batch of rows.
+    def __exit__(self, *_error: object) -> None:
+        self.table.unpersist()
 
-    Tasks sum their own batches and a shuffle sums the tasks, so one array of ``shape`` comes back
-    however large the table is.
-    """
+    def sum(
+        self, summarize: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+    ) -> np.ndarray:
+        """Add up the arrays of ``shape`` that ``summarize`` makes of each batch of rows."""
 
-    def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        amounts = sum(map(summarize, batches), np.zeros(shape)).ravel()
-        slots = np.flatnonzero(amounts)
-        yield pa.record_batch({"slot": slots, "amount": amounts[slots]})
+        def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            amounts = sum(map(summarize, batches), np.zeros(shape)).ravel()
+            slots = np.flatnonzero(amounts)
+            yield pa.record_batch({"slot": slots, "amount": amounts[slots]})
 
-    partial_sums = df.mapInArrow(sum_task, "slot bigint, amount double")
-    sums = partial_sums.groupBy("slot").agg(F.sum("amount").alias("amount")).toArrow()
-    total = np.zeros(shape)
-    total.flat[sums["slot"].to_numpy()] = sums["amount"].to_numpy()
-    return total
+        sums = self.table.mapInArrow(sum_task, "slot bigint, amount double")
+        if self._has_many_tasks:
+            sums = sums.groupBy("slot").agg(F.sum("amount"))
+        slots, amounts = (column.to_numpy() for column in sums.toArrow().columns)
+        return np.bincount(slots, amounts, np.prod(shape)).reshape(shape)

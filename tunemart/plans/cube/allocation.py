@@ -107,7 +107,9 @@ def _credits(warehouse: Tables, *song_columns: ColumnOrName) -> DataFrame:
             F.bool_or(role == FEATURED).alias("is_featured"),
         )
     )
-    head_counts = credits.groupBy("song_id").agg(F.count("*").alias("n_artists"))
+    # Reading both flags keeps this branch's shuffle equal to the other's, so Spark runs it once.
+    n_artists = F.count(F.col("is_primary") | F.col("is_featured"))
+    head_counts = credits.groupBy("song_id").agg(n_artists.alias("n_artists"))
     songs = warehouse["song_fact"].select("song_id", "stream_1month", *song_columns)
     return lookup(credits, songs.join(head_counts, "song_id"), "song_id", "drop")
 

@@ -6,18 +6,19 @@ than their total.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunemart.functions.columns import named
 from tunemart.functions.dates import key_month, month_name
 from tunemart.operators.cells import (
+    Level,
     cube_levels,
-    group_once_per_cell,
     hierarchy_depth,
     hierarchy_levels,
+    total_once_per_cell,
 )
 from tunemart.operators.joins import lookup, union_all
-from tunemart.operators.rows import spread
 from tunemart.plans.cube.measures import song_measures
 from tunemart.plans.star import (
     UNKNOWN_PLACE,
@@ -44,26 +45,24 @@ def artist_bridge_cube(
 
     The grand total comes from the songs alone, so it also covers songs without links.
     """
-    links = with_song(spread(warehouse["song_artist"]), warehouse, "stream_1month", "duration")
+    links = with_song(warehouse["song_artist"], warehouse, "stream_1month", "duration")
     links = with_artist(links, warehouse, "name", "gender", "is_group")
-    cells = group_once_per_cell(links, attributes, cube_levels(attributes), [(*_SONG, "duration")])
-    everything = warehouse["song_fact"].withColumn("rolled_up", F.lit(2 ** len(attributes) - 1))
-    return union_all(
-        groups.agg(*song_measures()) for groups in (cells, everything.groupBy("rolled_up"))
-    )
+    _, *levels = cube_levels(attributes)
+    cells = total_once_per_cell(links, levels, [(*_SONG, "duration")], song_measures())
+    all_songs = warehouse["song_fact"].withColumn("rolled_up", F.lit(len(levels)))
+    return union_all([cells, all_songs.groupBy("rolled_up").agg(*named(song_measures()))])
 
 
 def geography_hierarchy_rollup(warehouse: Tables) -> DataFrame:
     """Count songs, artists and streams at every depth of the birth and the current geography."""
-    links = with_song(spread(warehouse["song_artist"]), warehouse, "stream_1month")
+    links = with_song(warehouse["song_artist"], warehouse, "stream_1month")
     placed = (
         lookup(links, _both_places(warehouse, *GEOGRAPHY_NAMES), "artist_id", "drop")
         .unpivot([*_SONG, *_ARTIST], ["birth", "current"], "geo_role", "place")
         .select(*_SONG, *_ARTIST, "geo_role", "place.*")
     )
-    attributes = ("geo_role", *GEOGRAPHY_PATH)
     levels = [("geo_role", *level) for level in hierarchy_levels(GEOGRAPHY_PATH)]
-    cells = group_once_per_cell(placed, attributes, levels, [_SONG, _ARTIST]).agg(*_reach())
+    cells = _songs_and_artists(placed, levels)
     return cells.select(
         "geo_role", hierarchy_depth(GEOGRAPHY_PATH), *GEOGRAPHY_PATH, "songs", "artists", "streams"
     )
@@ -79,7 +78,7 @@ def birth_to_current_region(warehouse: Tables) -> DataFrame:
     links = with_song(links_in_role(warehouse), warehouse, "stream_1month")
     links = lookup(links, moves, "artist_id", "drop")
     move = ("birth_region", "current_region")
-    cells = group_once_per_cell(links, move, [move], [_SONG, _ARTIST]).agg(*_reach())
+    cells = _songs_and_artists(links, [move])
     return cells.select(*move, "artists", "songs", "streams")
 
 
@@ -96,8 +95,7 @@ def monthly_streams_by_place(warehouse: Tables, keep_unnamed: bool = False) -> D
     is_region = F.col("rolled_up") == 0
     member = F.coalesce(F.when(is_region, F.col("region")).otherwise(F.col("country")), F.lit(""))
     return (
-        group_once_per_cell(links, path, [path, path[:-1]], [_SONG])
-        .agg(F.sum("stream_1month").alias("streams"))
+        total_once_per_cell(links, [path, path[:-1]], [_SONG], {"streams": F.sum("stream_1month")})
         .where(~member.isin([UNKNOWN_PLACE] if keep_unnamed else [UNKNOWN_PLACE, ""]))
         .select(
             month_name(F.col("month")).alias("month_name"),
@@ -120,9 +118,10 @@ def _both_places(warehouse: Tables, *levels: str) -> DataFrame:
     return birth.join(current, "artist_id")
 
 
-def _reach() -> list[Column]:
-    return [
-        F.count("song_id").alias("songs"),
-        F.count("artist_id").alias("artists"),
-        F.sum("stream_1month").alias("streams"),
-    ]
+def _songs_and_artists(links: DataFrame, levels: Sequence[Level]) -> DataFrame:
+    totals = {
+        "songs": F.count("song_id"),
+        "artists": F.count("artist_id"),
+        "streams": F.sum("stream_1month"),
+    }
+    return total_once_per_cell(links, levels, [_SONG, _ARTIST], totals)

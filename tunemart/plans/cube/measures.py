@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunemart.functions.columns import named, sums
 from tunemart.functions.dates import key_date, key_month, key_year, month_name, season, weekday_name
-from tunemart.operators.cells import hierarchy_depth, rolled_up
+from tunemart.operators.cells import cube_levels, hierarchy_depth, rolled_up, total_once_per_cell
 from tunemart.operators.joins import lookup, union_all
-from tunemart.plans.star import with_category
+from tunemart.plans.star import with_category, with_song
 from tunemart.sources.catalog import Tables
 
 SONG_MEASURES = ("songs", "streams", "duration")
@@ -16,13 +17,9 @@ CUBE_ATTRIBUTES = ("year", "melody_cat", "lyrics_cat", "explicit")
 DATE_PATH = ("year", "season", "month", "date_id")
 
 
-def song_measures() -> list[Column]:
+def song_measures() -> dict[str, Column]:
     """Aggregate rows that each stand for one song to :data:`SONG_MEASURES`."""
-    return [
-        F.count("*").alias("songs"),
-        F.sum("stream_1month").alias("streams"),
-        F.sum("duration").alias("duration"),
-    ]
+    return {"songs": F.count("*"), "streams": F.sum("stream_1month"), "duration": F.sum("duration")}
 
 
 def with_calendar(rows: DataFrame) -> DataFrame:
@@ -49,50 +46,41 @@ def cube_measures(
     ``where`` slices the cube by any of the same attributes.
     """
     songs = with_category(with_calendar(warehouse["song_fact"]), warehouse).where(where)
-    return (
-        _finest_cells(songs, warehouse["song_artist"], attributes)
+    song_cells = (
+        songs.groupBy(*attributes)
+        .agg(*named(song_measures()))
         .cube(*attributes)
-        .agg(rolled_up(), *_merged_measures())
-        .select("rolled_up", *attributes, *SONG_MEASURES, "artists")
+        .agg(rolled_up(), *sums(SONG_MEASURES))
+    )
+    links = lookup(warehouse["song_artist"], songs, "song_id", "drop")
+    artist_cells = total_once_per_cell(
+        links, cube_levels(attributes), [["artist_id"]], {"artists": F.count("*")}
     )
+    return _merged(song_cells, artist_cells, ["rolled_up", *attributes])
 
 
 def album_measures(warehouse: Tables) -> DataFrame:
     """Compute all four measures for every album that has a song."""
-    albums = (
-        _finest_cells(warehouse["song_fact"], warehouse["song_artist"], ["album_id"])
-        .groupBy("album_id")
-        .agg(*_merged_measures())
-    )
-    return lookup(albums, warehouse["dim_album"], "album_id").select(
-        "album_id", "id_album", "album_name", *SONG_MEASURES, "artists"
+    song_cells = warehouse["song_fact"].groupBy("album_id").agg(*named(song_measures()))
+    links = with_song(warehouse["song_artist"], warehouse, "album_id")
+    artist_cells = links.groupBy("album_id").agg(F.count_distinct("artist_id").alias("artists"))
+    albums = lookup(
+        _merged(song_cells, artist_cells, ["album_id"]), warehouse["dim_album"], "album_id"
     )
+    return albums.select("album_id", "id_album", "album_name", *SONG_MEASURES, "artists")
 
 
 def date_hierarchy_rollup(warehouse: Tables) -> DataFrame:
     """Total the songs at every depth of year, season, month and date, and overall."""
     return (
-        with_calendar(warehouse["song_fact"].groupBy("date_id").agg(*song_measures()))
+        with_calendar(warehouse["song_fact"].groupBy("date_id").agg(*named(song_measures())))
         .rollup(*DATE_PATH)
-        .agg(rolled_up(), *(F.sum(name).alias(name) for name in SONG_MEASURES))
+        .agg(rolled_up(), *sums(SONG_MEASURES))
         .select(hierarchy_depth(DATE_PATH), *DATE_PATH, *SONG_MEASURES)
     )
 
 
-def _finest_cells(songs: DataFrame, links: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """One row of song measures per cell, and one row per cell and artist.
-
-    Only these rows are copied to the coarser levels, and links never multiply a song's measures.
-    """
-    linked = lookup(links.select("song_id", "artist_id"), songs, "song_id", "drop")
-    return union_all(
-        [
-            songs.groupBy(*attributes).agg(*song_measures()),
-            linked.select(*attributes, "artist_id").distinct(),
-        ]
-    )
-
-
-def _merged_measures() -> list[Column]:
-    sums = [F.sum(name).alias(name) for name in SONG_MEASURES]
-    return [*sums, F.count_distinct("artist_id").alias("artists")]
+def _merged(song_cells: DataFrame, artist_cells: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Songs are measured apart from their links, which would multiply them."""
+    cells = union_all([song_cells.withColumn("artists", F.lit(0)), artist_cells])
+    return cells.groupBy(*key).agg(*sums([*SONG_MEASURES, "artists"]))

@@ -37,12 +37,12 @@ def refresh_reports(
         "explicit_topic_trends": lambda: trends.explicit_topic_trends(source, target[FLAGS]),
     }
     needed = {*reports, FLAGS} if set(reports) & set(FLAG_REPORTS) else set(reports)
+
+    def refresh(name: str) -> tuple[str, DataFrame]:
+        return name, write_table_once(spark, target.location(name), run_id, builders[name])
+
     stored: dict[str, DataFrame] = {}
     for wave in (WAREHOUSE_REPORTS, FLAG_REPORTS):
-        tasks = {
-            name: partial(write_table_once, spark, target.location(name), run_id, builders[name])
-            for name in wave
-            if name in needed
-        }
-        stored |= side_by_side(spark, tasks)
+        tasks = (partial(refresh, name) for name in wave if name in needed)
+        stored.update(side_by_side(spark, *tasks))
     return stored

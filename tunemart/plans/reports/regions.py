@@ -7,7 +7,7 @@ artist reaches those joins as a few rows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.functions.columns import named
+from tunemart.functions.columns import named, sums
 from tunemart.functions.dates import key_month, season
 from tunemart.functions.numbers import rounded_percentage, rounded_ratio
 from tunemart.operators.cells import peer_total, running_total
@@ -32,7 +32,7 @@ def summer_winter_score(warehouse: Tables) -> DataFrame:
         with_place(per_artist, warehouse, "current", "region")
         .where(F.isnotnull("region"))
         .groupBy("region")
-        .agg(*(F.sum(name).alias(name) for name in totals))
+        .agg(*sums(totals))
         .withColumn("song_score", rounded_ratio("summer_songs", "winter_songs"))
         .withColumn("stream_score", rounded_ratio("summer_streams", "winter_streams"))
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunemart.functions.columns import sums
 from tunemart.functions.dates import key_date, key_month, month_name, weekday_name
 from tunemart.functions.numbers import (
     ceiling_percentage,
@@ -64,7 +65,7 @@ def artist_trend_stats(warehouse: Tables, flags: DataFrame) -> DataFrame:
     per_artist = (
         lookup(links_in_role(warehouse, FEATURED), per_song, "song_id", "drop")
         .groupBy("artist_id")
-        .agg(*(F.sum(name).alias(name) for name in counts))
+        .agg(*sums(counts))
     )
     songs, hits, flops = map(wide, counts)
     return with_artist(per_artist, warehouse, "name").select(
@@ -165,6 +166,6 @@ def _careers(links: DataFrame) -> DataFrame:
         .agg(
             F.min_by("n", "date_id").alias("debut_songs"),
             F.min_by("total", "date_id").alias("debut_streams"),
-            *(F.sum(name).alias(name) for name in MOMENTS),
+            *sums(MOMENTS),
         )
     )

@@ -54,11 +54,12 @@ def discover_featured_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_artist_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artist dimension of listed artists and discovered guests, with both geography keys."""
     listed, matches = _listed_and_matches(Catalog(spark, data_dir))
-    parts = {
-        "roster": lambda: artists.artist_roster(listed, credits.guests(matches)),
-        "geography": lambda: artists.geography_dim(listed),
-    }
-    return artists.artist_dim(**side_by_side(spark, parts)).select(
+    roster, geography = side_by_side(
+        spark,
+        lambda: artists.artist_roster(listed, credits.guests(matches)),
+        lambda: artists.geography_dim(listed),
+    )
+    return artists.artist_dim(roster, geography).select(
         "artist_id", "is_stub", "id_author", "name", "gender", "current_geo_id", "birth_geo_id"
     )
 
@@ -68,11 +69,12 @@ def build_song_artist_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Catalog(spark, data_dir)
     listed, matches = _listed_and_matches(tables)
     credited = tables["raw_tracks"].select("ordinal", "id_artist", "featured_artists")
-    parts = {
-        "roster": lambda: artists.artist_roster(listed, credits.guests(matches)),
-        "songs": lambda: number_rows(credited, "song_id", "ordinal"),
-    }
-    return credits.song_artist_bridge(**side_by_side(spark, parts), matches=matches)
+    numbered, roster = side_by_side(
+        spark,
+        lambda: number_rows(credited, "song_id", "ordinal"),
+        lambda: artists.artist_roster(listed, credits.guests(matches)),
+    )
+    return credits.song_artist_bridge(numbered, roster, matches)
 
 
 def conform_artist_dates(spark: SparkSession, data_dir: str) -> DataFrame:

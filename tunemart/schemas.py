@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 Schema = Mapping[str, str]
 
@@ -25,13 +24,12 @@ def text_columns(df: DataFrame) -> list[str]:
 
 def conform(df: DataFrame, schema: Schema) -> DataFrame:
     """Select the schema's columns; an absent column or a value that doesn't fit becomes null."""
-    present = set(df.columns)
-    return df.select(
-        [
-            (F.col(name) if name in present else F.lit(None)).try_cast(sql_type).alias(name)
-            for name, sql_type in schema.items()
-        ]
+    present = {name: f"`{name}`" for name in df.columns}
+    casts = (
+        f"try_cast({present.get(name, 'NULL')} AS {sql_type}) AS `{name}`"
+        for name, sql_type in schema.items()
     )
+    return df.selectExpr(*casts)
 
 
 PRIMARY, FEATURED = "Primary", "Featured"

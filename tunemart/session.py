@@ -2,14 +2,14 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Result = TypeVar("Result")
-
 SETTINGS = {
+    # Recording the Python call site of every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -31,13 +31,8 @@ def create_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def side_by_side(
-    spark: SparkSession, tasks: Mapping[str, Callable[[], Result]]
-) -> dict[str, Result]:
-    """Submit independent Spark actions together, so that small ones don't leave executors idle."""
+def side_by_side(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions together, so that small ones don't leave executors idle."""
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(spark)(task))
-            for name, task in tasks.items()
-        }
-        return {name: future.result() for name, future in running.items()}
+        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        return [future.result() for future in running]

@@ -26,10 +26,8 @@ class Catalog(Tables):
 
     def write(self, tables: Tables) -> dict[str, DataFrame]:
         """Replace the given tables, all at once, and return their stored rows."""
-        writes = {
-            name: partial(write_table, df, self.location(name)) for name, df in tables.items()
-        }
-        return side_by_side(self.spark, writes)
+        writes = (partial(write_table, df, self.location(name)) for name, df in tables.items())
+        return dict(zip(tables, side_by_side(self.spark, *writes), strict=True))
 
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.location(name), TABLES.get(name))
