@@ -52,6 +52,11 @@ def artist_grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.grid_cell_density(Catalog(spark, data_dir)["raw_artists"])
 
 
+def artist_hexagon_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist's standard H3 cell at resolution 8, by which other map data can be joined."""
+    return places.hexagon_cells(Catalog(spark, data_dir)["raw_artists"])
+
+
 def prepare_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artists' origins, places and attributes after enrichment and then cleaning."""
     delivery, output = Catalog(spark, data_dir).location("raw_artists"), scratch_location(spark)
