@@ -169,7 +169,7 @@ def _lookups(random: Random) -> dict[str, list[dict]]:
     )
     entities = [{"qid": qid, "entity_json": _entity(random, qids)} for qid in qids]
     for entity, spoil in zip(
-        entities, ("{} trailing", "[{}]", "{}{{}}", "{:.40}", "", "null"), strict=False
+        entities, ("{} trailing", "[{}]", "{}{{}}", "{}, {{}}", "{:.40}", "", "null"), strict=False
     ):
         entity["entity_json"] = spoil.format(entity["entity_json"])
     gazetteer = _draw(

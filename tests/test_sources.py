@@ -49,6 +49,7 @@ def test_tracks_survive_json_exactly(spark, awkward_dir, tmp_path):
     tracks = Catalog(spark, awkward_dir)["raw_tracks"]
     folder = write_tracks(tracks, str(tmp_path))
     assert_rows(read_tracks(spark, str(tmp_path)), tracks.collect())
+    assert read_tracks(spark, folder).count() == tracks.count()
     with next(Path(folder).glob("*.json")).open(encoding="utf-8") as lines:
         assert {len(json.loads(line)) for line in lines} == {len(tracks.columns)}
 

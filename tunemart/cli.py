@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import os
 from collections.abc import Callable, Sequence
 from typing import Literal, get_args, get_origin
@@ -111,6 +112,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the command line names."""
     options = vars(build_parser().parse_args(arguments))
     job = options.pop("job")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tunemart").setLevel(logging.INFO)
     job(SparkSession.getActiveSession() or create_session(), **options)
 
 

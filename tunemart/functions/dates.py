@@ -103,9 +103,14 @@ def key_month(key: ColumnOrName) -> Column:
     return F.when(as_column(key) > 0, valid_month((quotient(key, 100) % 100).cast("int")))
 
 
+def key_day(key: ColumnOrName) -> Column:
+    """The day digits of a date key, unchecked."""
+    return (as_column(key) % 100).cast("int")
+
+
 def key_date(key: ColumnOrName) -> Column:
     """The real date that a date key stands for; null if it is incomplete or impossible."""
-    return real_date(key_year(key), key_month(key), (as_column(key) % 100).cast("int"))
+    return real_date(key_year(key), key_month(key), key_day(key))
 
 
 def calendar_features(year: Column, month: Column, day: Column) -> dict[str, Column]:

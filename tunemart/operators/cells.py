@@ -7,7 +7,7 @@ The comparisons use windows, so they are meant for aggregated cells, whose numbe
 bound, and not for fact rows.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import chain, combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -58,35 +58,46 @@ def total_once_per_cell(
     """
     attributes = max(levels, key=len)
     bits = {name: 2**place for place, name in enumerate(reversed(attributes))}
+    finest = [[*entity, *attributes] for entity in entities]
+    rows = links.groupingSets(finest, *chain(*entities), *attributes).agg(F.lit(0).alias("_at_0"))
     own_rows = Window.partitionBy(*(key for key, *_ in entities))
 
-    def level_if_first(level: Level) -> Column:
-        number = F.lit(sum(bit for name, bit in bits.items() if name not in level))
-        if level == attributes:
-            return number
-        # Levels that start alike share one sort.
-        order = max((other for other in levels if other[: len(level)] == level), key=len)
-        cell = F.struct(number, *level)
-        return F.when(~F.equal_null(cell, F.lag(cell).over(own_rows.orderBy(*order))), number)
+    marks = ["_at_0"]
+    for nest in _nests(level for level in levels if level != attributes):
+        in_order, firsts = own_rows.orderBy(*dict.fromkeys(chain(*nest, attributes[:1]))), {}
+        for level in nest:
+            number = sum(bit for name, bit in bits.items() if name not in level)
+            cell = F.struct(*level)
+            firsts[f"_at_{number}"] = F.when(
+                ~F.equal_null(cell, F.lag(cell).over(in_order)), number
+            )
+        rows, marks = rows.withColumns(firsts), [*marks, *firsts]
 
     members = [
         F.when(F.col("rolled_up").bitwiseAND(bits[name]) == 0, F.col(name)).alias(name)
         for name in attributes
     ]
     return (
-        links.groupingSets(
-            [[*entity, *attributes] for entity in entities], *chain(*entities), *attributes
-        )
-        .agg(F.grouping_id())
-        .withColumn("_levels", F.array([level_if_first(level) for level in levels]))
-        .groupBy("_levels", *attributes)
+        rows.groupBy(*marks, *attributes)
         .agg(*named(totals))
-        .withColumn("rolled_up", F.explode(F.array_compact("_levels")))
+        .withColumn("rolled_up", F.explode(F.array(marks)))
+        .where(F.isnotnull("rolled_up"))
         .groupBy("rolled_up", *members)
         .agg(*sums(totals))
     )
 
 
+def _nests(levels: Iterable[Level]) -> list[list[Level]]:
+    """Arrange levels in runs in which each holds the one before, so that one sort serves a run."""
+    nests: list[list[Level]] = []
+    for level in sorted(levels, key=len):
+        if nest := next((nest for nest in nests if set(nest[-1]) < set(level)), None):
+            nest.append(level)
+        else:
+            nests.append([level])
+    return nests
+
+
 def peer_total(value: str, within: Sequence[str]) -> Column:
     """The sum over all cells that agree in the ``within`` columns."""
     return F.sum(value).over(Window.partitionBy(*within))

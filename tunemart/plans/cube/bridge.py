@@ -16,49 +16,52 @@ from tunemart.operators.cells import (
     cube_levels,
     hierarchy_depth,
     hierarchy_levels,
+    rolled_up,
     total_once_per_cell,
 )
 from tunemart.operators.joins import lookup, union_all
+from tunemart.plans.cube.attributes import LINK_ATTRIBUTES, Slice, described_links, described_songs
 from tunemart.plans.cube.measures import song_measures
-from tunemart.plans.star import (
-    UNKNOWN_PLACE,
-    artist_places,
-    links_in_role,
-    with_artist,
-    with_place,
-    with_song,
-)
+from tunemart.plans.star import UNKNOWN_PLACE, links_in_role, with_geography, with_place, with_song
+from tunemart.schemas import GEO_ROLES, PRIMARY
 from tunemart.sources.catalog import Tables
 
 ARTIST_ATTRIBUTES = ("artist_role", "gender", "is_group")
-GEOGRAPHY_NAMES = ("country", "region", "province", "city")
-GEOGRAPHY_PATH = (*GEOGRAPHY_NAMES, "artist_geo_id")
+GEOGRAPHY_PATH = ("country", "region", "province", "city", "artist_geo_id")
 
 _SONG = ("song_id", "stream_1month")
 _ARTIST = ("artist_id",)
 
 
 def artist_bridge_cube(
-    warehouse: Tables, attributes: Sequence[str] = ARTIST_ATTRIBUTES
+    warehouse: Tables, attributes: Sequence[str] = ARTIST_ATTRIBUTES, where: Slice | None = None
 ) -> DataFrame:
-    """Total the songs for every combination of the role and the artist's name, gender or kind.
+    """Total the songs for every combination of attributes, at least one of them a link's.
 
-    The grand total comes from the songs alone, so it also covers songs without links.
+    ``where`` slices the cube, by one member of each attribute that it names. A cell that says
+    nothing about links comes from the songs alone, so it also covers songs without links.
     """
-    links = with_song(warehouse["song_artist"], warehouse, "stream_1month", "duration")
-    links = with_artist(links, warehouse, "name", "gender", "is_group")
-    _, *levels = cube_levels(attributes)
-    cells = total_once_per_cell(links, levels, [(*_SONG, "duration")], song_measures())
-    all_songs = warehouse["song_fact"].withColumn("rolled_up", F.lit(len(levels)))
-    return union_all([cells, all_songs.groupBy("rolled_up").agg(*named(song_measures()))])
+    where, levels = where or {}, cube_levels(attributes)
+    by_link = [level for level in levels if LINK_ATTRIBUTES.intersection([*level, *where])]
+    if not by_link:
+        raise ValueError("No attribute describes artists: use cube_measures.")
+    links = described_links(warehouse, attributes, where)
+    cells = [total_once_per_cell(links, by_link, [(*_SONG, "duration")], song_measures())]
+    if by_song := [level for level in levels if level not in by_link]:
+        no_links = dict.fromkeys(LINK_ATTRIBUTES.intersection(attributes), F.lit(None))
+        songs = described_songs(warehouse, attributes, where).withColumns(no_links)
+        cells.append(
+            songs.groupingSets(by_song, *attributes).agg(rolled_up(), *named(song_measures()))
+        )
+    return union_all(cells)
 
 
 def geography_hierarchy_rollup(warehouse: Tables) -> DataFrame:
     """Count songs, artists and streams at every depth of the birth and the current geography."""
     links = with_song(warehouse["song_artist"], warehouse, "stream_1month")
     placed = (
-        lookup(links, _both_places(warehouse, *GEOGRAPHY_NAMES), "artist_id", "drop")
-        .unpivot([*_SONG, *_ARTIST], ["birth", "current"], "geo_role", "place")
+        lookup(links, _both_places(warehouse), "artist_id", "drop")
+        .unpivot([*_SONG, *_ARTIST], list(GEO_ROLES), "geo_role", "place")
         .select(*_SONG, *_ARTIST, "geo_role", "place.*")
     )
     levels = [("geo_role", *level) for level in hierarchy_levels(GEOGRAPHY_PATH)]
@@ -70,16 +73,9 @@ def geography_hierarchy_rollup(warehouse: Tables) -> DataFrame:
 
 def birth_to_current_region(warehouse: Tables) -> DataFrame:
     """Count primary artists, their songs and streams for each birth and current region."""
-    moves = _both_places(warehouse, "region").select(
-        "artist_id",
-        F.col("birth.region").alias("birth_region"),
-        F.col("current.region").alias("current_region"),
-    )
-    links = with_song(links_in_role(warehouse), warehouse, "stream_1month")
-    links = lookup(links, moves, "artist_id", "drop")
     move = ("birth_region", "current_region")
-    cells = _songs_and_artists(links, [move])
-    return cells.select(*move, "artists", "songs", "streams")
+    links = described_links(warehouse, move, where={"artist_role": PRIMARY})
+    return _songs_and_artists(links, [move]).select(*move, "artists", "songs", "streams")
 
 
 def monthly_streams_by_place(warehouse: Tables, keep_unnamed: bool = False) -> DataFrame:
@@ -107,15 +103,12 @@ def monthly_streams_by_place(warehouse: Tables, keep_unnamed: bool = False) -> D
     )
 
 
-def _both_places(warehouse: Tables, *levels: str) -> DataFrame:
+def _both_places(warehouse: Tables) -> DataFrame:
     """One row per artist, with their two places as the structs ``birth`` and ``current``."""
-    birth, current = (
-        artist_places(warehouse, geo_role, *levels, absent=UNKNOWN_PLACE).select(
-            "artist_id", F.struct(*levels, "artist_geo_id").alias(geo_role)
-        )
-        for geo_role in ("birth", "current")
-    )
-    return birth.join(current, "artist_id")
+    artists = warehouse["dim_artist"]
+    for geo_role in GEO_ROLES:
+        artists = with_geography(artists, warehouse, geo_role, absent=UNKNOWN_PLACE)
+    return artists.select("artist_id", *GEO_ROLES)
 
 
 def _songs_and_artists(links: DataFrame, levels: Sequence[Level]) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.functions.columns import named, sums
-from tunemart.functions.dates import key_date, key_month, key_year, month_name, season, weekday_name
 from tunemart.operators.cells import cube_levels, hierarchy_depth, rolled_up, total_once_per_cell
 from tunemart.operators.joins import lookup, union_all
-from tunemart.plans.star import with_category, with_song
+from tunemart.plans.cube.attributes import LINK_ATTRIBUTES, Slice, described_songs, with_calendar
+from tunemart.plans.star import with_song
 from tunemart.sources.catalog import Tables
 
 SONG_MEASURES = ("songs", "streams", "duration")
@@ -22,30 +22,16 @@ def song_measures() -> dict[str, Column]:
     return {"songs": F.count("*"), "streams": F.sum("stream_1month"), "duration": F.sum("duration")}
 
 
-def with_calendar(rows: DataFrame) -> DataFrame:
-    """Add the calendar attributes of ``date_id``, each null where the key doesn't tell it."""
-    month, date = key_month("date_id"), key_date("date_id")
-    return rows.withColumns(
-        {
-            "year": key_year("date_id"),
-            "season": season(month),
-            "quarter": F.ceil(month / 3).cast("int"),
-            "month": month,
-            "month_name": month_name(month),
-            "week_of_year": F.weekofyear(date),
-            "the_day": weekday_name(date),
-        }
-    )
-
-
 def cube_measures(
-    warehouse: Tables, attributes: Sequence[str] = CUBE_ATTRIBUTES, where: Column | str = "true"
+    warehouse: Tables, attributes: Sequence[str] = CUBE_ATTRIBUTES, where: Slice | None = None
 ) -> DataFrame:
-    """Compute all four measures for every combination of song, calendar and category attributes.
+    """Compute all four measures for every combination of the song's own attributes.
 
-    ``where`` slices the cube by any of the same attributes.
+    ``where`` slices the cube, by one member of each attribute that it names.
     """
-    songs = with_category(with_calendar(warehouse["song_fact"]), warehouse).where(where)
+    if through_links := LINK_ATTRIBUTES.intersection([*attributes, *(where or {})]):
+        raise ValueError(f"{sorted(through_links)} describe artists: use artist_bridge_cube.")
+    songs = described_songs(warehouse, attributes, where or {})
     song_cells = (
         songs.groupBy(*attributes)
         .agg(*named(song_measures()))

@@ -27,6 +27,12 @@ def artist_bridge_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return bridge.artist_bridge_cube(Catalog(spark, data_dir))
 
 
+def artist_segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs, streams and duration by melody category, artists' age band and home country."""
+    segments = ("melody_cat", "age_band", "current_country")
+    return bridge.artist_bridge_cube(Catalog(spark, data_dir), segments)
+
+
 def geography_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Songs, artists and streams at every level of the birth and the current geography."""
     return bridge.geography_hierarchy_rollup(Catalog(spark, data_dir))

@@ -54,11 +54,14 @@ def primary_artist_trend_stats(warehouse: Tables) -> DataFrame:
     )
 
 
-def artist_trend_stats(warehouse: Tables, flags: DataFrame) -> DataFrame:
+def artist_trend_stats(
+    warehouse: Tables, flags: DataFrame, only_flagged: bool = False
+) -> DataFrame:
     """Report how often the songs on which an artist is featured trend or flop.
 
     Every featured link counts every flag row of its song. ``trending_factor`` takes the *mean*
-    flop flag from the number of hits, ``net_factor`` the number of flops.
+    flop flag from the number of hits, ``net_factor`` the number of flops. The latter is per song
+    or, with ``only_flagged``, per song that trends or flops.
     """
     counts = ("n_songs", "n_trending", "n_flopping")
     per_song = flags.groupBy("song_id").agg(F.count("*").alias("n_songs"), *_flag_counts())
@@ -68,13 +71,14 @@ def artist_trend_stats(warehouse: Tables, flags: DataFrame) -> DataFrame:
         .agg(*sums(counts))
     )
     songs, hits, flops = map(wide, counts)
+    net_factor = rounded_ratio(hits - flops, hits + flops if only_flagged else songs)
     return with_artist(per_artist, warehouse, "name").select(
         "artist_id",
         "name",
         *counts,
         rounded_percentage(hits, songs).alias("trending_percentage"),
         rounded_ratio(hits * songs - flops, songs * songs).alias("trending_factor"),
-        rounded_ratio(hits - flops, songs).alias("net_factor"),
+        F.coalesce(net_factor, F.lit(0.0)).alias("net_factor"),
     )
 
 

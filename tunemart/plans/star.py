@@ -5,9 +5,9 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.functions.columns import ColumnOrName
+from tunemart.functions.columns import ColumnOrName, named
 from tunemart.operators.joins import lookup
-from tunemart.schemas import PRIMARY
+from tunemart.schemas import PLACE_LEVELS, PRIMARY
 from tunemart.sources.catalog import Tables
 
 GeoRole = Literal["birth", "current"]
@@ -36,22 +36,32 @@ def with_category(rows: DataFrame, warehouse: Tables) -> DataFrame:
     return lookup(rows, warehouse["dim_category"], "category_id")
 
 
-def artist_places(
-    warehouse: Tables, geo_role: GeoRole, *levels: str, absent: str | None = None
+def with_geography(
+    artists: DataFrame, warehouse: Tables, geo_role: GeoRole, absent: str | None = None
 ) -> DataFrame:
-    """One row per artist with ``artist_geo_id`` and the named levels of one of their places.
+    """Add one of the artists' places, as a struct of its levels and key that is named for its role.
 
     Where the artist has no such place, the key is null and each level is ``absent``. A level
     that an existing place lacks is always null.
     """
     key = f"{geo_role}_geo_id"
-    places = warehouse["dim_geography"].withColumn(key, F.col("artist_geo_id"))
-    located = lookup(warehouse["dim_artist"].select("artist_id", key), places, key)
-    names = [
-        F.when(F.isnull("artist_geo_id"), absent).otherwise(F.col(level)).alias(level)
-        for level in levels
-    ]
-    return located.select("artist_id", "artist_geo_id", *names)
+    places = warehouse["dim_geography"].select(
+        F.col("artist_geo_id").alias(key), F.struct(*PLACE_LEVELS, "artist_geo_id").alias(geo_role)
+    )
+    nowhere = {**dict.fromkeys(PLACE_LEVELS, F.lit(absent)), "artist_geo_id": F.lit(None)}
+    return lookup(artists, places, key).withColumn(
+        geo_role, F.coalesce(geo_role, F.struct(named(nowhere)))
+    )
+
+
+def artist_places(
+    warehouse: Tables, geo_role: GeoRole, *levels: str, absent: str | None = None
+) -> DataFrame:
+    """One row per artist with ``artist_geo_id`` and the named levels of :func:`with_geography`."""
+    located = with_geography(warehouse["dim_artist"], warehouse, geo_role, absent)
+    return located.select(
+        "artist_id", *(f"{geo_role}.{part}" for part in ("artist_geo_id", *levels))
+    )
 
 
 def with_place(

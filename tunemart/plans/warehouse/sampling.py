@@ -1,12 +1,13 @@
 """Cut a smaller warehouse out of a larger one."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tunemart.operators.constraints import PrimaryKey
 from tunemart.operators.joins import keep_matching, union_all
 from tunemart.operators.rows import sample_percent
 from tunemart.plans.warehouse.audit import FOREIGN_KEYS, PRIMARY_KEYS, table_names
 from tunemart.sources.catalog import Tables
+from tunemart.sources.scratch import materialize
 
 
 def sample_warehouse(warehouse: Tables, percent: float, seed: int) -> dict[str, DataFrame]:
@@ -23,10 +24,13 @@ def sample_warehouse(warehouse: Tables, percent: float, seed: int) -> dict[str,
     for name in reversed(table_names(warehouse)):
         if name not in sample:
             key = PRIMARY_KEYS[name]
-            pointers = [foreign for foreign in FOREIGN_KEYS if foreign.parent == key]
-            reached = union_all(
-                sample[foreign.table].select(F.col(foreign.column).alias(key.column))
-                for foreign in pointers
-            )
-            sample[name] = warehouse[name].join(reached.distinct(), key.column, "left_semi")
+            reached = warehouse[name].join(_keys_in_use(sample, key), key.column, "left_semi")
+            leads_further = any(foreign.table == name for foreign in FOREIGN_KEYS)
+            sample[name] = materialize(reached) if leads_further else reached
     return sample
+
+
+def _keys_in_use(sample: Tables, key: PrimaryKey) -> DataFrame:
+    pointers = (foreign for foreign in FOREIGN_KEYS if foreign.parent == key)
+    used = (sample[foreign.table].select(foreign.column).toDF(key.column) for foreign in pointers)
+    return union_all(used).distinct()

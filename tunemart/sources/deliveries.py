@@ -37,7 +37,7 @@ def read_tracks(
     """Read tracks with their ordinals; a malformed record stops the job instead of getting lost."""
     if is_table(location):
         return conform(read_table(spark, location), schema)
-    complaint = F.raise_error(F.concat(F.lit("Malformed track record: "), MALFORMED))
+    complaint = F.raise_error(F.concat_ws(" ", F.lit("Malformed track"), "ordinal", MALFORMED))
     sound = F.when(F.isnull(MALFORMED), True).otherwise(complaint)
     return with_ordinals(scan_tracks(spark, location, layout, schema).where(sound).drop(MALFORMED))
 

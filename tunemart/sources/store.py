@@ -6,6 +6,7 @@ So a job may write over its own input, and a stopped job leaves the earlier cont
 Older subfolders are left for the storage's retention rules.
 """
 
+import logging
 import re
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tunemart.schemas import Schema, ddl
 from tunemart.sources.folders import glob
 
+_log = logging.getLogger(__name__)
+
 _VERSION_GLOB = "v" + "[0-9]" * 6 + "*"
 _SUCCESS = "/_SUCCESS"
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -54,6 +57,7 @@ def publish(
     number = 1 + max((_parse_version(folder).number for folder in begun), default=0)
     folder = f"{location}/v{number:06d}" + (f"-{label}" if label else "")
     df.write.format(file_format).options(**_MARK_SUCCESS, **(options or {})).save(folder)
+    _log.info("Wrote %s", folder)
     return folder
 
 
@@ -78,6 +82,7 @@ def write_table_once(
     or with a new id to redo it.
     """
     if written_by(spark, location, run_id):
+        _log.info("Run %s has already stored %s", run_id, location)
         return read_table(spark, location)
     return write_table(build(), location, run_id)
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemart.operators.joins import keep_matching
 from tunemart.schemas import Schema, ddl
 from tunemart.sources.literals import small_table
 from tunemart.sources.store import Version, finished_versions, publish
@@ -37,12 +38,14 @@ class ChangelogTable:
             publish(self.read().withColumn(_SEQUENCE, sequence), self.location, label=_SNAPSHOT)
         return self.spark.read.schema(ddl(self.schema)).parquet(folder)
 
-    def read(self) -> DataFrame:
-        """Return the present row of every key."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """Return each key's present row; with ``matching``, only for its values of key columns."""
         folders = [version.folder for version in self._live_versions()]
         if not folders:
             return small_table(self.spark, [], self.schema)
         rows = self.spark.read.schema(ddl({**self.schema, _SEQUENCE: "int"})).parquet(*folders)
+        if matching is not None:
+            rows = keep_matching(rows, matching.distinct(), matching.columns)
         if len(folders) > 1:
             values = (name for name in self.schema if name not in self.keys)
             rows = rows.groupBy(*self.keys).agg(

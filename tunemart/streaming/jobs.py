@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tunemart.functions.columns import any_of, named
 from tunemart.functions.text import TRACK_NULL_WORDS, is_empty
 from tunemart.operators.dispersion import moments, with_usual_range
-from tunemart.operators.joins import keep_matching, lookup
+from tunemart.operators.joins import lookup
 from tunemart.plans.cleaning.duplicates import track_identity
 from tunemart.plans.labelling.melody import MelodyModel
 from tunemart.plans.star import UNKNOWN_PLACE, links_in_role, with_artist, with_place, with_song
@@ -69,9 +69,7 @@ def follow_play_totals(
     totals = ChangelogTable(spark, f"{output}/play_totals", PLAY_TOTALS, ["id_artist"])
 
     def retotal(play_counts: ChangelogTable, changes: DataFrame) -> None:
-        touched = keep_matching(
-            play_counts.read(), changes.select("id_artist").distinct(), "id_artist"
-        )
+        touched = play_counts.read(matching=changes.select("id_artist"))
         measured = touched.groupBy("id_artist").agg(
             F.count("*"), F.sum("streams"), F.max("streams")
         )
