@@ -42,10 +42,9 @@ def assert_rows(df: DataFrame, expected: Iterable[Sequence]) -> None:
     """Check the rows in any order, allowing for floating-point error."""
     found, wanted = (sorted(map(tuple, rows), key=_sort_key) for rows in (df.collect(), expected))
     for row, other in zip(found, wanted, strict=False):
-        assert len(row) == len(other) and all(
-            map(_same, row, other)
-        ), f"got {row}, expected {other}"
-    assert len(found) == len(wanted)
+        is_same = len(row) == len(other) and all(map(_same, row, other))
+        assert is_same, f"got {row}, expected {other}"
+    assert len(found) == len(wanted), f"got {len(found)} rows, expected {len(wanted)}"
 
 
 def _same(value: object, other: object) -> bool:

@@ -65,7 +65,7 @@ def test_layouts_agree_and_malformed_records_are_quarantined(spark, tmp_path):
             "streams@1month": 9,
         }
 
-    misfit = {"ordinal": 99, "year": "last year"}
+    misfit = {"ordinal": 99, "exported_at": "last year"}
     lines = write_file(
         tmp_path / "lines", "a.json", f'{json.dumps(track(1))}\n\n{{"ordinal": 98, "id\n'
     )
@@ -90,7 +90,7 @@ def test_layouts_agree_and_malformed_records_are_quarantined(spark, tmp_path):
     )
     quarantined = [
         '{"ordinal":98,"id',
-        '{"ordinal":99,"year":"lastyear"}',
+        '{"ordinal":99,"exported_at":"lastyear"}',
         "5",
         '[{"ordinal":97},{"ordi',
     ]
@@ -100,6 +100,19 @@ def test_layouts_agree_and_malformed_records_are_quarantined(spark, tmp_path):
         read_tracks(spark, lines).collect()
 
 
+def test_measures_may_be_written_in_many_ways(spark, tmp_path):
+    written = [
+        {"year": 2020.0, "explicit": True, "streams@1month": 2**62 + 1, "bpm": "1.203,5"},
+        {"year": "1999", "explicit": False, "streams@1month": math.nan, "bpm": 0.1 + 0.2},
+        {"year": "n/a", "explicit": None, "streams@1month": 1.5e3, "bpm": ""},
+    ]
+    tracks = read_tracks(spark, write_file(tmp_path, "a.json", json.dumps(written)), "array")
+    expected = [(2020, 1, 2**62 + 1, 1203.5), (1999, 0, None, 0.1 + 0.2), (None, None, 1500, None)]
+    assert tracks.orderBy("ordinal").select(
+        "year", "explicit", "streams_1month", "bpm"
+    ).collect() == expected
+
+
 def test_deliveries_without_ordinals_are_numbered_in_file_order(spark, tmp_path):
     for name, ids in (("2", "de"), ("1", "abc")):
         arrays = write_file(
@@ -108,7 +121,7 @@ def test_deliveries_without_ordinals_are_numbered_in_file_order(spark, tmp_path)
         lines = write_file(
             tmp_path / "lines", f"{name}.json", "\n".join(json.dumps({"id": each}) for each in ids)
         )
-        rows = "".join(f"<row><name>{each}</name></row>" for each in ids)
+        rows = "".join(f"<row><index>0</index><name>{each}</name></row>" for each in ids)
         artists = write_file(tmp_path / "xml", f"{name}.xml", f"<data>{rows}</data>")
     expected = list(enumerate("abcde"))
     assert_rows(read_tracks(spark, arrays, "array").select("ordinal", "id"), expected)

@@ -36,10 +36,9 @@ def parse_number(text: ColumnOrName) -> Column:
 def parse_whole_number(text: ColumnOrName) -> Column:
     """Read a number as :func:`parse_number` does and truncate it; null beyond 64 bits."""
     digits = _number_text(text)
-    rough = digits.try_cast("double")
-    return F.when(F.abs(rough) < _LARGEST_EXACT_DOUBLE, rough.try_cast("bigint")).otherwise(
-        digits.try_cast("decimal(38,18)").try_cast("bigint")
-    )
+    rough, exact = digits.try_cast("double"), digits.try_cast("decimal(38,18)")
+    fits_a_double = F.abs(rough) < _LARGEST_EXACT_DOUBLE
+    return F.when(fits_a_double, rough.try_cast("bigint")).otherwise(exact.try_cast("bigint"))
 
 
 def _number_text(text: ColumnOrName) -> Column:

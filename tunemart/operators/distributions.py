@@ -17,6 +17,8 @@ from tunemart.sources.literals import small_table
 # bandwidths out. Together this moves a density by less than 0.2% of the curve's peak.
 _POOLS_PER_BANDWIDTH = 64
 _KERNEL_REACH = 10
+# One task merges all of a column's quantile sketches, so their number must not grow with the table.
+_MAX_SKETCHES = 8192
 
 
 def histograms(df: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFrame:
@@ -103,6 +105,7 @@ def approx_quantiles(
     quantiles = F.inline(F.arrays_zip(F.lit(list(percents)), "found")).alias("percent", "value")
     return (
         _finite_values(df, columns)
+        .coalesce(_MAX_SKETCHES)
         .groupBy("feature")
         .agg(F.count("*").alias("n_values"), found.alias("found"))
         .select("feature", "n_values", quantiles)

@@ -63,10 +63,11 @@ def sample_percent(df: DataFrame, key: str, percent: float, seed: int) -> DataFr
     return df.where(uniform_draw(key, seed) <= percent / 100)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Use every core for costly per-row work on an input of only a few files.
+def spread(scan: DataFrame) -> DataFrame:
+    """Use every core for costly per-row work on a scan of only a few small files.
 
-    An input with at least one file per core is left where it is.
+    Any larger input already has enough tasks, and is left where it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if len(df.inputFiles()) < cores else df
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    is_small = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
+    return scan.repartition(cores) if is_small else scan

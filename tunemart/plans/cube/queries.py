@@ -48,6 +48,11 @@ def monthly_streams_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
     return bridge.monthly_streams_by_place(Catalog(spark, data_dir))
 
 
+def monthly_streams_with_unnamed_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly streams by place, with rows for the countries and regions that have no name."""
+    return bridge.monthly_streams_by_place(Catalog(spark, data_dir), keep_unnamed=True)
+
+
 def allocate_song_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streams credited to each artist on each song."""
     return allocation.allocate_song_streams(Catalog(spark, data_dir))

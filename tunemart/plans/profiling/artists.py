@@ -20,7 +20,7 @@ def profile_artists(
     artists: DataFrame, as_of_year: int = AS_OF_YEAR, top_places: int = 20
 ) -> DataFrame:
     """Give missing values, frequency tables, the mean age and the number of complete timelines."""
-    texts = _cleaned(artists)
+    texts = tidy_texts(artists)
     gaps = {
         "missing_count": "n_missing",
         "missing_percent": rounded_percentage("n_missing", "n_rows"),
@@ -50,13 +50,13 @@ def profile_artists(
 
 def description_top_words(artists: DataFrame, n: int = 20) -> DataFrame:
     """List the most frequent words in the artists' descriptions."""
-    counts = word_counts(_cleaned(artists), "description")
+    counts = word_counts(tidy_texts(artists), "description")
     return top_rows(counts, [F.desc("occurrences"), "word"], n).select("position", *counts.columns)
 
 
 def artist_age_by_region(artists: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """Give the artists' ages and mean career start for each region, and over all rows."""
-    careers = _cleaned(artists).select(
+    careers = tidy_texts(artists).select(
         "region",
         age(parse_iso_date("birth_date"), as_of_year).alias("age"),
         F.year(parse_iso_date("active_start")).alias("start_year"),
@@ -76,7 +76,8 @@ def artist_age_by_region(artists: DataFrame, as_of_year: int = AS_OF_YEAR) -> Da
     ).select("level", "region", *measures)
 
 
-def _cleaned(artists: DataFrame) -> DataFrame:
+def tidy_texts(artists: DataFrame) -> DataFrame:
+    """The text columns, trimmed, with null for blanks and null words."""
     return artists.select(
         [clean_text(name, ARTIST_NULL_WORDS).alias(name) for name in text_columns(artists)]
     )

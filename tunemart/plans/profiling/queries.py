@@ -52,6 +52,11 @@ def release_period_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.release_period_profile(Catalog(spark, data_dir)["raw_tracks"])
 
 
+def artist_missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which artist fields are empty together, and how often."""
+    return profiling.missing_patterns(artists.tidy_texts(Catalog(spark, data_dir)["raw_artists"]))
+
+
 def description_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most frequent words in artist descriptions."""
     return artists.description_top_words(Catalog(spark, data_dir)["raw_artists"])

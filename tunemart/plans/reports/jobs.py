@@ -6,9 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tunemart.plans.reports import artists, regions, trends
+from tunemart.plans.star import with_stored_primary_songs
 from tunemart.session import side_by_side
 from tunemart.sources.catalog import Catalog
-from tunemart.sources.store import write_table_once
+from tunemart.sources.store import write_table_once, written_by
 
 FLAGS = "trend_flags"
 WAREHOUSE_REPORTS = ("songs_per_artist_year", "summer_winter_score", "regional_stream_ratio", FLAGS)
@@ -27,6 +28,14 @@ def refresh_reports(
     if unknown := set(reports) - set(REPORTS):
         raise ValueError(f"Unknown reports {sorted(unknown)}; choose from {list(REPORTS)}.")
     source, target = Catalog(spark, warehouse), Catalog(spark, output)
+    needed = {*reports, FLAGS} if set(reports) & set(FLAG_REPORTS) else set(reports)
+    pending = [
+        name
+        for name in needed.intersection(WAREHOUSE_REPORTS)
+        if not written_by(spark, target.location(name), run_id)
+    ]
+    if len(pending) > 1:
+        source = with_stored_primary_songs(source)
     builders = {
         "songs_per_artist_year": lambda: artists.songs_per_artist_year(source),
         "summer_winter_score": lambda: regions.summer_winter_score(source),
@@ -36,7 +45,6 @@ def refresh_reports(
         "release_timing": lambda: trends.release_timing(target[FLAGS]),
         "explicit_topic_trends": lambda: trends.explicit_topic_trends(source, target[FLAGS]),
     }
-    needed = {*reports, FLAGS} if set(reports) & set(FLAG_REPORTS) else set(reports)
 
     def refresh(name: str) -> tuple[str, DataFrame]:
         return name, write_table_once(spark, target.location(name), run_id, builders[name])

@@ -12,14 +12,14 @@ from tunemart.functions.dates import key_month, season
 from tunemart.functions.numbers import rounded_percentage, rounded_ratio
 from tunemart.operators.cells import peer_total, running_total
 from tunemart.operators.joins import lookup
-from tunemart.plans.star import artist_places, links_in_role, with_category, with_place, with_song
+from tunemart.plans.star import artist_places, primary_songs, with_category, with_place
 from tunemart.sources.catalog import Tables
 
 
 def summer_winter_score(warehouse: Tables) -> DataFrame:
     """Compare summer with winter releases, in songs and in streams, per current region."""
-    release_season = season(key_month("date_id")).alias("season")
-    links = with_song(links_in_role(warehouse), warehouse, release_season, "stream_1month")
+    links = primary_songs(warehouse).where(F.col("date_id") > 0)
+    links = links.withColumn("season", season(key_month("date_id")))
     summer, winter = F.col("season") == "Summer", F.col("season") == "Winter"
     totals = {
         "summer_songs": F.count_if(summer),
@@ -80,9 +80,8 @@ def cumulative_region_ratio(warehouse: Tables) -> DataFrame:
 
 def _streams_by_birth_region(warehouse: Tables) -> DataFrame:
     """Sum all primary links per artist and category; whatever is absent gives nulls."""
-    songs = warehouse["song_fact"].select("song_id", "category_id", "stream_1month")
     per_artist = (
-        lookup(links_in_role(warehouse), songs, "song_id")
+        primary_songs(warehouse)
         .groupBy("artist_id", "category_id")
         .agg(F.coalesce(F.sum("stream_1month"), F.lit(0)).alias("streams"))
     )

@@ -13,7 +13,7 @@ from tunemart.functions.numbers import (
 )
 from tunemart.operators.dispersion import MOMENTS, moments, with_dispersion, with_usual_range
 from tunemart.operators.joins import attach_totals, lookup
-from tunemart.plans.star import links_in_role, with_artist, with_category, with_song
+from tunemart.plans.star import links_in_role, primary_songs, with_artist, with_category, with_song
 from tunemart.schemas import FEATURED
 from tunemart.sources.catalog import Tables
 from tunemart.sources.scratch import materialize
@@ -142,7 +142,7 @@ def _flag_counts() -> list[Column]:
 
 def _flagged_links(warehouse: Tables, sample: bool = True, strict: bool = True) -> DataFrame:
     """Aggregate per artist and join back; a window would put a whole catalogue in one task."""
-    links = with_song(links_in_role(warehouse), warehouse, "date_id", "stream_1month")
+    links = primary_songs(warehouse).where(F.isnotnull("date_id"))
     careers = with_usual_range(with_artist(_careers(links), warehouse), sample, strict)
     debuts = {"all_debut_songs": F.sum("debut_songs"), "all_debut_streams": F.sum("debut_streams")}
     # Beating the mean of the other debuts is the same as beating the mean of all of them.

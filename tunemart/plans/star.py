@@ -1,5 +1,6 @@
 """The ways through the warehouse schema that reports and cubes share."""
 
+from collections import ChainMap
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -9,11 +10,14 @@ from tunemart.functions.columns import ColumnOrName, named
 from tunemart.operators.joins import lookup
 from tunemart.schemas import PLACE_LEVELS, PRIMARY
 from tunemart.sources.catalog import Tables
+from tunemart.sources.scratch import materialize
 
 GeoRole = Literal["birth", "current"]
 
 UNKNOWN_PLACE = "Unknown"
 
+_PRIMARY_SONGS = "_primary_songs"
+
 
 def links_in_role(warehouse: Tables, role: str = PRIMARY) -> DataFrame:
     """The song and artist of every link with exactly this role, repeats included."""
@@ -21,6 +25,22 @@ def links_in_role(warehouse: Tables, role: str = PRIMARY) -> DataFrame:
     return links.where(F.col("artist_role") == role).select("song_id", "artist_id")
 
 
+def primary_songs(warehouse: Tables) -> DataFrame:
+    """Every primary link with its song's date, category and streams, null if there is no such song.
+
+    This is the costliest join of most reports, so :func:`with_stored_primary_songs` can keep it.
+    """
+    if _PRIMARY_SONGS in warehouse:
+        return warehouse[_PRIMARY_SONGS]
+    songs = warehouse["song_fact"].select("song_id", "date_id", "category_id", "stream_1month")
+    return lookup(links_in_role(warehouse), songs, "song_id")
+
+
+def with_stored_primary_songs(warehouse: Tables) -> Tables:
+    """The same warehouse, with :func:`primary_songs` computed once for all that is built on it."""
+    return ChainMap({_PRIMARY_SONGS: materialize(primary_songs(warehouse))}, warehouse)
+
+
 def with_song(rows: DataFrame, warehouse: Tables, *columns: ColumnOrName) -> DataFrame:
     """Add columns of each row's song, dropping rows whose song doesn't exist."""
     return lookup(rows, warehouse["song_fact"].select("song_id", *columns), "song_id", "drop")

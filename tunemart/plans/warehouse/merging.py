@@ -66,10 +66,8 @@ def merge_artist_updates(stored: DataFrame, artists: DataFrame) -> DataFrame:
         **{name: parse_iso_date(warehouse_text(name)) for name in ("birth_date", "active_start")},
     }
     identity = {name: warehouse_text(name) for name in ("id_author", "name")}
-    delivered = artists.select("ordinal", *named(identity), *named(details)).dropna(
-        subset=list(identity)
-    )
-    latest = last_per_key(delivered, ["id_author"], "ordinal")
+    delivered = artists.select("ordinal", *named(identity), *named(details))
+    latest = last_per_key(delivered.dropna(subset=list(identity)), ["id_author"], "ordinal")
 
     offers = latest.select("id_author", F.struct(*details).alias("offer"))
     fills_gap = any_of(F.isnull(name) & F.isnotnull(f"offer.{name}") for name in details)

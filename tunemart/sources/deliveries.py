@@ -4,9 +4,10 @@
 from 0 in file order. A location that ends in ``.parquet`` is read as a table instead.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemart.functions.numbers import decimal_comma_to_dot
 from tunemart.operators.numbering import number_rows
 from tunemart.schemas import RAW_ARTISTS, RAW_TRACKS, Schema, conform
 from tunemart.sources.json_files import MALFORMED, Layout, read_json_records, write_json_records
@@ -21,14 +22,28 @@ JSON_FIELD_NAMES = {
     "streams_1month": "streams@1month",
 }
 
+_NUMERIC_TYPES = ("int", "bigint", "double")
+
 
 def scan_tracks(
     spark: SparkSession, location: str, layout: Layout = "lines", schema: Schema = RAW_TRACKS
 ) -> DataFrame:
-    """Read JSON track records as they are, with their places and malformed ones included."""
-    fields = {JSON_FIELD_NAMES.get(name, name): sql_type for name, sql_type in schema.items()}
-    records = read_json_records(spark, location, fields, layout)
-    return records.toDF(*schema, MALFORMED, POSITION)
+    """Read JSON track records with their places in the files, malformed ones included.
+
+    Exporters write numbers in many ways, such as ``2020.0``, ``"7"``, ``"3,5"`` or ``true``, so a
+    measure is read as text and then typed. One that is no number at all is null.
+    """
+    measures = {
+        name: _typed_measure(name, schema[name])
+        for name in schema
+        if name != "ordinal" and schema[name] in _NUMERIC_TYPES
+    }
+    fields = {
+        JSON_FIELD_NAMES.get(name, name): "string" if name in measures else sql_type
+        for name, sql_type in schema.items()
+    }
+    records = read_json_records(spark, location, fields, layout).toDF(*schema, MALFORMED, POSITION)
+    return records.withColumns(measures)
 
 
 def read_tracks(
@@ -66,3 +81,10 @@ def with_ordinals(records: DataFrame) -> DataFrame:
 def is_table(location: str) -> bool:
     """Tell whether a location names a Parquet table and not delivered files."""
     return location.rstrip("/").endswith(".parquet")
+
+
+def _typed_measure(name: str, sql_type: str) -> Column:
+    if sql_type == "double":
+        return decimal_comma_to_dot(name).try_cast("double")
+    number = f"CASE `{name}` WHEN 'true' THEN '1' WHEN 'false' THEN '0' ELSE `{name}` END"
+    return F.expr(number).try_cast("decimal(38,18)").try_cast(sql_type)

@@ -3,7 +3,7 @@
 Each write goes to a new subfolder, such as ``v000003``, and counts once Spark has marked it with
 ``_SUCCESS``. Readers take the newest finished subfolder, or the location itself if it has none.
 So a job may write over its own input, and a stopped job leaves the earlier contents readable.
-Older subfolders are left for the storage's retention rules.
+Older subfolders are left for the storage's retention rules. A location takes one writer at a time.
 """
 
 import logging
@@ -18,8 +18,7 @@ from tunemart.sources.folders import glob
 
 _log = logging.getLogger(__name__)
 
-_VERSION_GLOB = "v" + "[0-9]" * 6 + "*"
-_SUCCESS = "/_SUCCESS"
+_VERSION_FOLDER = re.compile(r".*/v(\d{6,})(?:-([^/]+))?")
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -33,8 +32,7 @@ class Version(NamedTuple):
 
 def finished_versions(spark: SparkSession, location: str) -> list[Version]:
     """List the completed writes to a location, oldest first."""
-    markers = glob(spark, f"{location}/{_VERSION_GLOB}{_SUCCESS}")
-    return sorted(_parse_version(marker.removesuffix(_SUCCESS)) for marker in markers)
+    return _versions(spark, location, holding="/_SUCCESS")
 
 
 def current_folder(spark: SparkSession, location: str) -> str:
@@ -53,8 +51,7 @@ def publish(
     """Make ``df`` the contents of a location and return the folder that holds its files."""
     if not re.fullmatch(r"[\w.-]*", label):
         raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
-    begun = glob(df.sparkSession, f"{location}/{_VERSION_GLOB}")
-    number = 1 + max((_parse_version(folder).number for folder in begun), default=0)
+    number = 1 + max((begun.number for begun in _versions(df.sparkSession, location)), default=0)
     folder = f"{location}/v{number:06d}" + (f"-{label}" if label else "")
     df.write.format(file_format).options(**_MARK_SUCCESS, **(options or {})).save(folder)
     _log.info("Wrote %s", folder)
@@ -95,6 +92,7 @@ def written_by(spark: SparkSession, location: str, run_id: str) -> bool:
     return bool(versions) and versions[-1].label == run_id
 
 
-def _parse_version(folder: str) -> Version:
-    number, _, label = folder.rpartition("/v")[2].partition("-")
-    return Version(int(number), label, folder)
+def _versions(spark: SparkSession, location: str, holding: str = "") -> list[Version]:
+    paths = glob(spark, f"{location}/v[0-9]*{holding}")
+    names = (_VERSION_FOLDER.fullmatch(path.removesuffix(holding)) for path in paths)
+    return sorted(Version(int(name[1]), name[2] or "", name[0]) for name in names if name)
