@@ -133,20 +133,36 @@ def test_merging_again_changes_nothing(spark, awkward_dir, tmp_path, merge, deli
     assert_rows(before, source[table].collect())
 
 
-def test_songs_survive_a_sql_database(spark, awkward_dir, tmp_path):
+@pytest.fixture
+def database(spark, tmp_path):
     # Derby runs inside this session's JVM, with no server. The login is made up for the test.
     spark._jvm.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
-    database = Database("jdbc:derby:memory:songs;create=true", "loader", "not-a-password", 3)
+    return Database(f"jdbc:derby:memory:{tmp_path.name};create=true", "loader", "not-a-password", 3)
+
+
+def test_songs_survive_a_sql_database(spark, awkward_dir, database):
     warehouse = Catalog(spark, awkward_dir)
     load_database(warehouse, database, ["song_fact", "song_artist"])
+    with pytest.raises(ValueError, match="not empty"):
+        load_database(warehouse, database, ["song_artist"])
+    load_database(warehouse, database, ["song_fact"], replace=True)
     expected = """
         SELECT * EXCLUDE artist_role FROM song_artist JOIN song_fact USING (song_id)
         WHERE artist_role = 'Primary'
     """
     assert_matches_sql(read_primary_songs(spark, database), expected, awkward_dir)
     assert "not-a-password" not in repr(database)
-    with pytest.raises(RuntimeError, match="empty it and load again"):
-        load_database(warehouse, database, ["song_artist"])
+
+
+def test_rows_committed_twice_are_loaded_again(spark, database, monkeypatch):
+    write = Database.write
+
+    def append_twice(self, df, table, replace=False):
+        write(self, df if replace else df.union(df), table, replace)
+
+    monkeypatch.setattr(Database, "write", append_twice)
+    load_database({"numbers": spark.range(3)}, database, ["numbers"])
+    assert_rows(database.read_table(spark, "numbers"), [(0,), (1,), (2,)])
 
 
 def test_a_full_run_resumes_after_each_stop(spark, awkward_dir, tmp_path, monkeypatch):

@@ -54,7 +54,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> None:
     """Answer one query over a catalog folder: show its first rows, or store all in ``output``."""
     if name not in QUERIES:
-        raise SystemExit(f"There is no query {name!r}. Choose from: {', '.join(QUERIES)}")
+        raise SystemExit(f"There is no query {name!r}. The queries are:\n{_query_listing()}")
     result = QUERIES[name](spark, data_dir)
     if output:
         write_table(result, output)
@@ -63,16 +63,21 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> No
 
 
 def copy_to_database(
-    spark: SparkSession, data_dir: str, url: str, user: str = "", password_variable: str = ""
+    spark: SparkSession,
+    data_dir: str,
+    url: str,
+    user: str = "",
+    password_variable: str = "",
+    replace: bool = False,
 ) -> None:
-    """Append a warehouse to the empty tables of a SQL database.
+    """Append a warehouse to the empty tables of a SQL database, or replace their rows.
 
     ``password_variable`` names the environment variable that holds the password, which keeps it
     off the command line.
     """
     password = os.environ[password_variable] if password_variable else None
     tables = Catalog(spark, data_dir)
-    load_database(tables, Database(url, user or None, password), table_names(tables))
+    load_database(tables, Database(url, user or None, password), table_names(tables), replace)
 
 
 JOBS = (
@@ -124,7 +129,11 @@ def build_parser() -> argparse.ArgumentParser:
     for job in JOBS:
         description = inspect.getdoc(job).replace("``", "").replace("%", "%%")
         command = commands.add_parser(
-            _dashed(job.__name__), help=description.partition("\n")[0], description=description
+            _dashed(job.__name__),
+            help=description.partition("\n")[0],
+            description=description,
+            epilog=_query_listing() if job is query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(job=job)
         _session, *parameters = inspect.signature(job).parameters.values()
@@ -147,5 +156,9 @@ def _option(parameter: inspect.Parameter) -> dict[str, object]:
     return {**option, "type": kind}
 
 
+def _query_listing() -> str:
+    return "\n".join(f"{name}\n    {inspect.getdoc(answer)}" for name, answer in QUERIES.items())
+
+
 def _dashed(name: str) -> str:
     return name.replace("_", "-")

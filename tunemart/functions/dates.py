@@ -30,7 +30,8 @@ MONTH_SEASONS = {
     "December": "Winter",
 }
 
-_YEAR_FIRST = r"\A([0-9]{4})(?:([-/])([0-9]{1,2})(?:\2([0-9]{1,2}))?)?\z"
+_PARTIAL_DATE = r"\A([0-9]{4})(?:([-/])([0-9]{1,2})(?:\2([0-9]{1,2}))?)?\z"
+_YEAR_FIRST = r"\A(?!0000)[0-9]{4}([-/])[0-9]{1,2}\1[0-9]{1,2}\z"
 _DAY_FIRST = r"\A([0-9]{1,2})([-/])([0-9]{1,2})\2([0-9]{4})\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -47,14 +48,15 @@ def partial_date_parts(text: ColumnOrName) -> dict[str, Column]:
     """Year, month and day of ``YYYY[-M[-D]]`` or ``YYYY/M[/D]``, unchecked; null where absent."""
     groups = {"year": 1, "month": 3, "day": 4}
     return {
-        part: F.nullif(F.regexp_extract(text, _YEAR_FIRST, group), F.lit("")).cast("int")
+        part: F.nullif(F.regexp_extract(text, _PARTIAL_DATE, group), F.lit("")).cast("int")
         for part, group in groups.items()
     }
 
 
 def parse_date(text: ColumnOrName) -> Column:
     """Read a real date written as Y-m-d, Y/m/d, d-m-Y or d/m/Y; anything else is null."""
-    return real_date(**partial_date_parts(F.regexp_replace(text, _DAY_FIRST, "$4-$3-$1")))
+    year_first = F.regexp_replace(text, _DAY_FIRST, "$4-$3-$1")
+    return F.translate(F.regexp_substr(year_first, F.lit(_YEAR_FIRST)), "/", "-").try_cast("date")
 
 
 def parse_iso_date(text: ColumnOrName) -> Column:

@@ -25,20 +25,25 @@ def trim(text: ColumnOrName) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def is_empty(text: ColumnOrName, null_words: Sequence[str] = ()) -> Column:
-    """True for null, for blank text and for a null word in any case and padding; never null."""
+def has_value(text: ColumnOrName, null_words: Sequence[str] = ()) -> Column:
+    """False for blank text and for a null word in any case and padding; null for null."""
     choices = "|".join(map(re.escape, null_words))
-    return F.coalesce(text, F.lit("")).rlike(rf"(?iU)\A\s*+(?:{choices})?\s*+\z")
+    return F.regexp_like(text, F.lit(rf"(?iU)\A(?!\s*+(?:{choices})?\s*+\z)"))
+
+
+def is_empty(text: ColumnOrName, null_words: Sequence[str] = ()) -> Column:
+    """True unless the text :func:`has_value`; never null."""
+    return ~has_value(text, null_words).eqNullSafe(True)
 
 
 def null_if_empty(text: ColumnOrName, null_words: Sequence[str] = ()) -> Column:
     """Null for empty text; any other text stays exactly as it is."""
-    return F.when(~is_empty(text, null_words), as_column(text))
+    return F.when(has_value(text, null_words), as_column(text))
 
 
 def clean_text(text: ColumnOrName, null_words: Sequence[str] = ()) -> Column:
     """Null for empty text; any other text is trimmed."""
-    return F.when(~is_empty(text, null_words), trim(text))
+    return F.when(has_value(text, null_words), trim(text))
 
 
 def warehouse_text(text: ColumnOrName) -> Column:

@@ -38,7 +38,7 @@ def read_json_records(
     documents = spark.read.text(folder, wholetext=True).where(~is_empty("value"))
     # A document that can't be split goes on as a single malformed record.
     records = (
-        documents.withColumn("texts", split(F.ltrim("value", F.lit(_BYTE_ORDER_MARK))))
+        documents.withColumn("texts", split(F.btrim("value", F.lit(_BYTE_ORDER_MARK))))
         .select(
             file_position().alias("document"),
             F.isnull("texts").alias("unsplit"),
