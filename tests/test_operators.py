@@ -7,6 +7,7 @@ from fractions import Fraction
 from random import Random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from tunemart.operators.medians import exact_medians, fill_with_medians
 from tunemart.operators.nearest import nearest_place
 from tunemart.operators.numbering import number_rows
 from tunemart.operators.rows import sample_percent, split_rows
+from tunemart.sources.scratch import materialize
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -67,6 +69,18 @@ def test_numbering_is_dense_across_partitions(spark, make):
     assert number_rows(make("key bigint", []), "n", "key").isEmpty()
 
 
+def test_stored_steps_survive_failed_tasks(spark):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("A made-up loss of the executor.")
+
+    unreliable = spark.range(300, numPartitions=2).mapInArrow(lose_first_attempt, "id bigint")
+    assert_rows(materialize(unreliable), [(key,) for key in range(300)])
+    with settings(spark, MANY_PARTITIONS):
+        assert_rows(number_rows(unreliable, "n", "id"), [(key, key + 1) for key in range(300)])
+
+
 def test_medians_are_exact(make):
     random = Random(2)
     samples = {

@@ -10,7 +10,7 @@ bound, and not for fact rows.
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import chain, combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tunemart.functions.columns import named, sums
@@ -57,25 +57,17 @@ def total_once_per_cell(
     equal rows are then spread to these levels.
     """
     attributes = max(levels, key=len)
-    bits = {name: 2**place for place, name in enumerate(reversed(attributes))}
     finest = [[*entity, *attributes] for entity in entities]
     rows = links.groupingSets(finest, *chain(*entities), *attributes).agg(F.lit(0).alias("_at_0"))
     own_rows = Window.partitionBy(*(key for key, *_ in entities))
-
-    marks = ["_at_0"]
     for nest in _nests(level for level in levels if level != attributes):
-        in_order, firsts = own_rows.orderBy(*dict.fromkeys(chain(*nest, attributes[:1]))), {}
-        for level in nest:
-            number = sum(bit for name, bit in bits.items() if name not in level)
-            cell = F.struct(*level)
-            firsts[f"_at_{number}"] = F.when(
-                ~F.equal_null(cell, F.lag(cell).over(in_order)), number
-            )
-        rows, marks = rows.withColumns(firsts), [*marks, *firsts]
+        in_order = own_rows.orderBy(*dict.fromkeys(chain(*nest, attributes[:1])))
+        rows = rows.select("*", *(_mark_if_first(level, attributes, in_order) for level in nest))
 
+    marks = [f"_at_{_level_number(level, attributes)}" for level in levels]
     members = [
-        F.when(F.col("rolled_up").bitwiseAND(bits[name]) == 0, F.col(name)).alias(name)
-        for name in attributes
+        F.when(F.bit_get("rolled_up", F.lit(len(attributes) - place)) == 0, F.col(name)).alias(name)
+        for place, name in enumerate(attributes, start=1)
     ]
     return (
         rows.groupBy(*marks, *attributes)
@@ -87,6 +79,16 @@ def total_once_per_cell(
     )
 
 
+def _level_number(level: Level, attributes: Level) -> int:
+    return sum(2**place for place, name in enumerate(reversed(attributes)) if name not in level)
+
+
+def _mark_if_first(level: Level, attributes: Level, in_order: WindowSpec) -> Column:
+    """The level's number on an entity's first row in each of the level's cells, else null."""
+    number, cell = _level_number(level, attributes), F.struct(*level)
+    return F.when(~F.equal_null(cell, F.lag(cell).over(in_order)), number).alias(f"_at_{number}")
+
+
 def _nests(levels: Iterable[Level]) -> list[list[Level]]:
     """Arrange levels in runs in which each holds the one before, so that one sort serves a run."""
     nests: list[list[Level]] = []

@@ -36,7 +36,8 @@ def build_category_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_lyrics_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct lyrics text once, under a surrogate key."""
     tracks = Catalog(spark, data_dir)["raw_tracks"]
-    return songs.lyrics_dim(tracks, songs.lyrics_keys(tracks))
+    keys = songs.lyrics_keys(tracks.select("ordinal", songs.lyrics_digest()))
+    return songs.lyrics_dim(tracks, keys)
 
 
 def build_geography_dim(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from tunemart.operators.numbering import number_rows
 from tunemart.schemas import RAW_ARTISTS, RAW_TRACKS, Schema, conform
 from tunemart.sources.json_files import MALFORMED, Layout, read_json_records, write_json_records
 from tunemart.sources.positions import POSITION
+from tunemart.sources.scratch import materialize
 from tunemart.sources.store import read_table
 from tunemart.sources.xml_files import read_xml_rows
 
@@ -63,10 +64,13 @@ def write_tracks(tracks: DataFrame, location: str) -> str:
 
 
 def read_artists(spark: SparkSession, location: str, schema: Schema = RAW_ARTISTS) -> DataFrame:
-    """Read artists with their ordinals; a malformed row stops the job."""
+    """Read artists with their ordinals; a malformed row stops the job.
+
+    XML is slow to parse and every job reads the artists several times, so they are parsed once.
+    """
     if is_table(location):
         return conform(read_table(spark, location), schema)
-    return with_ordinals(read_xml_rows(spark, location, schema))
+    return with_ordinals(materialize(read_xml_rows(spark, location, schema)))
 
 
 def with_ordinals(records: DataFrame) -> DataFrame:

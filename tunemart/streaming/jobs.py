@@ -100,26 +100,13 @@ def follow_trend_alerts(
     baselines = write_table_once(
         spark, f"{output}/baselines", "first-run", lambda: _baselines(Catalog(spark, warehouse))
     )
-    streams = F.col("streams_1month")
-    alert = F.when(streams > F.col("usual_high"), "trending").when(
-        streams < F.col("usual_low"), "flopping"
-    )
+    tracks = read_arrivals(spark, arrivals, RAW_TRACKS, files_per_batch)
+    streams, low, high = map(F.col, ("streams_1month", "usual_low", "usual_high"))
+    alert = F.when(streams > high, "trending").otherwise("flopping").alias("alert")
     alerts = (
-        lookup(
-            read_arrivals(spark, arrivals, RAW_TRACKS, files_per_batch),
-            baselines,
-            "id_artist",
-            "drop",
-        )
-        .select(
-            "ordinal",
-            "id_artist",
-            streams,
-            alert.alias("alert"),
-            "baseline_mean",
-            "baseline_deviation",
-        )
-        .where(F.isnotnull("alert"))
+        lookup(tracks, baselines, "id_artist", "drop")
+        .where(~streams.between(low, high))
+        .select("ordinal", "id_artist", streams, alert, "baseline_mean", "baseline_deviation")
     )
     return append_to(alerts, output, "alerts")
 
