@@ -16,6 +16,10 @@ from tunemart.session import create_session
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "20",
         "spark.driver.memory": "4g",
         # Tests run thousands of tiny tasks, for which a light compiler and a small heap are best.
         "spark.driver.extraJavaOptions": (

@@ -5,6 +5,7 @@ together and a stopped stream resumes without losing or doubling rows.
 """
 
 from collections.abc import Callable, Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,6 +18,9 @@ from tunemart.streaming.changelog import ChangelogTable
 
 FILES_PER_BATCH = 10_000
 
+# The first foreachBatch of a process sets up callbacks from the JVM, which is not thread-safe.
+_callback_setup = Lock()
+
 
 def read_arrivals(
     spark: SparkSession, arrivals: str, schema: Schema, files_per_batch: int
@@ -57,7 +61,9 @@ def upsert_into(
         if after_batch:
             after_batch(table, changes)
 
-    _catch_up(aggregates.writeStream.outputMode("update").foreachBatch(store), output, name)
+    with _callback_setup:
+        writer = aggregates.writeStream.outputMode("update").foreachBatch(store)
+    _catch_up(writer, output, name)
     return table.read()
 
 
