@@ -162,6 +162,24 @@ def test_topics_recover_the_planted_themes(spark, planted):
     assert top == sorted(top, key=lambda row: (row.topic, -row.weight, row.term))
 
 
+def test_songs_of_one_topic_have_more_alike_lyrics(spark, data_dir):
+    mixtures = queries.lyrics_topic_mixtures(spark, data_dir).collect()
+    assert all(min(row.shares) >= 0 and row.topic == np.argmax(row.shares) for row in mixtures)
+    topic_of = {row.ordinal: row.topic for row in mixtures}
+    weights = run_sql(load_sql("lyrics_tfidf"), data_dir)
+    slots = {term: slot for slot, term in enumerate({term for _, term, _ in weights})}
+    totals = np.zeros((4, len(slots)))
+    for ordinal, term, weight in weights:
+        totals[topic_of[ordinal], slots[term]] += weight
+    sizes = np.bincount([topic_of[ordinal] for ordinal in {row[0] for row in weights}])
+    # The mean cosine between the songs of each two topics, leaving out each song's own 1.
+    cosines = (totals @ totals.T - np.diag(sizes)) / (np.outer(sizes, sizes) - np.diag(sizes))
+    assert cosines.diagonal().min() > cosines[~np.eye(4, dtype=bool)].max()
+
+    for row in queries.lyrics_topic_terms(spark, data_dir).where("position = 1").collect():
+        assert totals[:, slots[row.term]].argmax() == row.topic
+
+
 def test_labelling_job_writes_named_labels_and_findings(spark, planted, tmp_path):
     delivery, reports = write_tracks(planted, f"{tmp_path}/in"), Catalog(spark, tmp_path)
     labelled = label_track_delivery(
