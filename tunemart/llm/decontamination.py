@@ -8,11 +8,11 @@ are joined into longest verbatim matches. The documents never move.
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tunemart.llm.arrays import as_lists, offsets_of, ranges, run_starts
 from tunemart.llm.documents import (
     KEY,
-    PLAIN_WORDS,
     as_bytes,
     key_columns,
     keyed_bytes,
@@ -33,12 +32,13 @@ from tunemart.llm.documents import (
     with_columns,
 )
 from tunemart.llm.suffix_arrays import END, search, suffix_array
+from tunemart.llm.words import PLAIN_WORDS, Words
 from tunemart.operators.joins import drop_matching, lookup, union_all
 
 # The benchmark is broadcast in blocks of about this size, and each takes a pass over the documents.
 BLOCK_BYTES = 2**24
 
-_SHARD_BYTES = 2**22
+_SHARD_BYTES = 2**21
 _OCCURRENCES_AT_ONCE = 2**20
 
 # Stands between benchmark items, and equals no symbol of a shard.
@@ -86,7 +86,7 @@ def drop_contaminated(
 class _Block(NamedTuple):
     """Benchmark items as one array of symbols, and the suffixes that could start a match."""
 
-    vocabulary: dict[bytes, int]
+    vocabulary: pa.Array
     symbols: np.ndarray
     item_ids: pa.Array
     item_starts: np.ndarray
@@ -125,31 +125,30 @@ def _broadcast_blocks(
         yield benchmark.sparkSession.sparkContext.broadcast(encoded)
 
 
+def _words(texts: pa.Array) -> Words:
+    return Words.of(text.translate(PLAIN_WORDS) for text in as_bytes(texts))
+
+
 def _encode(items: pa.Table, min_words: int) -> _Block:
-    vocabulary: dict[bytes, int] = {}
-    symbols, counts = [_BETWEEN_ITEMS], []
-    for text in items["data"].to_pylist():
-        words = text.translate(PLAIN_WORDS).split()
-        symbols += [vocabulary.setdefault(word, len(vocabulary) + 1) for word in words]
-        symbols.append(_BETWEEN_ITEMS)
-        counts.append(len(words))
-    lengths = np.array(counts, np.int64)
+    words = _words(items["data"])
+    coded, lengths = words.to_arrow().dictionary_encode(), words.counts
+    symbols = np.insert(coded.indices.to_numpy() + 1, offsets_of(lengths), _BETWEEN_ITEMS)
     starts = offsets_of(lengths + 1)[:-1] + 1
     needed = np.minimum(lengths, min_words)
     n_suffixes = np.where(lengths > 0, lengths - needed + 1, 0)
     ids = items["item_id"].combine_chunks()
     suffixes = ranges(starts, n_suffixes)
-    return _Block(vocabulary, np.array(symbols), ids, starts, suffixes, needed.repeat(n_suffixes))
+    return _Block(coded.dictionary, symbols, ids, starts, suffixes, needed.repeat(n_suffixes))
 
 
 def _search_shard(shared_block: Broadcast, shard: pa.RecordBatch) -> pa.RecordBatch:
     block = _Block(*shared_block.value)
     # No match passes a word that the benchmark lacks, so such a word ends a string as a text's end
     # does. That keeps common prefixes short, and the sort quick.
-    texts = (text.translate(PLAIN_WORDS).split() + [b""] for text in as_bytes(shard["data"]))
-    coded = [np.fromiter(map(block.vocabulary.get, words, repeat(END)), int) for words in texts]
-    lengths = np.array([len(words) for words in coded])
-    symbols, doc_starts = np.concatenate(coded), offsets_of(lengths)
+    words = _words(shard["data"])
+    coded = pc.add(pc.index_in(words.to_arrow(), block.vocabulary), 1).fill_null(END).to_numpy()
+    symbols = np.insert(coded, np.cumsum(words.counts), END)
+    doc_starts = offsets_of(words.counts + 1)
 
     places, item_places, match_lengths = _maximal_matches(symbols, block)
     rows = np.searchsorted(doc_starts, places, "right") - 1
@@ -162,7 +161,7 @@ def _search_shard(shared_block: Broadcast, shard: pa.RecordBatch) -> pa.RecordBa
     }
     matches = pa.record_batch(fields).take(np.argsort(rows)).to_struct_array()
     matches = as_lists(matches, np.bincount(rows, minlength=len(shard)))
-    return with_columns(shard.select(KEY), n_words=lengths - 1, matches=matches)
+    return with_columns(shard.select(KEY), n_words=words.counts, matches=matches)
 
 
 def _maximal_matches(symbols: np.ndarray, block: _Block) -> tuple[np.ndarray, ...]:

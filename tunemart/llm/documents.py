@@ -18,11 +18,6 @@ NULL_ID = 2**63 - 1
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 
-# For ``bytes.translate``: lowers A to Z, and turns all ASCII but letters and digits into spaces.
-PLAIN_WORDS = bytes(
-    byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)
-).lower()
-
 # NumPy needs some tens of bytes for each byte of text, so tasks work on slices of about this size.
 SLICE_BYTES = 2**20
 

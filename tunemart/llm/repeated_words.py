@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.llm.arrays import hash_windows, hash_words, offsets_of, owners, ranges
+from tunemart.llm.arrays import hash_windows, offsets_of, owners, ranges
 from tunemart.llm.documents import (
     KEY,
     as_bytes,
@@ -25,6 +25,7 @@ from tunemart.llm.documents import (
 )
 from tunemart.llm.recompression import interior_anchors
 from tunemart.llm.stretches import CONTENT, STRETCH_COLUMNS, gaps, list_stretches, with_spans
+from tunemart.llm.words import hash_words
 from tunemart.operators.joins import lookup
 
 # Recompression makes many passes over a slice, which is quickest while it fits the cache.

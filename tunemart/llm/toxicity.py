@@ -10,18 +10,19 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemart.llm.arrays import hash_all, hash_pairs, hash_windows, run_starts, scramble
-from tunemart.llm.documents import PLAIN_WORDS, as_bytes, store, text_bytes
+from tunemart.llm.arrays import hash_pairs, hash_windows, owners, run_starts, scramble
+from tunemart.llm.documents import as_bytes, row_slices, store, text_bytes
+from tunemart.llm.words import PLAIN_WORDS, Words
 
 # Each shard of the examples is held in memory and learned by one task.
 _SHARD_BYTES = 2**25
+_SLICE_BYTES = 2**18
 
 # Features of several words are many and seldom seen, so each counts less than a single word.
 _PHRASE_VALUE = 0.5
@@ -32,8 +33,8 @@ _BIAS = -1
 class Features:
     """Which features a text has; each counts once, however often it occurs.
 
-    They are its words, their first ``stem_bytes`` (which inflected forms share), its n-grams of up
-    to ``max_gram`` words, and its pairs of words with up to ``max_skip`` others between them.
+    They are its words, their first ``stem_bytes`` (up to eight; inflected forms share them), its
+    n-grams of up to ``max_gram`` words, and its pairs of words up to ``max_skip`` words apart.
     """
 
     bits: int = 22
@@ -41,19 +42,32 @@ class Features:
     max_gram: int = 2
     max_skip: int = 1
 
-    def of(self, text: bytes) -> np.ndarray:
-        """Number a text's features, with repeats: words evenly, phrases oddly."""
-        split = text.decode(errors="replace").lower().encode().translate(PLAIN_WORDS).split()
-        words = hash_all(split)
-        stems = scramble(hash_all(map(itemgetter(slice(self.stem_bytes)), split)))
-        grams = [hash_windows(words, size) for size in range(2, self.max_gram + 1)]
-        skips = [
-            hash_pairs(words[:-distance] + np.uint64(distance), words[distance:])
-            for distance in range(2, self.max_skip + 2)
-        ]
-        numbers = np.concatenate([words, stems, *grams, *skips]) >> 65 - self.bits << 1
-        numbers[2 * len(words) :] += 1
-        return numbers.astype(np.int32)
+    def of(self, texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """List, in order, each text's row with each of its features, or only the ``wanted`` ones.
+
+        Features of one word get even numbers, and phrases odd ones.
+        """
+        lowered = (text.decode(errors="replace").lower().encode() for text in as_bytes(texts))
+        words = Words.of(text.translate(PLAIN_WORDS) for text in lowered)
+        rows, entries = owners(words.counts), []
+        for reach, hashes in self._hashes(words):
+            numbers = (hashes >> 65 - self.bits << 1).view(np.int64) + (reach > 0)
+            at = np.arange(len(numbers)) if wanted is None else np.flatnonzero(wanted[numbers])
+            at = at[rows[at] == rows[at + reach]]
+            entries.append(rows[at] << self.bits | numbers[at])
+        ordered = np.sort(np.concatenate(entries))
+        distinct = ordered[run_starts(ordered)]
+        return distinct >> self.bits, (distinct & 2**self.bits - 1).astype(np.int32)
+
+    def _hashes(self, words: Words) -> Iterator[tuple[int, np.ndarray]]:
+        """For each kind of feature: how far on its last word lies, and its hash at every word."""
+        hashes = words.hashes()
+        yield 0, hashes
+        yield 0, scramble(words.beginnings(self.stem_bytes))
+        for size in range(2, self.max_gram + 1):
+            yield size - 1, hash_windows(hashes, size)
+        for reach in range(2, self.max_skip + 2):
+            yield reach, hash_pairs(hashes[:-reach] + np.uint64(reach), hashes[reach:])
 
 
 @dataclass(frozen=True)
@@ -136,7 +150,10 @@ def _bounded_sample(labels: DataFrame, size: int) -> DataFrame:
 
 
 def _learn_shard(examples: pa.Table, features: Features, training: Training) -> pa.Table:
-    rows = [_distinct(features.of(text.as_py())) for text in examples["data"]]
+    rows = []
+    for some in row_slices(examples["data"], _SLICE_BYTES):
+        texts, numbers = features.of(examples["data"][some])
+        rows += np.split(numbers, np.searchsorted(texts, np.arange(1, some.stop - some.start)))
     labels = examples["label"].to_pylist()
     # Per feature: the adjusted sum of its gradients, and their Euclidean norm.
     sums, norms = np.zeros((2, 2**features.bits), np.float32)
@@ -174,17 +191,16 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
         terms = weights * _values(numbers)
         has_weight = np.zeros(2**features.bits, bool)
         has_weight[numbers] = True
-        for texts in batches:
-            found = (each[has_weight[each]] for each in map(features.of, as_bytes(texts)))
-            totals = [terms[np.searchsorted(numbers, _distinct(each))].sum() for each in found]
-            yield pa.array(_logistic(bias + np.array(totals)))
 
-    return toxicity(text_bytes())
+        def margins(texts: pa.Array) -> np.ndarray:
+            rows, found = features.of(texts, has_weight)
+            return bias + np.bincount(rows, terms[np.searchsorted(numbers, found)], len(texts))
 
+        for texts in batches:
+            slices = (texts[some] for some in row_slices(texts, _SLICE_BYTES))
+            yield pa.array(_logistic(np.concatenate([[], *map(margins, slices)])))
 
-def _distinct(numbers: np.ndarray) -> np.ndarray:
-    ordered = np.sort(numbers)
-    return ordered[run_starts(ordered)]
+    return toxicity(text_bytes())
 
 
 def _values(numbers: np.ndarray) -> np.ndarray:
