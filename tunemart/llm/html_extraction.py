@@ -10,7 +10,7 @@ density" (SIGIR 2011).
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Container, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -115,7 +115,7 @@ class _TreeBuilder(HTMLParser):
             return
         if tag not in _INLINE and tag not in _UNSEEN:
             self._at_block_edge = True
-            if tag not in _VOID and not self._current.is_unseen:
+            if tag not in _VOID and (self._current.tag == "p" or not self._current.is_unseen):
                 self.handle_endtag("p")
         while self._current.tag in _ENDED_BY.get(tag, ()):
             self.handle_endtag(self._current.tag)
@@ -161,13 +161,8 @@ def _main_text(html: str) -> str:
     _count(nodes)
     _measure_densities(nodes)
 
-    wanted, dropped = _select_content(nodes), set()
-    for node in nodes:
-        if node.is_furniture or node.parent in dropped:
-            dropped.add(node)
-        elif node.parent in wanted:
-            wanted.add(node)
-    texts = (node.text if node in wanted and node not in dropped else " " for node in nodes)
+    content = _select_content(nodes)
+    texts = (node.text if node in content else " " for node in nodes)
     return " ".join("".join(texts).split())
 
 
@@ -205,29 +200,38 @@ def _measure_densities(nodes: list[_Node]) -> None:
 
 
 def _select_content(nodes: list[_Node]) -> set[_Node]:
-    """Return the roots of the subtrees that make up the article."""
-    candidates = {nodes[0]: None}
-    for node in nodes:
-        if node.parent in candidates and node.chars and not node.is_furniture:
-            candidates[node] = None
-    best = max((node for node in candidates if node.is_container), key=lambda x: x.density_sum)
-    path = list(best.path_up())
-    if article := next((node for node in path if node.tag == "article"), None):
-        return {article}
-
+    """Return the nodes that make up the article."""
+    candidates = _descend(nodes, {nodes[0]}, lambda node: not node.is_furniture)
+    containers = (node for node in candidates if node.is_container)
+    best = max(containers, key=lambda node: node.density_sum)
+    path = dict.fromkeys(best.path_up())
     threshold = min(node.density for node in path)
-    selected, on_path = {best}, set(path)
-    reached = set(path)
-    for node in candidates:
-        if node in on_path or node.parent not in reached:
-            continue
-        if node.tag == "h1":
-            selected.add(node)
-        elif node.density >= threshold or node.has_landmark:
-            reached.add(node)
-            is_alike = node.names and (node.tag, node.names) == (best.tag, best.names)
-            continues = node.parent is best.parent and (node.tag in _PROSE or is_alike)
-            is_substantial = node.density_sum >= _MIN_PART_SHARE * best.density_sum
-            if continues or (node.is_container and is_substantial):
-                selected.add(node)
-    return selected
+
+    def continues_best(node: _Node) -> bool:
+        is_alike = bool(node.names) and (node.tag, node.names) == (best.tag, best.names)
+        if node.parent is best.parent and (node.tag in _PROSE or is_alike):
+            return True
+        is_substantial = node.density_sum >= _MIN_PART_SHARE * best.density_sum
+        return node.tag == "h1" or (node.is_container and is_substantial and node not in path)
+
+    def is_mostly_links(node: _Node) -> bool:
+        is_sparse = node.is_container and node.links > 1 and node.density < threshold
+        return is_sparse and 2 * node.link_chars > node.chars and not node.has_landmark
+
+    if article := next((node for node in path if node.tag == "article"), None):
+        roots = {article}
+    else:
+        dense = _descend(candidates, path, lambda x: x.density >= threshold or x.has_landmark)
+        roots = {best, *filter(continues_best, dense)}
+    return set(_descend(candidates, roots, lambda node: not is_mostly_links(node)))
+
+
+def _descend(
+    nodes: list[_Node], roots: Container[_Node], admits: Callable[[_Node], bool]
+) -> list[_Node]:
+    """Keep the roots, and the nodes that lie beneath them by way of admitted nodes alone."""
+    reached: dict[_Node, None] = {}
+    for node in nodes:
+        if node in roots or (node.parent in reached and admits(node)):
+            reached[node] = None
+    return list(reached)
