@@ -41,6 +41,7 @@ LEGAL_STEMS = (
 SYNONYMS = {
     r"licenc": "licens",
     r"\b(?:released|distributed|published|provided|(?:made )?available) under\b": "licensed under",
+    r"\b(?:redistribute|modify) it under\b": "licensed under",
     r"\bunder the terms (?:and conditions )?of\b": "under",
     r"\bunder (?:the|an?)\b": "under",
     r"\b(?:gnu )?(?:lesser|library) general public license\b": "lgpl",
@@ -121,9 +122,10 @@ SENTENCES = {
 _BSD_START = "rights-reserved? bsd-permission bsd-source bsd-binary"
 
 # Rules are tried in this order, and a sentence serves one rule only: longer sequences come first.
+# A holder's name, as in "Example Inc.", may end a sentence in the middle of the endorsement clause.
 RULES = (
     Rule("BSD-4-Clause", f"{_BSD_START} bsd-advertising other? bsd-endorsement"),
-    Rule("BSD-3-Clause", f"{_BSD_START} bsd-endorsement"),
+    Rule("BSD-3-Clause", f"{_BSD_START} other? bsd-endorsement"),
     Rule("BSD-2-Clause", _BSD_START),
     Rule("MIT", "mit-permission mit-notice as-is? no-liability?"),
     Rule("MIT-0", "mit-permission as-is no-liability?"),

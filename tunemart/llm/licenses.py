@@ -24,8 +24,8 @@ OTHER = "other"
 # Notices wrap their lines, so a sentence ends only at its punctuation or at a blank line. Neither
 # "v. 2.0" nor "License: MIT" has an end in it.
 _SENTENCE_END = r"[.!?:](?<!\bv\.|licen[cs]e:|identifier:)[\"')]*\s|\n[^\p{L}\p{N}\n]*+\n"
-# A tag such as "License: MIT" has no full stop, and ends with its line.
-_TAG_LINE = r"((?:licen[cs]e|identifier):[^\n]{1,80})\n"
+# A tag such as "License: MIT" is a sentence of its own, though it has no full stop.
+_TAG_LINE = r"licen[cs]e(?:-identifier)?:[^\n]{1,80}+(?![^\n])"
 
 
 def scan_licenses(
@@ -46,7 +46,7 @@ def scan_licenses(
         return any_of(text.contains(stem) for stem in stems)
 
     lowered = docs.select("doc_id", F.lower(text_or_empty()).alias("text"))
-    split = F.split(F.regexp_replace("text", _TAG_LINE, "$1.\n"), _SENTENCE_END)
+    split = F.split(F.regexp_replace("text", _TAG_LINE, ". $0. "), _SENTENCE_END)
     # Bullets and clause numbers are not sentences.
     worded = F.filter(split, lambda sentence: sentence.rlike(r"\p{L}{2}"))
     normalised = F.transform(worded, lambda text: F.when(is_legal(text), _normalise(text)))
