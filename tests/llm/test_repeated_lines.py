@@ -8,7 +8,7 @@ import pytest
 from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.corpora import documents, utf8
 from tunemart.llm import queries
-from tunemart.llm.bloom import BITS_PER_ITEM, may_contain, seen_twice
+from tunemart.llm.bloom import may_contain, seen_twice
 from tunemart.llm.repeated_lines import remove_repeated_lines
 from tunemart.sql_text import load_sql
 
@@ -28,10 +28,10 @@ def by_counting(rows, min_documents):
 
 def test_the_second_filter_has_every_repeat_and_little_else(spark):
     rows = spark.range(21_000, numPartitions=7).selectExpr("xxhash64(id % 20000 % 19990) AS hash")
-    n_words = 21_000 * BITS_PER_ITEM // 64
-    twice = seen_twice(rows, lambda batch: [batch["hash"].to_numpy().view(np.uint64)], n_words)
+    twice = seen_twice(rows, lambda batch: batch["hash"].to_numpy().view(np.uint64), 21_000, 5000)
     hashes, counts = np.unique(rows.toArrow()["hash"].to_numpy(), return_counts=True)
     suspected = may_contain(twice, hashes.view(np.uint64))
+    assert twice.nbytes <= 5000
     assert suspected[counts > 1].all() and suspected[counts == 1].mean() < 0.03
 
 

@@ -1,53 +1,68 @@
 """A pair of Bloom filters that tells which hashes a table may hold more than once.
 
 Both filters keep all the bits of a hash in one 64-bit word. A hash sets its bits in ``once``; bits
-that were set there already are set in ``twice``. That rule also merges the filters of two
-partitions, in any order, so a repeated hash is never missed however the rows are spread.
+that were set there already are set in ``twice``. That rule also merges the filters of two batches,
+in any order, so a repeated hash is never missed however the rows are spread.
+
+The pair grows with the table and stays spread over the cluster, in segments. Only ``twice`` is
+needed afterwards, and as it is nearly empty it is folded onto itself to a size that can be
+broadcast.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tunemart.llm.arrays import as_lists, run_starts, stable_sort
+from tunemart.llm.arrays import as_lists, run_starts
 
-BITS_PER_ITEM = 16
 _BITS_SET = 4
+_SEGMENT_WORDS = 2**13
+_LEAST_FOLDING = 16
+
+
+class _Filters(NamedTuple):
+    """Words of both filters; those that aren't listed are zero."""
 
-# Filters travel and are merged in segments of this many words, so that no task merges them whole.
-_SEGMENT_WORDS = 1024
+    word: np.ndarray
+    once: np.ndarray
+    twice: np.ndarray
 
 
 def seen_twice(
-    rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]], n_words: int
+    rows: DataFrame,
+    hashes_of: Callable[[pa.RecordBatch], np.ndarray],
+    n_hashes: int,
+    max_bytes: int,
 ) -> np.ndarray:
-    """Return the twice-seen filter, of ``n_words`` words, for the hashes of all the rows."""
-
-    def fill_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters = _FilterPair(n_words)
-        for batch in batches:
-            for hashes in hashes_of(batch):
-                filters.add(*_locate(hashes, n_words))
-        yield filters.segments()
-
-    def merge_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters = _FilterPair(n_words)
-        for batch in batches:
-            words, once, twice = _flattened(batch, "words", "once", "twice")
-            filters.add(words, once)
-            np.bitwise_or.at(filters.twice, words, twice)
-        yield filters.segments()
-
-    schema = "segment bigint, words array<int>, once array<bigint>, twice array<bigint>"
-    partial = rows.mapInArrow(fill_task, schema).repartition("segment")
-    merged = partial.mapInArrow(merge_task, schema).select("words", "twice")
-    twice_filter = np.zeros(n_words, np.int64)
-    for batch in merged.toArrow().to_batches():
-        words, twice = _flattened(batch, "words", "twice")
-        twice_filter[words] = twice
-    return twice_filter
+    """Return the twice-seen filter, of at most ``max_bytes``, for the hashes of all the rows."""
+    n_words = 2 ** n_hashes.bit_length()
+    n_folded = 2 ** (max(min(n_words // _LEAST_FOLDING, max_bytes // 8), 1).bit_length() - 1)
+
+    def fill(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words, bits = _locate(hashes_of(batch), n_words)
+        filters = _merge(_Filters(words, bits, np.zeros_like(bits)))
+        segments, lengths = np.unique(filters.word // _SEGMENT_WORDS, return_counts=True)
+        lists = {name: as_lists(values, lengths) for name, values in filters._asdict().items()}
+        return pa.record_batch({"segment": segments, **lists})
+
+    def merge_segment(parts: pa.Table) -> pa.Table:
+        columns = (pc.list_flatten(parts[name]).to_numpy() for name in _Filters._fields)
+        words, _, twice = _merge(_Filters(*columns))
+        return pa.table({"word": words % n_folded, "twice": twice}).filter(twice != 0)
+
+    schema = "segment bigint, word array<bigint>, once array<bigint>, twice array<bigint>"
+    segments = rows.mapInArrow(partial(map, fill), schema).groupBy("segment")
+    merged = segments.applyInArrow(merge_segment, "word bigint, twice bigint")
+    words, bits = merged.groupBy("word").agg(F.bit_or("twice")).toArrow().columns
+    folded = np.zeros(n_folded, np.int64)
+    folded[words.to_numpy()] = bits.to_numpy()
+    return folded
 
 
 def may_contain(bloom_filter: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -56,32 +71,18 @@ def may_contain(bloom_filter: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return bloom_filter[words] & bits == bits
 
 
-class _FilterPair:
-    def __init__(self, n_words: int) -> None:
-        self.once = np.zeros(n_words, np.int64)
-        self.twice = np.zeros(n_words, np.int64)
-
-    def add(self, words: np.ndarray, bits: np.ndarray) -> None:
-        """Set ``bits`` in ``words``, with the outcome of doing so one after another."""
-        words, order = stable_sort(words)
-        bits = bits[order]
-        # What each entry finds set: the filter's word, and the entries for that word before it.
-        earlier = np.where(run_starts(words), self.once[words], np.roll(bits, 1))
-        reach = 1
-        while (same_word := words[reach:] == words[:-reach]).any():
-            earlier[reach:] |= np.where(same_word, earlier[:-reach], 0)
-            reach *= 2
-        np.bitwise_or.at(self.twice, words, earlier & bits)
-        np.bitwise_or.at(self.once, words, bits)
-
-    def segments(self) -> pa.RecordBatch:
-        """Return the words in use, as one row for each segment."""
-        words = np.flatnonzero(self.once)
-        segments, lengths = np.unique(words // _SEGMENT_WORDS, return_counts=True)
-        columns = {"words": words.astype(np.int32), "once": self.once[words]}
-        columns["twice"] = self.twice[words]
-        lists = {name: as_lists(values, lengths) for name, values in columns.items()}
-        return pa.record_batch({"segment": segments, **lists})
+def _merge(parts: _Filters) -> _Filters:
+    """Combine the entries for each word, with the outcome of adding them one after another."""
+    order = np.argsort(parts.word)
+    words, once, twice = (column[order] for column in parts)
+    is_first = run_starts(words)
+    set_before = np.where(is_first, 0, np.roll(once, 1))
+    reach = 1
+    while (same_word := words[reach:] == words[:-reach]).any():
+        set_before[reach:] |= np.where(same_word, set_before[:-reach], 0)
+        reach *= 2
+    total = partial(np.bitwise_or.reduceat, indices=np.flatnonzero(is_first))
+    return _Filters(words[is_first], total(once), total(twice | once & set_before))
 
 
 def _locate(hashes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -90,7 +91,3 @@ def _locate(hashes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     for shift in range(0, 6 * _BITS_SET, 6):
         bits |= np.uint64(1) << (hashes >> shift & 63)
     return ((hashes >> 6 * _BITS_SET) % n_words).astype(np.int64), bits.view(np.int64)
-
-
-def _flattened(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
-    return [batch[name].flatten().to_numpy() for name in names]

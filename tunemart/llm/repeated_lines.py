@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.llm.arrays import hash_all, offsets_of, owners
-from tunemart.llm.bloom import BITS_PER_ITEM, may_contain, seen_twice
+from tunemart.llm.bloom import may_contain, seen_twice
 from tunemart.llm.documents import (
     KEY,
     as_bytes,
@@ -42,15 +42,14 @@ def remove_repeated_lines(
     place in the document with the smallest id. A null or empty text is one empty line. Rows that
     share an id, null included, count as one document, and repeated rows get equal results.
 
-    The filters grow with the number of lines up to ``max_filter_bytes`` each, which bounds the one
-    that is broadcast. Fuller filters suspect more lines; the result is the same.
+    The filters grow with the number of lines, and the one that is broadcast is folded to at most
+    ``max_filter_bytes``. A fuller filter suspects more lines; the result is the same.
     """
     if min_documents < 2:
         raise ValueError("A repeated line is in at least two documents.")
     lines = F.split(text_or_empty(), "\n")
     n_lines = docs.agg(F.sum(F.size(lines))).first()[0] or 0
-    n_words = max(min(n_lines * BITS_PER_ITEM // 64, max_filter_bytes // 8), 1)
-    twice = seen_twice(docs.select(text_bytes()), _line_hashes, n_words)
+    twice = seen_twice(docs.select(text_bytes()), _line_hashes, n_lines, max_filter_bytes)
 
     suspects = _suspected_lines(docs, docs.sparkSession.sparkContext.broadcast(twice))
     suspects = store(suspects.where(F.length("line") >= min_length))
@@ -73,9 +72,9 @@ def _line_keys(texts: pa.Array) -> tuple[list[bytes], np.ndarray]:
     return [line.strip() for lines in split for line in lines], np.array(list(map(len, split)))
 
 
-def _line_hashes(batch: pa.RecordBatch) -> list[np.ndarray]:
+def _line_hashes(batch: pa.RecordBatch) -> np.ndarray:
     texts = batch["data"]
-    return [hash_all(_line_keys(texts[rows])[0]) for rows in row_slices(texts)]
+    return np.concatenate([hash_all(_line_keys(texts[rows])[0]) for rows in row_slices(texts)])
 
 
 def _suspected_lines(docs: DataFrame, twice: Broadcast) -> DataFrame:
