@@ -1,6 +1,7 @@
 """How the operators identify documents, read their bytes and keep intermediate results."""
 
 from collections.abc import Callable, Iterator
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemart.llm.arrays import run_starts
+from tunemart.operators.joins import lookup
 from tunemart.sources.scratch import materialize
 
 # Findings are joined back to documents by these columns. Rows that share an id but not a text
@@ -54,6 +56,17 @@ def keyed_bytes(docs: DataFrame) -> DataFrame:
     return docs.select(*key_columns(), text_bytes())
 
 
+def with_findings(
+    texts: DataFrame, findings: DataFrame, on_miss: Literal["null", "drop"] = "null"
+) -> DataFrame:
+    """Add the columns of ``findings``, which has at most one small row for each ``KEY``.
+
+    Findings grow with the corpus, so they are never broadcast. A hash join on their side lets the
+    texts stream past, where a merge join would sort them and might spill.
+    """
+    return lookup(texts, findings.hint("shuffle_hash"), KEY, on_miss)
+
+
 def packed(docs: DataFrame) -> Column:
     """All columns as the one struct ``row``, where no working column can clash with them."""
     return F.struct(docs["*"]).alias("row")

@@ -23,6 +23,7 @@ from tunemart.llm.documents import (
     text_bytes,
     text_or_empty,
     with_columns,
+    with_findings,
 )
 from tunemart.operators.joins import lookup
 
@@ -56,7 +57,7 @@ def remove_repeated_lines(
     dropped = store(_confirm(suspects, min_documents, keep_first))
 
     split = docs.select("doc_id", *key_columns(), text_or_empty().alias("text"))
-    marked = lookup(split, dropped, KEY).select(
+    marked = with_findings(split, dropped).select(
         "doc_id", lines.alias("lines"), F.coalesce("dropped", F.array()).alias("dropped")
     )
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
