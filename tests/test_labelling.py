@@ -4,10 +4,11 @@ import math
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_rows, run_sql
-from tunemart.operators import passes, terms
+from tunemart.operators import kmeans, passes, terms
 from tunemart.plans.labelling import lyrics, melody, queries
 from tunemart.plans.labelling.jobs import label_track_delivery
 from tunemart.plans.labelling.labels import NO_LYRICS, label_tracks
@@ -81,6 +82,29 @@ def test_sweep_is_near_the_best_for_every_k(spark, data_dir):
         assert row.wcss == pytest.approx(lowest_cost(points, row.k, starts=6), rel=0.05)
 
 
+def test_many_points_are_clustered_near_the_best_however_they_are_partitioned(spark):
+    random = np.random.default_rng(0)
+    # Two broad clusters, and two of five points each that a sample would miss.
+    centres = np.repeat([[0, 0], [6, 0], [300, 0], [0, 300]], [12_000, 8000, 5, 5], axis=0)
+    points = centres + random.normal(size=centres.shape)
+    fits = []
+    for partitions in (1, 7):
+        table = spark.createDataFrame(pa.table({"x": points[:, 0], "y": points[:, 1]}))
+        with kmeans.distinct_points(table.repartition(partitions), ["x", "y"]) as distinct:
+            fits += kmeans.fit_kmeans(distinct, [4], starts=3, seed=1)
+    assert sorted(fits[0].sizes)[:2] == [5, 5] and np.allclose(fits[0].centres, fits[1].centres)
+    assert fits[0].cost <= ((points - centres) ** 2).sum()
+
+
+def test_lotteries_are_independent_and_follow_their_odds(spark):
+    rows = spark.range(6000, numPartitions=5).selectExpr("id", "xxhash64(id) AS ticket")
+    with passes.Passes(rows) as numbers:
+        winners = numbers.draw(lambda batch: [batch["id"].to_numpy() % 3] * 200, n=5, seed=0)
+    ids = winners["id"].to_numpy()
+    assert len(ids) == 1000 and len(set(ids)) > 800
+    assert np.bincount(ids % 3) / 1000 == pytest.approx([0, 1 / 3, 2 / 3], abs=0.05)
+
+
 def test_silhouette_matches_all_pairwise_distances(planted):
     points = np.array(sorted(melody.standardize(planted).collect()))[:, 1:]
     own, distances = np.arange(len(points)) % 4, squared_distances(points, points)
@@ -162,6 +186,15 @@ def test_topics_recover_the_planted_themes(spark, planted):
     assert top == sorted(top, key=lambda row: (row.topic, -row.weight, row.term))
 
 
+def test_a_small_theme_among_many_documents_gets_its_topic(make):
+    random, themes = Random(0), [0] * 2000 + [1] * 1500 + [2] * 1200 + [3] * 150
+    texts = (" ".join(f"t{theme}_{random.randrange(30)}" for _ in range(25)) for theme in themes)
+    tracks = make.table("raw_tracks", [{"lyrics": text} for text in texts])
+    mixtures = lyrics.TopicModel.fit(tracks, make("word string", [])).mixtures().collect()
+    pairings = {(themes[row.ordinal - 1], row.topic) for row in mixtures}
+    assert len(mixtures) == len(themes) and len(pairings) == len(set(dict(pairings).values())) == 4
+
+
 def test_songs_of_one_topic_have_more_alike_lyrics(spark, data_dir):
     mixtures = queries.lyrics_topic_mixtures(spark, data_dir).collect()
     assert all(min(row.shares) >= 0 and row.topic == np.argmax(row.shares) for row in mixtures)

@@ -1,7 +1,7 @@
 """Support for models that are fitted in repeated passes over a table."""
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Self
 
 import numpy as np
@@ -10,6 +10,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunemart.operators.rows import top_rows
+
 # The sums of up to this many tasks are fetched as they are; more are first added up in a shuffle.
 MAX_UNMERGED_TASKS = 64
 
@@ -47,3 +49,42 @@ class Passes:
             sums = sums.groupBy("slot").agg(F.sum("amount"))
         slots, amounts = (column.to_numpy() for column in sums.toArrow().columns)
         return np.bincount(slots, amounts, np.prod(shape)).reshape(shape)
+
+    def draw(
+        self, odds_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]], n: int, seed: int
+    ) -> pa.RecordBatch:
+        """Hold several independent lotteries among all rows, each for ``n`` different ones.
+
+        ``odds_of`` gives a batch's odds in one lottery after another. A row's luck derives from its
+        ``ticket``, a 64-bit hash, so partitioning and retries change nothing. The winners come with
+        their ``lottery`` and their ``position`` in it, in that order.
+        """
+
+        def draw_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            leaders: dict[int, pa.RecordBatch] = {}
+            for batch in batches:
+                tickets = batch["ticket"].to_numpy().view(np.uint64)
+                for lottery, odds in enumerate(odds_of(batch)):
+                    priority = odds / -np.log(_uniform(tickets, seed, lottery))
+                    best = np.argpartition(-priority, min(n, len(batch)) - 1)[:n]
+                    rows = batch.take(best).append_column("priority", pa.array(priority[best]))
+                    rows = pa.concat_batches([leaders.get(lottery, rows[:0]), rows])
+                    leaders[lottery] = rows.take(np.argsort(rows["priority"].to_numpy())[-n:])
+            for lottery, rows in leaders.items():
+                yield rows.append_column("lottery", pa.array(np.full(len(rows), lottery)))
+
+        entries = self.table.selectExpr("*", "0D AS priority", "0L AS lottery").schema
+        finalists = self.table.mapInArrow(draw_task, entries).where("priority > 0")
+        winners = top_rows(finalists, [F.desc("priority")], n, per=["lottery"]).toArrow()
+        winners = winners.sort_by([("lottery", "ascending"), ("position", "ascending")])
+        return pa.record_batch([column.combine_chunks() for column in winners], winners.schema)
+
+
+def _uniform(tickets: np.ndarray, seed: int, lottery: int) -> np.ndarray:
+    """Turn hashes into numbers strictly between 0 and 1, unrelated from lottery to lottery."""
+    for factor in np.random.SeedSequence([seed, lottery]).generate_state(2, np.uint64):
+        tickets = (tickets ^ tickets >> 32) * (factor | 1)
+    return ((tickets >> 12) + 0.5) / 2**52
+
+
+ship_with_tasks(__name__)

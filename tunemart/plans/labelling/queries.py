@@ -51,9 +51,8 @@ def lyrics_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lyrics_topic_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each song's mixture of four learned lyrics topics."""
-    tracks, ignored = _tracks_and_stop_words(spark, data_dir)
-    songs = tracks.where(lyrics.has_lyrics()).select("ordinal", "lyrics")
-    return lyrics.TopicModel.fit(songs, ignored).assign(songs).select("ordinal", "topic", "shares")
+    model = lyrics.TopicModel.fit(*_tracks_and_stop_words(spark, data_dir))
+    return model.mixtures().select("ordinal", "topic", "shares")
 
 
 def lyrics_topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
