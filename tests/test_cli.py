@@ -10,7 +10,7 @@ from tunemart.sources.store import read_table
 def test_options_follow_the_jobs_parameters():
     command = "label-track-delivery --delivery a --output b --reports c --raw --topic-names X Y"
     options = cli.build_parser().parse_args(command.split())
-    assert (options.raw, options.topic_names, options.layout) == (True, ["X", "Y"], "lines")
+    assert (options.raw, options.topic_names, options.layout) == (True, ["X", "Y"], "detect")
 
 
 @pytest.mark.parametrize("job", cli.JOBS)

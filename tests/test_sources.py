@@ -16,11 +16,12 @@ from tests.compare import assert_rows
 from tunemart.plans.cleaning.jobs import clean_track_delivery, ingest_track_deliveries
 from tunemart.plans.enrichment.jobs import clean_artist_delivery, ingest_artist_delivery
 from tunemart.schemas import ANY_ARTISTS
+from tunemart.sources import json_files
 from tunemart.sources.catalog import Catalog
 from tunemart.sources.csv_files import read_csv_table, write_csv_table
-from tunemart.sources.deliveries import read_artists, read_tracks, write_tracks
+from tunemart.sources.deliveries import DeliveryError, read_artists, read_tracks, write_tracks
 from tunemart.sources.scratch import scratch_location
-from tunemart.sources.store import read_table, write_table, write_table_once
+from tunemart.sources.store import current_folder, read_table, write_table, write_table_once
 from tunemart.sources.xml_files import write_xml_rows
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
@@ -96,7 +97,7 @@ def test_layouts_agree_and_malformed_records_are_quarantined(spark, tmp_path):
     ]
     found = output["malformed_tracks"].select(F.regexp_replace("malformed_record", r"\s", ""))
     assert_rows(found, [(record,) for record in quarantined])
-    with pytest.raises(SPARK_ERRORS, match="Malformed"):
+    with pytest.raises(DeliveryError, match="Malformed"):
         read_tracks(spark, lines).collect()
 
 
@@ -105,9 +106,12 @@ def test_measures_may_be_written_in_many_ways(spark, tmp_path):
         {"year": 2020.0, "explicit": True, "streams@1month": 2**62 + 1, "bpm": "1.203,5"},
         {"year": "1999", "explicit": False, "streams@1month": math.nan, "bpm": 0.1 + 0.2},
         {"year": "n/a", "explicit": None, "streams@1month": 1.5e3, "bpm": ""},
+        {"year": "2020,0", "explicit": "1d", "streams@1month": "1.234,0", "bpm": "120f"},
+        {"year": 1e12, "explicit": " 1 ", "streams@1month": "7.9", "bpm": -math.inf},
     ]
     tracks = read_tracks(spark, write_file(tmp_path, "a.json", json.dumps(written)), "array")
     expected = [(2020, 1, 2**62 + 1, 1203.5), (1999, 0, None, 0.1 + 0.2), (None, None, 1500, None)]
+    expected += [(2020, None, 1234, None), (None, 1, 7, -math.inf)]
     assert tracks.orderBy("ordinal").select(
         "year", "explicit", "streams_1month", "bpm"
     ).collect() == expected
@@ -129,6 +133,60 @@ def test_deliveries_without_ordinals_are_numbered_in_file_order(spark, tmp_path)
     assert_rows(read_artists(spark, artists).select("ordinal", "name"), expected)
 
 
+@pytest.mark.parametrize("ordinals", [(None, 70, 5), (70, None, 5), (70, 5, None)])
+def test_ordinals_on_only_some_records_are_refused(spark, tmp_path, ordinals):
+    lines = "\n".join(json.dumps({"ordinal": ordinal}) for ordinal in ordinals)
+    rows = "".join(f"<row><ordinal>{n}</ordinal></row>" if n else "<row></row>" for n in ordinals)
+    with pytest.raises(DeliveryError, match="2 of 3 records"):
+        read_tracks(spark, write_file(tmp_path / "json", "a.json", lines))
+    with pytest.raises(DeliveryError, match="2 of 3 records"):
+        read_artists(spark, write_file(tmp_path / "xml", "a.xml", f"<data>{rows}</data>"))
+
+
+def test_each_file_has_its_own_layout_detected(spark, tmp_path):
+    def tracks(ids):
+        return [{"id": each, "credits": [{"id": "not a track"}]} for each in ids]
+
+    files = {
+        "1 lines.json": "\n" + "\n".join(map(json.dumps, tracks("ab"))),
+        "2 [indented].json": "\N{BOM}" + json.dumps(tracks("cd"), indent=2),
+        "3 100%.json": json.dumps(tracks("ef")),
+        "4.json": json.dumps({"title": "feed", "tracks": tracks("gh")}),
+        "5.json": json.dumps({"tracks": tracks("ij")}, indent=2),
+        "6.json": json.dumps({"id": "k", "tags": ["x"]}),
+        "7.json": json.dumps({"tracks": []}),
+        "8.json": "",
+    }
+    for name, content in files.items():
+        folder = write_file(tmp_path, name, content)
+    assert_rows(read_tracks(spark, folder).select("ordinal", "id"), enumerate("abcdefghijk"))
+
+
+def test_only_wrappers_and_flawed_arrays_are_held_as_one_string(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(json_files, "MAX_DOCUMENT_BYTES", 100)
+    array = json.dumps([{"id": str(n)} for n in range(50)])
+    assert read_tracks(spark, write_file(tmp_path / "array", "a.json", array)).count() == 50
+    with pytest.raises(ValueError, match="too large to take apart"):
+        read_tracks(spark, write_file(tmp_path / "wrapped", "a.json", f'{{"tracks": {array}}}'))
+
+
+@pytest.mark.parametrize("wrap", [lambda tracks: tracks, lambda tracks: {"tracks": tracks}])
+def test_undeclared_fields_reach_the_cleaned_tracks(spark, awkward_dir, tmp_path, wrap):
+    extra = {"mood.score": 7, "subject": "love", "tags": ["a", "b"], "label": {"name": "X"}}
+    document = json.dumps(wrap([{"ordinal": -5, "n_tokens": "stale", **extra}]), indent=2)
+    delivery, output = write_file(tmp_path / "in", "a.json", document), f"{tmp_path}/out"
+    clean_track_delivery(spark, delivery, awkward_dir, output, f"{tmp_path}/reports")
+    written = json.loads(spark.read.text(current_folder(spark, output)).first().value)
+    assert {name: written[name] for name in extra} == extra and written["n_tokens"] == 0
+
+
+def test_undeclared_tags_reach_the_cleaned_artists(spark, awkward_dir, tmp_path):
+    rows = "<data><row><name>A</name><place_id>007</place_id></row></data>"
+    clean_artist_delivery(spark, write_file(tmp_path, "a.xml", rows), awkward_dir, str(tmp_path))
+    written = read_artists(spark, str(tmp_path), {"ordinal": "bigint", "place_id": "string"})
+    assert_rows(written, [(0, "007")])
+
+
 def test_an_absent_delivery_writes_nothing(spark, awkward_dir, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         clean_track_delivery(

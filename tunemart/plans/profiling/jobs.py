@@ -13,7 +13,7 @@ from tunemart.sources.store import write_table
 
 
 def profile_track_delivery(
-    spark: SparkSession, delivery: str, output: str, layout: Layout = "lines"
+    spark: SparkSession, delivery: str, output: str, layout: Layout = "detect"
 ) -> DataFrame:
     """Profile JSON tracks into the ``output`` folder's table ``track_profile``.
 

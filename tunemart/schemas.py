@@ -1,6 +1,6 @@
 """Declared schemas of the deliveries, the lookup tables and the warehouse."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -22,14 +22,17 @@ def text_columns(df: DataFrame) -> list[str]:
     return [name for name, sql_type in df.dtypes if sql_type == "string"]
 
 
-def conform(df: DataFrame, schema: Schema) -> DataFrame:
-    """Select the schema's columns; an absent column or a value that doesn't fit becomes null."""
+def conform(df: DataFrame, schema: Schema, keep: Sequence[str] = ()) -> DataFrame:
+    """Select the schema's columns, and those to ``keep`` as they are.
+
+    An absent column or a value that doesn't fit becomes null.
+    """
     present = {name: f"`{name}`" for name in df.columns}
     casts = (
         f"try_cast({present.get(name, 'NULL')} AS {sql_type}) AS `{name}`"
         for name, sql_type in schema.items()
     )
-    return df.selectExpr(*casts)
+    return df.selectExpr(*casts, *keep)
 
 
 PRIMARY, FEATURED = "Primary", "Featured"
@@ -134,9 +137,7 @@ WAREHOUSE = {
     "song_fact": {
         **typed("bigint", "song_id", "date_id", "album_id", "category_id", "lyrics_id"),
         **typed("string", "track_id", "title"),
-        "duration": "bigint",
-        "track_number": "int",
-        "stream_1month": "bigint",
+        **typed("bigint", "duration", "track_number", "stream_1month"),
         "explicit": "string",
     },
     "song_artist": {**typed("bigint", "song_id", "artist_id"), "artist_role": "string"},

@@ -2,14 +2,18 @@
 
 "First" and "last" rules go by ``ordinal``. A delivery whose records don't carry one is numbered
 from 0 in file order. A location that ends in ``.parquet`` is read as a table instead.
+
+Files are slow to parse and every job reads its input several times, so they are parsed once. Jobs
+that hand their rows on ask for the undeclared fields too; see :mod:`~tunemart.sources.undeclared`.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemart.functions.numbers import decimal_comma_to_dot
+from tunemart.functions.numbers import decimal_comma_to_dot, parse_number, parse_whole_number
 from tunemart.operators.numbering import number_rows
 from tunemart.schemas import RAW_ARTISTS, RAW_TRACKS, Schema, conform
+from tunemart.sources import undeclared
 from tunemart.sources.json_files import MALFORMED, Layout, read_json_records, write_json_records
 from tunemart.sources.positions import POSITION
 from tunemart.sources.scratch import materialize
@@ -24,10 +28,20 @@ JSON_FIELD_NAMES = {
 }
 
 _NUMERIC_TYPES = ("int", "bigint", "double")
+_NOT_FINITE = ["NaN", "nan", "Infinity", "+Infinity", "-Infinity", "inf", "-inf"]
+_QUOTED_LENGTH = 500
+
+
+class DeliveryError(ValueError):
+    """A delivery cannot be read without losing or reordering records."""
 
 
 def scan_tracks(
-    spark: SparkSession, location: str, layout: Layout = "lines", schema: Schema = RAW_TRACKS
+    spark: SparkSession,
+    location: str,
+    layout: Layout = "detect",
+    schema: Schema = RAW_TRACKS,
+    keep_undeclared: bool = False,
 ) -> DataFrame:
     """Read JSON track records with their places in the files, malformed ones included.
 
@@ -43,19 +57,24 @@ def scan_tracks(
         JSON_FIELD_NAMES.get(name, name): "string" if name in measures else sql_type
         for name, sql_type in schema.items()
     }
-    records = read_json_records(spark, location, fields, layout).toDF(*schema, MALFORMED, POSITION)
-    return records.withColumns(measures)
+    records = read_json_records(spark, location, fields, layout, keep_undeclared)
+    return records.withColumnsRenamed(dict(zip(fields, schema, strict=True))).withColumns(measures)
 
 
 def read_tracks(
-    spark: SparkSession, location: str, layout: Layout = "lines", schema: Schema = RAW_TRACKS
+    spark: SparkSession,
+    location: str,
+    layout: Layout = "detect",
+    schema: Schema = RAW_TRACKS,
+    keep_undeclared: bool = False,
 ) -> DataFrame:
     """Read tracks with their ordinals; a malformed record stops the job instead of getting lost."""
     if is_table(location):
-        return conform(read_table(spark, location), schema)
-    complaint = F.raise_error(F.concat_ws(" ", F.lit("Malformed track"), "ordinal", MALFORMED))
-    sound = F.when(F.isnull(MALFORMED), True).otherwise(complaint)
-    return with_ordinals(scan_tracks(spark, location, layout, schema).where(sound).drop(MALFORMED))
+        return _read_stored(spark, location, schema, keep_undeclared)
+    records = scan_tracks(spark, location, layout, schema, keep_undeclared)
+    if malformed := records.select(F.left(MALFORMED, F.lit(_QUOTED_LENGTH))).dropna().first():
+        raise DeliveryError(f"Malformed track in {location}: {malformed[0]}")
+    return with_ordinals(records.drop(MALFORMED))
 
 
 def write_tracks(tracks: DataFrame, location: str) -> str:
@@ -63,23 +82,26 @@ def write_tracks(tracks: DataFrame, location: str) -> str:
     return write_json_records(tracks.withColumnsRenamed(JSON_FIELD_NAMES), location)
 
 
-def read_artists(spark: SparkSession, location: str, schema: Schema = RAW_ARTISTS) -> DataFrame:
-    """Read artists with their ordinals; a malformed row stops the job.
-
-    XML is slow to parse and every job reads the artists several times, so they are parsed once.
-    """
+def read_artists(
+    spark: SparkSession, location: str, schema: Schema = RAW_ARTISTS, keep_undeclared: bool = False
+) -> DataFrame:
+    """Read artists with their ordinals; a malformed row stops the job."""
     if is_table(location):
-        return conform(read_table(spark, location), schema)
-    return with_ordinals(materialize(read_xml_rows(spark, location, schema)))
+        return _read_stored(spark, location, schema, keep_undeclared)
+    rows = read_xml_rows(spark, location, schema, keep_undeclared=keep_undeclared)
+    return with_ordinals(materialize(rows))
 
 
 def with_ordinals(records: DataFrame) -> DataFrame:
-    """Number scanned records in file order, unless the first has an ordinal: then all must."""
-    first = records.select("ordinal").first()
-    if first and first.ordinal is None:
-        return number_rows(records, "ordinal", POSITION, start=0).drop(POSITION)
-    complaint = F.raise_error("Either every record of a delivery has an ordinal, or none does.")
-    return records.drop(POSITION).withColumn("ordinal", F.coalesce("ordinal", complaint))
+    """Number scanned records in file order if none has an ordinal, and refuse a mix."""
+    n_records, n_numbered = records.agg(F.count("*"), F.count("ordinal")).first()
+    if n_numbered == n_records:
+        return records.drop(POSITION)
+    if n_numbered:
+        raise DeliveryError(
+            f"{n_numbered} of {n_records} records have an ordinal; either all must, or none."
+        )
+    return number_rows(records, "ordinal", POSITION, start=0).drop(POSITION)
 
 
 def is_table(location: str) -> bool:
@@ -87,8 +109,19 @@ def is_table(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
+def _read_stored(
+    spark: SparkSession, location: str, schema: Schema, keep_undeclared: bool
+) -> DataFrame:
+    table = read_table(spark, location)
+    if more := keep_undeclared and undeclared.fields_beyond(table.schema, schema):
+        return conform(undeclared.pack(table, more), schema, keep=[undeclared.UNDECLARED])
+    return conform(table, schema)
+
+
 def _typed_measure(name: str, sql_type: str) -> Column:
+    text = F.col(name)
     if sql_type == "double":
-        return decimal_comma_to_dot(name).try_cast("double")
-    number = f"CASE `{name}` WHEN 'true' THEN '1' WHEN 'false' THEN '0' ELSE `{name}` END"
-    return F.expr(number).try_cast("decimal(38,18)").try_cast(sql_type)
+        named = F.when(text.isin(_NOT_FINITE), text.try_cast("double"))
+        return named.otherwise(parse_number(decimal_comma_to_dot(text)))
+    named = F.when(text.isin("true", "false"), (text == "true").cast("bigint"))
+    return named.otherwise(parse_whole_number(decimal_comma_to_dot(text))).try_cast(sql_type)

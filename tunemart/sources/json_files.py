@@ -1,16 +1,26 @@
 """JSON records: one per line, in a top-level array, or in a list inside a wrapper object."""
 
+import re
+from collections.abc import Iterable, Sequence
 from typing import Literal
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tunemart.functions.text import is_empty
-from tunemart.schemas import Schema, ddl
+from tunemart.operators.joins import union_all
+from tunemart.schemas import Schema
+from tunemart.sources import undeclared
 from tunemart.sources.positions import POSITION, file_position
+from tunemart.sources.scratch import materialize, scratch_location
 from tunemart.sources.store import current_folder, publish
 
-Layout = Literal["lines", "array", "wrapped"]
+Layout = Literal["detect", "lines", "array", "wrapped"]
+
+# A wrapped list, or an array with a flaw, is taken apart as one string, up to this size.
+MAX_DOCUMENT_BYTES = 2**29
 
 MALFORMED = "malformed_record"
 
@@ -20,45 +30,132 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def read_json_records(
-    spark: SparkSession, location: str, schema: Schema, layout: Layout = "lines"
+    spark: SparkSession,
+    location: str,
+    schema: Schema,
+    layout: Layout = "detect",
+    keep_undeclared: bool = False,
 ) -> DataFrame:
-    """Read the schema's columns, each record's place in the files, and ``malformed_record``.
+    """Parse, once, the schema's columns, each record's place in the files and ``malformed_record``.
 
     That last column holds the text of a record that is broken or doesn't fit the schema, and is
-    null otherwise. Files of lines are split between tasks. A file in either other layout is one
-    document, read by one task, so a large delivery of those should come as many files.
+    null otherwise. Unless a layout is named, each file's own is detected. That takes a pass over
+    the files, as does finding the undeclared fields.
+
+    Files of lines are split between tasks. A file in either other layout is one document, read by
+    one task, so a large delivery of those should come as many files.
     """
     folder = current_folder(spark, location)
-    fields = ddl({**schema, MALFORMED: "string"})
-    if layout == "lines":
-        records = spark.read.schema(fields).options(**_READ_OPTIONS).json(folder)
-        return records.withColumn(POSITION, file_position())
-
-    split = {"array": _elements, "wrapped": _elements_of_first_list}[layout]
-    documents = spark.read.text(folder, wholetext=True).where(~is_empty("value"))
-    # A document that can't be split goes on as a single malformed record.
-    records = (
-        documents.withColumn("texts", split(F.btrim("value", F.lit(_BYTE_ORDER_MARK))))
-        .select(
-            file_position().alias("document"),
-            F.isnull("texts").alias("unsplit"),
-            F.coalesce("texts", F.array("value")).alias("texts"),
-        )
-        .select("document", "unsplit", F.posexplode_outer("texts").alias("index", "text"))
-        .where(F.isnotnull("index"))
-        .withColumn("record", F.from_json(F.coalesce("text", F.lit("null")), fields, _READ_OPTIONS))
-    )
-    record = F.col("record")
-    return records.select(
-        *(record[name].alias(name) for name in schema),
-        F.when(F.col("unsplit"), F.col("text")).otherwise(record[MALFORMED]).alias(MALFORMED),
-        F.col("document").withField("row", F.col("index").cast("bigint")).alias(POSITION),
-    )
+    files = _files_by_layout(spark, folder, schema) if layout == "detect" else {layout: [folder]}
+    reader = _Reader(spark, {**schema, MALFORMED: "string"}, keep_undeclared)
+    read = {"lines": reader.lines, "array": reader.arrays, "wrapped": reader.wrapped}
+    return union_all(read[kind](paths) for kind, paths in files.items())
 
 
 def write_json_records(df: DataFrame, location: str) -> str:
     """Replace a location with UTF-8 JSON lines that keep null fields; return their folder."""
-    return publish(df, location, "json", _WRITE_OPTIONS)
+    return publish(undeclared.unpack(df), location, "json", _WRITE_OPTIONS)
+
+
+class _Reader:
+    def __init__(self, spark: SparkSession, schema: Schema, keep_undeclared: bool) -> None:
+        self._spark, self._schema, self._keep_undeclared = spark, schema, keep_undeclared
+
+    def lines(self, paths: Sequence[str]) -> DataFrame:
+        return self._by_source(paths, multi_line=False)
+
+    def arrays(self, paths: Sequence[str]) -> DataFrame:
+        # Spark gives up a whole array for one bad record, so such files get a closer look.
+        records = self._by_source(paths, multi_line=True)
+        file = F.col(POSITION)["file"]
+        flawed = records.where(F.isnotnull(MALFORMED)).select(file).distinct().collect()
+        if not (files := [row[0] for row in flawed]):
+            return records
+        salvaged = self._by_splitting(_as_paths(files), _elements(_document()))
+        return union_all([records.where(~file.isin(files)), salvaged])
+
+    def wrapped(self, paths: Sequence[str]) -> DataFrame:
+        return self._by_splitting(paths, _elements_of_first_list(_document()))
+
+    def _by_source(self, paths: Sequence[str], multi_line: bool) -> DataFrame:
+        more = self._undeclared(paths, multi_line) if self._keep_undeclared else []
+        reader = self._spark.read.schema(undeclared.extended(self._schema, more))
+        records = reader.options(**_READ_OPTIONS, multiLine=multi_line).json(paths)
+        return materialize(undeclared.pack(records.withColumn(POSITION, file_position()), more))
+
+    def _by_splitting(self, paths: Sequence[str], split: Column) -> DataFrame:
+        _refuse_oversized(self._spark, paths)
+        documents = self._spark.read.text(paths, wholetext=True).where(~is_empty("value"))
+        # A document that can't be split goes on as a single malformed record.
+        texts = (
+            documents.withColumn("texts", split)
+            .select(
+                file_position().alias("document"),
+                F.isnull("texts").alias("unsplit"),
+                F.coalesce("texts", F.array("value")).alias("texts"),
+            )
+            .select("document", "unsplit", F.posexplode_outer("texts").alias("index", "text"))
+            .where(F.isnotnull("index"))
+            .fillna("null", "text")
+        )
+        more = []
+        if self._keep_undeclared:
+            as_lines = texts.select(F.translate("text", "\r\n", "  "))
+            more = self._undeclared([publish(as_lines, scratch_location(self._spark), "text")])
+        fields = undeclared.extended(self._schema, more)
+        parsed = texts.withColumn("record", F.from_json("text", fields, _READ_OPTIONS))
+        flaw = F.when(F.col("unsplit"), F.col("text")).otherwise(F.col("record")[MALFORMED])
+        records = parsed.select(
+            F.col("record").withField(MALFORMED, flaw).alias("record"),
+            F.col("document").withField("row", F.col("index").cast("bigint")).alias(POSITION),
+        )
+        return materialize(undeclared.pack(records.select("record.*", POSITION), more))
+
+    def _undeclared(self, paths: Sequence[str], multi_line: bool = False) -> list[StructField]:
+        found = self._spark.read.options(**_READ_OPTIONS, multiLine=multi_line).json(paths).schema
+        return undeclared.fields_beyond(found, [*self._schema, POSITION])
+
+
+def _files_by_layout(spark: SparkSession, folder: str, schema: Schema) -> dict[str, list[str]]:
+    """Tell each file's layout from its first line that isn't blank."""
+    lines = spark.read.text(folder).select(file_position().alias("at"), _document().alias("line"))
+    line, field = F.col("line"), rf'"(?:{"|".join(map(re.escape, schema))})"\s*:'
+    is_unfinished = F.right(F.btrim(line, F.lit(" \t")), F.lit(1)).isin("{", "[", ",", ":")
+    has_list = line.contains("[") & line.rlike(r'"\s*:\s*\[')
+    lists_records = line.rlike(rf'"\s*:\s*\[\s*\{{[^{{}}]*{field}') | ~line.rlike(field)
+    layout = (
+        F.when(line.rlike(r"\A\s*\["), "array")
+        .when(is_unfinished | has_list & lists_records, "wrapped")
+        .otherwise("lines")
+    )
+    # A record with a list in it looks like a wrapper, but a wrapper on one line is all of its file.
+    first = F.min_by(F.struct(layout.alias("layout"), is_unfinished.alias("goes_on")), "at")
+    files = lines.where(line.rlike(r"\S")).groupBy("at.file").agg(first, F.count("*"))
+    by_layout: dict[str, list[str]] = {}
+    for file, (kind, goes_on), n_lines in sorted(files.collect()):
+        is_record = kind == "wrapped" and not goes_on and n_lines > 1
+        by_layout.setdefault("lines" if is_record else kind, []).append(file)
+    if len(by_layout) <= 1:
+        return {next(iter(by_layout), "lines"): [folder]}
+    return {kind: _as_paths(files) for kind, files in by_layout.items()}
+
+
+def _refuse_oversized(spark: SparkSession, paths: Sequence[str]) -> None:
+    sizes = spark.read.format("binaryFile").load(paths).select("path", "length")
+    if file := sizes.where(F.col("length") > MAX_DOCUMENT_BYTES).first():
+        raise ValueError(
+            f"{file.path} is one JSON document of {file.length} bytes, too large to take apart. "
+            "Deliver it as JSON lines or as several files."
+        )
+
+
+def _as_paths(uris: Iterable[str]) -> list[str]:
+    """Turn the names that a scan gives its files into patterns that match just those files."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris]
+
+
+def _document() -> Column:
+    return F.btrim("value", F.lit(_BYTE_ORDER_MARK))
 
 
 def _elements(array: Column) -> Column:
