@@ -16,7 +16,7 @@ from tests.tables import settings
 from tunemart.operators import cells, dispersion
 from tunemart.operators.components import connected_components
 from tunemart.operators.joins import attach_totals, drop_matching, keep_matching, lookup
-from tunemart.operators.matching import best_superset, first_container
+from tunemart.operators.matching import best_superset, first_container, superset_candidates
 from tunemart.operators.medians import exact_medians, fill_with_medians
 from tunemart.operators.nearest import nearest_place
 from tunemart.operators.numbering import number_rows
@@ -190,6 +190,19 @@ def test_best_superset_matches_a_full_scan(make):
     assert {tuple(words): rank for words, rank in found.collect()} == expected
 
 
+def test_candidates_among_common_words_grow_about_as_the_rows_do(make):
+    random, common = Random(0), [f"word{n}" for n in range(200)]
+
+    def n_candidates(n):
+        names = [(sorted(random.sample(common, random.randint(1, 4))),) for _ in range(n)]
+        titles = enumerate(sorted(random.sample(common, 8)) for _ in range(n))
+        tables = make("words array<string>", names), make("rank int, words array<string>", titles)
+        return superset_candidates(*tables).count()
+
+    few, many = n_candidates(1000), n_candidates(4000)
+    assert few < many < min(6 * few, 4000)
+
+
 def test_nearest_place_matches_a_full_scan_in_crowds_and_at_the_edges_of_the_map(make):
     random = Random(7)
 
