@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from tests.tables import settings
 from tunemart.cli import QUERIES
+from tunemart.operators.joins import lookup
 from tunemart.plans.cleaning.duplicates import duplicate_audit
 from tunemart.plans.cube.allocation import allocate_song_streams
 from tunemart.plans.cube.bridge import artist_bridge_cube
+from tunemart.plans.enrichment.claims import FACTS, entity_claims
 from tunemart.plans.reports.trends import primary_artist_trend_stats, trend_flags
-from tunemart.schemas import TABLES, conform
+from tunemart.plans.star import artist_places
+from tunemart.schemas import TABLES, conform, typed
 
 # Makes a few thousand rows behave like tables that are too large to broadcast.
 LARGE_TABLES = {
@@ -79,6 +82,21 @@ def test_joins_on_a_hot_key_are_split(spark, skewed, plan_of, build, hot_keys):
     assert {key for key in hot_keys if any(key in join for join in split_joins)} == hot_keys
 
 
+def test_lookups_are_split_where_most_keys_are_null(spark, plan_of):
+    numbers = spark.range(30_000, numPartitions=8)
+    rows = numbers.withColumn("key", F.when(F.col("id") % 9 == 0, F.col("id")))
+    places = conform(numbers.toDF("artist_geo_id"), TABLES["dim_geography"])
+    artists = rows.toDF("artist_id", "birth_geo_id")
+    entities = rows.selectExpr("id AS qid", "id AS label", "id AS birth_date", "key AS birth_place")
+    lookups = [
+        lookup(rows, rows.groupBy("key").count(), "key"),
+        artist_places({"dim_artist": artists, "dim_geography": places}, "birth", "city"),
+        entity_claims(conform(entities, typed("string", "qid", "label", *FACTS))),
+    ]
+    with settings(spark, LARGE_TABLES):
+        assert ["Join(skew=true)" in plan_of(each) for each in lookups] == [True] * 3
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -100,3 +118,10 @@ def test_scans_read_only_what_a_report_needs(spark, awkward_dir, plan_of):
         plan = plan_of(QUERIES["monthly_streams_by_place"](spark, awkward_dir))
     assert "EqualTo(artist_role,Primary)" in plan
     assert "ReadSchema: struct<song_id:bigint,date_id:bigint,stream_1month:bigint>" in plan
+
+
+def test_undated_songs_are_left_in_the_scan(spark, awkward_dir, plan_of):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(QUERIES["artist_yearly_share"](spark, awkward_dir))
+    scans = re.findall(r"FileScan.*song_fact.*", plan)
+    assert scans and all("GreaterThan(date_id,0)" in scan for scan in scans)

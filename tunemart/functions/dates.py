@@ -128,6 +128,19 @@ def calendar_features(year: Column, month: Column, day: Column) -> dict[str, Col
     }
 
 
+def calendar_attributes(year: Column, month: Column, day: Column) -> dict[str, Column]:
+    """The :func:`calendar_features` and the labels to browse by, such as ``Winter 2020``."""
+    features = calendar_features(year, month, day)
+    return {
+        **features,
+        "month": valid_month(month),
+        "season": season(month),
+        "season_year": F.concat(season(month), F.lit(" "), year),
+        "month_year": F.concat(features["month_name"], F.lit(" "), year),
+        "day_number": F.weekday(real_date(year, month, day)) + 1,
+    }
+
+
 def age(birth_date: ColumnOrName, as_of_year: int) -> Column:
     """The age reached during ``as_of_year``."""
     return as_of_year - F.year(birth_date)

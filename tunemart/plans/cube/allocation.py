@@ -1,5 +1,6 @@
 """Share each song's streams between its artists."""
 
+from collections import ChainMap
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -45,6 +46,7 @@ def artist_yearly_share(warehouse: Tables, shares: Shares = STANDARD_SHARES) ->
     """Sum each artist's credits per release year, as a share of all that year's streams."""
     year, streams = key_year("date_id").alias("year"), F.col("stream_1month")
     shared = F.col("n_artists") > 1
+    warehouse = ChainMap({"song_fact": warehouse["song_fact"].where("date_id > 0")}, warehouse)
 
     def earned_as(role_flag: str, percent: int) -> Column:
         return F.sum(F.when(shared & F.col(role_flag), streams)) * float(percent) / 100

@@ -2,40 +2,50 @@
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.functions.dates import (
+    age,
     age_band,
-    calendar_features,
+    calendar_attributes,
     key_day,
     key_month,
     key_year,
-    season,
 )
 from tunemart.operators.joins import lookup
 from tunemart.plans.star import UNKNOWN_PLACE, with_geography
 from tunemart.schemas import ARTIST_DATES, AS_OF_YEAR, GEO_ROLES, PLACE_LEVELS, WAREHOUSE
 from tunemart.sources.catalog import Tables
 
+# For each attribute that it names: one member, a list or set of them, or an Except.
 Slice = Mapping[str, object]
 
+_PLACE_ATTRIBUTES = (*PLACE_LEVELS, "h3")
+
 # A song has several values of these, one per link. Its own attributes are the columns of the fact,
 # of its album and category, and of its calendar.
 LINK_ATTRIBUTES = frozenset(
     [
-        *("artist_role", "artist_id", "id_author", "name", "gender", "is_group", "age_band"),
+        *("artist_role", "artist_id", "id_author", "name", "gender", "is_group", "age", "age_band"),
         *ARTIST_DATES,
-        *(f"{geo_role}_{level}" for geo_role in GEO_ROLES for level in PLACE_LEVELS),
+        *(f"{geo_role}_{level}" for geo_role in GEO_ROLES for level in _PLACE_ATTRIBUTES),
     ]
 )
 
 
+class Except:
+    """In a slice, every member of an attribute but these. Null is a member like any other."""
+
+    def __init__(self, *members: object) -> None:
+        self.members = members
+
+
 def with_calendar(rows: DataFrame) -> DataFrame:
     """Add the calendar attributes of ``date_id``, each null where the key doesn't tell it."""
-    year, month = key_year("date_id"), key_month("date_id")
-    features = calendar_features(year, month, key_day("date_id"))
-    return rows.withColumns({"year": year, "season": season(month), "month": month, **features})
+    year = key_year("date_id")
+    attributes = calendar_attributes(year, key_month("date_id"), key_day("date_id"))
+    return rows.withColumns({"year": year, **attributes})
 
 
 def described_songs(warehouse: Tables, attributes: Collection[str], where: Slice) -> DataFrame:
@@ -48,13 +58,16 @@ def described_songs(warehouse: Tables, attributes: Collection[str], where: Slice
     return _sliced(songs, {name: where[name] for name in where.keys() - LINK_ATTRIBUTES})
 
 
-def described_links(warehouse: Tables, attributes: Collection[str], where: Slice) -> DataFrame:
+def described_links(
+    warehouse: Tables, attributes: Collection[str], where: Slice, as_of_year: int = AS_OF_YEAR
+) -> DataFrame:
     """The links in a slice whose song and artist exist, with all of the ``attributes``."""
-    artists = warehouse["dim_artist"].withColumn("age_band", age_band("birth_date", AS_OF_YEAR))
+    ages = {"age": age("birth_date", as_of_year), "age_band": age_band("birth_date", as_of_year)}
+    artists = warehouse["dim_artist"].withColumns(ages)
     for geo_role in GEO_ROLES:
-        names = {level: f"{geo_role}_{level}" for level in PLACE_LEVELS}
+        names = {level: f"{geo_role}_{level}" for level in _PLACE_ATTRIBUTES}
         if {*attributes, *where}.intersection(names.values()):
-            located = with_geography(artists, warehouse, geo_role, absent=UNKNOWN_PLACE)
+            located = with_geography(artists, warehouse, geo_role, UNKNOWN_PLACE, _PLACE_ATTRIBUTES)
             artists = located.withColumns(
                 {name: F.col(geo_role)[level] for level, name in names.items()}
             )
@@ -66,6 +79,14 @@ def described_links(warehouse: Tables, attributes: Collection[str], where: Slice
 
 
 def _sliced(rows: DataFrame, where: Slice) -> DataFrame:
-    for attribute, member in where.items():
-        rows = rows.where(F.col(attribute).eqNullSafe(member))
+    for attribute, choice in where.items():
+        rows = rows.where(_is_chosen(F.col(attribute), choice))
     return rows
+
+
+def _is_chosen(attribute: Column, choice: object) -> Column:
+    if isinstance(choice, Except):
+        return ~_is_chosen(attribute, choice.members)
+    members = choice if isinstance(choice, list | tuple | set | frozenset | range) else [choice]
+    is_named = attribute.isin([member for member in members if member is not None])
+    return attribute.isNull() | is_named if None in members else attribute.isNotNull() & is_named

@@ -23,7 +23,7 @@ from tunemart.operators.joins import lookup, union_all
 from tunemart.plans.cube.attributes import LINK_ATTRIBUTES, Slice, described_links, described_songs
 from tunemart.plans.cube.measures import song_measures
 from tunemart.plans.star import UNKNOWN_PLACE, links_in_role, with_geography, with_place, with_song
-from tunemart.schemas import GEO_ROLES, PRIMARY
+from tunemart.schemas import AS_OF_YEAR, GEO_ROLES, PRIMARY
 from tunemart.sources.catalog import Tables
 
 ARTIST_ATTRIBUTES = ("artist_role", "gender", "is_group")
@@ -34,18 +34,21 @@ _ARTIST = ("artist_id",)
 
 
 def artist_bridge_cube(
-    warehouse: Tables, attributes: Sequence[str] = ARTIST_ATTRIBUTES, where: Slice | None = None
+    warehouse: Tables,
+    attributes: Sequence[str] = ARTIST_ATTRIBUTES,
+    where: Slice | None = None,
+    as_of_year: int = AS_OF_YEAR,
 ) -> DataFrame:
     """Total the songs for every combination of attributes, at least one of them a link's.
 
-    ``where`` slices the cube, by one member of each attribute that it names. A cell that says
+    ``where`` slices the cube, by members of the attributes that it names. A cell that says
     nothing about links comes from the songs alone, so it also covers songs without links.
     """
     where, levels = where or {}, cube_levels(attributes)
     by_link = [level for level in levels if LINK_ATTRIBUTES.intersection([*level, *where])]
     if not by_link:
         raise ValueError("No attribute describes artists: use cube_measures.")
-    links = described_links(warehouse, attributes, where)
+    links = described_links(warehouse, attributes, where, as_of_year)
     cells = [total_once_per_cell(links, by_link, [(*_SONG, "duration")], song_measures())]
     if by_song := [level for level in levels if level not in by_link]:
         no_links = dict.fromkeys(LINK_ATTRIBUTES.intersection(attributes), F.lit(None))

@@ -27,7 +27,7 @@ def cube_measures(
 ) -> DataFrame:
     """Compute all four measures for every combination of the song's own attributes.
 
-    ``where`` slices the cube, by one member of each attribute that it names.
+    ``where`` slices the cube, by members of the attributes that it names.
     """
     if through_links := LINK_ATTRIBUTES.intersection([*attributes, *(where or {})]):
         raise ValueError(f"{sorted(through_links)} describe artists: use artist_bridge_cube.")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tunemart.plans.cube import allocation, bridge, collaboration, estimates, growth, jobs, measures
+from tunemart.plans.cube.attributes import Except
 from tunemart.sources.catalog import Catalog
 from tunemart.sources.scratch import scratch_location
 
@@ -12,6 +13,12 @@ def cube_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.process_cube(spark, data_dir, scratch_location(spark))
 
 
+def weekend_release_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All measures of labelled songs released Friday to Sunday, by season of each year and day."""
+    weekend = {"day_number": [5, 6, 7], "melody_cat": Except(None, "")}
+    return measures.cube_measures(Catalog(spark, data_dir), ["season_year", "day_number"], weekend)
+
+
 def album_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Songs, streams, duration and distinct artists of every album."""
     return measures.album_measures(Catalog(spark, data_dir))

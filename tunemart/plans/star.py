@@ -1,6 +1,7 @@
 """The ways through the warehouse schema that reports and cubes share."""
 
 from collections import ChainMap
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -57,7 +58,11 @@ def with_category(rows: DataFrame, warehouse: Tables) -> DataFrame:
 
 
 def with_geography(
-    artists: DataFrame, warehouse: Tables, geo_role: GeoRole, absent: str | None = None
+    artists: DataFrame,
+    warehouse: Tables,
+    geo_role: GeoRole,
+    absent: str | None = None,
+    levels: Sequence[str] = PLACE_LEVELS,
 ) -> DataFrame:
     """Add one of the artists' places, as a struct of its levels and key that is named for its role.
 
@@ -66,9 +71,9 @@ def with_geography(
     """
     key = f"{geo_role}_geo_id"
     places = warehouse["dim_geography"].select(
-        F.col("artist_geo_id").alias(key), F.struct(*PLACE_LEVELS, "artist_geo_id").alias(geo_role)
+        F.col("artist_geo_id").alias(key), F.struct(*levels, "artist_geo_id").alias(geo_role)
     )
-    nowhere = {**dict.fromkeys(PLACE_LEVELS, F.lit(absent)), "artist_geo_id": F.lit(None)}
+    nowhere = {**dict.fromkeys(levels, F.lit(absent)), "artist_geo_id": F.lit(None)}
     return lookup(artists, places, key).withColumn(
         geo_role, F.coalesce(geo_role, F.struct(named(nowhere)))
     )
