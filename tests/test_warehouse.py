@@ -6,19 +6,20 @@ from random import Random
 import pytest
 
 from tests.compare import assert_matches_sql, assert_rows, run_sql
+from tests.tables import records, write_catalog
 from tunemart.operators.constraints import enforce
 from tunemart.plans import full_run
 from tunemart.plans.enrichment import jobs as enrichment_jobs
-from tunemart.plans.warehouse import credits, jobs
+from tunemart.plans.warehouse import credits, jobs, queries
 from tunemart.plans.warehouse.artists import listed_artists
-from tunemart.plans.warehouse.audit import key_rules
+from tunemart.plans.warehouse.audit import audit_warehouse, key_rules
 from tunemart.plans.warehouse.database import load_database, read_primary_songs
 from tunemart.plans.warehouse.queries import RAW_LABELS
 from tunemart.schemas import WAREHOUSE
 from tunemart.sources.catalog import Catalog
 from tunemart.sources.deliveries import read_artists, write_tracks
 from tunemart.sources.sql_tables import Database
-from tunemart.sources.store import current_folder, finished_versions
+from tunemart.sources.store import current_folder, finished_versions, read_table
 from tunemart.sources.xml_files import write_xml_rows
 from tunemart.sql_text import load_sql
 
@@ -106,13 +107,12 @@ def test_a_sample_holds_exactly_what_its_songs_reach(spark, any_dir, tmp_path):
         assert_rows(sample[name], expected)
         return expected
 
-    songs, n = (
-        reached("song_fact", sample["song_fact"].collect(), "song_id"), len(source["song_fact"])
-    )
-    assert abs(len(songs) - 0.3 * n) <= 4 * (0.21 * n) ** 0.5
-    reached("dim_album", songs, "album_id")
-    reached("dim_category", songs, "category_id")
-    artists = reached("dim_artist", reached("song_artist", songs, "song_id"), "artist_id")
+    chosen = reached("song_fact", sample["song_fact"].collect(), "song_id")
+    n = len(source["song_fact"])
+    assert abs(len(chosen) - 0.3 * n) <= 4 * (0.21 * n) ** 0.5
+    reached("dim_album", chosen, "album_id")
+    reached("dim_category", chosen, "category_id")
+    artists = reached("dim_artist", reached("song_artist", chosen, "song_id"), "artist_id")
     reached("dim_geography", artists, "current_geo_id", "birth_geo_id")
 
 
@@ -125,12 +125,93 @@ def test_a_sample_holds_exactly_what_its_songs_reach(spark, any_dir, tmp_path):
 )
 def test_merging_again_changes_nothing(spark, awkward_dir, tmp_path, merge, delivery, table):
     source, target = Catalog(spark, awkward_dir), Catalog(spark, tmp_path)
-    before = target.write({table: source[table]})[table]
+    before = target.write({name: source[name] for name in WAREHOUSE if name in source})[table]
     first = merge(spark, source.location(delivery), target.folder).collect()
     second = merge(spark, source.location(delivery), target.folder)
     assert {row.action for row in first} == {"inserted", "updated", "unchanged"}
     assert_rows(second, [(*row[:-1], "unchanged") for row in first])
     assert_rows(before, source[table].collect())
+    assert read_table(spark, target.location(table)).columns == list(WAREHOUSE[table])
+    keys_before, keys_after = (
+        audit_warehouse(tables).where("rule LIKE '%_key'") for tables in (source, target)
+    )
+    violations = {(row.rule, row.subject): row.violations for row in keys_before.collect()}
+    assert all(row.violations <= violations[row.rule, row.subject] for row in keys_after.collect())
+
+
+def test_new_songs_bring_the_album_date_and_category_that_they_point_at(spark, make, tmp_path):
+    columns = "id streams_1month id_album album_name year track_number"
+    tables = {
+        **dict.fromkeys(WAREHOUSE, []),
+        "dim_album": records("album_id id_album album_name", (7, "old", "Old")),
+        "dim_category": records("category_id melody_cat", (3, "Calm")),
+        "dim_lyrics": [{"lyrics_id": -1}],
+        "raw_tracks": records(
+            columns, ("a", 1, "new", "New", 2020, "4000000000"), ("b", 1, "old", "Other", None, "2")
+        ),
+    }
+    warehouse = Catalog(spark, tmp_path)
+    warehouse.write({name: make.table(name, rows) for name, rows in tables.items()})
+    jobs.merge_track_delivery(spark, warehouse.location("raw_tracks"), warehouse.folder)
+    enforce(warehouse, key_rules(warehouse))
+    assert_rows(warehouse["dim_album"].select("album_id", "album_name"), [(7, "Old"), (8, "New")])
+
+    jobs.export_warehouse(spark, warehouse.folder, f"{tmp_path}/csv")
+    loaded = jobs.load_warehouse(spark, f"{tmp_path}/csv", f"{tmp_path}/copy", "one")["song_fact"]
+    found = loaded.select("track_id", "album_id", "category_id", "date_id", "track_number")
+    assert_rows(found, [("A", 8, 4, 20200000, 4_000_000_000), ("B", 7, 4, -1, 2)])
+
+
+def test_dimensions_number_their_members_as_they_first_appear(spark, tmp_path):
+    tracks = records(
+        "ordinal id_album album album_name album_type language lyrics",
+        (9, "X", None, "Late", "single", "it", "la la"),
+        (2, " X ", "Early", "n/a", "single", None, " La la\n"),
+        (5, "NONE", None, None, "single ", "NaN", "La la"),
+        (7, None, "Loose", "Loose", None, None, "null"),
+    )
+    artists = records(
+        "id_author city country latitude longitude birth_place",
+        (None, "Nowhere", None, None, None, "Ignored"),
+        ("A", " Roma", "Italia", "41.5", "-0.001", "Bari"),
+        ("B", "Bari", "na", "41,5", "12", "bari"),
+    )
+    folder = write_catalog(tmp_path, {"raw_tracks": tracks, "raw_artists": artists})
+    albums = [(1, "X", "Early", None), (2, "-1", None, None)]
+    assert_rows(queries.build_album_dim(spark, folder), albums)
+    categories = [(1, "single", None), (2, None, None), (3, "single", "it")]
+    assert_rows(queries.build_category_dim(spark, folder), categories)
+    assert_rows(queries.build_lyrics_dim(spark, folder), [(-1, None), (1, "La la"), (2, "la la")])
+    places = [(1, "Roma", "Italia", "5312:-1"), (2, "Bari", None, None), (3, "bari", None, None)]
+    assert_rows(queries.build_geography_dim(spark, folder).drop("province", "region"), places)
+
+
+def test_the_audit_counts_each_planted_fault(spark, tmp_path):
+    tables = {
+        "dim_geography": [{"artist_geo_id": 1}],
+        "dim_category": [{"category_id": 1}, {"category_id": 1}, {"category_id": None}],
+        "dim_album": records("album_id id_album", (1, "é" * 50), (2, "x" * 51)),
+        "dim_artist": records("artist_id id_author name birth_geo_id", (1, "A", "\xa0", 2)),
+        "song_fact": records(
+            "song_id album_id category_id track_id title", (1, 9, 1, "a", "A"), (2, 9, None, "b", "")
+        ),
+        "song_artist": records(
+            "song_id artist_id artist_role", *[(1, 1, "Primary")] * 2, (2, 5, "primary")
+        ),
+    }
+    audit = queries.audit_warehouse_constraints(spark, write_catalog(tmp_path, tables)).collect()
+    assert len(audit) == 25
+    assert {(row.rule, row.subject): row.violations for row in audit if row.violations} == {
+        ("primary_key", "dim_category.category_id"): 3,
+        ("foreign_key", "song_fact.album_id"): 2,
+        ("foreign_key", "song_artist.artist_id"): 1,
+        ("foreign_key", "dim_artist.birth_geo_id"): 1,
+        ("length", "dim_album.id_album"): 1,
+        ("required", "dim_artist.name"): 1,
+        ("required", "song_fact.title"): 1,
+        ("no_primary", "song_fact.song_id"): 1,
+        ("many_primaries", "song_fact.song_id"): 1,
+    }
 
 
 @pytest.fixture
@@ -154,6 +235,19 @@ def test_songs_survive_a_sql_database(spark, awkward_dir, database):
     assert "not-a-password" not in repr(database)
 
 
+def test_a_database_with_foreign_keys_is_refreshed(spark, database):
+    connection = spark._jvm.java.sql.DriverManager.getConnection(
+        database.url, database.user, database.password
+    )
+    for table in ('parent ("id" BIGINT PRIMARY KEY)', 'child ("id" BIGINT REFERENCES parent)'):
+        connection.createStatement().executeUpdate(f"CREATE TABLE {table}")
+    connection.close()
+    for first in (0, 5):
+        tables = {"parent": spark.range(first, first + 3), "child": spark.range(first, first + 2)}
+        load_database(tables, database, ["parent", "child"], replace=True)
+    assert_rows(database.read_table(spark, "child"), [(5,), (6,)])
+
+
 def test_rows_committed_twice_are_loaded_again(spark, database, monkeypatch):
     write = Database.write
 

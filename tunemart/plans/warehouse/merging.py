@@ -4,20 +4,31 @@ Each merge returns the whole table afterwards, with an ``action`` of 'inserted',
 'unchanged'. New rows continue the table's keys, in delivery order.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.functions.columns import any_of, named
 from tunemart.functions.dates import parse_iso_date
 from tunemart.functions.text import recode, warehouse_text
-from tunemart.operators.joins import drop_matching, lookup
+from tunemart.operators.joins import drop_matching, lookup, union_all
 from tunemart.operators.numbering import number_rows
 from tunemart.operators.rows import last_per_key
 from tunemart.plans.warehouse.artists import GENDERS
-from tunemart.plans.warehouse.songs import song_values
+from tunemart.plans.warehouse.songs import album_dim, date_dim, id_album, song_values
 from tunemart.schemas import UNKNOWN_KEY, conform
+from tunemart.sources.catalog import Tables
+from tunemart.sources.literals import small_table
 from tunemart.sources.scratch import materialize
 
+# The columns of a track that its song, album and date are made of.
+_SONG_SOURCES = (
+    *("ordinal", "exported_at", "id", "title", "duration_ms", "track_number", "explicit"),
+    *("streams_1month", "id_album", "album", "album_name", "album_release_date"),
+    *("year", "month", "day"),
+)
+
 
 def source_id(name: str) -> Column:
     """A source id in the form in which play counts are matched: trimmed and in upper case."""
@@ -29,34 +40,52 @@ def recency() -> Column:
     return F.struct("exported_at", "ordinal")
 
 
-def merge_play_counts(songs: DataFrame, tracks: DataFrame) -> DataFrame:
+class MergedSongs(NamedTuple):
+    """The songs after a merge, and their dimensions with the members that new songs need."""
+
+    songs: DataFrame
+    dimensions: dict[str, DataFrame]
+
+
+def merge_play_counts(warehouse: Tables, tracks: DataFrame) -> MergedSongs:
     """Give known songs their track's latest play count, even if it is lower, and add new tracks.
 
-    A new song has no album, category or lyrics (key -1) until the warehouse is next rebuilt.
+    A new song gets its album and date, which are added if need be. Until the warehouse is next
+    rebuilt it has the category without labels, and no lyrics (key -1).
     """
-    counted = tracks.withColumn("track_key", source_id("id")).dropna(
+    songs = warehouse["song_fact"]
+    counted = tracks.select(source_id("id").alias("track_key"), *_SONG_SOURCES).dropna(
         subset=["track_key", "streams_1month"]
     )
-    delivered = counted.select("track_key", "ordinal", "exported_at", *named(song_values()))
-    latest = materialize(last_per_key(delivered, ["track_key"], recency()))
+    latest = materialize(last_per_key(counted, ["track_key"], recency()))
 
     keyed = songs.withColumn("track_key", source_id("track_id"))
-    counts = latest.select("track_key", F.col("stream_1month").alias("new_count"))
+    counts = latest.select("track_key", F.col("streams_1month").alias("new_count"))
     kept = lookup(keyed, counts, "track_key").withColumns(
         {
             "stream_1month": F.coalesce("new_count", "stream_1month"),
             "action": _updated_if(F.col("new_count") != F.col("stream_1month")),
         }
     )
-    new = drop_matching(latest, keyed.select("track_key").distinct(), "track_key").withColumns(
+    new = materialize(drop_matching(latest, keyed.select("track_key").distinct(), "track_key"))
+    dimensions = {"dim_album": _with_albums(warehouse["dim_album"], new)}
+    dimensions["dim_category"], unlabelled = _with_unlabelled(warehouse["dim_category"])
+    if "dim_date" in warehouse:
+        dates = warehouse["dim_date"]
+        dimensions["dim_date"] = dates.union(drop_matching(date_dim(new), dates, "date_id"))
+
+    album_keys = dimensions["dim_album"].groupBy("id_album").agg(F.min("album_id").alias("album_id"))
+    new = new.select("track_key", "ordinal", id_album(), *named(song_values()))
+    new = lookup(new, album_keys, "id_album").withColumns(
         {
             "track_id": F.col("track_key"),
             "title": F.coalesce("title", "track_key"),
             "duration": F.coalesce("duration", F.lit(0)),
-            **dict.fromkeys(("album_id", "category_id", "lyrics_id"), F.lit(UNKNOWN_KEY)),
+            "category_id": F.lit(unlabelled),
+            "lyrics_id": F.lit(UNKNOWN_KEY),
         }
     )
-    return _with_inserts(songs, kept, new, "song_id")
+    return MergedSongs(_with_inserts(songs, kept, new, "song_id"), dimensions)
 
 
 def merge_artist_updates(stored: DataFrame, artists: DataFrame) -> DataFrame:
@@ -79,14 +108,35 @@ def merge_artist_updates(stored: DataFrame, artists: DataFrame) -> DataFrame:
     return _with_inserts(stored, kept, new, "artist_id")
 
 
+def _with_albums(albums: DataFrame, tracks: DataFrame) -> DataFrame:
+    known = albums.select("id_album").distinct()
+    added = album_dim(drop_matching(tracks.withColumn("id_album", id_album()), known, "id_album"))
+    return albums.union(added.withColumn("album_id", _highest(albums, "album_id") + added.album_id))
+
+
+def _with_unlabelled(categories: DataFrame) -> tuple[DataFrame, int]:
+    """Return the categories with one that has no labels, and its key."""
+    has_no_labels = F.isnull("melody_cat") & F.isnull("lyrics_cat")
+    keys = F.min(F.when(has_no_labels, F.col("category_id"))), F.max("category_id")
+    present, highest = categories.agg(*keys).first()
+    if present is not None:
+        return categories, present
+    key = (highest or 0) + 1
+    added = small_table(categories.sparkSession, [(key,)], {"category_id": "bigint"})
+    return union_all([categories, added]), key
+
+
+def _highest(table: DataFrame, key: str) -> Column:
+    return table.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
+
+
 def _updated_if(changed: Column) -> Column:
     return F.when(changed, "updated").otherwise("unchanged")
 
 
 def _with_inserts(before: DataFrame, kept: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    highest = before.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
     inserted = number_rows(new, key, "ordinal").withColumns(
-        {key: highest + F.col(key), "action": F.lit("inserted")}
+        {key: _highest(before, key) + F.col(key), "action": F.lit("inserted")}
     )
     schema = {**dict(before.dtypes), "action": "string"}
     return conform(kept, schema).union(conform(inserted, schema))

@@ -135,7 +135,8 @@ def audit_warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame
 def merge_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the songs after the raw tracks' play counts are merged into it."""
     delivery = Catalog(spark, data_dir).location("raw_tracks")
-    merged = jobs.merge_track_delivery(spark, delivery, _working_copy(spark, data_dir, "song_fact"))
+    copy = _working_copy(spark, data_dir, "song_fact", "dim_album", "dim_category")
+    merged = jobs.merge_track_delivery(spark, delivery, copy)
     return merged.select("song_id", "track_id", "stream_1month", "action")
 
 
@@ -155,7 +156,7 @@ def _listed_and_matches(tables: Catalog) -> tuple[DataFrame, DataFrame]:
     return listed, credits.match_mentions(tables["raw_tracks"], listed)
 
 
-def _working_copy(spark: SparkSession, data_dir: str, name: str) -> str:
+def _working_copy(spark: SparkSession, data_dir: str, *names: str) -> str:
     copy = Catalog(spark, scratch_location(spark))
-    copy.write({name: Catalog(spark, data_dir)[name]})
+    copy.write({name: Catalog(spark, data_dir)[name] for name in names})
     return copy.folder
