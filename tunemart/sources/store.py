@@ -8,7 +8,7 @@ Older subfolders are left for the storage's retention rules. A location takes on
 
 import logging
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,13 +47,15 @@ def publish(
     file_format: str = "parquet",
     options: Mapping[str, str | bool] | None = None,
     label: str = "",
+    partition_by: Sequence[str] = (),
 ) -> str:
     """Make ``df`` the contents of a location and return the folder that holds its files."""
     if not re.fullmatch(r"[\w.-]*", label):
         raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
     number = 1 + max((begun.number for begun in _versions(df.sparkSession, location)), default=0)
     folder = f"{location}/v{number:06d}" + (f"-{label}" if label else "")
-    df.write.format(file_format).options(**_MARK_SUCCESS, **(options or {})).save(folder)
+    writer = df.write.format(file_format).partitionBy(*partition_by)
+    writer.options(**_MARK_SUCCESS, **(options or {})).save(folder)
     _log.info("Wrote %s", folder)
     return folder
 

@@ -3,24 +3,24 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemart.operators.joins import keep_matching
 from tunemart.schemas import Schema, ddl
+from tunemart.sources.folders import glob
 from tunemart.sources.literals import small_table
-from tunemart.sources.store import Version, finished_versions, publish
+from tunemart.sources.store import finished_versions, publish
 
 _SNAPSHOT = "snapshot"
-_SEQUENCE = "change_sequence"
 
 
 @dataclass(frozen=True)
 class ChangelogTable:
     """Parquet batches of changed rows, in which each key's newest row counts.
 
-    Storing a batch twice, as a restarted stream may, leaves the same table. A snapshot after every
-    so many batches keeps the number of folders that a reader merges small.
+    Storing a batch twice, as a restarted stream may, leaves the same table. Rows are dealt to
+    buckets by ``bucket_by``, or else by all keys. A bucket gets a snapshot after so many batches
+    have touched it, which keeps the number of folders that a reader merges small.
     """
 
     spark: SparkSession
@@ -28,32 +28,51 @@ class ChangelogTable:
     schema: Schema
     keys: Sequence[str]
     batches_per_snapshot: int = 16
+    buckets: int = 1
+    bucket_by: Sequence[str] = ()
+
+    def bucket(self) -> Column:
+        """The bucket of a row."""
+        return F.pmod(F.xxhash64(*(self.bucket_by or self.keys)), F.lit(self.buckets))
 
     def upsert(self, changes: DataFrame) -> DataFrame:
         """Store rows with distinct keys in place of any earlier ones, and return them as stored."""
-        live = self._live_versions()
-        sequence = F.lit(live[-1].number if live else 0)
-        folder = publish(changes.withColumn(_SEQUENCE, sequence), self.location)
-        if len(live) >= self.batches_per_snapshot:
-            publish(self.read().withColumn(_SEQUENCE, sequence), self.location, label=_SNAPSHOT)
-        return self.spark.read.schema(ddl(self.schema)).parquet(folder)
+        folder, live = self._publish(changes), self._live_folders().values()
+        if due := [folders for folders in live if len(folders) > self.batches_per_snapshot]:
+            self._publish(self._merge(due), _SNAPSHOT)
+        return self._merge([[folder]])
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """Return each key's present row; with ``matching``, only for its values of key columns."""
-        folders = [version.folder for version in self._live_versions()]
-        if not folders:
+        """Return each key's present row; with ``matching``, only in the buckets of its rows."""
+        live = self._live_folders()
+        if matching is None:
+            return self._merge(list(live.values()))
+        buckets = matching.select(self.bucket()).distinct().collect()
+        return self._merge([live.get(bucket, []) for (bucket,) in buckets])
+
+    def _merge(self, chosen: list[list[str]]) -> DataFrame:
+        if not any(chosen):
             return small_table(self.spark, [], self.schema)
-        rows = self.spark.read.schema(ddl({**self.schema, _SEQUENCE: "int"})).parquet(*folders)
-        if matching is not None:
-            rows = keep_matching(rows, matching.distinct(), matching.columns)
-        if len(folders) > 1:
-            values = (name for name in self.schema if name not in self.keys)
-            rows = rows.groupBy(*self.keys).agg(
-                *(F.max_by(name, _SEQUENCE).alias(name) for name in values)
-            )
+        rows = self.spark.read.schema(ddl(self.schema)).parquet(*sum(chosen, []))
+        if any(len(folders) > 1 for folders in chosen):
+            version = F.regexp_extract("_metadata.file_path", r".*/v(\d+)", 1).cast("bigint")
+            newest = (F.max_by(x, version).alias(x) for x in self.schema if x not in self.keys)
+            rows = rows.groupBy(*self.keys).agg(*newest)
         return rows.select(*self.schema)
 
-    def _live_versions(self) -> list[Version]:
-        versions = finished_versions(self.spark, self.location)
-        snapshots = (index for index, version in enumerate(versions) if version.label == _SNAPSHOT)
-        return versions[max(snapshots, default=0) :]
+    def _publish(self, rows: DataFrame, label: str = "") -> str:
+        dealt = rows.withColumn("bucket", self.bucket()).hint("rebalance", "bucket")
+        return publish(dealt, self.location, label=label, partition_by=["bucket"])
+
+    def _live_folders(self) -> dict[int, list[str]]:
+        """Each bucket's folders from its last snapshot on."""
+        live: dict[int, list[str]] = {}
+        complete: set[int] = set()
+        for version in reversed(finished_versions(self.spark, self.location)):
+            for path in glob(self.spark, f"{version.folder}/bucket=*"):
+                if (bucket := int(path.rpartition("=")[2])) not in complete:
+                    live.setdefault(bucket, []).append(path)
+                    complete |= {bucket} if version.label == _SNAPSHOT else set()
+            if len(complete) == self.buckets:
+                break
+        return live

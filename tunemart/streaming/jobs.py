@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tunemart.functions.columns import any_of, named
 from tunemart.functions.text import TRACK_NULL_WORDS, is_empty
 from tunemart.operators.dispersion import moments, with_usual_range
-from tunemart.operators.joins import lookup
+from tunemart.operators.joins import keep_matching, lookup
 from tunemart.plans.cleaning.duplicates import track_identity
 from tunemart.plans.labelling.melody import MelodyModel
 from tunemart.plans.star import UNKNOWN_PLACE, links_in_role, with_artist, with_place, with_song
@@ -58,22 +58,34 @@ def follow_delivery_quality(
 
 
 def follow_play_totals(
-    spark: SparkSession, arrivals: str, output: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    arrivals: str,
+    output: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    buckets: int = 16,
 ) -> DataFrame:
     """Total each artist's play counts, a track's latest count replacing its earlier ones.
 
-    State is kept per track, never per artist, so a prolific artist is spread over all tasks. After
-    each batch the totals are taken afresh for the artists that it touched.
+    State is kept per track, never per artist, so a prolific artist is spread over all tasks. Tracks
+    are stored in ``buckets``, each with its subtotals by artist. A batch reads only the buckets of
+    its tracks and of its artists. Choose more buckets for a larger catalogue, and keep their number
+    from run to run.
     """
-    keys = ["id_artist", "id"]
-    totals = ChangelogTable(spark, f"{output}/play_totals", PLAY_TOTALS, ["id_artist"])
+    keys, by_artist = ["id_artist", "id"], {"buckets": buckets, "bucket_by": ["id_artist"]}
+    parts, part_keys = {"part": "bigint", **PLAY_TOTALS}, ["part", "id_artist"]
+    subtotals = ChangelogTable(spark, f"{output}/play_subtotals", parts, part_keys, **by_artist)
+    totals = ChangelogTable(spark, f"{output}/play_totals", PLAY_TOTALS, ["id_artist"], **by_artist)
 
     def retotal(play_counts: ChangelogTable, changes: DataFrame) -> None:
-        touched = play_counts.read(matching=changes.select("id_artist"))
-        measured = touched.groupBy("id_artist").agg(
-            F.count("*"), F.sum("streams"), F.max("streams")
+        tracks = play_counts.read(matching=changes).withColumn("part", play_counts.bucket())
+        changed = changes.select(play_counts.bucket().alias("part"), "id_artist").distinct()
+        measured = keep_matching(tracks, changed, part_keys).groupBy(part_keys)
+        changes = subtotals.upsert(
+            measured.agg(F.count("*"), F.sum("streams"), F.max("streams")).toDF(*parts)
         )
-        totals.upsert(measured.toDF(*PLAY_TOTALS))
+        artists = keep_matching(subtotals.read(matching=changes), changes, "id_artist")
+        combined = F.sum("n_tracks"), F.sum("total_streams"), F.max("top_streams")
+        totals.upsert(artists.groupBy("id_artist").agg(*combined).toDF(*PLAY_TOTALS))
 
     latest = (
         read_arrivals(spark, arrivals, RAW_TRACKS, files_per_batch)

@@ -47,13 +47,14 @@ def upsert_into(
     output: str,
     name: str,
     after_batch: Callable[[ChangelogTable, DataFrame], object] | None = None,
+    buckets: int = 1,
 ) -> DataFrame:
     """Keep the table ``name`` equal to a streaming aggregation, and return that table.
 
     ``after_batch`` gets the table and each batch's changed rows; it may see a batch again.
     """
     table = ChangelogTable(
-        aggregates.sparkSession, f"{output}/{name}", dict(aggregates.dtypes), keys
+        aggregates.sparkSession, f"{output}/{name}", dict(aggregates.dtypes), keys, buckets=buckets
     )
 
     def store(batch: DataFrame, _batch_id: int) -> None:
