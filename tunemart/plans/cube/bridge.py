@@ -4,9 +4,9 @@ A song counts once in a cell however many of its links lead there, so cells can
 than their total.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.functions.columns import named
@@ -59,6 +59,28 @@ def artist_bridge_cube(
     return union_all(cells)
 
 
+def break_down(
+    warehouse: Tables, attributes: Mapping[str, str], where: Slice, as_of_year: int = AS_OF_YEAR
+) -> DataFrame:
+    """Measure one slice by each attribute separately, with the ``member`` as text.
+
+    ``attributes`` maps the heading of each breakdown to its attribute. Weekdays come with the
+    ``day_number`` that orders them.
+    """
+
+    def member_of(heading: str, attribute: str) -> Column:
+        order = F.col("day_number") if attribute == "the_day" else F.lit(None).cast("int")
+        parts = F.lit(heading), F.col(attribute).cast("string"), order
+        return F.struct(named(dict(zip(cell, parts, strict=True))))
+
+    cell = ("attribute", "member", "day_number")
+    members = F.array([member_of(*pair) for pair in attributes.items()])
+    links = described_links(warehouse, attributes.values(), where, as_of_year)
+    stacked = links.select(*_SONG, "duration", *_ARTIST, F.inline(members))
+    cells = _songs_and_artists(stacked, [cell], "duration")
+    return cells.select(*cell, "songs", "artists", "streams", "duration")
+
+
 def geography_hierarchy_rollup(warehouse: Tables) -> DataFrame:
     """Count songs, artists and streams at every depth of the birth and the current geography."""
     links = with_song(warehouse["song_artist"], warehouse, "stream_1month")
@@ -114,10 +136,11 @@ def _both_places(warehouse: Tables) -> DataFrame:
     return artists.select("artist_id", *GEO_ROLES)
 
 
-def _songs_and_artists(links: DataFrame, levels: Sequence[Level]) -> DataFrame:
+def _songs_and_artists(links: DataFrame, levels: Sequence[Level], *summed: str) -> DataFrame:
     totals = {
         "songs": F.count("song_id"),
         "artists": F.count("artist_id"),
         "streams": F.sum("stream_1month"),
+        **{name: F.sum(name) for name in summed},
     }
-    return total_once_per_cell(links, levels, [_SONG, _ARTIST], totals)
+    return total_once_per_cell(links, levels, [(*_SONG, *summed), _ARTIST], totals)

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunemart.plans.cube import allocation, bridge, collaboration, estimates, growth, jobs, measures
 from tunemart.plans.cube.attributes import Except
+from tunemart.plans.star import UNKNOWN_PLACE
+from tunemart.schemas import PRIMARY
 from tunemart.sources.catalog import Catalog
 from tunemart.sources.scratch import scratch_location
 
@@ -40,6 +42,18 @@ def artist_segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return bridge.artist_bridge_cube(Catalog(spark, data_dir), segments)
 
 
+def slice_cube_by_member_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summer and winter songs of primary artists of known country, by time, age and map cell."""
+    where = {
+        "artist_role": PRIMARY,
+        "season": ["Summer", "Winter"],
+        "current_country": Except(None, "", UNKNOWN_PLACE),
+    }
+    attributes = {name: name for name in ("season_year", "month_year", "age")}
+    attributes |= {"weekday": "the_day", "current_cell": "current_h3", "birth_cell": "birth_h3"}
+    return bridge.break_down(Catalog(spark, data_dir), attributes, where)
+
+
 def geography_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Songs, artists and streams at every level of the birth and the current geography."""
     return bridge.geography_hierarchy_rollup(Catalog(spark, data_dir))
