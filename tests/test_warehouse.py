@@ -10,10 +10,15 @@ from tests.tables import records, write_catalog
 from tunemart.operators.constraints import enforce
 from tunemart.plans import full_run
 from tunemart.plans.enrichment import jobs as enrichment_jobs
-from tunemart.plans.warehouse import credits, jobs, queries
+from tunemart.plans.warehouse import appending, credits, jobs, queries
 from tunemart.plans.warehouse.artists import listed_artists
 from tunemart.plans.warehouse.audit import audit_warehouse, key_rules
-from tunemart.plans.warehouse.database import load_database, read_primary_songs
+from tunemart.plans.warehouse.database import (
+    DatabaseLoadError,
+    load_database,
+    read_primary_songs,
+    refresh_database,
+)
 from tunemart.plans.warehouse.queries import RAW_LABELS
 from tunemart.schemas import WAREHOUSE
 from tunemart.sources.catalog import Catalog
@@ -162,6 +167,45 @@ def test_new_songs_bring_the_album_date_and_category_that_they_point_at(spark, m
     assert_rows(found, [("A", 8, 4, 20200000, 4_000_000_000), ("B", 7, 4, -1, 2)])
 
 
+def test_a_stopped_or_repeated_append_doubles_nothing(spark, make, tmp_path, monkeypatch):
+    tables = {
+        "dim_artist": records("artist_id id_author name", (1, "A", "Anna Maria")),
+        "dim_album": records("album_id id_album", (2, "old"), (3, "old")),
+        "dim_category": records("category_id melody_cat", (1, "single")),
+        # Album 6, artist 9 and song 2 are referred to, but have no row.
+        "song_fact": records("song_id track_id album_id category_id", (1, "K", 6, 1)),
+        "song_artist": records("song_id artist_id artist_role", (2, 9, "Primary")),
+        "raw_artists": records("id_author name", ("B", "Bruno")),
+        "raw_tracks": records(
+            "id streams_1month id_album album_type id_artist featured_artists",
+            ("k", 5, "ignored", None, "A", "Nobody"),
+            ("x", 5, "new", "single", "B", "anna, Leo, Bruno, LEO"),
+            ("y", 5, "old", "album", "unknown", None),
+        ),
+    }
+    warehouse, write_table = Catalog(spark, tmp_path), appending.write_table
+    warehouse.write({name: make.table(name, rows) for name, rows in tables.items()})
+
+    def append():
+        delivery = map(warehouse.location, ("raw_tracks", "raw_artists"))
+        added = appending.append_delivery(spark, *delivery, warehouse.folder, RAW_LABELS)
+        return added.select("song_id", "album_id", "category_id", "artist_id", "artist_role")
+
+    def store_links_and_stop(*arguments):
+        write_table(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(appending, "write_table", store_links_and_stop)
+        append()
+    links = [(2, "Primary"), (1, "Featured"), (10, "Featured"), (10, "Featured")]
+    assert_rows(append(), [*((2, 7, 1, *link) for link in links), (3, 2, 2, None, None)])
+    stored = {name: warehouse[name].collect() for name in tables}
+    assert len(stored["song_artist"]) == 5 and append().isEmpty()
+    for name, rows in stored.items():
+        assert_rows(warehouse[name], rows)
+
+
 def test_dimensions_number_their_members_as_they_first_appear(spark, tmp_path):
     tracks = records(
         "ordinal id_album album album_name album_type language lyrics",
@@ -193,7 +237,9 @@ def test_the_audit_counts_each_planted_fault(spark, tmp_path):
         "dim_album": records("album_id id_album", (1, "é" * 50), (2, "x" * 51)),
         "dim_artist": records("artist_id id_author name birth_geo_id", (1, "A", "\xa0", 2)),
         "song_fact": records(
-            "song_id album_id category_id track_id title", (1, 9, 1, "a", "A"), (2, 9, None, "b", "")
+            "song_id album_id category_id track_id title",
+            (1, 9, 1, "a", "A"),
+            (2, 9, None, "b", ""),
         ),
         "song_artist": records(
             "song_id artist_id artist_role", *[(1, 1, "Primary")] * 2, (2, 5, "primary")
@@ -247,6 +293,27 @@ def test_a_database_with_foreign_keys_is_refreshed(spark, database):
         load_database(tables, database, ["parent", "child"], replace=True)
     assert_rows(database.read_table(spark, "child"), [(5,), (6,)])
 
+    with pytest.raises(DatabaseLoadError, match="Could not load child"):
+        load_database({"child": spark.range(5, 9, 1, 3)}, database, ["child"], replace=True)
+    assert database.count(spark, "child") == 0
+
+
+def test_a_refused_row_takes_its_links_with_it(spark, make, database, tmp_path):
+    tables = {
+        "dim_geography": [{"artist_geo_id": 1}],
+        "dim_artist": records("artist_id birth_geo_id", (1, None), (2, 9)),
+        "dim_album": [{"album_id": 1}],
+        "dim_category": [{"category_id": 1}],
+        "song_fact": records("song_id album_id category_id", (1, 1, 1), (2, 8, 8)),
+        "song_artist": records("song_id artist_id", (1, 1), (1, 1), (1, 2), (2, 1)),
+    }
+    warehouse = {name: make.table(name, rows) for name, rows in tables.items()}
+    reports = Catalog(spark, tmp_path)
+    counts = refresh_database(warehouse, database, reports).where("n_refused > 0")
+    expected = [("dim_artist", 2, 0, 1), ("song_fact", 2, 0, 1)]
+    assert_rows(counts, [*expected, ("song_artist", 1, 2, 1), ("song_artist", 2, 0, 1)])
+    assert reports["refused_song_fact"].first().broken_references == ["album_id", "category_id"]
+
 
 def test_rows_committed_twice_are_loaded_again(spark, database, monkeypatch):
     write = Database.write

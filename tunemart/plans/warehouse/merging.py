@@ -4,6 +4,7 @@ Each merge returns the whole table afterwards, with an ``action`` of 'inserted',
 'unchanged'. New rows continue the table's keys, in delivery order.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,17 +17,23 @@ from tunemart.operators.joins import drop_matching, lookup, union_all
 from tunemart.operators.numbering import number_rows
 from tunemart.operators.rows import last_per_key
 from tunemart.plans.warehouse.artists import GENDERS
-from tunemart.plans.warehouse.songs import album_dim, date_dim, id_album, song_values
+from tunemart.plans.warehouse.songs import (
+    CATEGORY,
+    album_dim,
+    category_dim,
+    date_dim,
+    id_album,
+    song_values,
+)
 from tunemart.schemas import UNKNOWN_KEY, conform
 from tunemart.sources.catalog import Tables
-from tunemart.sources.literals import small_table
 from tunemart.sources.scratch import materialize
 
-# The columns of a track that its song, album and date are made of.
+# The columns of a track that its song, album, date and links are made of.
 _SONG_SOURCES = (
     *("ordinal", "exported_at", "id", "title", "duration_ms", "track_number", "explicit"),
     *("streams_1month", "id_album", "album", "album_name", "album_release_date"),
-    *("year", "month", "day"),
+    *("year", "month", "day", "id_artist", "featured_artists"),
 )
 
 
@@ -41,20 +48,25 @@ def recency() -> Column:
 
 
 class MergedSongs(NamedTuple):
-    """The songs after a merge, and their dimensions with the members that new songs need."""
+    """The songs after a merge, their dimensions, and each new song with its track's credits."""
 
     songs: DataFrame
     dimensions: dict[str, DataFrame]
+    inserted: DataFrame
 
 
-def merge_play_counts(warehouse: Tables, tracks: DataFrame) -> MergedSongs:
+def merge_play_counts(
+    warehouse: Tables, tracks: DataFrame, labels: Sequence[str] = ()
+) -> MergedSongs:
     """Give known songs their track's latest play count, even if it is lower, and add new tracks.
 
-    A new song gets its album and date, which are added if need be. Until the warehouse is next
-    rebuilt it has the category without labels, and no lyrics (key -1).
+    A new song gets its album, its date and the category of its two ``labels``, or that without
+    labels; these are added if need be. Until the next rebuild it has no lyrics (key -1).
     """
     songs = warehouse["song_fact"]
-    counted = tracks.select(source_id("id").alias("track_key"), *_SONG_SOURCES).dropna(
+    category = list(map(warehouse_text, labels)) or [F.lit(None).cast("string")] * len(CATEGORY)
+    derived = {"track_key": source_id("id"), **dict(zip(CATEGORY, category, strict=True))}
+    counted = tracks.select(*_SONG_SOURCES, *named(derived)).dropna(
         subset=["track_key", "streams_1month"]
     )
     latest = materialize(last_per_key(counted, ["track_key"], recency()))
@@ -68,24 +80,27 @@ def merge_play_counts(warehouse: Tables, tracks: DataFrame) -> MergedSongs:
         }
     )
     new = materialize(drop_matching(latest, keyed.select("track_key").distinct(), "track_key"))
-    dimensions = {"dim_album": _with_albums(warehouse["dim_album"], new)}
-    dimensions["dim_category"], unlabelled = _with_unlabelled(warehouse["dim_category"])
+    albums = _with_members(warehouse["dim_album"], album_dim(new), ["id_album"], songs)
+    pairs = _with_members(warehouse["dim_category"], category_dim(new, CATEGORY), CATEGORY, songs)
+    dimensions = {"dim_album": albums, "dim_category": pairs}
     if "dim_date" in warehouse:
         dates = warehouse["dim_date"]
         dimensions["dim_date"] = dates.union(drop_matching(date_dim(new), dates, "date_id"))
 
-    album_keys = dimensions["dim_album"].groupBy("id_album").agg(F.min("album_id").alias("album_id"))
-    new = new.select("track_key", "ordinal", id_album(), *named(song_values()))
-    new = lookup(new, album_keys, "id_album").withColumns(
-        {
-            "track_id": F.col("track_key"),
-            "title": F.coalesce("title", "track_key"),
-            "duration": F.coalesce("duration", F.lit(0)),
-            "category_id": F.lit(unlabelled),
-            "lyrics_id": F.lit(UNKNOWN_KEY),
-        }
+    own = song_values()
+    own |= {
+        "track_id": F.col("track_key"),
+        "title": F.coalesce(own["title"], "track_key"),
+        "duration": F.coalesce(own["duration"], F.lit(0)),
+        "lyrics_id": F.lit(UNKNOWN_KEY),
+    }
+    inserted = (
+        new.withColumns({**own, "id_album": id_album()})
+        .transform(_with_key, albums, ["id_album"])
+        .transform(_with_key, pairs, CATEGORY)
+        .transform(number_rows, "song_id", "ordinal", start=next_key("song_id", songs))
     )
-    return MergedSongs(_with_inserts(songs, kept, new, "song_id"), dimensions)
+    return MergedSongs(_with_inserts(songs, kept, inserted), dimensions, inserted)
 
 
 def merge_artist_updates(stored: DataFrame, artists: DataFrame) -> DataFrame:
@@ -105,38 +120,38 @@ def merge_artist_updates(stored: DataFrame, artists: DataFrame) -> DataFrame:
         {**fills, "action": _updated_if(fills_gap)}
     )
     new = drop_matching(latest, stored.select("id_author").distinct(), "id_author")
-    return _with_inserts(stored, kept, new, "artist_id")
+    inserted = number_rows(new, "artist_id", "ordinal", start=next_key("artist_id", stored))
+    return _with_inserts(stored, kept, inserted)
 
 
-def _with_albums(albums: DataFrame, tracks: DataFrame) -> DataFrame:
-    known = albums.select("id_album").distinct()
-    added = album_dim(drop_matching(tracks.withColumn("id_album", id_album()), known, "id_album"))
-    return albums.union(added.withColumn("album_id", _highest(albums, "album_id") + added.album_id))
+def next_key(key: str, *tables: DataFrame) -> int:
+    """The key after the highest that any of the tables holds or refers to; 1 if there is none."""
+    keys = union_all(table.select(key) for table in tables)
+    return keys.agg(F.coalesce(F.max(key), F.lit(0))).first()[0] + 1
 
 
-def _with_unlabelled(categories: DataFrame) -> tuple[DataFrame, int]:
-    """Return the categories with one that has no labels, and its key."""
-    has_no_labels = F.isnull("melody_cat") & F.isnull("lyrics_cat")
-    keys = F.min(F.when(has_no_labels, F.col("category_id"))), F.max("category_id")
-    present, highest = categories.agg(*keys).first()
-    if present is not None:
-        return categories, present
-    key = (highest or 0) + 1
-    added = small_table(categories.sparkSession, [(key,)], {"category_id": "bigint"})
-    return union_all([categories, added]), key
+def _with_key(rows: DataFrame, dimension: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Add the lowest key that the dimension has for each row's member."""
+    key = dimension.columns[0]
+    keys = dimension.groupBy(*identity).agg(F.min(key).alias(key))
+    return lookup(rows, keys, identity, match_nulls=True)
 
 
-def _highest(table: DataFrame, key: str) -> Column:
-    return table.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
+def _with_members(
+    stored: DataFrame, needed: DataFrame, identity: Sequence[str], songs: DataFrame
+) -> DataFrame:
+    """Add the needed members that a dimension lacks, under keys that no song points at yet."""
+    key = stored.columns[0]
+    keyed = _with_key(needed.withColumnRenamed(key, "turn"), stored, identity)
+    added = number_rows(keyed.where(F.isnull(key)), key, "turn", start=next_key(key, stored, songs))
+    return stored.unionByName(added.drop("turn"))
 
 
 def _updated_if(changed: Column) -> Column:
     return F.when(changed, "updated").otherwise("unchanged")
 
 
-def _with_inserts(before: DataFrame, kept: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    inserted = number_rows(new, key, "ordinal").withColumns(
-        {key: _highest(before, key) + F.col(key), "action": F.lit("inserted")}
-    )
+def _with_inserts(before: DataFrame, kept: DataFrame, inserted: DataFrame) -> DataFrame:
     schema = {**dict(before.dtypes), "action": "string"}
+    inserted = inserted.withColumn("action", F.lit("inserted"))
     return conform(kept, schema).union(conform(inserted, schema))

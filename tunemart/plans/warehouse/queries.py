@@ -7,7 +7,7 @@ from tunemart.operators.joins import union_all
 from tunemart.operators.numbering import number_rows
 from tunemart.operators.profiling import table_summary
 from tunemart.operators.rows import spread
-from tunemart.plans.warehouse import artists, audit, credits, jobs, songs
+from tunemart.plans.warehouse import appending, artists, audit, credits, jobs, songs
 from tunemart.schemas import ARTIST_DATES
 from tunemart.session import side_by_side
 from tunemart.sources.catalog import Catalog
@@ -151,6 +151,16 @@ def merge_artist_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def append_delivery_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The songs and links that the raw deliveries add to a copy of the warehouse."""
+    tables = Catalog(spark, data_dir)
+    copy = _working_copy(spark, data_dir, *audit.table_names(tables))
+    delivery = map(tables.location, ("raw_tracks", "raw_artists"))
+    return appending.append_delivery(spark, *delivery, copy, RAW_LABELS).select(
+        "song_id", "track_id", "date_id", "album_id", "category_id", "artist_id", "artist_role"
+    )
+
+
 def _listed_and_matches(tables: Catalog) -> tuple[DataFrame, DataFrame]:
     listed = artists.listed_artists(tables["raw_artists"])
     return listed, credits.match_mentions(tables["raw_tracks"], listed)
