@@ -8,7 +8,11 @@ import pytest
 from tests.compare import assert_rows
 from tests.tables import records, write_catalog
 from tunemart.cli import QUERIES
-from tunemart.plans.profiling.jobs import profile_artist_delivery, profile_track_delivery
+from tunemart.plans.profiling.jobs import (
+    profile_artist_delivery,
+    profile_track_delivery,
+    profile_unknown_delivery,
+)
 from tunemart.schemas import RAW_ARTISTS, RAW_TRACKS
 
 FILLERS = {"string": "x", "double": 1.0, "timestamp_ntz": datetime(2025, 1, 1)}
@@ -88,7 +92,10 @@ CASES = {
     "description_top_words": ("true", [(1, "rapper", 3), (2, "cantante", 2)]),
     "artist_age_by_region": (
         "true",
-        [("region", "Lazio", 2, 1, 35.0, 35, 35, 2012.5), ("all", None, 3, 2, 30.0, 25, 35, 2012.5)],
+        [
+            ("region", "Lazio", 2, 1, 35.0, 35, 35, 2012.5),
+            ("all", None, 3, 2, 30.0, 25, 35, 2012.5),
+        ],
     ),
     # Three texts are long enough. All have "sempre", and only one has "mare".
     "lyrics_vocabulary": (
@@ -129,3 +136,13 @@ def test_artist_profile(spark, folder, tmp_path):
         expected += [("missing_count", column, 1.0), ("missing_percent", column, 33.33)]
     profile = profile_artist_delivery(spark, f"{folder}/raw_artists.parquet", str(tmp_path))
     assert_rows(profile.where("value > 0"), expected)
+
+
+def test_fields_of_unknown_files(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    files = ['{"a": ":[", "A": null}', '[{"a": 1.5}, {"a": "7"}, {"a": [1]}, {}]', '{"rows": []}']
+    for number, content in enumerate(files):
+        (tmp_path / "in" / str(number)).write_text(content)
+    expected = [("lines", "a", 0, 0, 0, 1, 0), ("lines", "A", 0, 1, 0, 0, 0)]
+    expected += [("array", "a", 1, 0, 1, 1, 1), ("array", "A", 4, 0, 0, 0, 0)]
+    assert_rows(profile_unknown_delivery(spark, f"{tmp_path}/in", str(tmp_path)), expected)

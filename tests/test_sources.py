@@ -173,11 +173,14 @@ def test_only_wrappers_and_flawed_arrays_are_held_as_one_string(spark, tmp_path,
 @pytest.mark.parametrize("wrap", [lambda tracks: tracks, lambda tracks: {"tracks": tracks}])
 def test_undeclared_fields_reach_the_cleaned_tracks(spark, awkward_dir, tmp_path, wrap):
     extra = {"mood.score": 7, "subject": "love", "tags": ["a", "b"], "label": {"name": "X"}}
-    document = json.dumps(wrap([{"ordinal": -5, "n_tokens": "stale", **extra}]), indent=2)
-    delivery, output = write_file(tmp_path / "in", "a.json", document), f"{tmp_path}/out"
-    clean_track_delivery(spark, delivery, awkward_dir, output, f"{tmp_path}/reports")
-    written = json.loads(spark.read.text(current_folder(spark, output)).first().value)
-    assert {name: written[name] for name in extra} == extra and written["n_tokens"] == 0
+    retyped = {"mood.score": "7", "subject": 2**62 + 1, "tags": [1, {"b": None}], "label": False}
+    tracks = [{"ordinal": -5, "n_tokens": "stale", **extra}, {"ordinal": -4, "id": "x", **retyped}]
+    delivery = write_file(tmp_path / "in", "a.json", json.dumps(wrap(tracks), indent=2))
+    clean_track_delivery(spark, delivery, awkward_dir, f"{tmp_path}/out", f"{tmp_path}/reports")
+    lines = spark.read.text(current_folder(spark, f"{tmp_path}/out")).collect()
+    written = sorted((json.loads(line) for (line,) in lines), key=lambda track: track["ordinal"])
+    assert [{name: track[name] for name in extra} for track in written] == [extra, retyped]
+    assert written[0]["n_tokens"] == 0
 
 
 def test_undeclared_tags_reach_the_cleaned_artists(spark, awkward_dir, tmp_path):

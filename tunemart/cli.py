@@ -24,8 +24,9 @@ from tunemart.plans.reports import jobs as reports
 from tunemart.plans.reports import queries as report_queries
 from tunemart.plans.warehouse import jobs as warehouse
 from tunemart.plans.warehouse import queries as warehouse_queries
+from tunemart.plans.warehouse.appending import append_delivery
 from tunemart.plans.warehouse.audit import table_names
-from tunemart.plans.warehouse.database import load_database
+from tunemart.plans.warehouse.database import load_database, refresh_database
 from tunemart.session import create_session
 from tunemart.sources.catalog import Catalog
 from tunemart.sources.sql_tables import Database
@@ -75,15 +76,32 @@ def copy_to_database(
     ``password_variable`` names the environment variable that holds the password, which keeps it
     off the command line.
     """
-    password = os.environ[password_variable] if password_variable else None
     tables = Catalog(spark, data_dir)
-    load_database(tables, Database(url, user or None, password), table_names(tables), replace)
+    load_database(tables, _database(url, user, password_variable), table_names(tables), replace)
+
+
+def refresh_sql_database(
+    spark: SparkSession,
+    data_dir: str,
+    url: str,
+    reports: str,
+    user: str = "",
+    password_variable: str = "",
+) -> None:
+    """Refresh a SQL warehouse that enforces its keys; rows that it would refuse go to ``reports``.
+
+    ``password_variable`` names the environment variable that holds the password.
+    """
+    database = _database(url, user, password_variable)
+    refresh_database(Catalog(spark, data_dir), database, Catalog(spark, reports))
 
 
 JOBS = (
     full_run.run_all_stages,
+    full_run.clean_and_label_deliveries,
     profiling.profile_track_delivery,
     profiling.profile_artist_delivery,
+    profiling.profile_unknown_delivery,
     cleaning.ingest_track_deliveries,
     cleaning.clean_track_delivery,
     cleaning.validate_track_delivery,
@@ -100,7 +118,9 @@ JOBS = (
     warehouse.copy_warehouse_sample,
     warehouse.merge_track_delivery,
     warehouse.merge_artist_delivery,
+    append_delivery,
     copy_to_database,
+    refresh_sql_database,
     reports.refresh_reports,
     cube.process_cube,
     streaming.follow_tracks,
@@ -142,6 +162,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _database(url: str, user: str, password_variable: str) -> Database:
+    return Database(url, user or None, os.environ[password_variable] if password_variable else None)
+
+
 def _option(parameter: inspect.Parameter) -> dict[str, object]:
     kind, default = parameter.annotation, parameter.default
     option = {"required": True}

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunemart.operators.profiling import table_summary
 from tunemart.plans.profiling.artists import profile_artists
+from tunemart.plans.profiling.fields import profile_fields
 from tunemart.plans.profiling.tracks import profile_tracks
 from tunemart.schemas import AS_OF_YEAR
 from tunemart.sources.catalog import Catalog
@@ -30,3 +31,9 @@ def profile_artist_delivery(
     """Profile XML artists into the ``output`` folder's table ``artist_profile``."""
     profile = profile_artists(read_artists(spark, delivery), as_of_year)
     return write_table(profile, Catalog(spark, output).location("artist_profile"))
+
+
+def profile_unknown_delivery(spark: SparkSession, delivery: str, output: str) -> DataFrame:
+    """Profile JSON files of any layout and fields into ``output``'s table ``field_profile``."""
+    location = Catalog(spark, output).location("field_profile")
+    return write_table(profile_fields(spark, delivery), location)

@@ -7,7 +7,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, VariantType
 
 from tunemart.functions.text import is_empty
 from tunemart.operators.joins import union_all
@@ -26,6 +26,7 @@ MALFORMED = "malformed_record"
 
 _READ_OPTIONS = {"columnNameOfCorruptRecord": MALFORMED, "allowSingleQuotes": "false"}
 _WRITE_OPTIONS = {"ignoreNullFields": False, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -45,11 +46,18 @@ def read_json_records(
     Files of lines are split between tasks. A file in either other layout is one document, read by
     one task, so a large delivery of those should come as many files.
     """
+    return union_all(read_json_by_layout(spark, location, schema, layout, keep_undeclared).values())
+
+
+def read_json_by_layout(
+    spark: SparkSession, location: str, schema: Schema, layout: Layout, keep_undeclared: bool
+) -> dict[str, DataFrame]:
+    """Give :func:`read_json_records` apart for each layout that the files have."""
     folder = current_folder(spark, location)
     files = _files_by_layout(spark, folder, schema) if layout == "detect" else {layout: [folder]}
     reader = _Reader(spark, {**schema, MALFORMED: "string"}, keep_undeclared)
     read = {"lines": reader.lines, "array": reader.arrays, "wrapped": reader.wrapped}
-    return union_all(read[kind](paths) for kind, paths in files.items())
+    return {kind: read[kind](paths) for kind, paths in files.items()}
 
 
 def write_json_records(df: DataFrame, location: str) -> str:
@@ -113,7 +121,9 @@ class _Reader:
 
     def _undeclared(self, paths: Sequence[str], multi_line: bool = False) -> list[StructField]:
         found = self._spark.read.options(**_READ_OPTIONS, multiLine=multi_line).json(paths).schema
-        return undeclared.fields_beyond(found, [*self._schema, POSITION])
+        more = undeclared.fields_beyond(found, [*self._schema, POSITION])
+        # As a variant, each record's value keeps its own type.
+        return [StructField(field.name, VariantType()) for field in more]
 
 
 def _files_by_layout(spark: SparkSession, folder: str, schema: Schema) -> dict[str, list[str]]:
@@ -121,7 +131,7 @@ def _files_by_layout(spark: SparkSession, folder: str, schema: Schema) -> dict[s
     lines = spark.read.text(folder).select(file_position().alias("at"), _document().alias("line"))
     line, field = F.col("line"), rf'"(?:{"|".join(map(re.escape, schema))})"\s*:'
     is_unfinished = F.right(F.btrim(line, F.lit(" \t")), F.lit(1)).isin("{", "[", ",", ":")
-    has_list = line.contains("[") & line.rlike(r'"\s*:\s*\[')
+    has_list = line.contains("[") & F.regexp_replace(line, _JSON_STRING, "").contains("[")
     lists_records = line.rlike(rf'"\s*:\s*\[\s*\{{[^{{}}]*{field}') | ~line.rlike(field)
     layout = (
         F.when(line.rlike(r"\A\s*\["), "array")
