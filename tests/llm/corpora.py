@@ -58,7 +58,8 @@ def tangled_rows(seed: int, n_words: int) -> list[Row]:
     texts += [None, None, "", " \t\r\n\v\f", "one", "ONE", "one two"]
     rows: list[Row] = list(zip(random.sample(range(-50, 950), len(texts)), texts))
     twice, other = prose(random, n_words), prose(random, n_words)
-    rows += [(1000, twice), (1000, twice), (1000, originals[6]), (1001, other), (1001, f"x {other}")]
+    rows += [(1000, twice), (1000, twice), (1000, originals[6])]
+    rows += [(1001, other), (1001, f"x {other}")]
     return [*rows, (None, originals[7]), (None, prose(random, n_words)), (None, None)]
 
 

@@ -43,7 +43,8 @@ def test_held_out_texts_are_told_apart_by_few_weights(spark, model):
 
 def test_odd_rows_are_scored_and_long_texts_to_their_end(spark, model):
     long = "w1 " * 300_000
-    docs = documents(spark, [(1, None), (1, None), (None, ""), (2, long), (3, f"{long}grumblewort")])
+    rows = [(1, None), (1, None), (None, ""), (2, long), (3, f"{long}grumblewort")]
+    docs = documents(spark, rows)
     scores = dict(score_toxicity(docs, model).select("doc_id", "score").collect())
     assert scores[1] == scores[None] == pytest.approx(1 / (1 + math.exp(-model.bias)))
     assert_rows(drop_toxic(docs, model), docs.where("doc_id IS DISTINCT FROM 3").collect())

@@ -100,7 +100,7 @@ def _search_all(
     """Return ``KEY``, ``n_words`` and the ``matches`` with all blocks of the benchmark."""
     item_type = benchmark.schema["item_id"].dataType.simpleString()
     match_type = f"struct<start: bigint, length: bigint, item_id: {item_type}, item_start: bigint>"
-    schema = f"id bigint, variant int, n_words bigint, matches array<{match_type}>"
+    schema = f"id bigint, variant bigint, n_words bigint, matches array<{match_type}>"
     found, *further = (
         map_slices(keyed_bytes(docs), partial(_search_shard, block), schema, _SHARD_BYTES)
         for block in _broadcast_blocks(benchmark, min_words, block_bytes)

@@ -14,7 +14,7 @@ from tunemart.operators.joins import lookup
 from tunemart.sources.scratch import materialize
 
 # Findings are joined back to documents by these columns. Rows that share an id but not a text
-# differ in the second, so each gets its own findings.
+# differ in the second, a hash of the text, so each gets its own findings.
 KEY = ["id", "variant"]
 NULL_ID = 2**63 - 1
 
@@ -48,7 +48,7 @@ def original_id(column: str) -> Column:
 
 def key_columns() -> list[Column]:
     """The columns of ``KEY``, computed from ``doc_id`` and ``text``."""
-    return [sortable_id().alias("id"), F.hash(text_or_empty()).alias("variant")]
+    return [sortable_id().alias("id"), F.xxhash64(text_or_empty()).alias("variant")]
 
 
 def keyed_bytes(docs: DataFrame) -> DataFrame:

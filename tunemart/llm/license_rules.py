@@ -97,7 +97,8 @@ _NAMES = {
 
 # Known sentences by identifier, in the words of the public licence texts. The first match counts.
 SENTENCES = {
-    "denial": r"\b(?:not|never|no longer|isn t|aren t) (?:be |been )?(?:licensed under|in the public)",
+    "denial": r"\b(?:not|never|no longer|isn t|aren t) (?:be |been )?"
+    r"(?:licensed under|in the public)",
     **{f"names:{name}": _GRANT + pattern for name, pattern in _NAMES.items()},
     "mit-permission": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": r"the above copyright notice and this permission notice shall be included",

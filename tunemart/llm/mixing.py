@@ -65,9 +65,7 @@ def mix_documents(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> Data
     plans = _source_plans(store(docs.select(*_measures(mix))), weights, mix)
     rows = lookup(docs.select(packed(docs), *_measures(mix)), plans, "source", match_nulls=True)
     taken = rows.select("row", F.posexplode(F.array_repeat(F.lit(0), _copies().cast("int"))))
-    return taken.select(F.col("row").withField("copy", F.col("pos") + 1).alias("row")).select(
-        "row.*"
-    )
+    return taken.withColumn("row", F.col("row").withField("copy", F.col("pos") + 1)).select("row.*")
 
 
 def _measures(mix: Mix) -> list[Column]:
@@ -101,7 +99,8 @@ def _source_plans(units: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     targets = _capped_targets(store(weighted.fillna(0, "weight")), mix)
     whole_copies = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
     plans = targets.withColumn("whole_copies", whole_copies)
-    plans = store(lookup(plans, _scales(sizes, plans), "source", match_nulls=True).fillna(0, "scale"))
+    scaled = lookup(plans, _scales(sizes, plans), "source", match_nulls=True)
+    plans = store(scaled.fillna(0, "scale"))
     return store(lookup(plans, _sample_ends(units, plans, mix), "source", match_nulls=True))
 
 
@@ -166,8 +165,8 @@ def _sample_ends(units: DataFrame, plans: DataFrame, mix: Mix) -> DataFrame:
 
     tail = lookup(ranked, last_bins, ["source", "bin"], "drop", match_nulls=True)
     tail = tail.groupBy("source", "rank", "wanted").agg(amount.alias("amount"))
-    gets_nearer = 2 * amount.over(in_source.orderBy("rank")) - F.col("amount") <= 2 * F.col("wanted")
-    tail = tail.withColumn("gets_nearer", gets_nearer)
+    midpoint = amount.over(in_source.orderBy("rank")) - F.col("amount") / 2
+    tail = tail.withColumn("gets_nearer", midpoint <= F.col("wanted"))
     # If no document of the bin helps, the sample ends just before the first of them.
     just_before = F.min("rank") * (1 - 2**-52)
     last_rank = F.coalesce(F.max(F.when(F.col("gets_nearer"), F.col("rank"))), just_before)

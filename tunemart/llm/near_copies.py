@@ -78,7 +78,7 @@ def _grouped(docs: DataFrame, width: int, percent: int, max_matches: int) -> Dat
         raise ValueError("The percentage must be from 1 to 100, and the counts positive.")
     texts = keyed_bytes(docs)
     screened = lookup(texts, _count_unshared(texts, width, percent), KEY).fillna(0, "unshared")
-    schema = "id bigint, variant int, size int, digest binary, tokens array<bigint>"
+    schema = "id bigint, variant bigint, size int, digest binary, tokens array<bigint>"
     members = store(map_slices(screened, partial(_describe, width, percent), schema))
 
     linkable = members.where(F.isnotnull("digest"))
@@ -105,7 +105,7 @@ def _count_unshared(texts: DataFrame, width: int, percent: int) -> DataFrame:
         low = [shingles[shingles <= highest] for shingles in _shingle_sets(batch["data"], width)]
         return with_columns(batch.select(KEY), tokens=_token_lists(low))
 
-    lists = map_slices(texts, low_shingles, "id bigint, variant int, tokens array<bigint>")
+    lists = map_slices(texts, low_shingles, "id bigint, variant bigint, tokens array<bigint>")
     holders = lists.select(*KEY, F.explode("tokens").alias("token")).groupBy("token")
     counted = holders.agg(F.count("*").alias("n"), *(F.min(name).alias(name) for name in KEY))
     return store(counted.where("n = 1").groupBy(*KEY).agg(F.count("*").alias("unshared")))

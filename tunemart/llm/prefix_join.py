@@ -31,9 +31,10 @@ def similar_components(sets: DataFrame, percent: int, max_matches: int) -> DataF
     """
     prefixes = store(adaptive_prefixes(sets, percent, max_matches))
     n_probes = _spare_tokens(F.col("size"), percent) + 1 - F.col("unshared")
-    postings = prefixes.select(
-        "node", "size", "unshared", F.posexplode(F.slice("prefix", 1, n_probes)).alias("at", "token")
-    ).select("token", "node", "size", F.expr("unshared + at AS position"))
+    probes = F.posexplode(F.slice("prefix", 1, n_probes)).alias("at", "token")
+    postings = prefixes.select("node", "size", "unshared", probes).select(
+        "token", "node", "size", F.expr("unshared + at AS position")
+    )
 
     links = store(_verified(_leader_pairs(postings, percent), prefixes, sets, percent))
     components = connected_components(links, "node", "other_node")

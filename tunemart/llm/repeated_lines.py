@@ -87,7 +87,7 @@ def _suspected_lines(docs: DataFrame, twice: Broadcast) -> DataFrame:
         lines = pa.array([keys[place] for place in places], pa.binary())
         return with_columns(batch.select(KEY).take(rows), number=numbers, line=lines)
 
-    schema = "id bigint, variant int, number int, line binary"
+    schema = "id bigint, variant bigint, number int, line binary"
     suspects = map_slices(keyed_bytes(docs), suspect, schema)
     return suspects.withColumn("line", F.col("line").cast("string"))
 

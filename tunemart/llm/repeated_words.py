@@ -44,7 +44,7 @@ def remove_repeated_words(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """
     if min_words < 1:
         raise ValueError("A passage has at least one word.")
-    texts, schema = keyed_bytes(docs), f"id bigint, variant int, {STRETCH_COLUMNS}"
+    texts, schema = keyed_bytes(docs), f"id bigint, variant bigint, {STRETCH_COLUMNS}"
     stretches = store(map_slices(texts, partial(_find_stretches, min_words), schema, _SLICE_BYTES))
     symbols = stretches.groupBy("anchor").agg(
         (F.min("id") < F.max("id")).alias("is_shared"),
@@ -92,7 +92,7 @@ def _windows(texts: DataFrame, stretches: DataFrame, width: int) -> DataFrame:
 
     wanted = F.collect_set(F.struct("start", "length", "anchor")).alias("wanted")
     sources = lookup(texts, stretches.groupBy(*KEY).agg(wanted), KEY, "drop")
-    schema = "id bigint, variant int, start int, anchor bigint, digest bigint"
+    schema = "id bigint, variant bigint, start int, anchor bigint, digest bigint"
     return store(map_slices(sources, hash_stretches, schema, _SLICE_BYTES))
 
 

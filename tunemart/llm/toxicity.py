@@ -42,7 +42,9 @@ class Features:
     max_gram: int = 2
     max_skip: int = 1
 
-    def of(self, texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def of(
+        self, texts: pa.Array, wanted: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """List, in order, each text's row with each of its features, or only the ``wanted`` ones.
 
         Features of one word get even numbers, and phrases odd ones.

@@ -39,7 +39,8 @@ class Words(NamedTuple):
 
     def beginnings(self, size: int) -> np.ndarray:
         """The first ``size`` bytes of each word, at most eight, as a number."""
-        return self._eight_bytes(self.starts) & _LOW_BYTES[np.minimum(self.ends - self.starts, size)]
+        sizes = np.minimum(self.ends - self.starts, size)
+        return self._eight_bytes(self.starts) & _LOW_BYTES[sizes]
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all the bytes of each word."""
