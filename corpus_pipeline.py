@@ -3,9 +3,11 @@
 Every stage takes the documents that the one before it kept, and the folder that holds ``labels``
 and ``benchmark``. All stages hand on every column, whatever its name and whether null or not, read
 texts of any length whole, and turn an empty table into an empty one. A null text is an empty text,
-and a null id sorts last.
+and a null id sorts last. Of rows that tie or repeat, the two deduplicating stages keep one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tunemart.llm.decontamination import drop_contaminated
@@ -15,11 +17,13 @@ from tunemart.llm.mixing import cyclic_weights, mix_documents
 from tunemart.llm.near_copies import drop_near_copies
 from tunemart.llm.queries import SOURCE_WEIGHTS, TOXIC_FROM, TRAINING_MIX
 from tunemart.llm.toxicity import drop_toxic, fit_toxicity
+from tunemart.session import create_session
 from tunemart.sources.catalog import Catalog
+from tunemart.sources.store import write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents, and drop those that score as toxic; with no labels, none."""
+    """Learn from the labelled documents and drop all that score as toxic; without labels, none."""
     return drop_toxic(docs, fit_toxicity(docs, Catalog(spark, sf_dir)["labels"]), TOXIC_FROM)
 
 
@@ -29,17 +33,17 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by 80% of five-word shingles, and wordless texts."""
+    """Keep the smallest id of each group linked by 80% of five-word shingles, and only once."""
     return drop_near_copies(docs, shingle_words=5, percent=80)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have ten words in a row of a benchmark item, or all of a shorter one."""
+    """Drop the rows that have ten words in a row of a benchmark item, or all of a shorter one."""
     return drop_contaminated(docs, Catalog(spark, sf_dir)["benchmark"], min_words=10)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the mix takes it, numbered in ``copy``; wordless ones never."""
+    """Return each row as often as the mix takes it, numbered in ``copy``; wordless ones never."""
     return mix_documents(docs, cyclic_weights(docs, SOURCE_WEIGHTS), TRAINING_MIX)
 
 
@@ -58,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="where to store the mix")
+    options = parser.parse_args()
+    write_table(run(create_session(), options.data_dir), options.output)
