@@ -25,6 +25,17 @@ PAGES = {
         f"<div>{TEASERS}</div><div>Site, 1 Some Street. <a href=/>Imprint</a></div></div>",
         TEXT,
     ),
+    "a short article among unlabelled notices and comments": (
+        f"{MENU}<div>{CHATTER[:90]}</div><div><h1>Title</h1><p>{ONE}</div><div>"
+        + f"<div><a href=/>Ann</a><p>{CHATTER}</div>" * 3
+        + f"</div><div>{CHATTER[:150]}</div>",
+        f"Title {ONE}",
+    ),
+    "the site's name as a headline": (
+        f"<div><h1>Site</h1>{MENU}<div>{CHATTER[:90]}</div>"
+        f"<div><h2>Title</h2><p>{ONE}<p>{TWO}</div>",
+        TEXT,
+    ),
     "a layout table": (f"<table><tr><td>{MENU}<td>{STORY}<td>{TEASERS}<tr><td>Site</table>", TEXT),
     "comments longer than the article": (
         f"<div class=post>{STORY}</div><section id=readerComments>"

@@ -49,6 +49,9 @@ _ENDED_BY |= {"td": ("td", "th"), "th": ("td", "th"), "a": ("a",)}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# What the markup presents as an article counts this many times, so that a short one is not
+# outweighed by unlabelled notices or comments.
+_DECLARED_WEIGHT = 3
 # A separate part of the page needs this share of the article's density sum to count as content.
 _MIN_PART_SHARE = 0.5
 # A container is a menu if it has no more plain text than this for each of its links.
@@ -202,17 +205,21 @@ def _measure_densities(nodes: list[_Node]) -> None:
 def _select_content(nodes: list[_Node]) -> set[_Node]:
     """Return the nodes that make up the article."""
     candidates = _descend(nodes, {nodes[0]}, lambda node: not node.is_furniture)
+    declared = _declared_articles(candidates)
     containers = (node for node in candidates if node.is_container)
-    best = max(containers, key=lambda node: node.density_sum)
+    best = max(containers, key=lambda x: x.density_sum * (_DECLARED_WEIGHT if x in declared else 1))
     path = dict.fromkeys(best.path_up())
     threshold = min(node.density for node in path)
+    opening = next((node.tag for node in candidates if node.parent is best and node.chars), "")
 
     def continues_best(node: _Node) -> bool:
+        if node.tag == "h1":
+            return opening not in ("h1", "h2")
         is_alike = bool(node.names) and (node.tag, node.names) == (best.tag, best.names)
         if node.parent is best.parent and (node.tag in _PROSE or is_alike):
             return True
         is_substantial = node.density_sum >= _MIN_PART_SHARE * best.density_sum
-        return node.tag == "h1" or (node.is_container and is_substantial and node not in path)
+        return node.is_container and is_substantial and node not in path
 
     def is_mostly_links(node: _Node) -> bool:
         is_sparse = node.is_container and node.links > 1 and node.density < threshold
@@ -220,12 +227,20 @@ def _select_content(nodes: list[_Node]) -> set[_Node]:
 
     if article := next((node for node in path if node.tag == "article"), None):
         roots = {article}
+    elif best in declared:
+        roots = {best}
     else:
         dense = _descend(candidates, path, lambda x: x.density >= threshold or x.has_landmark)
         roots = {best, *filter(continues_best, dense)}
     return set(_descend(candidates, roots, lambda node: not is_mostly_links(node)))
 
 
+def _declared_articles(nodes: list[_Node]) -> set[_Node]:
+    """Return the ``article`` elements, and the containers of a headline and its paragraphs."""
+    headed, worded = ({node.parent for node in nodes if node.tag == tag} for tag in ("h1", "p"))
+    return {node for node in nodes if node.tag == "article"} | (headed & worded) - {nodes[0]}
+
+
 def _descend(
     nodes: list[_Node], roots: Container[_Node], admits: Callable[[_Node], bool]
 ) -> list[_Node]:
