@@ -15,12 +15,6 @@ def hash_all(strings: Iterable[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, strings), np.uint64)
 
 
-def hash_words(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Split texts at ASCII white space; return the words' hashes and each text's word count."""
-    hashes = [hash_all(text.split()) for text in texts]
-    return np.concatenate(hashes), np.array([len(words) for words in hashes], np.int64)
-
-
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map 64-bit values one to one onto values that look unrelated."""
     mixed = values * _MULTIPLIER

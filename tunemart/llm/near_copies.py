@@ -14,14 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tunemart.llm.arrays import (
-    as_lists,
-    hash_all,
-    hash_windows,
-    hash_words,
-    offsets_of,
-    run_starts,
-)
+from tunemart.llm.arrays import as_lists, hash_all, hash_windows, offsets_of, run_starts
 from tunemart.llm.documents import (
     KEY,
     as_bytes,
@@ -33,8 +26,10 @@ from tunemart.llm.documents import (
     packed,
     store,
     with_columns,
+    with_findings,
 )
 from tunemart.llm.prefix_join import similar_components
+from tunemart.llm.words import hash_words
 from tunemart.operators.joins import lookup
 
 # The part of the hash range that is counted first, as a multiple of the share that a link may lack.
@@ -77,7 +72,7 @@ def _grouped(docs: DataFrame, width: int, percent: int, max_matches: int) -> Dat
     if not 0 < percent <= 100 or width < 1 or max_matches < 1:
         raise ValueError("The percentage must be from 1 to 100, and the counts positive.")
     texts = keyed_bytes(docs)
-    screened = lookup(texts, _count_unshared(texts, width, percent), KEY).fillna(0, "unshared")
+    screened = with_findings(texts, _count_unshared(texts, width, percent)).fillna(0, "unshared")
     schema = "id bigint, variant bigint, size int, digest binary, tokens array<bigint>"
     members = store(map_slices(screened, partial(_describe, width, percent), schema))
 
