@@ -18,7 +18,7 @@ from tunemart.operators.components import connected_components
 from tunemart.operators.joins import attach_totals, drop_matching, keep_matching, lookup
 from tunemart.operators.matching import best_superset, first_container, superset_candidates
 from tunemart.operators.medians import exact_medians, fill_with_medians
-from tunemart.operators.nearest import nearest_place
+from tunemart.operators.nearest import nearby_candidates, nearest_place
 from tunemart.operators.numbering import number_rows
 from tunemart.operators.rows import sample_percent, split_rows
 from tunemart.sources.scratch import materialize
@@ -203,6 +203,15 @@ def test_candidates_among_common_words_grow_about_as_the_rows_do(make):
     assert few < many < min(6 * few, 4000)
 
 
+def test_a_point_beside_a_dense_city_meets_few_of_its_places(spark, make):
+    city = spark.range(40_000).selectExpr(
+        "id AS place_id", "45 + (id div 200) / 2000 AS latitude", "9 + id % 200 / 2000 AS longitude"
+    )
+    outside = make("latitude double, longitude double", [(44.95, 9.05)])
+    candidates = nearby_candidates(outside, city, max_km=25).collect()
+    assert min(candidates, key=lambda row: row.distance).place_id == 100 and len(candidates) < 6000
+
+
 def test_nearest_place_matches_a_full_scan_in_crowds_and_at_the_edges_of_the_map(make):
     random = Random(7)
 
