@@ -112,7 +112,7 @@ def is_table(location: str) -> bool:
 def _read_stored(
     spark: SparkSession, location: str, schema: Schema, keep_undeclared: bool
 ) -> DataFrame:
-    table = read_table(spark, location)
+    table = undeclared.unpack(read_table(spark, location))
     if more := keep_undeclared and undeclared.fields_beyond(table.schema, schema):
         return conform(undeclared.pack(table, more), schema, keep=[undeclared.UNDECLARED])
     return conform(table, schema)
