@@ -4,6 +4,7 @@ from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 
 import corpus_pipeline
 from tests.compare import assert_rows
@@ -22,7 +23,18 @@ def write_tables(folder, rows=(), labels=(), items=()):
     return str(folder)
 
 
-def test_every_stage_removes_its_own_cases(spark, tmp_path):
+def losing_first_attempts(docs):
+    """The same rows, from tasks that all fail once, as if their executor were lost."""
+
+    def flaky(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    return docs.mapInArrow(flaky, docs.schema)
+
+
+def test_every_stage_removes_its_own_cases_though_tasks_fail(spark, tmp_path):
     random = Random(0)
     item = prose(random, 30)
     clean = [(n, prose(random, 150), ["a", "b", None][n % 3]) for n in range(120)]
@@ -40,7 +52,7 @@ def test_every_stage_removes_its_own_cases(spark, tmp_path):
     docs = documents(spark, clean + sum(planted.values(), []))
     *filters, (_, mix) = corpus_pipeline.STAGES
     for name, stage in filters:
-        docs = store(stage(spark, docs, folder))
+        docs = store(stage(spark, losing_first_attempts(docs), folder))
         del planted[name]
         assert_rows(docs, documents(spark, clean + sum(planted.values(), [])).collect())
 
