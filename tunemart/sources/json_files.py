@@ -128,23 +128,27 @@ class _Reader:
 
 def _files_by_layout(spark: SparkSession, folder: str, schema: Schema) -> dict[str, list[str]]:
     """Tell each file's layout from its first line that isn't blank."""
-    lines = spark.read.text(folder).select(file_position().alias("at"), _document().alias("line"))
-    line, field = F.col("line"), rf'"(?:{"|".join(map(re.escape, schema))})"\s*:'
-    is_unfinished = F.right(F.btrim(line, F.lit(" \t")), F.lit(1)).isin("{", "[", ",", ":")
-    has_list = line.contains("[") & F.regexp_replace(line, _JSON_STRING, "").contains("[")
+    line, field = F.col("value"), rf'"(?:{"|".join(map(re.escape, schema))})"\s*:'
+    has_list = F.regexp_replace(line, _JSON_STRING, "").contains("[")
     lists_records = line.rlike(rf'"\s*:\s*\[\s*\{{[^{{}}]*{field}') | ~line.rlike(field)
-    layout = (
-        F.when(line.rlike(r"\A\s*\["), "array")
-        .when(is_unfinished | has_list & lists_records, "wrapped")
-        .otherwise("lines")
+    fills_file = F.octet_length(line) > F.col("_metadata.file_size") / 2
+    signs = (
+        ~line.startswith("{") & line.rlike(rf"\A{_BYTE_ORDER_MARK}?\s*\["),
+        ~line.endswith("}") & line.rlike(r"[{\[,:]\s*\z"),
+        fills_file & has_list & lists_records,
+    )
+    files = (
+        spark.read.text(folder)
+        .where((F.col("_metadata.file_block_start") == 0) & (F.trim(line) != ""))
+        .withColumn("place", F.monotonically_increasing_id())
+        .groupBy("_metadata.file_path")
+        .agg(*(F.min_by(sign, "place") for sign in signs), F.count("*"))
     )
-    # A record with a list in it looks like a wrapper, but a wrapper on one line is all of its file.
-    first = F.min_by(F.struct(layout.alias("layout"), is_unfinished.alias("goes_on")), "at")
-    files = lines.where(line.rlike(r"\S")).groupBy("at.file").agg(first, F.count("*"))
     by_layout: dict[str, list[str]] = {}
-    for file, (kind, goes_on), n_lines in sorted(files.collect()):
-        is_record = kind == "wrapped" and not goes_on and n_lines > 1
-        by_layout.setdefault("lines" if is_record else kind, []).append(file)
+    for file, opens_array, goes_on, wraps_list, n_lines in sorted(files.collect()):
+        # A record with a list looks like a wrapper, but a wrapper on one line is all of its file.
+        of_object = "wrapped" if goes_on or (wraps_list and n_lines == 1) else "lines"
+        by_layout.setdefault("array" if opens_array else of_object, []).append(file)
     if len(by_layout) <= 1:
         return {next(iter(by_layout), "lines"): [folder]}
     return {kind: _as_paths(files) for kind, files in by_layout.items()}
