@@ -22,6 +22,7 @@ from tunemart.llm.documents import (
     original_id,
     store,
     with_columns,
+    with_findings,
 )
 from tunemart.llm.recompression import interior_anchors
 from tunemart.llm.stretches import CONTENT, STRETCH_COLUMNS, gaps, list_stretches, with_spans
@@ -91,7 +92,7 @@ def _windows(texts: DataFrame, stretches: DataFrame, width: int) -> DataFrame:
         )
 
     wanted = F.collect_set(F.struct("start", "length", "anchor")).alias("wanted")
-    sources = lookup(texts, stretches.groupBy(*KEY).agg(wanted), KEY, "drop")
+    sources = with_findings(texts, stretches.groupBy(*KEY).agg(wanted), "drop")
     schema = "id bigint, variant bigint, start int, anchor bigint, digest bigint"
     return store(map_slices(sources, hash_stretches, schema, _SLICE_BYTES))
 

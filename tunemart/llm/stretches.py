@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemart.llm.arrays import hash_all, offsets_of
-from tunemart.llm.documents import KEY, keyed_bytes, store, with_columns
-from tunemart.operators.joins import lookup
+from tunemart.llm.documents import KEY, keyed_bytes, store, with_columns, with_findings
 
 STRETCH_COLUMNS = "start int, length int, anchor bigint, digest bigint"
 
@@ -66,7 +65,7 @@ def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     span = F.struct(F.min("start").alias("start"), F.max("end").alias("end"))
     merged = runs.agg(span.alias("span")).groupBy(*KEY)
     lists = store(merged.agg(F.sort_array(F.collect_list("span")).alias("spans")))
-    joined = lookup(keyed_bytes(docs), lists, KEY)
+    joined = with_findings(keyed_bytes(docs), lists)
     return joined.select("id", "data", F.coalesce("spans", F.array()).alias("spans"))
 
 
