@@ -1,4 +1,4 @@
-"""The prefix join gives the components that comparing all pairs gives."""
+"""The prefix join gives the links and components that comparing all pairs gives."""
 
 from itertools import combinations
 from random import Random
@@ -9,18 +9,26 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, run_sql
 from tests.llm.corpora import documents, edited, id_order, prose, tangled_rows, utf8
 from tunemart.llm import prefix_join, queries
-from tunemart.llm.near_copies import drop_near_copies, group_near_copies
+from tunemart.llm.near_copies import drop_near_copies, group_near_copies, join_near_copies
 
 
-def by_all_pairs(rows, width, percent):
-    sets = [
-        {words[at : at + width] for at in range(max(len(words) - width + 1, 1)) if words}
+def shingle_sets(rows, width):
+    return [
+        frozenset(words[at : at + width] for at in range(max(len(words) - width + 1, 1)) if words)
         for words in (tuple(utf8(text).lower().split()) for _, text in rows)
     ]
+
+
+def is_link(one, other, percent):
+    shared = len(one & other)
+    return shared > 0 and 100 * shared >= percent * (len(one) + len(other) - shared)
+
+
+def by_all_pairs(rows, width, percent):
+    sets = shingle_sets(rows, width)
     groups = list(range(len(rows)))
     for (i, one), (j, other) in combinations(enumerate(sets), 2):
-        shared = len(one & other)
-        if shared and 100 * shared >= percent * (len(one) + len(other) - shared):
+        if is_link(one, other, percent):
             groups = [groups[i] if group == groups[j] else group for group in groups]
     for (doc_id, _), shingles, own in zip(rows, sets, groups):
         members = (row[0] for row, group in zip(rows, groups) if group == own)
@@ -42,6 +50,30 @@ def test_links_that_no_leader_has_are_found(spark):
     assert_rows(group_near_copies(documents(spark, rows), 1, 66), expected)
 
 
+def test_the_join_lists_and_counts_every_link(spark):
+    rows = tangled_rows(3, 100)
+    sets = shingle_sets(rows, 5)
+    class_ids = {}
+    for (doc_id, _), own in sorted(zip(rows, sets), key=lambda pair: id_order(pair[0][0])):
+        class_ids.setdefault(own, doc_id)
+    links = [
+        (class_ids[one], class_ids[other], len(one & other) / len(one | other))
+        for one, other in combinations(class_ids, 2)
+        if is_link(one, other, 80)
+    ]
+    members = [
+        (doc_id, class_ids[own], sum(is_link(own, other, 80) for other in sets) - 1)
+        if own
+        else (doc_id, doc_id, 0)
+        for (doc_id, _), own in zip(rows, sets)
+    ]
+    assert len(links) > 20
+
+    joined = join_near_copies(documents(spark, rows))
+    assert_rows(joined.links, links)
+    assert_rows(joined.members, members)
+
+
 def test_the_threshold_is_exact_and_long_texts_count_whole(spark):
     def words(prefix, n):
         return " ".join(f"{prefix}{number}" for number in range(n))
@@ -84,6 +116,7 @@ def test_prefixes_grow_only_while_the_next_tokens_are_cheap(make):
 
 def test_no_documents(spark):
     assert group_near_copies(documents(spark, [])).isEmpty()
+    assert all(part.isEmpty() for part in join_near_copies(documents(spark, [])))
 
 
 def test_the_query_finds_every_link(spark, data_dir):

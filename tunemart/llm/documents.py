@@ -41,7 +41,7 @@ def sortable_id() -> Column:
     return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NULL_ID))
 
 
-def original_id(column: str) -> Column:
+def original_id(column: Column | str) -> Column:
     """Undo :func:`sortable_id`."""
     return F.nullif(column, F.lit(NULL_ID))
 

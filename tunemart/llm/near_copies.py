@@ -7,6 +7,7 @@ their shingles, in the join of :mod:`~tunemart.llm.prefix_join`, equal sets as o
 """
 
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from tunemart.llm.documents import (
     with_columns,
     with_findings,
 )
-from tunemart.llm.prefix_join import similar_components
+from tunemart.llm.prefix_join import similar_components, similar_pairs
 from tunemart.llm.words import hash_words
 from tunemart.operators.joins import lookup
 
@@ -36,6 +37,13 @@ from tunemart.operators.joins import lookup
 _FIRST_COUNT_MARGIN = 1.6
 
 
+class NearCopyJoin(NamedTuple):
+    """Every row's class, and the links between classes."""
+
+    members: DataFrame
+    links: DataFrame
+
+
 def group_near_copies(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, max_matches: int = 8
 ) -> DataFrame:
@@ -67,8 +75,46 @@ def drop_near_copies(
     return one_row_each(docs.select(*key_columns(), packed(docs)), firsts)
 
 
-def _grouped(docs: DataFrame, width: int, percent: int, max_matches: int) -> DataFrame:
-    """Return each row's ``KEY`` and ``size``, and as ``first`` the lowest key of its component."""
+def join_near_copies(
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, max_matches: int = 8
+) -> NearCopyJoin:
+    """List the links that :func:`group_near_copies` follows, between classes of equal sets.
+
+    ``members`` has every row's ``doc_id``, its ``class_id`` (the smallest id with the same set) and
+    ``n_links``, the number of other rows that it is linked with, copies included. ``links`` has
+    ``class_id``, ``other_class_id`` (no smaller; null is last) and ``similarity`` once for each
+    linked pair of classes. A null or wordless text is a class of its own, without links.
+
+    Any number of copies cost as much as one, but every link between different sets is a row here.
+    To deduplicate, use :func:`drop_near_copies`, which needs only enough of them to form groups.
+    """
+    members, sets = _distinct_sets(docs, shingle_words, percent, max_matches)
+    linkable = members.where(F.isnotnull("digest"))
+    classes = lookup(sets, linkable.groupBy("digest").count(), "digest")
+    classes = store(classes.select("digest", "node", "first.id", "count"))
+    ends = classes.drop("digest")
+    links = lookup(similar_pairs(sets, percent, max_matches), ends, "node")
+    links = store(lookup(links, ends.toDF("other_node", "other_id", "other_count"), "other_node"))
+
+    both_ways = links.select("node", "other_count").union(links.select("other_node", "count"))
+    partners = both_ways.groupBy("node").agg(F.sum("other_count").alias("partners"))
+    n_links = F.expr("count - 1 + coalesce(partners, 0) AS n_links")
+    own_id = original_id("id")
+    counted = lookup(classes, partners, "node").select("digest", own_id.alias("class_id"), n_links)
+    linked = lookup(linkable, counted, "digest").select(own_id, "class_id", "n_links")
+    settled = members.where(F.isnull("digest")).select(own_id, own_id, F.lit(0))
+    ids = F.least("id", "other_id"), F.greatest("id", "other_id")
+    pairs = links.select(*map(original_id, ids), "similarity")
+    return NearCopyJoin(
+        linked.union(settled).toDF("doc_id", "class_id", "n_links"),
+        pairs.toDF("class_id", "other_class_id", "similarity"),
+    )
+
+
+def _distinct_sets(
+    docs: DataFrame, width: int, percent: int, max_matches: int
+) -> tuple[DataFrame, DataFrame]:
+    """Return the rows, with a ``digest`` if they may have a link, and the set of each digest."""
     if not 0 < percent <= 100 or width < 1 or max_matches < 1:
         raise ValueError("The percentage must be from 1 to 100, and the counts positive.")
     texts = keyed_bytes(docs)
@@ -80,7 +126,13 @@ def _grouped(docs: DataFrame, width: int, percent: int, max_matches: int) -> Dat
     distinct = linkable.groupBy("digest", "size").agg(
         F.min(F.struct(*KEY)).alias("first"), F.first("tokens").alias("tokens")
     )
-    sets = store(distinct.withColumn("node", F.monotonically_increasing_id()))
+    return members, store(distinct.withColumn("node", F.monotonically_increasing_id()))
+
+
+def _grouped(docs: DataFrame, width: int, percent: int, max_matches: int) -> DataFrame:
+    """Return each row's ``KEY`` and ``size``, and as ``first`` the lowest key of its component."""
+    members, sets = _distinct_sets(docs, width, percent, max_matches)
+    linkable = members.where(F.isnotnull("digest"))
     components = similar_components(sets, percent, max_matches)
 
     placed = lookup(sets.select("node", "digest", "first"), components, "node")

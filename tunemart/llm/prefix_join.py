@@ -6,8 +6,8 @@ lengthens its prefix as far as its estimated cost falls, and its candidates then
 matches before the whole sets are compared. See Wang, Li and Feng, "Can we beat the prefix
 filtering? An adaptive framework for similarity join and search" (SIGMOD 2012).
 
-Only the components of the links are wanted, so the pairs within a group are never listed. Every set
-is first tried against one leader for each of its prefix tokens, which connects most of a group.
+Where only the components are wanted, the pairs within a group are never listed. Every set is first
+tried against one leader for each of its prefix tokens, which connects most of a group.
 After that, only candidates from different components remain, and all of those are tried.
 """
 
@@ -20,8 +20,10 @@ from tunemart.operators.joins import lookup
 
 # Components up to this size are not told apart when candidates are listed, only afterwards.
 _SMALL_COMPONENT = 8
+_NO_CROWD = -1
 
 _CELL = ["size", "position", "crowd"]
+_ENDS = ["node", "other_node"]
 
 
 def similar_components(sets: DataFrame, percent: int, max_matches: int) -> DataFrame:
@@ -30,19 +32,24 @@ def similar_components(sets: DataFrame, percent: int, max_matches: int) -> DataF
     ``sets`` has a unique ``node``, its distinct ``tokens`` and their number, ``size``.
     """
     prefixes = store(adaptive_prefixes(sets, percent, max_matches))
-    n_probes = _spare_tokens(F.col("size"), percent) + 1 - F.col("unshared")
-    probes = F.posexplode(F.slice("prefix", 1, n_probes)).alias("at", "token")
-    postings = prefixes.select("node", "size", "unshared", probes).select(
-        "token", "node", "size", F.expr("unshared + at AS position")
-    )
+    postings = _postings(prefixes, percent)
+
+    def links_among(pairs: DataFrame) -> DataFrame:
+        return store(_verified(pairs, prefixes, sets, percent).select(*_ENDS))
 
-    links = store(_verified(_leader_pairs(postings, percent), prefixes, sets, percent))
-    components = connected_components(links, "node", "other_node")
-    pairs = _pairs_across(postings, components, percent)
-    further_links = store(_verified(pairs, prefixes, sets, percent))
+    components = connected_components(links_among(_leader_pairs(postings, percent)), *_ENDS)
+    further_links = links_among(_pairs_across(_with_components(postings, components), percent))
     if further_links.isEmpty():
         return components
-    return connected_components(further_links.union(components), "node", "other_node")
+    return connected_components(further_links.union(components), *_ENDS)
+
+
+def similar_pairs(sets: DataFrame, percent: int, max_matches: int) -> DataFrame:
+    """Return ``node``, a larger ``other_node`` and their ``similarity`` for every link."""
+    prefixes = store(adaptive_prefixes(sets, percent, max_matches))
+    each_alone = {"component": F.col("node"), "crowd": F.lit(_NO_CROWD)}
+    pairs = _pairs_across(_postings(prefixes, percent).withColumns(each_alone), percent)
+    return _verified(pairs, prefixes, sets, percent)
 
 
 def adaptive_prefixes(sets: DataFrame, percent: int, max_matches: int) -> DataFrame:
@@ -86,6 +93,15 @@ def adaptive_prefixes(sets: DataFrame, percent: int, max_matches: int) -> DataFr
     return chosen.select("node", "size", "unshared", prefix.alias("prefix"), "matches")
 
 
+def _postings(prefixes: DataFrame, percent: int) -> DataFrame:
+    """List the tokens of each set's shortest prefix, with their ``position`` in the whole set."""
+    n_probes = _spare_tokens(F.col("size"), percent) + 1 - F.col("unshared")
+    probes = F.posexplode(F.slice("prefix", 1, n_probes)).alias("at", "token")
+    return prefixes.select("node", "size", "unshared", probes).select(
+        "token", "node", "size", F.expr("unshared + at AS position")
+    )
+
+
 def _spare_tokens(size: Column, percent: int) -> Column:
     """How many of a set's tokens a similar set can lack."""
     return F.floor(size.cast("bigint") * (100 - percent) / 100).cast("int")
@@ -114,17 +130,21 @@ def _leader_pairs(postings: DataFrame, percent: int) -> DataFrame:
     return pairs.where(_may_link(percent) & (F.col("node") != F.col("other_node")))
 
 
-def _pairs_across(postings: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+def _with_components(postings: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each posting's ``component``, and that again as ``crowd`` if it is a large one."""
+    sizes = components.groupBy("component").count().where(F.col("count") > _SMALL_COMPONENT)
+    crowds = sizes.select("component", F.col("component").alias("crowd"))
+    placed = lookup(postings, lookup(components, crowds, "component"), "node")
+    placed = placed.withColumn("component", F.coalesce("component", "node"))
+    return placed.fillna(_NO_CROWD, "crowd")
+
+
+def _pairs_across(placed: DataFrame, percent: int) -> DataFrame:
     """List all candidates that are not yet in one component.
 
     Postings of a token that are alike in size, position and large component form a cell. Cells are
     matched before their members, so no pair that these rule out is so much as looked at.
     """
-    sizes = components.groupBy("component").count().where(F.col("count") > _SMALL_COMPONENT)
-    crowds = sizes.select("component", F.col("component").alias("crowd"))
-    placed = lookup(postings, lookup(components, crowds, "component"), "node").withColumns(
-        {"component": F.coalesce("component", "node"), "crowd": F.coalesce("crowd", F.lit(-1))}
-    )
     divided = placed.groupBy("token").agg((F.min("component") < F.max("component")).alias("mixed"))
     placed = store(lookup(placed, divided.where("mixed").drop("mixed"), "token", "drop"))
 
@@ -145,8 +165,7 @@ def _verified(pairs: DataFrame, prefixes: DataFrame, sets: DataFrame, percent: i
     def with_both(rows: DataFrame, table: DataFrame) -> DataFrame:
         return lookup(lookup(rows, table, "node", "drop"), _as_other(table), "other_node", "drop")
 
-    ends = "node", "other_node"
-    pairs = pairs.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct()
+    pairs = pairs.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS).distinct()
     needed = _overlap_needed(percent)
     matches = F.least("matches", "other_matches")
 
@@ -156,5 +175,7 @@ def _verified(pairs: DataFrame, prefixes: DataFrame, sets: DataFrame, percent: i
 
     in_both_prefixes = F.array_intersect(prefix_for_pair(""), prefix_for_pair("other_"))
     promising = with_both(pairs, prefixes).where(F.size(in_both_prefixes) >= matches)
-    whole = with_both(promising.select(*ends), sets.select("node", "size", "tokens"))
-    return whole.where(F.size(F.array_intersect("tokens", "other_tokens")) >= needed).select(*ends)
+    whole = with_both(promising.select(*_ENDS), sets.select("node", "size", "tokens"))
+    overlap = F.size(F.array_intersect("tokens", "other_tokens"))
+    similarity = overlap / (F.col("size") - overlap + F.col("other_size"))
+    return whole.where(overlap >= needed).select(*_ENDS, similarity.alias("similarity"))
