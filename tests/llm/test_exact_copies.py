@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.corpora import documents, id_order, tangled_rows, utf8
-from tunemart.llm import queries
+from tunemart.llm import exact_copies, queries
 from tunemart.llm.exact_copies import drop_exact_copies, find_exact_copies, sha256
 from tunemart.sql_text import load_sql
 
@@ -40,6 +40,26 @@ def test_one_whole_row_of_each_group_stays(spark, digest):
     assert_rows(drop_exact_copies(documents(spark, ROWS), digest=digest), expected)
 
 
+def rows_shuffled(node):
+    """The rows that each shuffle of a plan without joins wrote, the earliest first."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return rows_shuffled(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return rows_shuffled(node.plan())
+    earlier = [] if node.children().isEmpty() else rows_shuffled(node.children().head())
+    written = node.metrics().get("shuffleRecordsWritten")
+    return [*earlier, written.get().value()] if written.isDefined() else earlier
+
+
+def test_copies_leave_each_partition_and_then_each_salt_as_one_row(spark):
+    texts = spark.range(6000, numPartitions=6).selectExpr("id", "string(id % 2) AS content")
+    groups = exact_copies._combine(texts.withColumn("digest", sha256(F.col("content"))), salts=4)
+    assert {(row.winner, row.group_size) for row in groups.collect()} == {(0, 3000), (1, 3000)}
+    from_partitions, from_salts = rows_shuffled(groups._jdf.queryExecution().executedPlan())
+    # Salts that land in the same task are combined once more before they leave it.
+    assert from_partitions == 2 * 6 and from_salts <= 2 * 4
+
+
 def test_no_documents(spark):
     assert find_exact_copies(documents(spark, [])).isEmpty()
 

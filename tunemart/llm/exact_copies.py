@@ -89,9 +89,10 @@ def drop_exact_copies(
 
 def _combine(texts: DataFrame, salts: int) -> DataFrame:
     """Return ``digest``, ``content``, the smallest id as ``winner``, and ``group_size``."""
-    salt = F.pmod(F.xxhash64("id"), F.lit(salts)).alias("salt")
-    # Spark runs this aggregate in two halves: locally before the shuffle, by salt after it.
-    salt_winners = texts.groupBy("digest", salt, "content").agg(
+    # Spark runs the first aggregate in two halves, before the shuffle and after it. A partition's
+    # rows share their salt, so the first half combines all of its copies of a text.
+    salted = texts.withColumn("salt", F.spark_partition_id() % salts)
+    salt_winners = salted.groupBy("digest", "salt", "content").agg(
         F.min("id").alias("winner"), F.count("*").alias("group_size")
     )
     return salt_winners.groupBy("digest", "content").agg(
