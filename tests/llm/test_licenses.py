@@ -92,3 +92,20 @@ def test_the_query_finds_the_given_licence_lines_and_nothing_else(spark, data_di
         )
     ]
     assert_rows(queries.license_scan(spark, data_dir).select("doc_id", "licenses"), expected)
+
+
+def test_every_licence_of_an_expression_counts_and_a_plus_means_or_later(spark):
+    # These source file headers are made up.
+    tag = "// SPDX-License-Identifier:"
+    expected = {
+        f"{tag} MIT OR Apache-2.0\nfn main() {{}}": {"MIT", "Apache-2.0"},
+        f"{tag} (ISC AND MIT) OR CC0-1.0": {"ISC", "MIT", "CC0-1.0"},
+        f"{tag} (GPL-2.0 WITH Some-exception) OR BSD-3-Clause": {"GPL-2.0-only", "BSD-3-Clause"},
+        f"{tag} GPL-2.0+ OR MIT": {"GPL-2.0-or-later", "MIT"},
+        f"{tag} LGPL-2.1 or later": {"LGPL-2.1-or-later"},
+        f"{tag} ISC\nHarvard or MIT": {"ISC"},
+        "Released under the GPLv3+.": {"GPL-3.0-or-later"},
+        "Apache or MIT": set(),
+    }
+    found = scan_licenses(documents(spark, enumerate(expected))).orderBy("doc_id").collect()
+    assert dict(zip(expected, (set(row.licenses) for row in found))) == expected

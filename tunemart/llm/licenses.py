@@ -26,6 +26,10 @@ OTHER = "other"
 _SENTENCE_END = r"[.!?:](?<!\bv\.|licen[cs]e:|identifier:)[\"')]*\s|\n[^\p{L}\p{N}\n]*+\n"
 # A tag such as "License: MIT" is a sentence of its own, though it has no full stop.
 _TAG_LINE = r"licen[cs]e(?:-identifier)?:[^\n]{1,80}+(?![^\n])"
+# Each licence of an SPDX expression, such as "MIT OR Apache-2.0", becomes a tag of its own.
+_OPERAND = (
+    r"((?:license-identifier:|\G(?!\A))[ (]*[\w.+-]+(?: with [\w.-]+)?)\)* (?:or|and) (?!later)"
+)
 
 
 def scan_licenses(
@@ -46,7 +50,8 @@ def scan_licenses(
         return any_of(text.contains(stem) for stem in stems)
 
     lowered = docs.select("doc_id", F.lower(text_or_empty()).alias("text"))
-    split = F.split(F.regexp_replace("text", _TAG_LINE, ". $0. "), _SENTENCE_END)
+    tagged = F.regexp_replace("text", _OPERAND, "$1\nlicense: ")
+    split = F.split(F.regexp_replace(tagged, _TAG_LINE, ". $0. "), _SENTENCE_END)
     # Bullets and clause numbers are not sentences.
     worded = F.filter(split, lambda sentence: sentence.rlike(r"\p{L}{2}"))
     normalised = F.transform(worded, lambda text: F.when(is_legal(text), _normalise(text)))
@@ -63,7 +68,8 @@ def scan_licenses(
 
 
 def _normalise(sentence: Column) -> Column:
-    without_stops = F.regexp_replace(sentence, r"(?<!\d)\.|\.(?!\d)", " ")
+    spelled_out = F.regexp_replace(sentence, r"(?<=\d)\+", " or later")
+    without_stops = F.regexp_replace(spelled_out, r"(?<!\d)\.|\.(?!\d)", " ")
     plain = F.trim(F.regexp_replace(without_stops, r"[^\p{L}\p{N}.©]+", " "))
     return reduce(lambda text, synonym: F.regexp_replace(text, *synonym), SYNONYMS.items(), plain)
 
