@@ -4,6 +4,8 @@ import html
 import re
 from random import Random
 
+import pytest
+
 from tests.compare import assert_rows, run_sql
 from tests.llm.corpora import prose
 from tunemart.llm import queries
@@ -75,6 +77,36 @@ PAGES = {
     None: (None, ""),
 }
 
+AD = "<div class=ad>Buy soap</div>"
+LEAD, REST = f"<h1>Title</h1><p>{ONE}</p>", f"<p>{TWO}</p><p>{THREE}</p>"
+THREAD = "<div>" + f"<div><a href=/>Ann</a><p>{CHATTER}</div>" * 3 + "</div>"
+
+SPLIT_ARTICLES = {
+    "the headline in the first part": f"<div>{STORY}</div>{AD}<div>{REST}</div>",
+    "a lead before a longer body": f"{MENU}<div>{LEAD}</div><section>{REST}</section>",
+    "a body after the article element": f"{MENU}<article>{LEAD}</article>{AD}<div>{REST}</div>",
+    "two article elements": f"{MENU}<article>{STORY}</article>{AD}<article>{REST}</article>",
+    "the headline outside": f"{MENU}<h1>Title</h1><article><p>{ONE}</p>{REST}</article>",
+    "a short last part": f"{MENU}<div>{STORY}{REST}</div>{AD}<div><p>{ONE}</p></div>",
+    "loose paragraphs": f"{MENU}<div><div><div>{LEAD}</div></div><h2>More</h2>{REST}</div>",
+    "running text": f"{MENU}<div><div>{LEAD}</div>{TWO} <a href=/>link</a><br>{THREE}</div>",
+    "a part that opens with a link": f"{MENU}<div>{LEAD}</div><div><a href=/>Map</a>{REST}</div>",
+    "comments after the parts": f"{MENU}<div>{STORY}</div>{AD}<div>{REST}</div>{THREAD}",
+}
+
+
+@pytest.mark.parametrize("page", SPLIT_ARTICLES.values(), ids=SPLIT_ARTICLES)
+def test_every_part_of_an_article_is_kept(make, page):
+    article = page.replace(MENU, "").replace(AD, "").replace(THREAD, "")
+    expected = " ".join(re.sub("<[^>]*>", " ", article).split())
+    assert extract_main_text(make("html string", [(page,)])).first().text == expected
+
+
+def test_an_article_with_a_headline_does_not_take_the_name_of_the_site(make):
+    article = f"<article><header><h2>Title</h2></header><p>{ONE}<p>{TWO}</article>"
+    pages = make("html string", [(f"<h1>Site</h1>{MENU}{article}",)])
+    assert extract_main_text(pages).first().text == TEXT
+
 
 def test_layouts_and_odd_rows(make):
     rows = [(name, page, "to be replaced") for name, (page, _) in PAGES.items()]

@@ -52,7 +52,8 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 # What the markup presents as an article counts this many times, so that a short one is not
 # outweighed by unlabelled notices or comments.
 _DECLARED_WEIGHT = 3
-# A separate part of the page needs this share of the article's density sum to count as content.
+# A separate part of the page needs this share of the article's density sum to count as content,
+# or of its density if it is a like block of paragraphs beside the article.
 _MIN_PART_SHARE = 0.5
 # A container is a menu if it has no more plain text than this for each of its links.
 _LINK_SEPARATOR_CHARS = 3
@@ -210,29 +211,71 @@ def _select_content(nodes: list[_Node]) -> set[_Node]:
     best = max(containers, key=lambda x: x.density_sum * (_DECLARED_WEIGHT if x in declared else 1))
     path = dict.fromkeys(best.path_up())
     threshold = min(node.density for node in path)
-    opening = next((node.tag for node in candidates if node.parent is best and node.chars), "")
-
-    def continues_best(node: _Node) -> bool:
+    root = next((node for node in path if node.tag == "article"), best)
+    inside = _descend(candidates, {root}, lambda node: True)
+    opening = next((node.tag for node in inside[1:] if node.chars and node.tag != "header"), "")
+    is_headed = opening in ("h1", "h2") or (root in declared and root.has_landmark)
+    worded = {node.parent for node in candidates if node.tag == "p"}
+    comments = _unlabelled_comments(candidates, path) - set(inside) if root in declared else set()
+    least_sum = _MIN_PART_SHARE * best.density_sum
+
+    def is_dense(node: _Node) -> bool:
+        return (node.density >= threshold or node.has_landmark) and node not in comments
+
+    def continues_root(node: _Node) -> bool:
         if node.tag == "h1":
-            return opening not in ("h1", "h2")
-        is_alike = bool(node.names) and (node.tag, node.names) == (best.tag, best.names)
-        if node.parent is best.parent and (node.tag in _PROSE or is_alike):
+            return not is_headed
+        reads_alike = node in worded and node.density >= _MIN_PART_SHARE * best.density
+        is_alike = (node.tag, node.names) == (root.tag, root.names) and (node.names or reads_alike)
+        if node.parent is root.parent and (node.tag in _PROSE or is_alike):
             return True
-        is_substantial = node.density_sum >= _MIN_PART_SHARE * best.density_sum
-        return node.is_container and is_substantial and node not in path
+        return node.is_container and node.density_sum >= least_sum and node not in path
 
     def is_mostly_links(node: _Node) -> bool:
         is_sparse = node.is_container and node.links > 1 and node.density < threshold
         return is_sparse and 2 * node.link_chars > node.chars and not node.has_landmark
 
-    if article := next((node for node in path if node.tag == "article"), None):
-        roots = {article}
-    elif best in declared:
-        roots = {best}
-    else:
-        dense = _descend(candidates, path, lambda x: x.density >= threshold or x.has_landmark)
-        roots = {best, *filter(continues_best, dense)}
-    return set(_descend(candidates, roots, lambda node: not is_mostly_links(node)))
+    dense = _descend(candidates, path, is_dense)
+    loose = _loose_parts(candidates, dense, path, least_sum)
+    roots = {root, *filter(continues_root, dense), *loose}
+    return set(_descend(candidates, roots, lambda x: x not in comments and not is_mostly_links(x)))
+
+
+def _loose_parts(
+    nodes: list[_Node], dense: list[_Node], path: Container[_Node], least_sum: float
+) -> list[_Node]:
+    """Return the parts that lie directly in an element of the path, without their own container.
+
+    An element's blocks of prose form one part, and its running text another.
+    """
+
+    def is_loose(node: _Node) -> bool:
+        is_beside_path = node.parent in path and node not in path
+        return is_beside_path and not node.is_container and node.tag != "h1"
+
+    def part(node: _Node) -> tuple[_Node, bool]:
+        return node.parent, node.tag in _PROSE
+
+    sums: Counter[tuple[_Node, bool]] = Counter()
+    for node in filter(is_loose, dense):
+        sums[part(node)] += node.density
+    return [node for node in filter(is_loose, nodes) if sums[part(node)] >= least_sum]
+
+
+def _unlabelled_comments(nodes: list[_Node], path: Container[_Node]) -> set[_Node]:
+    """Return the blocks that open with a link outside any prose, as a sibling of theirs does.
+
+    That is how comments name their authors. A series that the article belongs to is no thread.
+    """
+    first_children = {node.parent: node for node in reversed(nodes) if node.chars}
+    signed: set[_Node] = set()
+    for node in reversed(nodes):
+        if node.tag == "a" or (node.tag not in _PROSE and first_children.get(node) in signed):
+            signed.add(node)
+    blocks = [node for node in signed if node.is_container]
+    own = {node.parent for node in blocks if node in path}
+    sizes = Counter(node.parent for node in blocks)
+    return {node for node in blocks if sizes[node.parent] > 1 and node.parent not in own}
 
 
 def _declared_articles(nodes: list[_Node]) -> set[_Node]:
