@@ -73,6 +73,38 @@ def test_own_sentences_and_rules(spark):
     assert_rows(found.select("doc_id", "licenses"), [(0, ["Both"]), (1, ["Share"])])
 
 
+def test_skipping_by_stems_changes_no_result(spark):
+    # These notices are made up.
+    terse = {
+        "Released under MIT.": ["MIT"],
+        "Distributed under the terms of the MPL 2.0.": ["MPL-2.0"],
+        "Available under BSD-3-Clause.": ["BSD-3-Clause"],
+        "Released under ISC.": ["ISC"],
+        "Released under CC\nBY 4.0": ["CC-BY-4.0"],
+        "Published\n * under CC Zero.": ["CC0-1.0"],
+        "Provided under the simplified BSD terms.": ["BSD-2-Clause"],
+        "You may modify it under MIT.": ["MIT"],
+        "This Source Code Form is subject to the terms of the MPL 2.0.": ["MPL-2.0"],
+        "Permission is hereby granted, free of charge, to any person obtaining a copy. "
+        'The software is provided "as is".': ["MIT-0"],
+        f"{PERMISSION} {SOURCE} {BINARY} No name may be used to endorse or promote products "
+        "derived from this software.": ["BSD-3-Clause"],
+        "This is not released under MIT.": [],
+        "This is not in the public record.": [],
+    }
+    expected = terse | NOTICES
+    docs = documents(spark, enumerate(expected))
+    unskipped = scan_licenses(docs, stems=[""]).orderBy("doc_id").collect()
+    assert [row.licenses for row in unskipped] == list(expected.values())
+    assert scan_licenses(docs).orderBy("doc_id").collect() == unskipped
+
+
+def test_own_sentences_need_none_of_the_usual_stems(spark):
+    docs = documents(spark, [(1, "Share this.")])
+    found = scan_licenses(docs, {"share": "share this"}, [Rule("Share", "share")])
+    assert found.first().licenses == ["Share"]
+
+
 def test_no_documents(spark):
     assert scan_licenses(documents(spark, [])).isEmpty()
 

@@ -17,24 +17,20 @@ class Rule(NamedTuple):
     sentences: str
 
 
-# Every sentence pattern below needs one of these in the text, so other sentences are skipped early.
+# Sentences without one of these are skipped before they are normalised. So every wording that a
+# pattern below accepts, also by way of ``SYNONYMS``, must have a stem within one of its words.
 LEGAL_STEMS = (
     "licen",
+    "under",
     "copyright",
     "©",
     "rights",
     "permission",
     "redistribut",
-    "warrant",
     "liable",
-    "domain",
-    "commons",
-    "advertising",
-    "gpl",
-    "cc0",
-    "cc by",
-    "cc-by",
-    "apache",
+    "public",
+    "software",
+    "subject",
 )
 
 # Spellings that mean the same in a notice, each with the one that the patterns use.

@@ -36,15 +36,18 @@ def scan_licenses(
     docs: DataFrame,
     sentences: Mapping[str, str] = SENTENCES,
     rules: Sequence[Rule] = RULES,
-    stems: Sequence[str] = LEGAL_STEMS,
+    stems: Sequence[str] | None = None,
 ) -> DataFrame:
     """Return ``doc_id``, ``licenses`` and ``sentence_ids`` for every row.
 
     ``licenses`` has each licence once, in the order of the rules, and ``sentence_ids`` the known
     sentences in the order of the text. Both are empty for a null or empty text, and for one
     without a notice. Rows are judged each by itself, and notices are found anywhere in a text.
-    A sentence is only looked up if it has one of the ``stems``.
+    With ``stems``, a sentence is only looked up if its lower-case text has one of them. By default,
+    no sentence that could match is skipped.
     """
+    if stems is None:
+        stems = LEGAL_STEMS if sentences == SENTENCES else [""]
 
     def is_legal(text: Column) -> Column:
         return any_of(text.contains(stem) for stem in stems)
