@@ -60,6 +60,18 @@ def test_shards_are_averaged_and_partitioning_plays_no_part(spark, labels, monke
     assert np.mean([(row.score > 0.5) == row.doc_id % 2 for row in scored]) > 0.98
 
 
+def test_a_word_that_is_rare_in_every_shard_is_learned(spark, make, monkeypatch):
+    rows = [(n, "grumblewort" if n < 6 else f"w{n}") for n in range(200)]
+    docs, labels = documents(spark, rows), make(LABELS, [(n, int(n < 6)) for n in range(200)])
+    # Only more than three of its six examples together can outweigh this penalty.
+    training = Training(l1=9, epochs=3)
+    whole = fit_toxicity(docs, labels, training=training)
+    monkeypatch.setattr(toxicity, "_SHARD_BYTES", 125)
+    sharded = fit_toxicity(docs, labels, training=training)
+    assert len(whole.numbers) == 2 and np.array_equal(sharded.numbers, whole.numbers)
+    assert sharded.weights == pytest.approx(whole.weights, rel=0.1)
+
+
 def test_one_update_follows_the_published_rule(spark, make):
     training = Training(alpha=2, beta=1, l1=0.2, l2=0.25, epochs=1)
     docs, only_words = documents(spark, [(1, "teapot")]), Features(max_gram=1, max_skip=0)

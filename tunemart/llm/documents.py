@@ -1,12 +1,13 @@
 """How the operators identify documents, read their bytes and keep intermediate results."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunemart.llm.arrays import run_starts
@@ -86,11 +87,18 @@ def store(df: DataFrame) -> DataFrame:
     Spark would keep those files until it next collects garbage, so that the disk use of successive
     steps over a corpus would add up.
     """
-    conf = df.sparkSession.conf
+    with freeing_shuffles(df.sparkSession):
+        return materialize(df)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of the queries that are made and run within."""
+    conf = spark.conf
     before = conf.get(_FREE_SHUFFLES)
     conf.set(_FREE_SHUFFLES, "true")
     try:
-        return materialize(df)
+        yield
     finally:
         conf.set(_FREE_SHUFFLES, before)
 
