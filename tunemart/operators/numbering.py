@@ -1,10 +1,13 @@
-"""Dense surrogate keys without sorting a table in one task."""
+"""Dense numbers for rows, without sorting a table or a group in one task."""
 
+from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunemart.functions.columns import ColumnOrName
+from tunemart.operators.joins import lookup
 from tunemart.sources.scratch import materialize
 
 # monotonically_increasing_id() keeps the row's place in its partition in this many low bits.
@@ -24,3 +27,41 @@ def number_rows(df: DataFrame, name: str, *order: str, start: int = 1) -> DataFr
     earlier_sizes = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
     firsts = F.lit(list(accumulate(earlier_sizes, initial=start)))
     return placed.withColumn(name, firsts[partition] + F.col(name) % 2**_ROW_BITS)
+
+
+def number_within(
+    df: DataFrame, group: str, order: Sequence[ColumnOrName], keep: Sequence[ColumnOrName]
+) -> DataFrame:
+    """Return ``group``, the columns to ``keep``, ``position`` from 1 and ``group_size``.
+
+    Unlike a window, the range sort spreads a large group over many tasks, even if its rows tie.
+    Rows that tie are numbered in any order.
+    """
+    ordered = df.withColumn("_salt", F.spark_partition_id()).orderBy(group, *order, "_salt")
+    placed = materialize(ordered.select(group, *keep, F.monotonically_increasing_id().alias("_at")))
+    run = F.shiftright("_at", _ROW_BITS)
+    return number_runs(placed, F.col(group), run, F.col("_at")).drop("_at")
+
+
+def number_runs(stored: DataFrame, group: Column, run: Column, place: Column) -> DataFrame:
+    """Add ``position``, from 1, and ``group_size`` to rows that already know their local order.
+
+    Each ``group`` consists of runs that sort by ``run``, and in each run ``place`` counts up
+    without gaps. Only the sizes of the runs are gathered by group, never the rows.
+    """
+    rows = stored.withColumns({"_group": group, "_run": run, "position": place})
+    whole = Window.partitionBy("_group")
+    up_to_here = F.sum("size").over(whole.orderBy("_run"))
+    shifts = (
+        rows.groupBy("_group", "_run")
+        .agg(F.count("*").alias("size"), F.max("position").alias("last"))
+        .select(
+            "_group",
+            "_run",
+            (up_to_here - F.col("last")).alias("_shift"),
+            F.sum("size").over(whole).alias("group_size"),
+        )
+    )
+    shifted = lookup(rows, shifts, ["_group", "_run"], match_nulls=True)
+    numbered = shifted.withColumn("position", F.col("position") + F.col("_shift"))
+    return numbered.drop("_group", "_run", "_shift")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -35,6 +36,7 @@ def create_session(
 
 def side_by_side(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions together, so that small ones don't leave executors idle."""
+    inherited = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        running = [pool.submit(copy_context().run, inherited(task)) for task in tasks]
         return [future.result() for future in running]

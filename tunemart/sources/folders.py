@@ -18,13 +18,20 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new, uniquely named folder in ``parent`` that goes away when the application ends."""
-    folder = f"{parent.rstrip('/')}/tunemart-{uuid.uuid4().hex}"
-    file_system, path = _resolve(spark, folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return folder
+class TemporaryFolder:
+    """A new, uniquely named folder in ``parent`` that goes away when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent.rstrip('/')}/tunemart-{uuid.uuid4().hex}"
+        self._file_system, self._folder = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._folder)
+        self._file_system.deleteOnExit(self._folder)
+
+    def remove(self, name: str) -> None:
+        """Remove one of this folder's own subfolders, if it was ever written."""
+        if not name.isalnum():
+            raise ValueError(f"Not the name of a subfolder: {name!r}")
+        self._file_system.delete(self._folder.suffix(f"/{name}"), True)
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:

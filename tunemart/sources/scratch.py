@@ -2,33 +2,63 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunemart.sources.folders import make_temporary_folder
+from tunemart.sources.folders import TemporaryFolder
 
 # The id for a resumable job that writes to a fresh scratch location, where nothing is to resume.
 SCRATCH_RUN = "scratch"
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
+# Parquet buffers a hundred rows or more before it first looks at their size.
+_CHECK_SIZE_OFTEN = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "4"}
 
-_session_folder = cache(make_temporary_folder)
+_session_folder = cache(TemporaryFolder)
+_scope: ContextVar[list[tuple[TemporaryFolder, str]] | None] = ContextVar("scope", default=None)
 
 
 def scratch_location(spark: SparkSession) -> str:
-    """Return an unused location that every executor can reach, valid until the application ends."""
-    return f"{_session_folder(spark, _shared_folder(spark))}/{uuid.uuid4().hex}"
+    """Return an unused location that every executor can reach.
+
+    It lasts until the innermost :func:`scratch_scope` ends, or else as long as the application.
+    """
+    folder, name = _session_folder(spark, _shared_folder(spark)), uuid.uuid4().hex
+    if (handed_out := _scope.get()) is not None:
+        handed_out.append((folder, name))
+    return f"{folder.path}/{name}"
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at its end, the scratch locations that a block or a decorated function took.
+
+    What is to outlive the scope must be written to a location that was chosen outside it, as a
+    job's outputs are. So a session that runs job after job holds the intermediates of only one.
+    """
+    handed_out: list[tuple[TemporaryFolder, str]] = []
+    token = _scope.set(handed_out)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder, name in handed_out:
+            folder.remove(name)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, location: str = "", large_rows: bool = False) -> DataFrame:
     """Compute ``df`` once, into shared storage, and return it without its lineage.
 
     Unlike a cache this survives lost executors. As Parquet it also lets each consumer read only
-    its own columns, and gives the optimizer a true size to choose join strategies by.
+    its own columns, and gives the optimizer a true size to choose join strategies by. ``location``
+    is a new scratch location unless given; ``large_rows`` is for rows of megabytes.
     """
-    location = scratch_location(df.sparkSession)
-    df.write.parquet(location)
+    location = location or scratch_location(df.sparkSession)
+    df.write.options(**(_CHECK_SIZE_OFTEN if large_rows else {})).parquet(location)
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
