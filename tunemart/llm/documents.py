@@ -1,6 +1,6 @@
 """How the operators identify documents, read their bytes and keep intermediate results."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from typing import Literal
 
@@ -81,14 +81,14 @@ def one_row_each(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return firsts.join(keys, keys.columns, "left_semi").select("row.*")
 
 
-def store(df: DataFrame) -> DataFrame:
+def store(df: DataFrame, location: str = "") -> DataFrame:
     """Write ``df`` to shared storage, free the shuffle files that made it, and read it back.
 
     Spark would keep those files until it next collects garbage, so that the disk use of successive
     steps over a corpus would add up.
     """
     with freeing_shuffles(df.sparkSession):
-        return materialize(df)
+        return materialize(df, location)
 
 
 @contextmanager
@@ -118,6 +118,20 @@ def map_slices(
     return df.mapInArrow(compute_task, schema)
 
 
+def regroup(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """Hand on the same rows in batches of ``n_rows``; only the last may be shorter."""
+    held, n_held = [], 0
+    for batch in batches:
+        while len(batch):
+            held.append(batch[: n_rows - n_held])
+            batch, n_held = batch[len(held[-1]) :], n_held + len(held[-1])
+            if n_held == n_rows:
+                yield pa.concat_batches(held)
+                held, n_held = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def columns_ddl(df: DataFrame) -> str:
     """Declare a table's columns, for a task that hands them on."""
     return ", ".join(f"{name} {kind}" for name, kind in df.dtypes)

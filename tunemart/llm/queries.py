@@ -1,15 +1,17 @@
 """Each operator with production settings, over the whole tables of a folder.
 
-The results have one row for each page or document. Where an operator rewrites texts, they give the
-SHA-256 of what remains, by which two runs can be compared without storing a second corpus.
+Most results have one row for each page, document or vector. Where an operator rewrites texts, they
+give the SHA-256 of what remains, by which two runs can be compared without storing a second corpus.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemart.llm.centroids import cluster_vectors, hashed_start
 from tunemart.llm.decontamination import find_benchmark_matches
 from tunemart.llm.exact_copies import find_exact_copies
 from tunemart.llm.html_extraction import extract_main_text
+from tunemart.llm.inner_products import top_inner_products
 from tunemart.llm.licenses import scan_licenses
 from tunemart.llm.mixing import Mix, cyclic_weights, plan_mix
 from tunemart.llm.near_copies import group_near_copies
@@ -17,6 +19,8 @@ from tunemart.llm.repeated_bytes import remove_repeated_bytes
 from tunemart.llm.repeated_lines import remove_repeated_lines
 from tunemart.llm.repeated_words import remove_repeated_words
 from tunemart.llm.toxicity import fit_toxicity, score_toxicity
+from tunemart.llm.vectors import quantize
+from tunemart.operators.joins import attach_totals
 from tunemart.sources.catalog import Catalog
 
 SOURCE_WEIGHTS = [3, 1, 2]
@@ -107,6 +111,29 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def inner_product_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is a multiple of 50, the five others that score highest."""
+    vectors = quantize(Catalog(spark, data_dir)["embeddings"], scale=256)
+    return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def centroid_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster, one of eight, of each embedding of 64 components, and how tight these are."""
+    embeddings = Catalog(spark, data_dir)["embeddings"].where(F.size("embedding") == 64)
+    vectors = quantize(embeddings, scale=1024)
+    members, centroids = cluster_vectors(vectors, hashed_start(vectors, k=8, seed=3), iterations=10)
+    clusters = attach_totals(centroids, {"total": F.sum("inertia")}).select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.col("total").alias("inertia"),
+        F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256).alias(
+            "centroid_sha256"
+        ),
+    )
+    described = members.join(F.broadcast(clusters), "cluster")
+    return described.select(*members.columns, *clusters.columns[1:])
+
+
 def _n_removed() -> Column:
     lengths = F.transform("spans", lambda span: span["end"] - span["start"])
     return F.aggregate(lengths, F.lit(0).cast("bigint"), lambda a, b: a + b).alias("n_removed")
