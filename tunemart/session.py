@@ -1,7 +1,8 @@
 """Create a Spark session and share it between independent pieces of work."""
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -36,7 +37,15 @@ def create_session(
 
 def side_by_side(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions together, so that small ones don't leave executors idle."""
+    with started(spark, dict(enumerate(tasks))) as running:
+        return [future.result() for future in running.values()]
+
+
+@contextmanager
+def started(
+    spark: SparkSession, tasks: Mapping[Any, Callable[[], Any]]
+) -> Iterator[dict[Any, Future]]:
+    """Start named Spark actions, for a block that takes their results as it needs them."""
     inherited = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
-        running = [pool.submit(copy_context().run, inherited(task)) for task in tasks]
-        return [future.result() for future in running]
+        yield {name: pool.submit(copy_context().run, inherited(tasks[name])) for name in tasks}
