@@ -16,7 +16,6 @@ from tests.compare import assert_rows
 from tunemart.plans.cleaning.jobs import clean_track_delivery, ingest_track_deliveries
 from tunemart.plans.enrichment.jobs import clean_artist_delivery, ingest_artist_delivery
 from tunemart.schemas import ANY_ARTISTS
-from tunemart.sources import json_files
 from tunemart.sources.catalog import Catalog
 from tunemart.sources.csv_files import read_csv_table, write_csv_table
 from tunemart.sources.deliveries import DeliveryError, read_artists, read_tracks, write_tracks
@@ -87,13 +86,14 @@ def test_layouts_agree_and_malformed_records_are_quarantined(spark, tmp_path):
     tracks = ingest_track_deliveries(spark, output.folder, [lines], [arrays], [wrapped])
     assert_rows(
         tracks.select("ordinal", "id", "title", "duration_ms", "bpm", "streams_1month", "lyrics"),
-        [(ordinal, "", 'a "b"\\\r\n🔥', "7.5", math.nan, 9, None) for ordinal in (1, 2, 3)],
+        [(ordinal, "", 'a "b"\\\r\n🔥', "7.5", math.nan, 9, None) for ordinal in (1, 2, 3)]
+        + [(97, *[None] * 6)],
     )
     quarantined = [
         '{"ordinal":98,"id',
         '{"ordinal":99,"exported_at":"lastyear"}',
         "5",
-        '[{"ordinal":97},{"ordi',
+        ',{"ordi',
     ]
     found = output["malformed_tracks"].select(F.regexp_replace("malformed_record", r"\s", ""))
     assert_rows(found, [(record,) for record in quarantined])
@@ -162,14 +162,6 @@ def test_each_file_has_its_own_layout_detected(spark, tmp_path):
     assert_rows(read_tracks(spark, folder).select("ordinal", "id"), enumerate("abcdefghijk"))
 
 
-def test_only_wrappers_and_flawed_arrays_are_held_as_one_string(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(json_files, "MAX_DOCUMENT_BYTES", 100)
-    array = json.dumps([{"id": str(n)} for n in range(50)])
-    assert read_tracks(spark, write_file(tmp_path / "array", "a.json", array)).count() == 50
-    with pytest.raises(ValueError, match="too large to take apart"):
-        read_tracks(spark, write_file(tmp_path / "wrapped", "a.json", f'{{"tracks": {array}}}'))
-
-
 @pytest.mark.parametrize("wrap", [lambda tracks: tracks, lambda tracks: {"tracks": tracks}])
 def test_undeclared_fields_reach_the_cleaned_tracks(spark, awkward_dir, tmp_path, wrap):
     extra = {"mood.score": 7, "subject": "love", "tags": ["a", "b"], "label": {"name": "X"}}

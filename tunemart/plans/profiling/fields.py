@@ -1,14 +1,20 @@
 """A profile of JSON deliveries whose layout and fields aren't known beforehand."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemart.schemas import typed
-from tunemart.sources.json_files import MALFORMED, read_json_by_layout
-from tunemart.sources.literals import small_table
+from tunemart.functions.columns import sum_of
+from tunemart.operators.flattening import variant_kind
+from tunemart.sources.json_files import MALFORMED, read_json_records
+from tunemart.sources.positions import POSITION
 from tunemart.sources.undeclared import UNDECLARED
 
-_KINDS = ("n_absent", "n_null", "n_number", "n_text", "n_other")
+_COUNTED_KINDS = {
+    "n_null": ["null"],
+    "n_number": ["number"],
+    "n_text": ["text"],
+    "n_other": ["boolean", "list", "object"],
+}
 
 
 def profile_fields(spark: SparkSession, delivery: str) -> DataFrame:
@@ -16,38 +22,24 @@ def profile_fields(spark: SparkSession, delivery: str) -> DataFrame:
 
     ``n_other`` counts booleans, lists and objects. In field names, case counts.
     """
-    exact = spark.newSession()
-    exact.conf.set("spark.sql.caseSensitive", "true")
-    layouts = read_json_by_layout(exact, delivery, {}, "detect", keep_undeclared=True)
-    sound = {layout: records.where(F.isnull(MALFORMED)) for layout, records in layouts.items()}
-    counts = {layout: _count_kinds(records) for layout, records in sound.items()}
-    fields = sorted({field for found in counts.values() for field, _ in found})
-
-    rows = []
-    for layout, records in sound.items():
-        n_records = records.count()
-        for field in fields if n_records else ():
-            present = [counts[layout].get((field, kind), 0) for kind in _KINDS[1:]]
-            rows.append((layout, field, n_records - sum(present), *present))
-    schema = {**typed("string", "layout", "field"), **typed("bigint", *_KINDS)}
-    return small_table(spark, rows, schema)
-
-
-def _count_kinds(records: DataFrame) -> dict[tuple[str, str], int]:
-    """Count values by field and kind: at most four numbers for each column of the schema."""
-    if UNDECLARED not in records.columns:
-        return {}
-    names = records.schema[UNDECLARED].dataType.names
-    kinds = F.array([_kind(F.col(UNDECLARED)[name]) for name in names])
-    counts = records.select(F.posexplode(kinds)).dropna().groupBy("pos", "col").count()
-    return {(names[place], kind): count for place, kind, count in counts.collect()}
-
-
-def _kind(value: Column) -> Column:
-    variant_type = F.schema_of_variant(value)
+    scanned = read_json_records(spark, delivery, {}, keep_undeclared=True)
+    records = scanned.where(F.isnull(MALFORMED)).select(f"{POSITION}.layout", UNDECLARED)
+    members = records.select(F.col("layout").alias("found_in"), F.explode(UNDECLARED))
+    kind = variant_kind(F.col("value")).alias("kind")
+    found = members.groupBy("found_in", F.col("key").alias("field"), kind).count()
+
+    sizes = records.groupBy("layout").agg(F.count("*").alias("n_records"))
+    layouts = sizes.agg(F.collect_list(F.struct("*"))).scalar()
+    is_own = F.col("found_in") == F.col("layout")
+    counts = (
+        F.sum(F.when(is_own & F.col("kind").isin(kinds), F.col("count")).otherwise(0)).alias(name)
+        for name, kinds in _COUNTED_KINDS.items()
+    )
+    n_absent = F.col("n_records") - sum_of(map(F.col, _COUNTED_KINDS))
     return (
-        F.when(variant_type == "VOID", "n_null")
-        .when(variant_type == "STRING", "n_text")
-        .when(variant_type.rlike("^(BIGINT|DECIMAL|DOUBLE)"), "n_number")
-        .when(value.isNotNull(), "n_other")
+        found.withColumn("layouts", layouts)
+        .select(*found.columns, F.inline("layouts"))
+        .groupBy("layout", "field", "n_records")
+        .agg(*counts)
+        .select("layout", "field", n_absent.alias("n_absent"), *_COUNTED_KINDS)
     )

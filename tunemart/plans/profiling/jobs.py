@@ -10,9 +10,11 @@ from tunemart.schemas import AS_OF_YEAR
 from tunemart.sources.catalog import Catalog
 from tunemart.sources.deliveries import read_artists, read_tracks
 from tunemart.sources.json_files import Layout
+from tunemart.sources.scratch import scratch_scope
 from tunemart.sources.store import write_table
 
 
+@scratch_scope()
 def profile_track_delivery(
     spark: SparkSession, delivery: str, output: str, layout: Layout = "detect"
 ) -> DataFrame:
@@ -25,6 +27,7 @@ def profile_track_delivery(
     return write_table(profile_tracks(tracks, columns), target.location("track_profile"))
 
 
+@scratch_scope()
 def profile_artist_delivery(
     spark: SparkSession, delivery: str, output: str, as_of_year: int = AS_OF_YEAR
 ) -> DataFrame:
@@ -33,6 +36,7 @@ def profile_artist_delivery(
     return write_table(profile, Catalog(spark, output).location("artist_profile"))
 
 
+@scratch_scope()
 def profile_unknown_delivery(spark: SparkSession, delivery: str, output: str) -> DataFrame:
     """Profile JSON files of any layout and fields into ``output``'s table ``field_profile``."""
     location = Catalog(spark, output).location("field_profile")

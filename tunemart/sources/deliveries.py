@@ -7,17 +7,20 @@ Files are slow to parse and every job reads its input several times, so they are
 that hand their rows on ask for the undeclared fields too; see :mod:`~tunemart.sources.undeclared`.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.functions.numbers import decimal_comma_to_dot, parse_number, parse_whole_number
 from tunemart.operators.numbering import number_rows
 from tunemart.schemas import RAW_ARTISTS, RAW_TRACKS, Schema, conform
-from tunemart.sources import undeclared
+from tunemart.sources import json_files, xml_files
 from tunemart.sources.json_files import MALFORMED, Layout, read_json_records, write_json_records
 from tunemart.sources.positions import POSITION
-from tunemart.sources.scratch import materialize
+from tunemart.sources.scratch import materialize, scratch_location, scratch_scope
 from tunemart.sources.store import read_table
+from tunemart.sources.undeclared import UNDECLARED
 from tunemart.sources.xml_files import read_xml_rows
 
 # The track columns that JSON files spell differently.
@@ -30,6 +33,7 @@ JSON_FIELD_NAMES = {
 _NUMERIC_TYPES = ("int", "bigint", "double")
 _NOT_FINITE = ["NaN", "nan", "Infinity", "+Infinity", "-Infinity", "inf", "-inf"]
 _QUOTED_LENGTH = 500
+_OPTIONAL = (MALFORMED, UNDECLARED)
 
 
 class DeliveryError(ValueError):
@@ -70,11 +74,9 @@ def read_tracks(
 ) -> DataFrame:
     """Read tracks with their ordinals; a malformed record stops the job instead of getting lost."""
     if is_table(location):
-        return _read_stored(spark, location, schema, keep_undeclared)
-    records = scan_tracks(spark, location, layout, schema, keep_undeclared)
-    if malformed := records.select(F.left(MALFORMED, F.lit(_QUOTED_LENGTH))).dropna().first():
-        raise DeliveryError(f"Malformed track in {location}: {malformed[0]}")
-    return with_ordinals(records.drop(MALFORMED))
+        pack = json_files.columns_as_undeclared if keep_undeclared else None
+        return _conformed(read_table(spark, location), schema, pack)
+    return with_ordinals(scan_tracks(spark, location, layout, schema, keep_undeclared))
 
 
 def write_tracks(tracks: DataFrame, location: str) -> str:
@@ -82,19 +84,29 @@ def write_tracks(tracks: DataFrame, location: str) -> str:
     return write_json_records(tracks.withColumnsRenamed(JSON_FIELD_NAMES), location)
 
 
+def scan_artists(
+    spark: SparkSession, location: str, schema: Schema = RAW_ARTISTS, keep_undeclared: bool = False
+) -> DataFrame:
+    """Read XML artist rows with their places in the files."""
+    stored = scratch_location(spark)
+    with scratch_scope():
+        rows = read_xml_rows(spark, location, schema, keep_undeclared=keep_undeclared)
+        return materialize(rows, stored)
+
+
 def read_artists(
     spark: SparkSession, location: str, schema: Schema = RAW_ARTISTS, keep_undeclared: bool = False
 ) -> DataFrame:
     """Read artists with their ordinals; a malformed row stops the job."""
     if is_table(location):
-        return _read_stored(spark, location, schema, keep_undeclared)
-    rows = read_xml_rows(spark, location, schema, keep_undeclared=keep_undeclared)
-    return with_ordinals(materialize(rows))
+        pack = xml_files.columns_as_undeclared if keep_undeclared else None
+        return _conformed(read_table(spark, location), schema, pack)
+    return with_ordinals(scan_artists(spark, location, schema, keep_undeclared))
 
 
 def with_ordinals(records: DataFrame) -> DataFrame:
-    """Number scanned records in file order if none has an ordinal, and refuse a mix."""
-    n_records, n_numbered = records.agg(F.count("*"), F.count("ordinal")).first()
+    """Accept scanned records, numbering them in file order if none has an ordinal; refuse a mix."""
+    records, (n_records, n_numbered) = accepted(records, F.count("*"), F.count("ordinal"))
     if n_numbered == n_records:
         return records.drop(POSITION)
     if n_numbered:
@@ -104,18 +116,32 @@ def with_ordinals(records: DataFrame) -> DataFrame:
     return number_rows(records, "ordinal", POSITION, start=0).drop(POSITION)
 
 
+def accepted(records: DataFrame, *totals: Column) -> tuple[DataFrame, list]:
+    """Refuse scanned records if one is malformed, and compute ``totals`` in the same pass.
+
+    The records lose the columns that none of them needs.
+    """
+    flaw, others = (name if name in records.columns else F.lit(None) for name in _OPTIONAL)
+    quoted = F.concat(F.col(POSITION)["file"], F.lit(": "), F.left(flaw, F.lit(_QUOTED_LENGTH)))
+    malformed, n_extended, *results = records.agg(F.min(quoted), F.count(others), *totals).first()
+    if malformed:
+        raise DeliveryError(f"Malformed record in {malformed}")
+    return records.drop(MALFORMED) if n_extended else records.drop(*_OPTIONAL), results
+
+
 def is_table(location: str) -> bool:
     """Tell whether a location names a Parquet table and not delivered files."""
     return location.rstrip("/").endswith(".parquet")
 
 
-def _read_stored(
-    spark: SparkSession, location: str, schema: Schema, keep_undeclared: bool
+def _conformed(
+    table: DataFrame, schema: Schema, pack: Callable[[Sequence[str], bool], Column] | None
 ) -> DataFrame:
-    table = undeclared.unpack(read_table(spark, location))
-    if more := keep_undeclared and undeclared.fields_beyond(table.schema, schema):
-        return conform(undeclared.pack(table, more), schema, keep=[undeclared.UNDECLARED])
-    return conform(table, schema)
+    """Select the schema's columns of a stored table; with ``pack``, the others are undeclared."""
+    known = {name.lower() for name in [*schema, UNDECLARED]}
+    if pack and (others := [name for name in table.columns if name.lower() not in known]):
+        table = table.withColumn(UNDECLARED, pack(others, UNDECLARED in table.columns))
+    return conform(table, schema, keep=[UNDECLARED] if pack and UNDECLARED in table.columns else [])
 
 
 def _typed_measure(name: str, sql_type: str) -> Column:

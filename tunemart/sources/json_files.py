@@ -1,33 +1,31 @@
 """JSON records: one per line, in a top-level array, or in a list inside a wrapper object."""
 
-import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from typing import Literal
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, VariantType
 
-from tunemart.functions.text import is_empty
-from tunemart.operators.joins import union_all
-from tunemart.schemas import Schema
-from tunemart.sources import undeclared
+from tunemart.schemas import Schema, ddl
+from tunemart.sources.boundaries import ARRAY_ELEMENT, LINE, WRAPPED_ELEMENT, JsonBoundaries
 from tunemart.sources.positions import POSITION, file_position
-from tunemart.sources.scratch import materialize, scratch_location
+from tunemart.sources.scratch import materialize, scratch_location, scratch_scope
+from tunemart.sources.splitting import split_records
 from tunemart.sources.store import current_folder, publish
+from tunemart.sources.undeclared import UNDECLARED, as_record
 
 Layout = Literal["detect", "lines", "array", "wrapped"]
 
-# A wrapped list, or an array with a flaw, is taken apart as one string, up to this size.
-MAX_DOCUMENT_BYTES = 2**29
-
 MALFORMED = "malformed_record"
 
-_READ_OPTIONS = {"columnNameOfCorruptRecord": MALFORMED, "allowSingleQuotes": "false"}
-_WRITE_OPTIONS = {"ignoreNullFields": False, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_LAYOUTS = {LINE: "lines", ARRAY_ELEMENT: "array", WRAPPED_ELEMENT: "wrapped"}
+_QUOTED_NUMBERS = ('"NaN"', '"Infinity"', '"-Infinity"')
+_MEMBERS = "map<string, variant>"
+_READ_OPTIONS = {"columnNameOfCorruptRecord": "flaw", "allowSingleQuotes": "false"}
+_WRITE_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 def read_json_records(
@@ -39,144 +37,82 @@ def read_json_records(
 ) -> DataFrame:
     """Parse, once, the schema's columns, each record's place in the files and ``malformed_record``.
 
-    That last column holds the text of a record that is broken or doesn't fit the schema, and is
-    null otherwise. Unless a layout is named, each file's own is detected. That takes a pass over
-    the files, as does finding the undeclared fields.
+    That last column holds the text of a record that is broken or doesn't fit the schema, or the end
+    of a file that is cut off, and is null otherwise. The place also names the record's ``layout``.
+    Field names are compared exactly. A file of any layout and size is split between tasks.
 
-    Files of lines are split between tasks. A file in either other layout is one document, read by
-    one task, so a large delivery of those should come as many files.
+    Unless a layout is named, each file's own is detected. A file that is a single object is a
+    wrapper if its first list holds objects and either has a usual name, such as ``items``, or no
+    ``id`` or declared field stands beside it. With an ``ordinal`` it is always a record. One with
+    both an ``id`` and a list of a usual name could be either, and is refused.
     """
-    return union_all(read_json_by_layout(spark, location, schema, layout, keep_undeclared).values())
-
-
-def read_json_by_layout(
-    spark: SparkSession, location: str, schema: Schema, layout: Layout, keep_undeclared: bool
-) -> dict[str, DataFrame]:
-    """Give :func:`read_json_records` apart for each layout that the files have."""
-    folder = current_folder(spark, location)
-    files = _files_by_layout(spark, folder, schema) if layout == "detect" else {layout: [folder]}
-    reader = _Reader(spark, {**schema, MALFORMED: "string"}, keep_undeclared)
-    read = {"lines": reader.lines, "array": reader.arrays, "wrapped": reader.wrapped}
-    return {kind: read[kind](paths) for kind, paths in files.items()}
+    folder, stored = current_folder(spark, location), scratch_location(spark)
+    with scratch_scope():
+        if layout == "lines":
+            lines = spark.read.text(folder, lineSep="\n").where(F.col("value").rlike(r"[^ \t\r]"))
+            texts = lines.select("value", F.lit(LINE), file_position())
+        else:
+            texts = split_records(spark, folder, JsonBoundaries(layout, list(schema)))
+        records = _parsed(texts.toDF("text", "kind", POSITION), schema, keep_undeclared)
+        return materialize(records, stored)
 
 
 def write_json_records(df: DataFrame, location: str) -> str:
-    """Replace a location with UTF-8 JSON lines that keep null fields; return their folder."""
-    return publish(undeclared.unpack(df), location, "json", _WRITE_OPTIONS)
-
-
-class _Reader:
-    def __init__(self, spark: SparkSession, schema: Schema, keep_undeclared: bool) -> None:
-        self._spark, self._schema, self._keep_undeclared = spark, schema, keep_undeclared
-
-    def lines(self, paths: Sequence[str]) -> DataFrame:
-        return self._by_source(paths, multi_line=False)
-
-    def arrays(self, paths: Sequence[str]) -> DataFrame:
-        # Spark gives up a whole array for one bad record, so such files get a closer look.
-        records = self._by_source(paths, multi_line=True)
-        file = F.col(POSITION)["file"]
-        flawed = records.where(F.isnotnull(MALFORMED)).select(file).distinct().collect()
-        if not (files := [row[0] for row in flawed]):
-            return records
-        salvaged = self._by_splitting(_as_paths(files), _elements(_document()))
-        return union_all([records.where(~file.isin(files)), salvaged])
-
-    def wrapped(self, paths: Sequence[str]) -> DataFrame:
-        return self._by_splitting(paths, _elements_of_first_list(_document()))
-
-    def _by_source(self, paths: Sequence[str], multi_line: bool) -> DataFrame:
-        more = self._undeclared(paths, multi_line) if self._keep_undeclared else []
-        reader = self._spark.read.schema(undeclared.extended(self._schema, more))
-        records = reader.options(**_READ_OPTIONS, multiLine=multi_line).json(paths)
-        return materialize(undeclared.pack(records.withColumn(POSITION, file_position()), more))
-
-    def _by_splitting(self, paths: Sequence[str], split: Column) -> DataFrame:
-        _refuse_oversized(self._spark, paths)
-        documents = self._spark.read.text(paths, wholetext=True).where(~is_empty("value"))
-        # A document that can't be split goes on as a single malformed record.
-        texts = (
-            documents.withColumn("texts", split)
-            .select(
-                file_position().alias("document"),
-                F.isnull("texts").alias("unsplit"),
-                F.coalesce("texts", F.array("value")).alias("texts"),
-            )
-            .select("document", "unsplit", F.posexplode_outer("texts").alias("index", "text"))
-            .where(F.isnotnull("index"))
-            .fillna("null", "text")
-        )
-        more = []
-        if self._keep_undeclared:
-            as_lines = texts.select(F.translate("text", "\r\n", "  "))
-            more = self._undeclared([publish(as_lines, scratch_location(self._spark), "text")])
-        fields = undeclared.extended(self._schema, more)
-        parsed = texts.withColumn("record", F.from_json("text", fields, _READ_OPTIONS))
-        flaw = F.when(F.col("unsplit"), F.col("text")).otherwise(F.col("record")[MALFORMED])
-        records = parsed.select(
-            F.col("record").withField(MALFORMED, flaw).alias("record"),
-            F.col("document").withField("row", F.col("index").cast("bigint")).alias(POSITION),
-        )
-        return materialize(undeclared.pack(records.select("record.*", POSITION), more))
-
-    def _undeclared(self, paths: Sequence[str], multi_line: bool = False) -> list[StructField]:
-        found = self._spark.read.options(**_READ_OPTIONS, multiLine=multi_line).json(paths).schema
-        more = undeclared.fields_beyond(found, [*self._schema, POSITION])
-        # As a variant, each record's value keeps its own type.
-        return [StructField(field.name, VariantType()) for field in more]
-
-
-def _files_by_layout(spark: SparkSession, folder: str, schema: Schema) -> dict[str, list[str]]:
-    """Tell each file's layout from its first line that isn't blank."""
-    line, field = F.col("value"), rf'"(?:{"|".join(map(re.escape, schema))})"\s*:'
-    has_list = F.regexp_replace(line, _JSON_STRING, "").contains("[")
-    lists_records = line.rlike(rf'"\s*:\s*\[\s*\{{[^{{}}]*{field}') | ~line.rlike(field)
-    fills_file = F.octet_length(line) > F.col("_metadata.file_size") / 2
-    signs = (
-        ~line.startswith("{") & line.rlike(rf"\A{_BYTE_ORDER_MARK}?\s*\["),
-        ~line.endswith("}") & line.rlike(r"[{\[,:]\s*\z"),
-        fills_file & has_list & lists_records,
-    )
-    files = (
-        spark.read.text(folder)
-        .where((F.col("_metadata.file_block_start") == 0) & (F.trim(line) != ""))
-        .withColumn("place", F.monotonically_increasing_id())
-        .groupBy("_metadata.file_path")
-        .agg(*(F.min_by(sign, "place") for sign in signs), F.count("*"))
-    )
-    by_layout: dict[str, list[str]] = {}
-    for file, opens_array, goes_on, wraps_list, n_lines in sorted(files.collect()):
-        # A record with a list looks like a wrapper, but a wrapper on one line is all of its file.
-        of_object = "wrapped" if goes_on or (wraps_list and n_lines == 1) else "lines"
-        by_layout.setdefault("array" if opens_array else of_object, []).append(file)
-    if len(by_layout) <= 1:
-        return {next(iter(by_layout), "lines"): [folder]}
-    return {kind: _as_paths(files) for kind, files in by_layout.items()}
-
+    """Replace a location with UTF-8 JSON lines that keep null fields; return their folder.
 
-def _refuse_oversized(spark: SparkSession, paths: Sequence[str]) -> None:
-    sizes = spark.read.format("binaryFile").load(paths).select("path", "length")
-    if file := sizes.where(F.col("length") > MAX_DOCUMENT_BYTES).first():
-        raise ValueError(
-            f"{file.path} is one JSON document of {file.length} bytes, too large to take apart. "
-            "Deliver it as JSON lines or as several files."
-        )
-
-
-def _as_paths(uris: Iterable[str]) -> list[str]:
-    """Turn the names that a scan gives its files into patterns that match just those files."""
-    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris]
-
-
-def _document() -> Column:
-    return F.btrim("value", F.lit(_BYTE_ORDER_MARK))
+    Undeclared fields follow the columns, and give way to a column of exactly their name.
+    """
+    if UNDECLARED not in df.columns:
+        return publish(df, location, "json", _WRITE_OPTIONS)
+    names = [name for name in df.columns if name != UNDECLARED]
+    parts = [as_record(names), F.map_filter(UNDECLARED, lambda name, _: ~name.isin(names))]
+    objects = (F.to_json(part, _WRITE_OPTIONS) for part in parts)
+    members = F.array([F.regexp_extract(text, r"(?s)\A\{(.*)\}\z", 1) for text in objects])
+    line = F.concat(F.lit("{"), F.concat_ws(",", F.array_remove(members, "")), F.lit("}"))
+    return publish(df.select(line), location, "text")
+
+
+def columns_as_undeclared(names: Sequence[str], has_more: bool) -> Column:
+    """Columns of a table as undeclared JSON fields, and with ``has_more`` those that it holds."""
+    members = F.from_json(F.to_json(as_record(names), _WRITE_OPTIONS), _MEMBERS)
+    more = F.map_filter(UNDECLARED, lambda name, _: ~name.isin(names))
+    return F.coalesce(F.map_concat(members, more), members) if has_more else members
+
+
+def _parsed(texts: DataFrame, schema: Schema, keep_undeclared: bool) -> DataFrame:
+    names = F.lit(list(schema)).cast("array<string>")
+    readings, columns = {}, []
+    if schema:
+        readings["declared"] = _read(f"struct<{ddl(schema)}>")
+        columns += [_declared(name, sql_type) for name, sql_type in schema.items()]
+    if keep_undeclared:
+        # Listing a record's keys is much cheaper than building its variants.
+        has_no_others = F.size(F.array_except(F.json_object_keys("text"), names)).eqNullSafe(0)
+        readings["members"] = F.when(~has_no_others, _read(_MEMBERS))
+        others = F.map_filter("members.value", lambda name, _: ~F.array_contains(names, name))
+        columns.append(F.when(F.size(others) > 0, others).alias(UNDECLARED))
+
+    layout = F.create_map([F.lit(item) for pair in _LAYOUTS.items() for item in pair])[F.col("kind")]
+    is_malformed = layout.isNull()
+    for reading in map(F.col, readings):
+        is_malformed |= reading["flaw"].isNotNull() | reading.isNotNull() & reading["value"].isNull()
+    return texts.withColumns(readings).select(
+        *columns,
+        F.when(is_malformed, F.make_valid_utf8("text")).alias(MALFORMED),
+        F.col(POSITION).withField("layout", layout).alias(POSITION),
+    )
 
 
-def _elements(array: Column) -> Column:
-    """The JSON text of each element, or null unless ``array`` is a complete JSON array."""
-    return F.from_json(array, "array<string>")
+def _declared(name: str, sql_type: str) -> Column:
+    """A declared field. Spark puts quotes around a bare NaN or Infinity that it reads as text."""
+    value = f"declared.value.`{name}`"
+    if sql_type == "string":
+        was_bare = rf"""{value} IN {_QUOTED_NUMBERS} AND instr(text, replace({value}, '"', r'\"')) = 0"""
+        value = f"""if({was_bare}, btrim({value}, '"'), {value})"""
+    return F.expr(f"{value} AS `{name}`")
 
 
-def _elements_of_first_list(wrapper: Column) -> Column:
-    members = F.map_values(F.from_json(wrapper, "map<string, string>"))
-    return F.get(F.array_compact(F.transform(members, _elements)), 0)
+def _read(sql_type: str) -> Column:
+    """Parse ``text`` as a member of an object, since Spark ignores what follows a bare record."""
+    member = F.concat(F.lit('{"value":'), "text", F.lit("}"))
+    return F.from_json(member, f"value {sql_type}, flaw string", _READ_OPTIONS)

@@ -1,8 +1,10 @@
 """Where in a set of files a record was read."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunemart.operators.numbering import number_runs
+
 POSITION = "file_position"
 
 
@@ -13,3 +15,13 @@ def file_position() -> Column:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
     )
+
+
+def number_in_files(stored: DataFrame) -> DataFrame:
+    """Turn the places of all the records that a reader found into a ``position`` from 1 per file.
+
+    Records know their order within their block, so none of them has to be sorted.
+    """
+    file, block, row = (F.col(POSITION)[part] for part in ("file", "block", "row"))
+    numbered = number_runs(stored, file, block, row)
+    return numbered.select("position", *stored.drop(POSITION).columns)

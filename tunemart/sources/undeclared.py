@@ -1,42 +1,19 @@
 """Delivered fields that no schema declares.
 
-They pass through a job inside one struct, where neither their names nor their types can get in
-its way, and become fields again when the rows are written.
+They pass through a job in one column, where neither their names, their types nor their number can
+get in its way, and become fields again when the rows are written as JSON or XML. For JSON it maps
+each name to a variant, and for XML it holds markup as delivered. It is null for a record without
+such fields, and a Parquet table keeps it as it is.
 """
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
-
-from tunemart.schemas import Schema, ddl
 
 UNDECLARED = "undeclared_fields"
 
 
-def fields_beyond(found: Iterable[StructField], known: Iterable[str]) -> list[StructField]:
-    """Keep the fields whose names, in any case, are not known."""
-    taken = {name.lower() for name in known}
-    return [field for field in found if field.name.lower() not in taken]
-
-
-def extended(schema: Schema, undeclared: Iterable[StructField]) -> StructType:
-    """The declared fields followed by the others, for a reader."""
-    return StructType([*StructType.fromDDL(ddl(schema)), *undeclared])
-
-
-def pack(records: DataFrame, undeclared: Iterable[StructField]) -> DataFrame:
-    """Move the undeclared columns, if there are any, into the struct."""
-    names = [field.name for field in undeclared]
-    columns = [F.col("`{}`".format(name.replace("`", "``"))) for name in names]
-    return records.withColumn(UNDECLARED, F.struct(columns)).drop(*names) if names else records
-
-
-def unpack(rows: DataFrame) -> DataFrame:
-    """Undo :func:`pack`. A field gives way to a column of its name that a job has derived."""
-    if UNDECLARED not in rows.columns:
-        return rows
-    fields = fields_beyond(rows.schema[UNDECLARED].dataType, rows.columns)
-    columns = (F.col(UNDECLARED)[field.name].alias(field.name) for field in fields)
-    return rows.select("*", *columns).drop(UNDECLARED)
+def as_record(names: Iterable[str]) -> Column:
+    """A struct of columns whose names may hold dots or any other character."""
+    return F.struct([F.col("`{}`".format(name.replace("`", "``"))) for name in names])
