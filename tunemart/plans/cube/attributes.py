@@ -14,9 +14,10 @@ from tunemart.functions.dates import (
     key_year,
 )
 from tunemart.operators.joins import lookup
-from tunemart.plans.star import UNKNOWN_PLACE, with_geography
+from tunemart.plans.star import UNKNOWN_PLACE, is_stored_by_year, join_songs, with_geography
 from tunemart.schemas import ARTIST_DATES, AS_OF_YEAR, GEO_ROLES, PLACE_LEVELS, WAREHOUSE
 from tunemart.sources.catalog import Tables
+from tunemart.sources.yearly import YEAR
 
 # For each attribute that it names: one member, a list or set of them, or an Except.
 Slice = Mapping[str, object]
@@ -50,12 +51,12 @@ def with_calendar(rows: DataFrame) -> DataFrame:
 
 def described_songs(warehouse: Tables, attributes: Collection[str], where: Slice) -> DataFrame:
     """The songs in a slice, with those of the ``attributes`` that are their own."""
-    songs, needed = with_calendar(warehouse["song_fact"]), {*attributes, *where}
+    songs, needed = with_calendar(_pruned(warehouse, "song_fact", where)), {*attributes, *where}
     for dimension in ("dim_album", "dim_category"):
         key, *details = WAREHOUSE[dimension]
         if needed.intersection(details):
             songs = lookup(songs, warehouse[dimension], key)
-    return _sliced(songs, {name: where[name] for name in where.keys() - LINK_ATTRIBUTES})
+    return sliced(songs, {name: where[name] for name in where.keys() - LINK_ATTRIBUTES})
 
 
 def described_links(
@@ -71,19 +72,29 @@ def described_links(
             artists = located.withColumns(
                 {name: F.col(geo_role)[level] for level, name in names.items()}
             )
-    songs = described_songs(warehouse, attributes, where)
-    links = lookup(
-        lookup(warehouse["song_artist"], songs, "song_id", "drop"), artists, "artist_id", "drop"
-    )
-    return _sliced(links, where)
+    links = links_of(warehouse, described_songs(warehouse, attributes, where), where)
+    return sliced(lookup(links, artists, "artist_id", "drop"), where)
 
 
-def _sliced(rows: DataFrame, where: Slice) -> DataFrame:
+def links_of(warehouse: Tables, songs: DataFrame, where: Slice) -> DataFrame:
+    """The links of the ``songs`` in a slice, each with its song's columns."""
+    return join_songs(_pruned(warehouse, "song_artist", where), songs, warehouse)
+
+
+def sliced(rows: DataFrame, where: Slice) -> DataFrame:
+    """Keep the rows whose attributes are all among the chosen members."""
     for attribute, choice in where.items():
         rows = rows.where(_is_chosen(F.col(attribute), choice))
     return rows
 
 
+def _pruned(warehouse: Tables, name: str, where: Slice) -> DataFrame:
+    """The songs or the links, without reading those stored under a year outside the slice."""
+    if "year" in where and is_stored_by_year(warehouse):
+        return sliced(warehouse.yearly.read(name), {YEAR: where["year"]}).drop(YEAR)
+    return warehouse[name]
+
+
 def _is_chosen(attribute: Column, choice: object) -> Column:
     if isinstance(choice, Except):
         return ~_is_chosen(attribute, choice.members)

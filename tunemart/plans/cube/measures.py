@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from tunemart.functions.columns import named, sums
 from tunemart.operators.cells import cube_levels, hierarchy_depth, rolled_up, total_once_per_cell
 from tunemart.operators.joins import lookup, union_all
-from tunemart.plans.cube.attributes import LINK_ATTRIBUTES, Slice, described_songs, with_calendar
+from tunemart.plans.cube.attributes import (
+    LINK_ATTRIBUTES,
+    Slice,
+    described_songs,
+    links_of,
+    with_calendar,
+)
 from tunemart.plans.star import with_song
 from tunemart.sources.catalog import Tables
 
@@ -38,7 +44,7 @@ def cube_measures(
         .cube(*attributes)
         .agg(rolled_up(), *sums(SONG_MEASURES))
     )
-    links = lookup(warehouse["song_artist"], songs, "song_id", "drop")
+    links = links_of(warehouse, songs, where or {})
     artist_cells = total_once_per_cell(
         links, cube_levels(attributes), [["artist_id"]], {"artists": F.count("*")}
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tunemart.functions.columns import ColumnOrName, named
 from tunemart.operators.joins import lookup
 from tunemart.schemas import PLACE_LEVELS, PRIMARY
-from tunemart.sources.catalog import Tables
+from tunemart.sources.catalog import Catalog, Tables
 from tunemart.sources.scratch import materialize
 
 GeoRole = Literal["birth", "current"]
@@ -34,7 +34,26 @@ def primary_songs(warehouse: Tables) -> DataFrame:
     if _PRIMARY_SONGS in warehouse:
         return warehouse[_PRIMARY_SONGS]
     songs = warehouse["song_fact"].select("song_id", "date_id", "category_id", "stream_1month")
-    return lookup(links_in_role(warehouse), songs, "song_id")
+    return join_songs(links_in_role(warehouse), songs, warehouse, keep_unmatched=True)
+
+
+def is_stored_by_year(warehouse: Tables) -> bool:
+    """Tell whether songs and links are partitioned by year and bucketed by song."""
+    return isinstance(warehouse, Catalog) and warehouse.yearly.exist()
+
+
+def join_songs(
+    rows: DataFrame, songs: DataFrame, warehouse: Tables, keep_unmatched: bool = False
+) -> DataFrame:
+    """Add the columns of a warehouse's ``songs`` to rows that have a ``song_id``.
+
+    Bucketed tables meet without a shuffle, but only under plain equality. All links of a song then
+    stream through one task; should one song hold much of the bridge, turn off
+    ``spark.sql.sources.bucketing.enabled``, so that adaptive execution can split it.
+    """
+    if is_stored_by_year(warehouse):
+        return rows.join(songs, "song_id", "left" if keep_unmatched else "inner")
+    return lookup(rows, songs, "song_id", "null" if keep_unmatched else "drop")
 
 
 def with_stored_primary_songs(warehouse: Tables) -> Tables:
@@ -44,7 +63,7 @@ def with_stored_primary_songs(warehouse: Tables) -> Tables:
 
 def with_song(rows: DataFrame, warehouse: Tables, *columns: ColumnOrName) -> DataFrame:
     """Add columns of each row's song, dropping rows whose song doesn't exist."""
-    return lookup(rows, warehouse["song_fact"].select("song_id", *columns), "song_id", "drop")
+    return join_songs(rows, warehouse["song_fact"].select("song_id", *columns), warehouse)
 
 
 def with_artist(rows: DataFrame, warehouse: Tables, *columns: ColumnOrName) -> DataFrame:

@@ -11,15 +11,17 @@ from tunemart.plans.labelling.labels import LABEL_COLUMNS
 from tunemart.plans.warehouse.artists import stub_artists
 from tunemart.plans.warehouse.credits import guests, match_mentions, song_artist_bridge
 from tunemart.plans.warehouse.merging import merge_artist_updates, merge_play_counts, next_key
+from tunemart.plans.warehouse.yearly import upsert_songs
 from tunemart.schemas import RAW_TRACKS, WAREHOUSE, ddl, typed
 from tunemart.session import side_by_side
 from tunemart.sources.catalog import Catalog
 from tunemart.sources.deliveries import read_artists, read_tracks
 from tunemart.sources.json_files import Layout
-from tunemart.sources.scratch import materialize
+from tunemart.sources.scratch import materialize, scratch_scope
 from tunemart.sources.store import finished_versions, write_table
 
 
+@scratch_scope()
 def append_delivery(
     spark: SparkSession,
     tracks: str,
@@ -32,6 +34,7 @@ def append_delivery(
 
     ``labels`` names the two track columns that form a category. Earlier keys and links stay, and
     a repeated load changes nothing. Songs are stored last, so a stopped load is simply run again.
+    Of a warehouse that is stored by year, only the years that change are written.
     Returns each new song, as stored, with each of its new links, or with nulls if it has none.
     """
     tables = Catalog(spark, warehouse)
@@ -49,14 +52,17 @@ def append_delivery(
     stubs = stub_artists(guests(matches))
     stubs = number_rows(stubs, "artist_id", "ordinal", "position", start=first_stub)
     roster = union_all([known, stubs]).select(*WAREHOUSE["dim_artist"])
-    links = earlier_links.union(song_artist_bridge(inserted, roster, matches))
+    new_links = song_artist_bridge(inserted, roster, matches)
 
     is_new = F.col("song_id") >= next_key("song_id", tables["song_fact"])
     tables.write({**dimensions, "dim_artist": roster})
-    links = write_table(links, tables.location("song_artist"), label)
-    songs = write_table(songs.drop("action"), tables.location("song_fact"))
-    new_links = links.where(is_new).exceptAll(earlier_links.where(is_new))
-    return songs.where(is_new).join(new_links, "song_id", "left")
+    if tables.yearly.exist():
+        upsert_songs(tables.yearly, songs.where("action != 'unchanged'"), materialize(new_links))
+    else:
+        write_table(earlier_links.union(new_links), tables.location("song_artist"), label)
+        write_table(songs.drop("action"), tables.location("song_fact"))
+    added_links = tables["song_artist"].where(is_new).exceptAll(earlier_links.where(is_new))
+    return tables["song_fact"].where(is_new).join(added_links, "song_id", "left")
 
 
 def _links_of_stored_songs(tables: Catalog) -> tuple[DataFrame, str]:
@@ -65,6 +71,8 @@ def _links_of_stored_songs(tables: Catalog) -> tuple[DataFrame, str]:
     A load labels its links after the version of the songs that it set out from. While that is still
     the present version, links with this label belong to no finished load.
     """
+    if tables.yearly.exist():
+        return tables["song_artist"], ""
     spark, location = tables.spark, tables.location("song_artist")
     song_versions = finished_versions(spark, tables.location("song_fact"))
     label = f"after-songs-{song_versions[-1].number if song_versions else 0}"

@@ -7,7 +7,7 @@ from tunemart.operators.joins import union_all
 from tunemart.operators.numbering import number_rows
 from tunemart.operators.profiling import table_summary
 from tunemart.operators.rows import spread
-from tunemart.plans.warehouse import appending, artists, audit, credits, jobs, songs
+from tunemart.plans.warehouse import appending, artists, audit, credits, jobs, songs, yearly
 from tunemart.schemas import ARTIST_DATES
 from tunemart.session import side_by_side
 from tunemart.sources.catalog import Catalog
@@ -117,6 +117,14 @@ def reload_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def audit_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nulls, missing values and overlong texts that a load from CSV counts while it writes."""
+    exports, target = scratch_location(spark), Catalog(spark, scratch_location(spark))
+    jobs.export_warehouse(spark, data_dir, exports)
+    jobs.load_warehouse(spark, exports, target.folder, SCRATCH_RUN)
+    return target["load_audit"]
+
+
 def sample_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy 30% of the songs with all that they reach, and count the copied rows per key."""
     copies = jobs.copy_warehouse_sample(spark, data_dir, scratch_location(spark))
@@ -152,15 +160,23 @@ def merge_artist_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_delivery_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The songs and links that the raw deliveries add to a copy of the warehouse."""
-    tables = Catalog(spark, data_dir)
-    copy = _working_copy(spark, data_dir, *audit.table_names(tables))
+    """The songs and links that the raw deliveries add to a copy of the warehouse, kept by year."""
+    tables, copy = Catalog(spark, data_dir), scratch_location(spark)
+    yearly.store_by_year(spark, data_dir, copy)
     delivery = map(tables.location, ("raw_tracks", "raw_artists"))
     return appending.append_delivery(spark, *delivery, copy, RAW_LABELS).select(
         "song_id", "track_id", "date_id", "album_id", "category_id", "artist_id", "artist_role"
     )
 
 
+def maintain_yearly_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each song's year and links in a yearly copy, after the raw tracks have dated the undated."""
+    copy = Catalog(spark, scratch_location(spark))
+    yearly.store_by_year(spark, data_dir, copy.folder)
+    yearly.date_undated_songs(spark, Catalog(spark, data_dir).location("raw_tracks"), copy.folder)
+    return yearly.links_per_song(copy.yearly)
+
+
 def _listed_and_matches(tables: Catalog) -> tuple[DataFrame, DataFrame]:
     listed = artists.listed_artists(tables["raw_artists"])
     return listed, credits.match_mentions(tables["raw_tracks"], listed)

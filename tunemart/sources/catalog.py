@@ -9,19 +9,30 @@ from tunemart.schemas import TABLES
 from tunemart.session import side_by_side
 from tunemart.sources.folders import exists
 from tunemart.sources.store import read_table, write_table
+from tunemart.sources.yearly import YEAR, YEARLY_TABLES, YearlyTables
 
 Tables = Mapping[str, DataFrame]
 
 
 class Catalog(Tables):
-    """The tables ``<folder>/<name>.parquet``, each opened on use with its declared schema."""
+    """The tables ``<folder>/<name>.parquet``, each opened on use with its declared schema.
+
+    Songs and links may be kept by year instead; see :mod:`~tunemart.sources.yearly`.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.yearly = YearlyTables(spark, self.folder)
+
+    def is_yearly(self, name: str) -> bool:
+        """Tell whether the table called ``name`` is kept by year."""
+        return name in YEARLY_TABLES and self.yearly.exist()
 
     def location(self, name: str) -> str:
-        """Return where the table called ``name`` is, or would be, stored."""
+        """Return where the table called ``name`` is, or would be, stored as a whole."""
+        if self.is_yearly(name):
+            raise ValueError(f"{self.folder} keeps {name} by year, and cannot replace it alone.")
         return f"{self.folder}/{name}.parquet"
 
     def write(self, tables: Tables) -> dict[str, DataFrame]:
@@ -30,10 +41,12 @@ class Catalog(Tables):
         return dict(zip(tables, side_by_side(self.spark, *writes), strict=True))
 
     def __getitem__(self, name: str) -> DataFrame:
+        if self.is_yearly(name):
+            return self.yearly.read(name).drop(YEAR)
         return read_table(self.spark, self.location(name), TABLES.get(name))
 
     def __contains__(self, name: object) -> bool:
-        return exists(self.spark, self.location(str(name)))
+        return self.is_yearly(str(name)) or exists(self.spark, self.location(str(name)))
 
     def __iter__(self) -> Iterator[str]:
         return (name for name in TABLES if name in self)
