@@ -24,6 +24,7 @@ from tunemart.plans.reports import jobs as reports
 from tunemart.plans.reports import queries as report_queries
 from tunemart.plans.warehouse import jobs as warehouse
 from tunemart.plans.warehouse import queries as warehouse_queries
+from tunemart.plans.warehouse import yearly
 from tunemart.plans.warehouse.appending import append_delivery
 from tunemart.plans.warehouse.audit import table_names
 from tunemart.plans.warehouse.database import load_database, refresh_database
@@ -103,6 +104,8 @@ JOBS = (
     profiling.profile_artist_delivery,
     profiling.profile_unknown_delivery,
     cleaning.ingest_track_deliveries,
+    cleaning.ingest_single_files,
+    cleaning.flatten_delivery,
     cleaning.clean_track_delivery,
     cleaning.validate_track_delivery,
     enrichment.ingest_artist_delivery,
@@ -119,10 +122,15 @@ JOBS = (
     warehouse.merge_track_delivery,
     warehouse.merge_artist_delivery,
     append_delivery,
+    yearly.store_by_year,
+    yearly.date_undated_songs,
     copy_to_database,
     refresh_sql_database,
     reports.refresh_reports,
     cube.process_cube,
+    cube.store_cube_cells,
+    cube.total_year_spans,
+    cube.total_cube_cells,
     streaming.follow_tracks,
     streaming.follow_delivery_quality,
     streaming.follow_play_totals,
@@ -176,7 +184,8 @@ def _option(parameter: inspect.Parameter) -> dict[str, object]:
     if get_origin(kind) is Literal:
         return {**option, "choices": get_args(kind)}
     if get_origin(kind) is Sequence:
-        return {**option, "nargs": "+"}
+        (element,) = get_args(kind)
+        return {**option, "nargs": "+", "type": next(iter(get_args(element)), element)}
     return {**option, "type": kind}
 
 

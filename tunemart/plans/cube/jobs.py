@@ -1,13 +1,14 @@
-"""Process the cube into a stored table."""
+"""Process the cube into a stored table, and answer questions from stored cells."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tunemart.operators.constraints import PrimaryKey, enforce
+from tunemart.plans.cube.finest import finest_cells, melody_spans, roll_up
 from tunemart.plans.cube.measures import CUBE_ATTRIBUTES, cube_measures
 from tunemart.sources.catalog import Catalog
-from tunemart.sources.store import write_table
+from tunemart.sources.store import read_table, write_table
 
 DIMENSION_KEYS = (PrimaryKey("song_fact", "song_id"), PrimaryKey("dim_category", "category_id"))
 
@@ -19,3 +20,39 @@ def process_cube(
     tables = Catalog(spark, warehouse)
     enforce(tables, DIMENSION_KEYS)
     return write_table(cube_measures(tables, attributes), output)
+
+
+def store_cube_cells(
+    spark: SparkSession, warehouse: str, cells: str, attributes: Sequence[str] = CUBE_ATTRIBUTES
+) -> DataFrame:
+    """Replace the finest cells that are stored at ``cells``, with each one's artists as bitmaps.
+
+    The job stops beforehand if a dimension key is null or repeated.
+    """
+    tables = Catalog(spark, warehouse)
+    enforce(tables, DIMENSION_KEYS)
+    return write_table(finest_cells(tables, attributes), cells)
+
+
+def total_year_spans(spark: SparkSession, cells: str, output: str) -> DataFrame:
+    """From stored cells alone, store each melody's totals to date and over three years."""
+    return write_table(melody_spans(read_table(spark, cells)), output)
+
+
+def total_cube_cells(
+    spark: SparkSession,
+    cells: str,
+    output: str,
+    by: Sequence[str] = (),
+    years: Sequence[int | None] = (),
+    melodies: Sequence[str | None] = (),
+    topics: Sequence[str | None] = (),
+    explicit: Sequence[str | None] = (),
+) -> DataFrame:
+    """From stored cells alone, store the totals of the chosen members ``by`` any attributes.
+
+    An attribute of which no members are named counts in full.
+    """
+    members = zip(CUBE_ATTRIBUTES, (years, melodies, topics, explicit), strict=True)
+    where = {attribute: list(chosen) for attribute, chosen in members if chosen}
+    return write_table(roll_up(read_table(spark, cells), by, where), output)

@@ -4,17 +4,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunemart.plans.cube import allocation, bridge, collaboration, estimates, growth, jobs, measures
 from tunemart.plans.cube.attributes import Except
+from tunemart.plans.cube.finest import roll_up
 from tunemart.plans.star import UNKNOWN_PLACE
-from tunemart.schemas import PRIMARY
+from tunemart.plans.warehouse.yearly import store_by_year
+from tunemart.schemas import AS_OF_YEAR, PRIMARY
 from tunemart.sources.catalog import Catalog
 from tunemart.sources.scratch import scratch_location
 
+RECENT_YEARS = range(2020, AS_OF_YEAR + 1)
+
 
 def cube_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored cube: all measures for every combination of year, categories and explicit flag."""
     return jobs.process_cube(spark, data_dir, scratch_location(spark))
 
 
+def query_stored_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals and distinct artists to date and over three years, from the stored finest cells."""
+    cells = scratch_location(spark)
+    jobs.store_cube_cells(spark, data_dir, cells)
+    return jobs.total_year_spans(spark, cells, scratch_location(spark))
+
+
+def slice_stored_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent songs of known melody by topic and explicit flag, from the stored finest cells."""
+    cells = jobs.store_cube_cells(spark, data_dir, scratch_location(spark))
+    where = {"year": RECENT_YEARS, "melody_cat": Except(None)}
+    return roll_up(cells, ["lyrics_cat", "explicit"], where)
+
+
+def recent_years_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All measures by year and melody since 2020, reading only those years of a yearly copy."""
+    copy = Catalog(spark, scratch_location(spark))
+    store_by_year(spark, data_dir, copy.folder)
+    return measures.cube_measures(copy, ["year", "melody_cat"], {"year": RECENT_YEARS})
+
+
 def weekend_release_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """All measures of labelled songs released Friday to Sunday, by season of each year and day."""
     weekend = {"day_number": [5, 6, 7], "melody_cat": Except(None, "")}
