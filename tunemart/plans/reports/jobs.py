@@ -9,6 +9,7 @@ from tunemart.plans.reports import artists, regions, trends
 from tunemart.plans.star import with_stored_primary_songs
 from tunemart.session import side_by_side
 from tunemart.sources.catalog import Catalog
+from tunemart.sources.scratch import scratch_scope
 from tunemart.sources.store import write_table_once, written_by
 
 FLAGS = "trend_flags"
@@ -17,6 +18,7 @@ FLAG_REPORTS = ("artist_trend_stats", "release_timing", "explicit_topic_trends")
 REPORTS = WAREHOUSE_REPORTS + FLAG_REPORTS
 
 
+@scratch_scope()
 def refresh_reports(
     spark: SparkSession, warehouse: str, output: str, run_id: str, reports: Sequence[str] = REPORTS
 ) -> dict[str, DataFrame]:
