@@ -32,7 +32,7 @@ def follow_tracks(
         .agg(first.alias("first"), F.count("*").alias("deliveries"))
         .select(*identity, "first.*", "deliveries")
     )
-    return upsert_into(tracks, list(identity), output, "tracks").drop(*identity)
+    return upsert_into(tracks, list(identity), output, "tracks").read().drop(*identity)
 
 
 def follow_delivery_quality(
@@ -54,7 +54,7 @@ def follow_delivery_quality(
             *(F.count_if(gap).alias(name) for name, gap in gaps.items()),
         )
     )
-    return upsert_into(days, ["export_day"], output, "delivery_quality")
+    return upsert_into(days, ["export_day"], output, "delivery_quality").read()
 
 
 def follow_play_totals(
@@ -94,7 +94,7 @@ def follow_play_totals(
         .groupBy(keys)
         .agg(F.max_by("streams_1month", recency()).alias("streams"))
     )
-    upsert_into(latest, keys, output, "play_counts", after_batch=retotal)
+    upsert_into(latest, keys, output, "play_counts", after_batch=retotal, buckets=buckets)
     return totals.read()
 
 
@@ -148,7 +148,7 @@ def follow_region_totals(
         .groupBy(place)
         .agg(F.count("*").alias("songs"), F.sum("stream_1month").alias("streams"))
     )
-    return upsert_into(totals, place, output, "region_totals")
+    return upsert_into(totals, place, output, "region_totals").read()
 
 
 def follow_melody_scores(

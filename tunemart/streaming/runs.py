@@ -48,7 +48,7 @@ def upsert_into(
     name: str,
     after_batch: Callable[[ChangelogTable, DataFrame], object] | None = None,
     buckets: int = 1,
-) -> DataFrame:
+) -> ChangelogTable:
     """Keep the table ``name`` equal to a streaming aggregation, and return that table.
 
     ``after_batch`` gets the table and each batch's changed rows; it may see a batch again.
@@ -65,7 +65,7 @@ def upsert_into(
     with _callback_setup:
         writer = aggregates.writeStream.outputMode("update").foreachBatch(store)
     _catch_up(writer, output, name)
-    return table.read()
+    return table
 
 
 def _catch_up(writer: DataStreamWriter, output: str, name: str) -> None:
