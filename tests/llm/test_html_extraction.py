@@ -1,14 +1,16 @@
 """The article is found in pages of many layouts, all made up."""
 
 import html
+import math
 import re
 from random import Random
+from xml.etree import ElementTree
 
 import pytest
 
 from tests.compare import assert_rows, run_sql
 from tests.llm.corpora import prose
-from tunemart.llm import queries
+from tunemart.llm import html_extraction, queries
 from tunemart.llm.html_extraction import extract_main_text
 
 ONE, TWO, THREE, CHATTER = (prose(Random(seed), 70) for seed in range(4))
@@ -116,6 +118,93 @@ def test_layouts_and_odd_rows(make):
         assert text == PAGES[name][1], name
 
 
+BODY = f"<h2>Title</h2><p>{ONE}</p><p>{TWO}</p>"
+IMPRINT = "<div>Site, 1 Some Street</div>"
+MISLEADING_NAMES = [
+    f'{MENU}<article class="post category-social">{BODY}</article>{IMPRINT}',
+    f'{MENU}<div class="content has-sidebar">{BODY}</div>{IMPRINT}',
+    f'{MENU}<div class="sidebar-layout">{BODY}</div>{IMPRINT}',
+    f"<form>{MENU}<div>{BODY}</div></form>{IMPRINT}",
+    f'<article><h1>Title</h1><p>{ONE}</p><section id="related-work"><p>{TWO}</section></article>',
+    f'<article><h1>Title</h1><p>{ONE}<pre><span class="hljs-comment">{TWO}</span></pre></article>',
+    f"{MENU}<main><header><h1>Title</h1></header><p>{ONE}</p><p>{TWO}</p></main>",
+    f"{MENU}<div><header><h1>Title</h1></header><p>{ONE}</p><p>{TWO}</p></div>",
+]
+INTRUDERS = [
+    "<section>" + f"<article><p>{CHATTER}</p></article>" * 3 + "</section></article>",
+    '</article><ol class="commentlist">' + f"<li><p>{CHATTER}</p></li>" * 3 + "</ol>",
+    "</article><div>" + f"<div><b>Ann</b><p>{CHATTER}</p></div>" * 3 + "</div>",
+    "</article>" + f"<div><strong>Ann Lee</strong> {CHATTER}</div>" * 3,
+    "</article><div>" + f"<p><b>Ann:</b> {CHATTER}</p>" * 3 + "</div>",
+    f"<div><b>Ann</b><p>{CHATTER}</p></div>" * 2 + "</article>",
+    "</article><div><h3>3 Comments</h3>" + f"<p>{CHATTER}</p>" * 3 + "</div>",
+    "<h2>Comments (2)</h2>" + f"<p>{CHATTER}</p>" * 2 + "</article>",
+    "<div><a href=/>Buy our fine soap today, it is cheap</a></div></article>",
+]
+
+
+def test_names_veto_no_article_and_comments_need_no_names(make):
+    pages = MISLEADING_NAMES + [f"{MENU}<article>{STORY}{rest}" for rest in INTRUDERS]
+    found = extract_main_text(make("n int, html string", enumerate(pages))).collect()
+    assert [row.n for row in found if row.text != TEXT] == []
+
+
+def test_parts_of_an_article_that_only_resemble_comments_stay():
+    parts = [
+        "<ul><li><b>Salt</b> a pinch<li><b>Oil</b> a spoon</ul>",
+        f"<div><b>Why so?</b><p>{THREE}</div>" * 2,
+        f"<p><b>Ann:</b> {THREE}</p>" * 2,
+        f"<h2>Comments</h2><p>{THREE}<h2>Strings</h2><p>{ONE}",
+        "<table><tr><td><a href=/>Rome</a><td>a city on the Tiber</table>",
+    ]
+    for part in parts:
+        expected = " ".join(re.sub("<[^>]*>", " ", STORY + part).split())
+        assert html_extraction._main_text(f"{MENU}<div>{STORY}{part}</div>") == expected
+
+
+def by_plain_densities(page):
+    """The text under the largest sum of composite densities, each counted from scratch."""
+    body = ElementTree.fromstring(f"<div>{page}</div>")
+
+    def chars(*elements):
+        return sum(len(text) for element in elements for text in element.itertext())
+
+    def density(element):
+        c, lc = chars(element), chars(*element.iter("a"))
+        t, lt = (max(len(element.findall(f".//{tag}")), 1) for tag in "*a")
+        page_links = chars(*body.iter("a")) / chars(body) * c
+        base = math.log(c / max(c - lc, 1) * max(lc, 1) + page_links + math.e)
+        return c / t * math.log((c + 1) / (lc + 1) * t / lt, base)
+
+    first, second, *_ = ranked = sorted(body.iter("div"), key=lambda x: -sum(map(density, x)))
+    second = ranked[2] if second is body else second
+    is_clear = first is not body and sum(map(density, first)) > 2 * sum(map(density, second))
+    return " ".join(first.itertext()) if is_clear else None
+
+
+def test_pages_without_telling_markup_follow_the_plain_densities():
+    random = Random(0)
+
+    def block(name):
+        shape = random.choice(["<p>{}</p>", "<p><i>{}</i></p>", "<p>x</p><p><a>{}</a></p>"])
+        lines = (prose(random, random.randint(1, 60)) for _ in range(random.randint(1, 9)))
+        return f'<div class="{name}">{"".join(map(shape.format, lines))}</div>'
+
+    pages = ["".join(map(block, "uvw")) for _ in range(200)]
+    expected = {page: text for page in pages if (text := by_plain_densities(page))}
+    assert len(expected) > 80
+    assert {page: html_extraction._main_text(page) for page in expected} == expected
+
+
+def test_densities_find_the_given_articles_without_their_tags_and_classes(data_dir, monkeypatch):
+    pages = [page for (page,) in run_sql("SELECT html FROM pages", data_dir)]
+    expected = list(map(html_extraction._main_text, pages))
+    bare = (re.sub(r' class="\w+"', "", re.sub(r"(</?)article>", r"\1div>", x)) for x in pages)
+    assert list(map(html_extraction._main_text, bare)) == expected
+    monkeypatch.setattr(html_extraction, "_composite_density", lambda *_: 1.0)
+    assert len(set(map(html_extraction._main_text, pages)) & set(expected)) < 0.75 * len(pages)
+
+
 def test_no_pages(make):
     assert extract_main_text(make("html string", [])).isEmpty()
 

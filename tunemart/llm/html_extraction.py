@@ -5,58 +5,26 @@ opposite. Every element gets a density that says so. The element whose children'
 to most is the article, and the lowest density between it and the body is the threshold that other
 parts of the page must reach. See Sun, Song and Liao, "DOM based content extraction via text
 density" (SIGIR 2011).
+
+Tags and names have a say only through the densities: the text of what looks like furniture (see
+:mod:`~tunemart.llm.page_tree`) counts as link text, wholly or in part.
 """
 
 import math
-import re
 from collections import Counter
-from collections.abc import Callable, Container, Iterator
-from dataclasses import dataclass
-from html.parser import HTMLParser
+from collections.abc import Callable, Container
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.llm.documents import as_bytes
+from tunemart.llm.page_tree import HEADINGS, PROSE, Node, parse_page
 
-# HTML elements by how they treat text: holding none, hiding it, flowing within a block, forming
-# one block of prose, and surrounding an article.
-_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set(
-    "audio button canvas datalist iframe noscript object script select style svg template "
-    "textarea title video".split()
-)
-_INLINE = set(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q "
-    "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
-)
-_PROSE = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre".split())
-_FURNITURE = set("aside dialog footer form header menu nav".split())
-
-# Words in a class, id or role that name page furniture.
-_FURNITURE_WORDS = set(
-    "ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog "
-    "footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
-    "related replies reply share sidebar social sponsor sponsored subscribe toolbar widget".split()
-)
-
-# Elements whose end tag is optional, by the start tags that end them.
-_ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th")}
-_ENDED_BY |= {"td": ("td", "th"), "th": ("td", "th"), "a": ("a",)}
-
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
-# What the markup presents as an article counts this many times, so that a short one is not
-# outweighed by unlabelled notices or comments.
-_DECLARED_WEIGHT = 3
 # A separate part of the page needs this share of the article's density sum to count as content,
 # or of its density if it is a like block of paragraphs beside the article.
 _MIN_PART_SHARE = 0.5
-# A container is a menu if it has no more plain text than this for each of its links.
-_LINK_SEPARATOR_CHARS = 3
+_TABLE_PARTS = ("tbody", "td", "tfoot", "th", "thead", "tr")
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
@@ -75,220 +43,136 @@ def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     return pages.withColumn("text", main_texts(F.coalesce(html_column, F.lit("")).cast("binary")))
 
 
-@dataclass(eq=False)
-class _Node:
-    """An element or, with a ``text``, a text node. The counts cover everything beneath it."""
-
-    tag: str
-    parent: "_Node | None"
-    text: str = ""
-    names: str = ""
-    is_furniture: bool = False
-    is_unseen: bool = False
-    has_landmark: bool = False
-    chars: int = 0
-    link_chars: int = 0
-    tags: int = 0
-    links: int = 0
-    density: float = 0.0
-    density_sum: float = 0.0
-
-    def path_up(self) -> Iterator["_Node"]:
-        node = self
-        while node:
-            yield node
-            node = node.parent
-
-    @property
-    def is_container(self) -> bool:
-        return bool(self.tag) and self.tag not in _INLINE and self.tag not in _PROSE
-
-
-class _TreeBuilder(HTMLParser):
-    """Lists a page's nodes in order, ending elements where a browser would."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self.nodes = [_Node("body", None)]
-        self._current = self.nodes[0]
-        self._open: Counter[str] = Counter()
-        self._at_block_edge = False
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("html", "head", "body"):
-            return
-        if tag not in _INLINE and tag not in _UNSEEN:
-            self._at_block_edge = True
-            if tag not in _VOID and (self._current.tag == "p" or not self._current.is_unseen):
-                self.handle_endtag("p")
-        while self._current.tag in _ENDED_BY.get(tag, ()):
-            self.handle_endtag(self._current.tag)
-        if tag not in _VOID:
-            self._current = self._element(tag, {name: value or "" for name, value in attrs})
-            self.nodes.append(self._current)
-            self._open[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        self._at_block_edge |= tag not in _INLINE and tag not in _UNSEEN
-        remaining = self._open[tag] - 1
-        while self._open[tag] > max(remaining, 0):
-            self._open[self._current.tag] -= 1
-            self._current = self._current.parent
-
-    def handle_data(self, data: str) -> None:
-        if not self._current.is_unseen:
-            text = f" {data}" if self._at_block_edge else data
-            self.nodes.append(_Node("", self._current, text, chars=len(data.strip())))
-            self._at_block_edge = self._at_block_edge and data.isspace()
-
-    def _element(self, tag: str, attributes: dict[str, str]) -> _Node:
-        node = _Node(tag, self._current, has_landmark=tag in ("h1", "main"))
-        node.is_unseen = tag in _UNSEEN or self._current.is_unseen
-        node.is_furniture = tag in _FURNITURE and not (tag == "header" and self._open["article"])
-        if attributes:
-            node.names = attributes.get("class", "")
-            labels = f"{node.names} {attributes.get('id', '')} {attributes.get('role', '')}"
-            words = {word.lower() for word in _NAME_WORD.findall(labels)}
-            is_page_header = "header" in words and not self._open["article"]
-            node.is_furniture |= is_page_header or not words.isdisjoint(_FURNITURE_WORDS)
-            is_styled_away = _HIDING_STYLE.search(attributes.get("style", ""))
-            node.is_unseen |= "hidden" in attributes or bool(is_styled_away)
-        return node
-
-
 def _main_text(html: str) -> str:
-    builder = _TreeBuilder()
-    # Python's parser refuses marked sections that it doesn't know; browsers skip them as comments.
-    builder.feed(html.replace("<![", "<! ["))
-    builder.close()
-    nodes = builder.nodes
-    _count(nodes)
-    _measure_densities(nodes)
+    nodes = parse_page(html)
+    _count_links(nodes)
+    page_link_share = nodes[0].link_chars / max(nodes[0].chars, 1)
+    for node in nodes:
+        if node.chars:
+            node.density = _composite_density(node, page_link_share)
+            if node.parent:
+                node.parent.density_sum += node.density
 
     content = _select_content(nodes)
     texts = (node.text if node in content else " " for node in nodes)
     return " ".join("".join(texts).split())
 
 
-def _count(nodes: list[_Node]) -> None:
-    """Total characters, tags and links from the leaves up. Furniture counts as link text."""
-    page_chars = sum(node.chars for node in nodes)
+def _count_links(nodes: list[Node]) -> None:
+    """Total tags, links and link text from the leaves up. A doubted node is so much of a link."""
+    doubts, linked = {nodes[0]: 0.0}, set()
+    for node in nodes[1:]:
+        doubts[node] = max(node.doubt, doubts[node.parent])
+        if node.tag == "a" or node.parent in linked:
+            linked.add(node)
     for node in reversed(nodes[1:]):
-        plain_chars = node.chars - node.link_chars
-        if node.has_landmark and plain_chars > page_chars - node.chars:
-            # Whatever it is called, this wraps the article, as a page-wide form does.
-            node.is_furniture = False
-        elif node.is_container and node.links > 1 and not node.has_landmark:
-            node.is_furniture |= plain_chars <= _LINK_SEPARATOR_CHARS * node.links
-        if node.tag == "a" or node.is_furniture:
-            node.link_chars = node.chars
-        parent = node.parent
-        parent.chars += node.chars
-        parent.link_chars += node.link_chars
-        parent.tags += node.tags + bool(node.tag and not node.is_unseen)
-        parent.links += 1 if node.tag == "a" or node.is_furniture else node.links
-        parent.has_landmark |= node.has_landmark
-
-
-def _measure_densities(nodes: list[_Node]) -> None:
-    page_link_share = nodes[0].link_chars / max(nodes[0].chars, 1)
-    for node in nodes:
-        if node.chars:
-            tags = max(node.tags, 1)
-            plainness = node.chars / max(node.link_chars, 1) * max(tags / max(node.links, 1), 1)
-            linkedness = node.chars / max(node.chars - node.link_chars, 1) * max(node.link_chars, 1)
-            base = math.log(linkedness + page_link_share * node.chars + math.e)
-            node.density = node.chars / tags * math.log(plainness, base)
-            if node.parent and not node.is_furniture:
-                node.parent.density_sum += node.density
+        if not node.tag:
+            node.link_chars = node.chars * (node in linked or doubts[node])
+        is_tag = bool(node.tag and not node.is_unseen)
+        node.parent.link_chars += node.link_chars
+        node.parent.tags += node.tags + is_tag
+        node.parent.links += node.links + is_tag * (node.tag == "a" or doubts[node])
 
 
-def _select_content(nodes: list[_Node]) -> set[_Node]:
+def _composite_density(node: Node, page_link_share: float) -> float:
+    tags = max(node.tags, 1)
+    plainness = (node.chars + 1) / (node.link_chars + 1) * tags / max(node.links, 1)
+    linkedness = node.chars / max(node.chars - node.link_chars, 1) * max(node.link_chars, 1)
+    base = math.log(linkedness + page_link_share * node.chars + math.e)
+    return node.chars / tags * math.log(plainness, base)
+
+
+def _select_content(nodes: list[Node]) -> set[Node]:
     """Return the nodes that make up the article."""
-    candidates = _descend(nodes, {nodes[0]}, lambda node: not node.is_furniture)
-    declared = _declared_articles(candidates)
-    containers = (node for node in candidates if node.is_container)
-    best = max(containers, key=lambda x: x.density_sum * (_DECLARED_WEIGHT if x in declared else 1))
+    best = max((node for node in nodes if node.is_container), key=lambda node: node.density_sum)
+    if best.link_chars >= best.chars:
+        return set()
     path = dict.fromkeys(best.path_up())
     threshold = min(node.density for node in path)
-    root = next((node for node in path if node.tag == "article"), best)
-    inside = _descend(candidates, {root}, lambda node: True)
-    opening = next((node.tag for node in inside[1:] if node.chars and node.tag != "header"), "")
-    is_headed = opening in ("h1", "h2") or (root in declared and root.has_landmark)
-    worded = {node.parent for node in candidates if node.tag == "p"}
-    comments = _unlabelled_comments(candidates, path) - set(inside) if root in declared else set()
+    openings = _opening_headings(nodes)
+    root = _with_headline(best, openings)
+    is_headed = openings.get(root) in ("h1", "h2") or root.has_landmark
     least_sum = _MIN_PART_SHARE * best.density_sum
 
-    def is_dense(node: _Node) -> bool:
-        return (node.density >= threshold or node.has_landmark) and node not in comments
+    def is_content(node: Node) -> bool:
+        """Within the article, the threshold applies to blocks that are doubted or mostly links."""
+        is_part = node.is_container and node.tag not in _TABLE_PARTS and node.parent.tag not in PROSE
+        is_linked = 2 * node.link_chars > node.chars and not node.has_landmark
+        return node.density >= threshold or not (node.doubt or is_part and is_linked)
 
-    def continues_root(node: _Node) -> bool:
+    def continues_root(node: Node) -> bool:
         if node.tag == "h1":
             return not is_headed
-        reads_alike = node in worded and node.density >= _MIN_PART_SHARE * best.density
+        is_worded = any(child.tag == "p" for child in node.children)
+        reads_alike = is_worded and node.density >= _MIN_PART_SHARE * best.density
         is_alike = (node.tag, node.names) == (root.tag, root.names) and (node.names or reads_alike)
-        if node.parent is root.parent and (node.tag in _PROSE or is_alike):
+        if node.parent is root.parent and (node.tag in PROSE or is_alike):
             return True
         return node.is_container and node.density_sum >= least_sum and node not in path
 
-    def is_mostly_links(node: _Node) -> bool:
-        is_sparse = node.is_container and node.links > 1 and node.density < threshold
-        return is_sparse and 2 * node.link_chars > node.chars and not node.has_landmark
+    def is_dense(node: Node) -> bool:
+        return not node.doubt and (node.density >= threshold or node.has_landmark)
 
-    dense = _descend(candidates, path, is_dense)
-    loose = _loose_parts(candidates, dense, path, least_sum)
-    roots = {root, *filter(continues_root, dense), *loose}
-    return set(_descend(candidates, roots, lambda x: x not in comments and not is_mostly_links(x)))
+    dense = _descend(nodes, path, is_dense)
+    roots = {root, *filter(continues_root, dense), *_loose_parts(nodes, dense, path, least_sum)}
+    return set(_descend(nodes, roots, is_content))
+
+
+def _opening_headings(nodes: list[Node]) -> dict[Node, str]:
+    """The tag of the heading with which a node's undoubted text opens, where it does."""
+    openings: dict[Node, str] = {}
+    for node in reversed(nodes):
+        plain = (x for x in node.children if not x.doubt and (x.link_chars < x.chars or x in openings))
+        if opening := node.tag if node.tag in HEADINGS else openings.get(next(plain, None)):
+            openings[node] = opening
+    return openings
+
+
+def _with_headline(best: Node, openings: dict[Node, str]) -> Node:
+    """Widen the densest element, if it is only an article's body or section, to the whole article.
+
+    That is an ``article`` around it, or what opens with a higher heading and has no menu before it.
+    """
+    for node in best.path_up():
+        if node.tag == "article":
+            return node
+    own_rank, inner = openings.get(best, "h7"), best
+    while (outer := inner.parent) and outer.parent:
+        earlier = outer.children[: outer.children.index(inner)]
+        if any(node.links > 2 and 2 * node.link_chars > node.chars for node in earlier):
+            break
+        if openings.get(outer, own_rank) < own_rank:
+            return outer
+        inner = outer
+    return best
 
 
 def _loose_parts(
-    nodes: list[_Node], dense: list[_Node], path: Container[_Node], least_sum: float
-) -> list[_Node]:
+    nodes: list[Node], dense: list[Node], path: Container[Node], least_sum: float
+) -> list[Node]:
     """Return the parts that lie directly in an element of the path, without their own container.
 
     An element's blocks of prose form one part, and its running text another.
     """
 
-    def is_loose(node: _Node) -> bool:
-        is_beside_path = node.parent in path and node not in path
+    def is_loose(node: Node) -> bool:
+        is_beside_path = node.parent in path and node not in path and not node.doubt
         return is_beside_path and not node.is_container and node.tag != "h1"
 
-    def part(node: _Node) -> tuple[_Node, bool]:
-        return node.parent, node.tag in _PROSE
+    def part(node: Node) -> tuple[Node, bool]:
+        return node.parent, node.tag in PROSE
 
-    sums: Counter[tuple[_Node, bool]] = Counter()
+    sums: Counter[tuple[Node, bool]] = Counter()
     for node in filter(is_loose, dense):
         sums[part(node)] += node.density
     return [node for node in filter(is_loose, nodes) if sums[part(node)] >= least_sum]
 
 
-def _unlabelled_comments(nodes: list[_Node], path: Container[_Node]) -> set[_Node]:
-    """Return the blocks that open with a link outside any prose, as a sibling of theirs does.
-
-    That is how comments name their authors. A series that the article belongs to is no thread.
-    """
-    first_children = {node.parent: node for node in reversed(nodes) if node.chars}
-    signed: set[_Node] = set()
-    for node in reversed(nodes):
-        if node.tag == "a" or (node.tag not in _PROSE and first_children.get(node) in signed):
-            signed.add(node)
-    blocks = [node for node in signed if node.is_container]
-    own = {node.parent for node in blocks if node in path}
-    sizes = Counter(node.parent for node in blocks)
-    return {node for node in blocks if sizes[node.parent] > 1 and node.parent not in own}
-
-
-def _declared_articles(nodes: list[_Node]) -> set[_Node]:
-    """Return the ``article`` elements, and the containers of a headline and its paragraphs."""
-    headed, worded = ({node.parent for node in nodes if node.tag == tag} for tag in ("h1", "p"))
-    return {node for node in nodes if node.tag == "article"} | (headed & worded) - {nodes[0]}
-
-
 def _descend(
-    nodes: list[_Node], roots: Container[_Node], admits: Callable[[_Node], bool]
-) -> list[_Node]:
+    nodes: list[Node], roots: Container[Node], admits: Callable[[Node], bool]
+) -> list[Node]:
     """Keep the roots, and the nodes that lie beneath them by way of admitted nodes alone."""
-    reached: dict[_Node, None] = {}
+    reached: dict[Node, None] = {}
     for node in nodes:
         if node in roots or (node.parent in reached and admits(node)):
             reached[node] = None
