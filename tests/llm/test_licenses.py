@@ -1,8 +1,10 @@
 """Licences are recognised by their sentences, in order. The holders named here are made up."""
 
+import regex
+
 from tests.compare import assert_rows, run_sql
 from tests.llm.corpora import documents
-from tunemart.llm import queries
+from tunemart.llm import license_rules, licenses, queries
 from tunemart.llm.license_rules import Rule
 from tunemart.llm.licenses import scan_licenses
 
@@ -141,3 +143,81 @@ def test_every_licence_of_an_expression_counts_and_a_plus_means_or_later(spark):
     }
     found = scan_licenses(documents(spark, enumerate(expected))).orderBy("doc_id").collect()
     assert dict(zip(expected, (set(row.licenses) for row in found))) == expected
+
+
+TAG, HOLDERS = "SPDX-License-Identifier:", "Ann Example and " * 40
+FURTHER_NOTICES = {
+    f"Author: Ann\nLicense: Apache-2.0 (see {'the file and ' * 30}the site)\nMore": ["Apache-2.0"],
+    f"Author: Ann\nLicense: Apache-2.0, as {'often and ' * 30}again said\nMore": ["Apache-2.0"],
+    "Author: Ann\nLicense: MIT (full text below)": ["MIT"],
+    f"/* {TAG} EPL-2.0 */": ["EPL-2.0"],
+    f"# {TAG} Zlib\n# {TAG} mit-0": ["Zlib", "MIT-0"],
+    f"{TAG} MIT AND SSPL-1.0": ["MIT", "SSPL-1.0"],
+    f"<!-- {TAG} (Made-Up-1.0 OR LicenseRef-Own)-->": ["Made-Up-1.0", "LicenseRef-Own"],
+    "Licensed under the Apache License, Version 2.0 or the MIT License.": ["Apache-2.0", "MIT"],
+    "Available under either MIT or GPLv2, at your option.": ["GPL-2.0-only", "MIT"],
+    "This is not licensed under the Apache License 2.0 or the MIT License.": [],
+    "Nothing here is in the public domain.": [],
+    f"Released under the {HOLDERS} Friends License.": ["LicenseRef-Unrecognized"],
+    "Permission is hereby granted, free of charge, to any person obtaining a copy. "
+    f'The software is provided by {HOLDERS} friends "as is".': ["MIT-0"],
+    "  GNU LESSER GENERAL PUBLIC LICENSE\n    Version 3, 29 June 2007\n\n  This version of the GNU "
+    "Lesser General Public License incorporates\nthe terms and conditions of version 3 of the GNU "
+    "General Public\nLicense, supplemented by the additional permissions listed below.": [
+        "LGPL-3.0-only"
+    ],
+    "The Artistic License 2.0\n\nPreamble\n\nThis license establishes the terms under which a given "
+    "free software\nPackage may be copied, modified, distributed, and/or redistributed.": [
+        "Artistic-2.0"
+    ],
+    "The intent of this document is to state the conditions under which a\nPackage may be copied.": [
+        "Artistic-1.0"
+    ],
+    "Apache License\nVersion 2.0, January 2004\n\nTERMS AND CONDITIONS": ["Apache-2.0"],
+    "Mozilla Public License Version 2.0\n=====\n\n1. Definitions": ["MPL-2.0"],
+}
+
+
+def by_plain_matching(text):
+    """Apply the same tables sentence by sentence and rule by rule, in Python."""
+    ids = []
+    for sentence in regex.split(licenses._SENTENCE_END, regex.sub(licenses._TAG, r". \g<0>. ", text)):
+        if tagged := regex.findall(licenses._SPDX_LICENSE, sentence):
+            names = (name.replace(" or later", "+") for name in tagged)
+            ids += [f"spdx:{license_rules.SPELLINGS.get(name.lower(), name)}" for name in names]
+        elif regex.search(r"\p{L}{2}", sentence):
+            spelled_out = regex.sub(r"(?<=\d)\+", " or later", sentence.lower())
+            plain = " ".join(regex.findall(r"(?:[\p{L}\p{N}©]|(?<=\d)\.(?=\d))+", spelled_out))
+            for synonym in license_rules.SYNONYMS.items():
+                plain = regex.sub(*synonym, plain)
+            if regex.search(license_rules.GRANTING, plain):
+                plain = regex.sub(license_rules.FURTHER_GRANT, "\nlicensed under ", plain)
+            for clause in plain.split("\n"):
+                known = (x for x, own in license_rules.SENTENCES.items() if regex.search(own, clause))
+                if (name := next(known, "other")) != "other" or ids[-1:] != ["other"]:
+                    ids.append(name)
+    found, ids = [], [*ids, ""]
+    for name, wanted in license_rules.RULES:
+        for start in range(len(ids)):
+            end = start
+            for step in wanted.split():
+                if ids[end] == step.rstrip("?") or step[-1] == "*" and ids[end].startswith(step[:-1]):
+                    end += 1
+                elif not step.endswith("?"):
+                    break
+            else:
+                found.append(ids[start].partition(":")[2] if name == "*" else name)
+                ids[start:end] = [""] * (end - start)
+    return list(dict.fromkeys(found))
+
+
+def test_long_tags_any_identifier_dual_licences_and_full_texts(spark):
+    found = scan_licenses(documents(spark, enumerate(FURTHER_NOTICES))).orderBy("doc_id").collect()
+    assert dict(zip(FURTHER_NOTICES, (row.licenses for row in found))) == FURTHER_NOTICES
+
+
+def test_a_plain_matcher_agrees_on_mixed_notices(spark):
+    notices = [text for text in NOTICES | FURTHER_NOTICES if text and len(text) < 2000]
+    texts = [f"{one}\n\n{other}" for one in notices[::4] for other in notices]
+    found = scan_licenses(documents(spark, enumerate(texts))).select("doc_id", "licenses")
+    assert_rows(found, enumerate(map(by_plain_matching, texts)))

@@ -10,7 +10,8 @@ from typing import NamedTuple
 class Rule(NamedTuple):
     """A licence, and the identifiers of the consecutive sentences that grant it.
 
-    An identifier that ends in ``?`` may be absent.
+    An identifier that ends in ``?`` may be absent. One that ends in ``*`` stands for all that begin
+    so, and the licence ``*`` is then whatever follows that beginning.
     """
 
     license: str
@@ -31,6 +32,8 @@ LEGAL_STEMS = (
     "public",
     "software",
     "subject",
+    "package",
+    "gpl",
 )
 
 # Spellings that mean the same in a notice, each with the one that the patterns use.
@@ -39,12 +42,15 @@ SYNONYMS = {
     r"\b(?:released|distributed|published|provided|(?:made )?available) under\b": "licensed under",
     r"\b(?:redistribute|modify) it under\b": "licensed under",
     r"\bunder the terms (?:and conditions )?of\b": "under",
-    r"\bunder (?:the|an?)\b": "under",
+    r"\bunder(?: (?:both|either)(?: of)?)?(?: the| an?)?\b": "under",
     r"\b(?:gnu )?(?:lesser|library) general public license\b": "lgpl",
     r"\b(?:gnu )?affero general public license\b": "agpl",
     r"\b(?:gnu )?general public license\b": "gpl",
     r"\bgnu (?=[al]?gpl)": "",
-    r"\bmozilla public license\b": "mpl",
+    r"(?<= )mozilla public license\b": "mpl",
+    r"(?<= )eclipse public license\b": "epl",
+    r"\bserver side public license\b": "sspl",
+    r"(?<= )boost software license\b": "bsl",
     r"\bcreative commons\b": "cc",
     r"\battribution\b": "by",
     r"\bnon ?commercial\b": "nc",
@@ -56,9 +62,13 @@ SYNONYMS = {
 _GRANT = r"\b(?:licensed under|license identifier|^license) "
 _BY_THE_FOUNDATION = r"(?:as published by the free software foundation )?(?:either )?"
 _OR_LATER = r"\b.*\b(?:or later|any later version)"
+# What may follow a licence's name that could also be that of an institution.
+_NAME_END = r"(?: licenses?\b| see\b| at your\b|$)"
 
 _GNU_VERSIONS = [("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "2.0"), ("LGPL", "3.0")]
 _GNU_VERSIONS += [("AGPL", "3.0")]
+_OTHER_VERSIONS = [("Artistic", "1.0"), ("Artistic", "2.0"), ("BSL", "1.0"), ("EPL", "1.0")]
+_OTHER_VERSIONS += [("EPL", "2.0"), ("SSPL", "1.0")]
 _COMMONS_TERMS = ["BY-NC-SA", "BY-NC-ND", "BY-NC", "BY-SA", "BY-ND", "BY"]
 _COMMONS_VERSIONS = ["2.0", "3.0", "4.0"]
 
@@ -84,17 +94,50 @@ _NAMES = {
     "CC0-1.0": r"(?:cc )?(?:cc0|cc zero)\b",
     "Apache-2.0": rf"apache (?:software )?(?:license )?{_number('2.0')}",
     "MPL-2.0": rf"mpl {_number('2.0')}",
-    "MIT": r"mit(?: license\b|$)",
-    "ISC": r"isc(?: license\b|$)",
+    **{
+        f"{family}-{version}": f"{family.lower()} (?:license )?{_number(version)}"
+        for family, version in _OTHER_VERSIONS
+    },
+    "MIT-0": r"mit (?:0|no by)\b",
+    **{name: rf"{name.lower()}{_NAME_END}" for name in ("MIT", "ISC", "Zlib")},
     "BSD-2-Clause": r"(?:bsd 2 clause|2 clause bsd|simplified bsd)\b",
     "BSD-3-Clause": r"(?:bsd 3 clause|3 clause bsd|new bsd)\b",
     "Unlicense": r"unlicense\b",
 }
 
+# The opening lines of full licence texts, and sentences that only one such text has.
+_FULL_TEXTS = {
+    "GPL-2.0-only": r"^gpl 2 june 1991",
+    "GPL-3.0-only": r"^gpl 3 29 june 2007",
+    "LGPL-2.0-only": r"^lgpl 2 june 1991",
+    "LGPL-2.1-only": r"^lgpl 2\.1 february 1999",
+    "LGPL-3.0-only": r"^lgpl 3 29 june 2007|^this version of the lgpl incorporates the terms",
+    "AGPL-3.0-only": r"^agpl 3 19 november 2007",
+    "Apache-2.0": r"^apache license 2\.0 january 2004",
+    "Artistic-1.0": r"intent of this document is to state the conditions under which a package may",
+    "Artistic-2.0": r"license establishes the terms under which a given free software package may",
+    "BSL-1.0": r"^boost software license 1\.0 august 17th 2003",
+    "EPL-1.0": r"^eclipse public license 1\.0\b",
+    "EPL-2.0": r"^eclipse public license 2\.0\b",
+    "MPL-2.0": r"^mozilla public license 2\.0$",
+}
+
+_DENIAL = (
+    r"(?:\b(?:not|never|no longer|isn t|aren t) (?:be |been )?|^(?:nothing|none|no part) .*)"
+    r"(?:licensed under|(?:released |placed )?in(?:to)? the public)"
+)
+
+# A sentence that grants a licence is divided where it goes on to name a further one.
+GRANTING = rf"^(?!.*?{_DENIAL}).*?{_GRANT}"
+FURTHER_GRANT = (
+    r" (?:or|and|and or)(?: at your option)?(?: under)?(?: the| an?)? "
+    rf"(?={'|'.join(_NAMES.values())})"
+)
+
 # Known sentences by identifier, in the words of the public licence texts. The first match counts.
 SENTENCES = {
-    "denial": r"\b(?:not|never|no longer|isn t|aren t) (?:be |been )?"
-    r"(?:licensed under|in the public)",
+    "denial": _DENIAL,
+    **{f"text:{name}": pattern for name, pattern in _FULL_TEXTS.items()},
     **{f"names:{name}": _GRANT + pattern for name, pattern in _NAMES.items()},
     "mit-permission": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": r"the above copyright notice and this permission notice shall be included",
@@ -106,12 +149,14 @@ SENTENCES = {
     "bsd-binary": r"redistributions in binary form must reproduce the (?:above )?copyright notice",
     "bsd-advertising": r"all advertising materials mentioning features or use of this software",
     "bsd-endorsement": r"be used to endorse or promote products derived from this software",
+    "zlib-permission": r"permission is granted to anyone to use this software for any purpose",
+    "zlib-origin": r"the origin of this software must not be misrepresented",
     "mpl-subject": r"this source code form is subject to the terms of the mpl 2\.0",
     "unlicense-release": r"this is free and unencumbered software released into the public domain",
     "public-domain": r"\b(?:released|dedicated|placed|is) (?:in|to|into) the public domain",
-    "as-is": r"software is provided (?:by .{1,200} )?as is\b",
-    "no-liability": r"\bin no event shall .{1,200} be liable\b",
-    "other-grant": r"\blicensed under .{1,100}(?:license|gpl)\b|\blicensed under [al]?gpl\b",
+    "as-is": r"software is provided as is\b|^(?>.*?software is provided by ).+ as is\b",
+    "no-liability": r"^(?>.*?\bin no event shall ).+ be liable\b",
+    "other-grant": r"^(?>.*?\blicensed under ).+(?:license|gpl)\b|\blicensed under [al]?gpl\b",
     "rights-reserved": r"\ball rights reserved\b",
     "copyright": r"^(?:copyright|©) .*\b(?:19|20)\d\d\b",
 }
@@ -129,8 +174,19 @@ RULES = (
     Rule("ISC", "isc-permission as-is? no-liability?"),
     Rule("MPL-2.0", "mpl-subject"),
     Rule("Unlicense", "unlicense-release"),
+    Rule("Zlib", "zlib-permission zlib-origin"),
+    Rule("*", "text:*"),
     *(Rule(name, f"names:{name}") for name in _NAMES),
+    Rule("*", "spdx:*"),
     Rule("LicenseRef-Public-Domain", "public-domain"),
     Rule("LicenseRef-Unrecognized", "other-grant"),
     Rule("LicenseRef-All-Rights-Reserved", "rights-reserved"),
 )
+
+# SPDX identifiers in lower case, deprecated ones included, with their present spelling. Any other
+# identifier is reported as it is written.
+SPELLINGS = {name.lower(): name for name in _NAMES} | {
+    f"{family.lower()}-{version}{plus}": f"{family}-{version}-{reach}"
+    for family, version in _GNU_VERSIONS
+    for plus, reach in (("", "only"), ("+", "or-later"))
+}

@@ -16,20 +16,28 @@ from pyspark.sql import functions as F
 
 from tunemart.functions.columns import any_of
 from tunemart.llm.documents import text_or_empty
-from tunemart.llm.license_rules import LEGAL_STEMS, RULES, SENTENCES, SYNONYMS, Rule
+from tunemart.llm.license_rules import (
+    FURTHER_GRANT,
+    GRANTING,
+    LEGAL_STEMS,
+    RULES,
+    SENTENCES,
+    SPELLINGS,
+    SYNONYMS,
+    Rule,
+)
 
 # The identifier of a run of sentences that are not known.
 OTHER = "other"
 
 # Notices wrap their lines, so a sentence ends only at its punctuation or at a blank line. Neither
 # "v. 2.0" nor "License: MIT" has an end in it.
-_SENTENCE_END = r"[.!?:](?<!\bv\.|licen[cs]e:|identifier:)[\"')]*\s|\n[^\p{L}\p{N}\n]*+\n"
-# A tag such as "License: MIT" is a sentence of its own, though it has no full stop.
-_TAG_LINE = r"licen[cs]e(?:-identifier)?:[^\n]{1,80}+(?![^\n])"
-# Each licence of an SPDX expression, such as "MIT OR Apache-2.0", becomes a tag of its own.
-_OPERAND = (
-    r"((?:license-identifier:|\G(?!\A))[ (]*[\w.+-]+(?: with [\w.-]+)?)\)* (?:or|and) (?!later)"
-)
+_SENTENCE_END = r"(?i)[.!?:](?<!\bv\.|licen[cs]e:|identifier:)[\"')]*\s|\n[^\p{L}\p{N}\n]*+\n"
+# A tag such as "License: MIT" is a sentence of its own up to the end of its line or to a remark.
+_TAG = r"(?i)licen[cs]e(?:-identifier:[^\n]++|:[^\n](?:(?! -+ | \((?!or ))[^\n;])*+)"
+# An SPDX expression, such as "(MIT OR GPL-2.0+ WITH Some-exception)", and each licence in it.
+_OPERAND = r"[ \t(]*+(\w(?:[\w.:-]*\w)?(?:\+| or later)?)(?: with [\w.-]+)?[ \t)]*+"
+_SPDX_LICENSE = rf"(?i)(?:licen[cs]e-identifier:|\G(?!\A)(?:or|and)\b){_OPERAND}"
 
 
 def scan_licenses(
@@ -43,6 +51,7 @@ def scan_licenses(
     ``licenses`` has each licence once, in the order of the rules, and ``sentence_ids`` the known
     sentences in the order of the text. Both are empty for a null or empty text, and for one
     without a notice. Rows are judged each by itself, and notices are found anywhere in a text.
+    Every identifier in an SPDX tag is reported, known or not, and so is each part of a dual licence.
     With ``stems``, a sentence is only looked up if its lower-case text has one of them. By default,
     no sentence that could match is skipped.
     """
@@ -50,19 +59,23 @@ def scan_licenses(
         stems = LEGAL_STEMS if sentences == SENTENCES else [""]
 
     def is_legal(text: Column) -> Column:
-        return any_of(text.contains(stem) for stem in stems)
-
-    lowered = docs.select("doc_id", F.lower(text_or_empty()).alias("text"))
-    tagged = F.regexp_replace("text", _OPERAND, "$1\nlicense: ")
-    split = F.split(F.regexp_replace(tagged, _TAG_LINE, ". $0. "), _SENTENCE_END)
+        return F.exists(F.array(F.lower(text)), lambda low: any_of(map(low.contains, stems)))
+
+    def recognise(sentence: Column) -> Column:
+        clauses = F.transform(F.array(_normalise(F.lower(sentence))), _clauses)[0]
+        known = F.transform(clauses, lambda clause: _identify(clause, sentences))
+        return (
+            F.when(~is_legal(sentence), F.array(F.lit(OTHER)))
+            .when(sentence.rlike(_SPDX_LICENSE), _spdx_ids(sentence))
+            .otherwise(known)
+        )
+
+    split = F.split(F.regexp_replace(text_or_empty(), _TAG, ". $0. "), _SENTENCE_END)
     # Bullets and clause numbers are not sentences.
     worded = F.filter(split, lambda sentence: sentence.rlike(r"\p{L}{2}"))
-    normalised = F.transform(worded, lambda text: F.when(is_legal(text), _normalise(text)))
-    known = F.transform(normalised, lambda sentence: _identify(sentence, sentences))
     nothing = F.array().cast("array<string>")
-    identified = lowered.select(
-        "doc_id", F.when(is_legal(F.col("text")), known).otherwise(nothing).alias("ids")
-    )
+    ids = F.when(is_legal(text_or_empty()), F.flatten(F.transform(worded, recognise)))
+    identified = docs.select("doc_id", ids.otherwise(nothing).alias("ids"))
     sentence_ids = F.array_remove("ids", OTHER)
     licenses = F.when(F.size(sentence_ids) > 0, _apply_rules(F.col("ids"), rules))
     return identified.select(
@@ -78,10 +91,24 @@ def _normalise(sentence: Column) -> Column:
 
 
 def _identify(sentence: Column, sentences: Mapping[str, str]) -> Column:
-    identifier = F.when(sentence.isNull(), OTHER)
-    for name, pattern in sentences.items():
-        identifier = identifier.when(sentence.rlike(pattern), name)
-    return identifier.otherwise(OTHER)
+    matches = (F.when(sentence.rlike(pattern), name) for name, pattern in sentences.items())
+    return F.coalesce(*matches, F.lit(OTHER))
+
+
+def _clauses(sentence: Column) -> Column:
+    """Make a sentence of each licence that a normalised sentence grants."""
+    divided = F.split(F.regexp_replace(sentence, FURTHER_GRANT, "\nlicensed under "), "\n")
+    return F.when(sentence.rlike(GRANTING), divided).otherwise(F.array(sentence))
+
+
+def _spdx_ids(tag: Column) -> Column:
+    spellings = F.create_map([F.lit(item) for pair in SPELLINGS.items() for item in pair])
+
+    def identifier(written: Column) -> Column:
+        name = F.regexp_replace(written, "(?i) or later", "+")
+        return F.concat(F.lit("spdx:"), F.coalesce(F.try_element_at(spellings, F.lower(name)), name))
+
+    return F.transform(F.regexp_extract_all(tag, F.lit(_SPDX_LICENSE), 1), identifier)
 
 
 def _apply_rules(ids: Column, rules: Sequence[Rule]) -> Column:
@@ -92,7 +119,9 @@ def _apply_rules(ids: Column, rules: Sequence[Rule]) -> Column:
 
     def try_rule(so_far: Column, rule: Column) -> Column:
         left, found, pattern = so_far["left"], so_far["found"], rule[1]
-        used = state(F.regexp_replace(left, pattern, F.lit("<>")), F.array_append(found, rule[0]))
+        names = F.when(rule[0] == "*", F.regexp_extract_all(left, pattern, 1))
+        more = F.concat(found, names.otherwise(F.array(rule[0])))
+        used = state(F.regexp_replace(left, pattern, F.lit("<>")), more)
         return F.when(F.rlike(left, pattern), used).otherwise(so_far)
 
     sequence = F.concat(F.lit("<"), F.array_join(ids, "><"), F.lit(">"))
@@ -103,7 +132,8 @@ def _apply_rules(ids: Column, rules: Sequence[Rule]) -> Column:
 
 
 def _sequence_pattern(rule: Rule) -> str:
-    return "".join(
+    steps = (
         f"(?:<{re.escape(name.removesuffix('?'))}>)" + "?" * name.endswith("?")
         for name in rule.sentences.split()
     )
+    return "".join(steps).replace(r"\*", "([^>]+)")
