@@ -1,9 +1,11 @@
 """Small corpora for the tests. Every text here is made up."""
 
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 from random import Random
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 Row = tuple[int | None, str | None]
@@ -60,6 +62,8 @@ def tangled_rows(seed: int, n_words: int) -> list[Row]:
     twice, other = prose(random, n_words), prose(random, n_words)
     rows += [(1000, twice), (1000, twice), (1000, originals[6])]
     rows += [(1001, other), (1001, f"x {other}")]
+    last = prose(random, n_words)
+    rows += [(2**63 - 1, last), (None, last)]
     return [*rows, (None, originals[7]), (None, prose(random, n_words)), (None, None)]
 
 
@@ -77,3 +81,18 @@ def runs(marks: Sequence[bool]) -> list[tuple[int, int]]:
     """The maximal runs of marked places, each from its start up to its end."""
     edges = [at for at, pair in enumerate(zip([False, *marks], [*marks, False])) if sum(pair) == 1]
     return list(zip(edges[::2], edges[1::2]))
+
+
+def write_tables(
+    folder: Path, rows: Iterable = (), labels: Iterable = (), items: Iterable = ()
+) -> str:
+    """Write documents, labels and benchmark items as the tables of a folder."""
+    folder.mkdir(exist_ok=True)
+    tables = {
+        "documents": table(rows, DOCUMENT_TYPES),
+        "labels": table(labels, {"doc_id": pa.int64(), "toxic": pa.int32()}),
+        "benchmark": table(items, {"item_id": pa.int64(), "text": pa.string()}),
+    }
+    for name, made in tables.items():
+        pq.write_table(made, folder / f"{name}.parquet")
+    return str(folder)

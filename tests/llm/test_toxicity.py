@@ -1,14 +1,18 @@
 """The classifier learns words, n-grams and skip-grams, and little else. All insults are made up."""
 
 import math
+from collections import defaultdict
 from random import Random
+from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, run_sql
-from tests.llm.corpora import documents, prose
-from tunemart.llm import queries, toxicity
+from tests.llm.corpora import documents, prose, write_tables
+from tunemart.llm import queries
 from tunemart.llm.toxicity import Features, Training, drop_toxic, fit_toxicity, score_toxicity
 
 LABELS = "doc_id bigint, toxic int"
@@ -50,8 +54,45 @@ def test_odd_rows_are_scored_and_long_texts_to_their_end(spark, model):
     assert_rows(drop_toxic(docs, model), docs.where("doc_id IS DISTINCT FROM 3").collect())
 
 
-def test_shards_are_averaged_and_partitioning_plays_no_part(spark, labels, monkeypatch):
-    monkeypatch.setattr(toxicity, "_SHARD_BYTES", 100_000)
+def plain_ftrl(texts, labels, training):
+    """Algorithm 1 of the paper, with an unpenalised bias that starts at the odds of the labels."""
+    z, n, bias_n = defaultdict(float), defaultdict(float), 0.0
+    bias = math.log((sum(labels) + 0.5) / (len(labels) - sum(labels) + 0.5))
+
+    def weight(i):
+        rate = 1 / ((training.beta + math.sqrt(n[i])) / training.alpha + training.l2)
+        return -rate * (z[i] - math.copysign(training.l1, z[i])) if abs(z[i]) > training.l1 else 0
+
+    for text, label in list(zip(texts, labels)) * training.epochs:
+        x = {i: 0.5 if i % 2 else 1 for i in Features().of(pa.array([text.encode()]))[1].tolist()}
+        w = {i: weight(i) for i in x}
+        error = 1 / (1 + math.exp(-bias - sum(w[i] * x[i] for i in x))) - label
+        for i in x:
+            g = error * x[i]
+            z[i] += g - (math.sqrt(n[i] + g * g) - math.sqrt(n[i])) / training.alpha * w[i]
+            n[i] += g * g
+        bias_n += error**2
+        bias -= training.alpha * error / (training.beta + math.sqrt(bias_n))
+    return {i: weight(i) for i in z if weight(i)}, bias
+
+
+def test_the_model_equals_that_of_a_plain_loop(spark, model):
+    in_turn = documents(spark, examples(0, 900)).orderBy(F.xxhash64("doc_id", "text")).collect()
+    texts, labels = zip(*((row.text, row.doc_id % 2) for row in in_turn))
+    weights, bias = plain_ftrl(texts, labels, Training())
+    assert dict(zip(model.numbers.tolist(), model.weights)) == pytest.approx(weights, abs=1e-3)
+    assert model.bias == pytest.approx(bias, abs=1e-3)
+
+
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    def scores(folder, held_out_label):
+        labels = [(n, held_out_label if crc32(b"%d" % n) % 4 == 2 else n % 2) for n in range(200)]
+        return queries.toxicity(spark, write_tables(tmp_path / folder, examples(0, 200), labels))
+
+    assert_rows(scores("all clean", 0), scores("all toxic", 1).collect())
+
+
+def test_partitioning_plays_no_part(spark, labels):
     rows = list(examples(0, 900))
     one = fit_toxicity(documents(spark, rows, partitions=1), labels)
     other = fit_toxicity(documents(spark, rows[::-1] + rows[:9], partitions=5), labels)
@@ -60,14 +101,13 @@ def test_shards_are_averaged_and_partitioning_plays_no_part(spark, labels, monke
     assert np.mean([(row.score > 0.5) == row.doc_id % 2 for row in scored]) > 0.98
 
 
-def test_a_word_that_is_rare_in_every_shard_is_learned(spark, make, monkeypatch):
+def test_a_word_that_is_rare_in_every_partition_is_learned(spark, make):
     rows = [(n, "grumblewort" if n < 6 else f"w{n}") for n in range(200)]
     docs, labels = documents(spark, rows), make(LABELS, [(n, int(n < 6)) for n in range(200)])
     # Only more than three of its six examples together can outweigh this penalty.
     training = Training(l1=9, epochs=3)
     whole = fit_toxicity(docs, labels, training=training)
-    monkeypatch.setattr(toxicity, "_SHARD_BYTES", 125)
-    sharded = fit_toxicity(docs, labels, training=training)
+    sharded = fit_toxicity(docs.repartition(8), labels, training=training)
     assert len(whole.numbers) == 2 and np.array_equal(sharded.numbers, whole.numbers)
     assert sharded.weights == pytest.approx(whole.weights, rel=0.1)
 

@@ -4,31 +4,40 @@ Features are hashed word n-grams and skip-grams. Every weight has its own learni
 exactly zero until its gradients add up to more than the L1 penalty, so the model is a few hundred
 or thousand weights. See McMahan and others, "Ad click prediction: a view from the trenches" (KDD
 2013).
+
+Features are made and texts are scored by all tasks. The learner itself is the sequential one at
+every size: the bounded sample of examples streams through one task, which alone holds the sums of
+the gradients, and only the weights that are not zero leave it.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.llm.arrays import hash_pairs, hash_windows, owners, run_starts, scramble
-from tunemart.llm.documents import as_bytes, freeing_shuffles, row_slices, store, text_bytes
+from tunemart.llm.documents import (
+    as_bytes,
+    freeing_shuffles,
+    map_slices,
+    row_slices,
+    store,
+    text_bytes,
+    with_columns,
+)
 from tunemart.llm.words import PLAIN_WORDS, Words
+from tunemart.operators.joins import union_all
+from tunemart.sources.scratch import scratch_scope
 
-# Each shard of the examples is held in memory and learned by one task.
-_SHARD_BYTES = 2**25
 _SLICE_BYTES = 2**18
-# The shards' results are added up in pieces of this many values.
-_PIECE_VALUES = 2**16
 
 # Features of several words are many and seldom seen, so each counts less than a single word.
-_PHRASE_VALUE = 0.5
+_VALUES = np.float32([1, 0.5])
 _BIAS = -1
 
 
@@ -101,6 +110,7 @@ class ToxicityModel:
     bias: float
 
 
+@scratch_scope()
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -109,29 +119,27 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the whole texts whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
-    Shards of the examples are learned side by side. Their gradients are merged after every epoch,
-    so the L1 penalty is weighed against all examples of a feature together. Shards and the order
-    within them go by hash, so the model does not depend on how the input is partitioned.
+    Examples take their turns by hash, so the model does not depend on how the input is partitioned.
     Labels with a null id or value are ignored, those of one id are averaged, and a repeated
     document counts once. Without any example, every score is 0.
     """
     sample = F.broadcast(_bounded_sample(labels, training.max_examples))
     labelled = docs.select("doc_id", text_bytes()).join(sample, "doc_id").distinct()
     examples = store(labelled.select("data", "label", F.xxhash64("doc_id", "data").alias("turn")))
-    totals = examples.agg(F.count("*"), F.sum("label"), F.sum(F.length("data") + 1))
-    n_examples, n_toxic, total_bytes = totals.first()
+    n_examples, n_toxic = examples.agg(F.count("*"), F.sum("label")).first()
     if not n_examples:
         return ToxicityModel(features, np.empty(0, np.int32), np.empty(0), -math.inf)
     bias = math.log((n_toxic + 0.5) / (n_examples - n_toxic + 0.5))
-    n_shards = math.ceil(total_bytes / _SHARD_BYTES)
-    shards = examples.repartitionById(n_shards, F.pmod("turn", F.lit(n_shards)).cast("int"))
-    try:
-        sums, squares = _learn(shards.persist(StorageLevel.DISK_ONLY), features, training, bias)
-    finally:
-        shards.unpersist()
-    used = np.flatnonzero(np.abs(sums[:_BIAS]) > training.l1).astype(np.int32)
-    weights = _proximal_weights(training, sums[used], np.sqrt(squares[used]))
-    return ToxicityModel(features, used, weights.astype(float), float(sums[_BIAS]))
+    with freeing_shuffles(docs.sparkSession):
+        schema = "label double, turn bigint, numbers binary"
+        described = map_slices(examples, partial(_describe, features), schema, _SLICE_BYTES)
+        # Every epoch reads the same shuffle again, so the task never has to keep the examples.
+        epoch = described.repartition(1).sortWithinPartitions("turn")
+        stream = union_all([epoch] * training.epochs).coalesce(1)
+        learn = partial(_learn, features, training, bias)
+        learned = stream.mapInArrow(learn, "number bigint, weight double").toArrow()
+    numbers, weights = (column.to_numpy() for column in learned.sort_by("number").columns)
+    return ToxicityModel(features, numbers[1:].astype(np.int32), weights[1:], float(weights[0]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -156,96 +164,39 @@ def _bounded_sample(labels: DataFrame, size: int) -> DataFrame:
     return by_id.where(draw <= share).orderBy(draw, "doc_id").limit(size)
 
 
-def _learn(shards: DataFrame, features: Features, training: Training, bias: float) -> np.ndarray:
-    """Return, per feature, the adjusted sum of its gradients and the sum of their squares.
-
-    One more place, the last, has the bias itself and the sum of its squared gradients.
-    """
-    state = np.zeros((2, 2**features.bits + 1), np.float32)
-    state[0, _BIAS] = bias
-    holders = np.maximum(_sum_over_shards(shards, partial(_features_held, features)), 1)
-    # A single shard has nothing to merge between epochs.
-    stints = [training.epochs] if holders[_BIAS] == 1 else [1] * training.epochs
-    for epochs in stints:
-        shared = shards.sparkSession.sparkContext.broadcast((state, holders))
-        learn = partial(_learn_shard, features, replace(training, epochs=epochs), shared)
-        try:
-            state = state + _sum_over_shards(shards, learn).reshape(state.shape) / holders
-        finally:
-            shared.destroy()
-    return state
-
-
-def _sum_over_shards(shards: DataFrame, compute: Callable[[pa.Table], np.ndarray]) -> np.ndarray:
-    """Add up, in Spark, the 32-bit floats that ``compute`` makes of each partition's examples."""
-
-    def compute_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if held := list(batches):
-            examples = pa.Table.from_batches(held).sort_by("turn")
-            held.clear()
-            values, turn = compute(examples).ravel(), examples["turn"][0].as_py()
-            for start in range(0, len(values), _PIECE_VALUES):
-                piece = values[start : start + _PIECE_VALUES].tobytes()
-                yield pa.record_batch({"start": [start], "piece": [piece], "turn": [turn]})
-
-    def add(pieces: pa.Table) -> pa.Table:
-        # A fixed order makes the rounding the same in every run.
-        ordered = pieces.sort_by("turn")["piece"]
-        total = sum(np.frombuffer(piece.as_py(), np.float32) for piece in ordered)
-        return pa.table({"start": pieces["start"][:1], "piece": [total.tobytes()]})
-
-    with freeing_shuffles(shards.sparkSession):
-        pieces = shards.mapInArrow(compute_task, "start bigint, piece binary, turn bigint")
-        totals = pieces.groupBy("start").applyInArrow(add, "start bigint, piece binary").toArrow()
-    return np.frombuffer(b"".join(totals.sort_by("start")["piece"].to_pylist()), np.float32)
-
-
-def _features_held(features: Features, examples: pa.Table) -> np.ndarray:
-    held = np.zeros(2**features.bits + 1, np.float32)
-    held[_BIAS] = 1
-    for some in row_slices(examples["data"], _SLICE_BYTES):
-        held[features.of(examples["data"][some])[1]] = 1
-    return held
-
-
-def _learn_shard(
-    features: Features, training: Training, shared: Broadcast, examples: pa.Table
-) -> np.ndarray:
-    """Return how a shard's examples change the shared state.
-
-    A gradient counts once for every shard that holds its feature, and the changes are later
-    averaged over those shards. So it counts once in the merged state, but each shard anticipates
-    the steps of the others; else all would correct the same error, and overshoot together.
-    """
-    rows = []
-    for some in row_slices(examples["data"], _SLICE_BYTES):
-        texts, numbers = features.of(examples["data"][some])
-        rows += np.split(numbers, np.searchsorted(texts, np.arange(1, some.stop - some.start)))
-    labels = examples["label"].to_pylist()
-    start, holders = shared.value
-    sums, squares = state = start.copy()
-    weights_from = partial(_proximal_weights, training)
-    bias, bias_squares = state[:, _BIAS].tolist()
-    for _ in range(training.epochs):
-        for row, label in zip(rows, labels):
-            numbers, values = row.astype(np.intp), _values(row)
-            old_sums, old_squares = sums[numbers], squares[numbers]
-            old_norms = np.sqrt(old_squares)
-            weights = weights_from(old_sums, old_norms)
+def _describe(features: Features, examples: pa.RecordBatch) -> pa.RecordBatch:
+    """Replace each text by the numbers of its features."""
+    rows, numbers = features.of(examples["data"])
+    each = np.split(numbers, np.searchsorted(rows, np.arange(1, len(examples))))
+    packed = pa.array([own.tobytes() for own in each], pa.binary())
+    return with_columns(examples.drop_columns("data"), numbers=packed)
+
+
+def _learn(
+    features: Features, training: Training, bias: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Take one step for each example; list the bias and the weights that are not zero."""
+    sums, norms = np.zeros((2, 2**features.bits), np.float32)
+    bias_squares = 0.0
+    for batch in batches:
+        for label, packed in zip(batch["label"].to_pylist(), batch["numbers"]):
+            numbers = np.frombuffer(packed.as_py(), np.int32).astype(np.intp)
+            values, old_sums, old_norms = _values(numbers), sums[numbers], norms[numbers]
+            weights = _proximal_weights(training, old_sums, old_norms)
             error = float(_logistic(bias + weights @ values)) - label
             gradients = error * values
-            counted = holders[numbers] * gradients
-            squares[numbers] = new_squares = old_squares + counted * gradients
-            pull = (np.sqrt(new_squares) - old_norms) / training.alpha * weights
-            sums[numbers] = old_sums + counted - pull
+            norms[numbers] = new_norms = np.sqrt(old_norms**2 + gradients**2)
+            pull = (new_norms - old_norms) / training.alpha * weights
+            sums[numbers] = old_sums + gradients - pull
             bias_squares += error**2
             bias -= training.alpha * error / (training.beta + math.sqrt(bias_squares))
-    state[:, _BIAS] = bias, bias_squares
-    return state - start
+    used = np.flatnonzero(np.abs(sums) > training.l1)
+    weights = _proximal_weights(training, sums[used], norms[used]).astype(float)
+    yield pa.record_batch({"number": np.append(_BIAS, used), "weight": np.append(bias, weights)})
 
 
 def _proximal_weights(training: Training, sums: np.ndarray, norms: np.ndarray) -> np.ndarray:
-    beyond_penalty = np.clip(sums, -training.l1, training.l1) - sums
+    beyond_penalty = np.minimum(np.maximum(sums, -training.l1), training.l1) - sums
     return beyond_penalty / ((training.beta + norms) / training.alpha + training.l2)
 
 
@@ -272,7 +223,7 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
 
 
 def _values(numbers: np.ndarray) -> np.ndarray:
-    return np.where(numbers & 1, np.float32(_PHRASE_VALUE), np.float32(1))
+    return _VALUES[numbers & 1]
 
 
 def _logistic(margin: np.ndarray) -> np.ndarray:
