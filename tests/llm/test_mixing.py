@@ -5,10 +5,11 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.llm.corpora import documents
-from tunemart.llm import queries
+from tunemart.llm import mixing, queries
 from tunemart.llm.mixing import Mix, cyclic_weights, mix_documents, plan_mix
 
 WEIGHTS = "source string, weight double"
@@ -70,3 +71,45 @@ def test_the_query_ends_within_half_a_document_of_each_target(spark, data_dir):
         assert rows[0].source_size == sum(row.size for row in rows)
         error = abs(sum(row.taken for row in rows) - rows[0].target)
         assert error <= (max(row.size for row in rows) + 1) / 2
+
+
+def by_pareto_sort(units, target):
+    """One source's copies by document, from a plain sort of its ids, sizes and draws."""
+    whole, remainder = divmod(target, sum(size for _, size, _ in units))
+    copies, open_units = {doc_id: int(whole) for doc_id, *_ in units}, units
+    while True:
+        scale = remainder / sum(size**2 for _, size, _ in open_units)
+        if not (certain := [unit for unit in open_units if scale * unit[1] >= 1]):
+            break
+        open_units = [unit for unit in open_units if unit not in certain]
+        remainder -= sum(size for _, size, _ in certain)
+        copies |= {doc_id: int(whole) + 1 for doc_id, *_ in certain}
+
+    def rank(unit):
+        _, size, draw = unit
+        return draw / (1 - draw) / (scale * size / (1 - scale * size))
+
+    for doc_id, size, _ in sorted(open_units, key=rank):
+        if size / 2 > round(remainder):
+            break
+        copies[doc_id], remainder = copies[doc_id] + 1, remainder - size
+    return copies
+
+
+def test_the_sample_is_the_head_of_a_plain_pareto_sort(spark, make):
+    random = Random(3)
+    sizes = [1 + int(random.paretovariate(1.2) * 5) for _ in range(600)]
+    docs = documents(spark, [(n, "w " * size, "ab"[n % 2]) for n, size in enumerate(sizes)])
+    mix, weights = Mix(budget=1.3, max_copies=9), {"a": 3, "b": 1}
+    measured, expected = docs.select("doc_id", *mixing._measures(mix)).collect(), {}
+    for source, weight in weights.items():
+        units = [(row.doc_id, row.size, row.draw) for row in measured if row.source == source]
+        expected |= by_pareto_sort(units, 1.3 * sum(sizes) * weight / 4)
+    plan = plan_mix(docs, make(WEIGHTS, weights.items()), mix)
+    assert_rows(plan.select("doc_id", "copies"), expected.items())
+
+
+def test_a_column_called_copy_is_handed_on(spark, make):
+    docs = documents(spark, [(1, "w", "s")]).withColumn("Copy", F.lit("own"))
+    mixed = mix_documents(docs, make(WEIGHTS, [("s", 1)]), Mix(budget=2))
+    assert_rows(mixed.select("Copy", "copy_"), [("own", 1), ("own", 2)])

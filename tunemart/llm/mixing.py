@@ -60,12 +60,16 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
 def mix_documents(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """Return the mix that :func:`plan_mix` plans: each row as often as it is taken.
 
-    Its copies are numbered from 1 in ``copy``, which replaces any column of that name.
+    Its copies are numbered from 1 in a new last column, ``copy``. If the input has a column of that
+    name, it stays, and the new one gets underscores at its end until its name is free.
     """
+    name = "copy"
+    while name in map(str.lower, docs.columns):
+        name += "_"
     plans = _source_plans(store(docs.select(*_measures(mix))), weights, mix)
     rows = lookup(docs.select(packed(docs), *_measures(mix)), plans, "source", match_nulls=True)
     taken = rows.select("row", F.posexplode(F.array_repeat(F.lit(0), _copies().cast("int"))))
-    return taken.withColumn("row", F.col("row").withField("copy", F.col("pos") + 1)).select("row.*")
+    return taken.withColumn("row", F.col("row").withField(name, F.col("pos") + 1)).select("row.*")
 
 
 def _measures(mix: Mix) -> list[Column]:
