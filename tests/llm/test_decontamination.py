@@ -4,11 +4,13 @@ import re
 from hashlib import sha256
 from random import Random
 
+import pyarrow as pa
 import pytest
+from pyspark import Broadcast
 
 from tests.compare import assert_rows, run_sql
 from tests.llm.corpora import documents, prose, tangled_rows, utf8
-from tunemart.llm import queries
+from tunemart.llm import decontamination, queries
 from tunemart.llm.decontamination import (
     drop_contaminated,
     find_benchmark_matches,
@@ -64,6 +66,22 @@ def test_matches_are_maximal_and_located(spark, make):
     assert_rows(longest_matches(found), longest)
 
 
+def test_a_shard_is_searched_only_for_what_it_might_hold():
+    texts = [prose(Random(seed), 30).encode() for seed in range(2000)]
+    block = decontamination._encode(pa.table({"item_id": range(2000), "data": texts}), min_words=10)
+    assert len(block.suffixes) == 2000 * 21
+    assert 21 <= len(decontamination._possible_in(block.symbols[:32], block).suffixes) < 30
+
+
+def test_each_block_is_released_before_the_next(spark, make, monkeypatch):
+    events, encode, destroy = [], decontamination._encode, Broadcast.destroy
+    monkeypatch.setattr(decontamination, "_encode", lambda *x: events.append("made") or encode(*x))
+    monkeypatch.setattr(Broadcast, "destroy", lambda own: events.append("released") or destroy(own))
+    benchmark = make("item_id int, text string", [(0, "a b c"), (1, "d e f")])
+    assert drop_contaminated(documents(spark, [(1, "d e f")]), benchmark, block_bytes=5).isEmpty()
+    assert events == ["made", "released"] * 2
+
+
 def test_only_contaminated_rows_go(spark, make):
     rows = [(1, "a b"), (1, "clean"), (None, "a b c"), (None, None), (2, "b a"), (2, "b a")]
     docs = documents(spark, rows)

@@ -1,5 +1,6 @@
 """The prefix join gives the links and components that comparing all pairs gives."""
 
+from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, run_sql
 from tests.llm.corpora import documents, edited, id_order, prose, tangled_rows, utf8
 from tunemart.llm import prefix_join, queries
+from tunemart.llm.documents import store
 from tunemart.llm.near_copies import drop_near_copies, group_near_copies, join_near_copies
+from tunemart.llm.words import Words, hash_words
 
 
 def shingle_sets(rows, width):
@@ -122,3 +125,33 @@ def test_no_documents(spark):
 def test_the_query_finds_every_link(spark, data_dir):
     rows = run_sql("SELECT doc_id, text FROM documents", data_dir)
     assert_rows(queries.jaccard_join(spark, data_dir), by_all_pairs(rows, 4, 85))
+
+
+def test_texts_built_from_shared_blocks_list_few_pairs_and_lose_no_link(spark, make):
+    random = Random(2)
+    blocks = [prose(random, 30) for _ in range(24)]
+    rows = [(n, " ".join(random.sample(blocks, 6))) for n in range(2000)]
+    rows += [(2000 + n, edited(random, rows[n][1], 2)) for n in range(40)]
+    sets = shingle_sets(rows, 4)
+    listed = [(node, len(own), list(map(hash, own))) for node, own in enumerate(sets)]
+    table = make("node bigint, size int, tokens array<bigint>", listed)
+    pairs = prefix_join.candidate_pairs(store(prefix_join.adaptive_prefixes(table, 85, 8)), 85)
+    candidates = [frozenset(pair) for pair in pairs.select("node", "other_node").collect()]
+    links = {(i, j) for i, j in combinations(range(len(sets)), 2) if is_link(sets[i], sets[j], 85)}
+    assert len(links) > 30 and set(map(frozenset, links)) <= set(candidates)
+    # One shared token would make about 500,000 of these pairs candidates.
+    assert len(candidates) < 50_000
+
+
+def test_a_crowd_that_cannot_be_divided_is_tiled(make, monkeypatch):
+    monkeypatch.setattr(prefix_join, "_TILE", 10)
+    listed = [(node, 21, [*range(20), 100 + node]) for node in range(60)]
+    table = make("node bigint, size int, tokens array<bigint>", listed)
+    pairs = prefix_join.candidate_pairs(store(prefix_join.adaptive_prefixes(table, 85, 8)), 85).collect()
+    assert len({frozenset((row.node, row.other_node)) for row in pairs}) == 60 * 59 // 2
+    assert max(Counter((row.tile, row.other_tile) for row in pairs).values()) < len(pairs) / 5
+
+
+def test_words_that_fool_a_quick_hash_link_nothing():
+    words = [b"abcdefghijklmnop", b"lpmyjuyxkSltxJ6Y"]
+    assert len(set(Words.of(words).hashes())) == 1 and len(set(hash_words(words)[0])) == 2

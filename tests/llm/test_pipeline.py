@@ -2,27 +2,16 @@
 
 from random import Random
 
-import pyarrow as pa
-import pyarrow.parquet as pq
+import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.compare import assert_rows
-from tests.llm.corpora import DOCUMENT_TYPES, documents, edited, prose, table
+from tests.llm.corpora import DOCUMENT_TYPES, documents, edited, prose, write_tables
 from tunemart.llm.documents import store
 
 
-def write_tables(folder, rows=(), labels=(), items=()):
-    tables = {
-        "documents": table(rows, DOCUMENT_TYPES),
-        "labels": table(labels, {"doc_id": pa.int64(), "toxic": pa.int32()}),
-        "benchmark": table(items, {"item_id": pa.int64(), "text": pa.string()}),
-    }
-    for name, made in tables.items():
-        pq.write_table(made, folder / f"{name}.parquet")
-    return str(folder)
-
-
 def losing_first_attempts(docs):
     """The same rows, from tasks that all fail once, as if their executor were lost."""
 
@@ -64,3 +53,13 @@ def test_every_stage_removes_its_own_cases_though_tasks_fail(spark, tmp_path):
 def test_empty_tables_give_an_empty_mix(spark, tmp_path):
     mixed = corpus_pipeline.run(spark, write_tables(tmp_path))
     assert mixed.isEmpty() and mixed.columns == [*DOCUMENT_TYPES, "copy"]
+
+
+@pytest.mark.parametrize("name", ["exact_dedup", "jaccard_join"])
+def test_of_rows_that_differ_only_in_another_column_the_same_one_stays(spark, name):
+    rows = [(1, "one two three", source) for source in ("a", "b", None, "b")] + [(2, "other", "a")]
+    stage = dict(corpus_pipeline.STAGES)[name]
+    tied = documents(spark, rows[:-1])
+    first = tied.orderBy(F.xxhash64(F.to_json(F.struct(tied.columns)))).first()
+    expected = [first, *documents(spark, rows[-1:]).collect()]
+    assert_rows(stage(spark, documents(spark, rows[::-1]), ""), expected)

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.corpora import documents, id_order, prose, runs, tangled_rows, utf8
-from tunemart.llm import queries
+from tunemart.llm import queries, repeated_words
 from tunemart.llm.arrays import hash_all
 from tunemart.llm.recompression import interior_anchors, new_symbols
 from tunemart.llm.repeated_words import remove_repeated_words
@@ -56,6 +56,23 @@ def test_the_length_is_exact_far_into_a_long_text(spark):
     assert_rows(found, [(1, []), (2, []), (3, [(199_950, 200_000)])])
 
 
+def test_words_that_fool_a_quick_hash_are_told_apart(spark):
+    rows = [(1, "a abcdefghijklmnop b"), (2, "a lpmyjuyxkSltxJ6Y b")]
+    assert_rows(remove_repeated_words(documents(spark, rows), 3), by_listing(rows, 3))
+
+
+def test_a_collision_is_noticed_and_removes_nothing(spark, monkeypatch):
+    hash_words = repeated_words.hash_words
+
+    def colliding_at_first(texts, seed):
+        return hash_words([text if seed else text.replace(b"cat", b"dog") for text in texts], seed)
+
+    monkeypatch.setattr(repeated_words, "hash_words", colliding_at_first)
+    before, after = prose(Random(0), 300), prose(Random(1), 4)
+    rows = [(1, f"so {before} dog {after}"), (2, f"{before} cat {after}")]
+    assert_rows(remove_repeated_words(documents(spark, rows), 5), by_listing(rows, 5))
+
+
 def test_no_documents_or_no_words(spark):
     assert remove_repeated_words(documents(spark, [])).isEmpty()
     assert_rows(remove_repeated_words(documents(spark, [(1, None)])), [(1, 0, [], "")])

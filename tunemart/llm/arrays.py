@@ -1,6 +1,7 @@
 """NumPy building blocks for the many texts of one batch, laid end to end in one array."""
 
 from collections.abc import Callable, Iterable
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +11,9 @@ from xxhash import xxh3_64_intdigest
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def hash_all(strings: Iterable[bytes]) -> np.ndarray:
+def hash_all(strings: Iterable[bytes], seed: int = 0) -> np.ndarray:
     """Hash each string to 64 bits, the same on every machine."""
-    return np.fromiter(map(xxh3_64_intdigest, strings), np.uint64)
+    return np.fromiter(map(xxh3_64_intdigest, strings, repeat(seed)), np.uint64)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

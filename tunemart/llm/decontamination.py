@@ -3,6 +3,9 @@
 Each task cuts its documents into shards, builds a shard's suffix array over words, and
 binary-searches it for the suffixes of every benchmark item. Occurrences that continue one another
 are joined into longest verbatim matches. The documents never move.
+
+A suffix is passed over in a shard that lacks its first four words, so a shard's cost hardly grows
+with the benchmark.
 """
 
 import math
@@ -17,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.llm.arrays import as_lists, offsets_of, ranges, run_starts
+from tunemart.llm.arrays import as_lists, hash_windows, offsets_of, ranges, run_starts
 from tunemart.llm.documents import (
     KEY,
     as_bytes,
@@ -26,7 +29,6 @@ from tunemart.llm.documents import (
     map_slices,
     original_id,
     packed,
-    sortable_id,
     store,
     text_bytes,
     with_columns,
@@ -35,11 +37,12 @@ from tunemart.llm.suffix_arrays import END, search, suffix_array
 from tunemart.llm.words import PLAIN_WORDS, Words
 from tunemart.operators.joins import drop_matching, lookup, union_all
 
-# The benchmark is broadcast in blocks of about this size, and each takes a pass over the documents.
+# The benchmark is broadcast one block of about this size at a time, for one pass over the documents.
 BLOCK_BYTES = 2**24
 
 _SHARD_BYTES = 2**21
 _OCCURRENCES_AT_ONCE = 2**20
+_OPENING_WORDS = 4
 
 # Stands between benchmark items, and equals no symbol of a shard.
 _BETWEEN_ITEMS = -1
@@ -60,7 +63,7 @@ def find_benchmark_matches(
     """
     found = _search_all(docs, benchmark, min_words, block_bytes)
     found = found.select(
-        original_id("id").alias("doc_id"), "n_words", F.sort_array("matches").alias("matches")
+        original_id().alias("doc_id"), "n_words", F.sort_array("matches").alias("matches")
     )
     return found.withColumn("n_hit", _covered_words(F.col("matches")))
 
@@ -68,7 +71,7 @@ def find_benchmark_matches(
 def longest_matches(found: DataFrame) -> DataFrame:
     """Reduce :func:`find_benchmark_matches` to each item's longest match and its earliest place."""
     matches = found.select("doc_id", F.inline("matches"))
-    rank = F.struct(-F.col("length"), sortable_id(), "start", "item_start")
+    rank = F.struct(-F.col("length"), F.isnull("doc_id"), "doc_id", "start", "item_start")
     best = F.min_by(F.struct("length", "item_start", "doc_id", "start"), rank)
     return matches.groupBy("item_id").agg(best.alias("best")).select("item_id", "best.*")
 
@@ -84,7 +87,10 @@ def drop_contaminated(
 
 
 class _Block(NamedTuple):
-    """Benchmark items as one array of symbols, and the suffixes that could start a match."""
+    """Benchmark items as one array of symbols, and the suffixes that could start a match.
+
+    The suffixes are in the order of ``openings``, the hashes of their first words.
+    """
 
     vocabulary: pa.Array
     symbols: np.ndarray
@@ -92,6 +98,8 @@ class _Block(NamedTuple):
     item_starts: np.ndarray
     suffixes: np.ndarray
     needed_lengths: np.ndarray
+    openings: np.ndarray
+    opening_sizes: list[int]
 
 
 def _search_all(
@@ -101,10 +109,15 @@ def _search_all(
     item_type = benchmark.schema["item_id"].dataType.simpleString()
     match_type = f"struct<start: bigint, length: bigint, item_id: {item_type}, item_start: bigint>"
     schema = f"id bigint, variant bigint, n_words bigint, matches array<{match_type}>"
-    found, *further = (
-        map_slices(keyed_bytes(docs), partial(_search_shard, block), schema, _SHARD_BYTES)
-        for block in _broadcast_blocks(benchmark, min_words, block_bytes)
-    )
+
+    def search_block(block: Broadcast) -> DataFrame:
+        try:
+            search_shard = partial(_search_shard, block)
+            return store(map_slices(keyed_bytes(docs), search_shard, schema, _SHARD_BYTES))
+        finally:
+            block.destroy()
+
+    found, *further = map(search_block, _broadcast_blocks(benchmark, min_words, block_bytes))
     if not further:
         return found
     more = union_all(further).select(*KEY, F.explode("matches").alias("match"))
@@ -137,8 +150,27 @@ def _encode(items: pa.Table, min_words: int) -> _Block:
     needed = np.minimum(lengths, min_words)
     n_suffixes = np.where(lengths > 0, lengths - needed + 1, 0)
     ids = items["item_id"].combine_chunks()
-    suffixes = ranges(starts, n_suffixes)
-    return _Block(coded.dictionary, symbols, ids, starts, suffixes, needed.repeat(n_suffixes))
+    suffixes, needed = ranges(starts, n_suffixes), needed.repeat(n_suffixes)
+    sizes, openings = np.minimum(needed, _OPENING_WORDS), np.zeros(len(suffixes), np.uint32)
+    for size in (distinct_sizes := np.unique(sizes).tolist()):
+        openings[sizes == size] = _openings(symbols, size)[suffixes[sizes == size]]
+    order = np.argsort(openings)
+    ordered = suffixes[order].astype(np.int32), needed[order].astype(np.int32), openings[order]
+    return _Block(coded.dictionary, symbols, ids, starts, *ordered, distinct_sizes)
+
+
+def _openings(symbols: np.ndarray, size: int) -> np.ndarray:
+    return hash_windows(symbols.astype(np.uint64), size).astype(np.uint32)
+
+
+def _possible_in(symbols: np.ndarray, block: _Block) -> _Block:
+    """Keep the suffixes whose opening occurs in a shard, and a few whose hash only seems to."""
+    held = [_openings(symbols, size) for size in block.opening_sizes]
+    held = np.sort(np.concatenate([np.empty(0, np.uint32), *held]))
+    held = held[run_starts(held)]
+    low, high = (np.searchsorted(block.openings, held, side) for side in ("left", "right"))
+    kept = ranges(low, high - low)
+    return block._replace(suffixes=block.suffixes[kept], needed_lengths=block.needed_lengths[kept])
 
 
 def _search_shard(shared_block: Broadcast, shard: pa.RecordBatch) -> pa.RecordBatch:
@@ -150,7 +182,7 @@ def _search_shard(shared_block: Broadcast, shard: pa.RecordBatch) -> pa.RecordBa
     symbols = np.insert(coded, np.cumsum(words.counts), END)
     doc_starts = offsets_of(words.counts + 1)
 
-    places, item_places, match_lengths = _maximal_matches(symbols, block)
+    places, item_places, match_lengths = _maximal_matches(symbols, _possible_in(symbols, block))
     rows = np.searchsorted(doc_starts, places, "right") - 1
     items = np.searchsorted(block.item_starts, item_places, "right") - 1
     fields = {

@@ -7,17 +7,19 @@ from typing import Literal
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.llm.arrays import run_starts
-from tunemart.operators.joins import lookup
+from tunemart.operators.joins import drop_matching, keep_matching, lookup
+from tunemart.operators.rows import top_rows
 from tunemart.sources.scratch import materialize
 
 # Findings are joined back to documents by these columns. Rows that share an id but not a text
-# differ in the second, a hash of the text, so each gets its own findings.
+# differ in the second, a hash of the text, so each gets its own findings. A null id is the largest
+# number, and is told from that id, and sorted after it, by a hash that is not negative.
 KEY = ["id", "variant"]
-NULL_ID = 2**63 - 1
+_LARGEST_ID = 2**63 - 1
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 
@@ -37,19 +39,17 @@ def text_bytes() -> Column:
     return text_or_empty().cast("binary").alias("data")
 
 
-def sortable_id() -> Column:
-    """The ``doc_id`` column, with null as the largest id."""
-    return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NULL_ID))
+def key_columns(text: Column | None = None) -> list[Column]:
+    """The columns of ``KEY``, computed from ``doc_id`` and the text, or another form of it."""
+    bits = F.shiftrightunsigned(F.xxhash64(text_or_empty() if text is None else text), 1)
+    variant = F.when(F.isnull("doc_id"), bits).otherwise(F.bitwise_not(bits))
+    sortable_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LARGEST_ID))
+    return [sortable_id.alias("id"), variant.alias("variant")]
 
 
-def original_id(column: Column | str) -> Column:
-    """Undo :func:`sortable_id`."""
-    return F.nullif(column, F.lit(NULL_ID))
-
-
-def key_columns() -> list[Column]:
-    """The columns of ``KEY``, computed from ``doc_id`` and ``text``."""
-    return [sortable_id().alias("id"), F.xxhash64(text_or_empty()).alias("variant")]
+def original_id(prefix: str = "") -> Column:
+    """The ``doc_id`` behind the columns of ``KEY``, whose names may have a prefix."""
+    return F.when(F.col(f"{prefix}variant") < 0, F.col(f"{prefix}id"))
 
 
 def keyed_bytes(docs: DataFrame) -> DataFrame:
@@ -73,12 +73,19 @@ def packed(docs: DataFrame) -> Column:
     return F.struct(docs["*"]).alias("row")
 
 
-def one_row_each(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Unpack one ``row`` for each of the distinct ``keys``; among several, their hash decides."""
-    # Spark applies this limit before the shuffle as well, so a much repeated row is no hot key.
-    place = F.row_number().over(Window.partitionBy(keys.columns).orderBy(F.hash(F.to_json("row"))))
-    firsts = rows.withColumn("place", place).where("place = 1")
-    return firsts.join(keys, keys.columns, "left_semi").select("row.*")
+def one_row_each(rows: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Unpack one ``row`` for each ``KEY`` that ``stays``; ``decisions`` has a row for each row.
+
+    Only the keys that go or repeat are joined to the rows. Among rows of one key, their hash decides.
+    """
+    counted = decisions.groupBy(*KEY, "stays").count()
+    exceptions = store(counted.where("NOT stays OR count > 1"))
+    kept, tied = drop_matching(rows, exceptions, KEY), exceptions.where("stays")
+    if not tied.isEmpty():
+        # Spark applies this limit before the shuffle as well, so a much repeated row is no hot key.
+        firsts = top_rows(keep_matching(rows, tied, KEY), [F.xxhash64(F.to_json("row"))], 1, KEY)
+        kept = kept.union(firsts.drop("position"))
+    return kept.select("row.*")
 
 
 def store(df: DataFrame, location: str = "") -> DataFrame:

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.llm.documents import (
+    KEY,
     WHITE_SPACE,
+    key_columns,
     one_row_each,
-    original_id,
     packed,
-    sortable_id,
     store,
     text_or_empty,
 )
@@ -47,7 +47,8 @@ def find_exact_copies(
     texts form one group. A repeated row counts in its group's size each time, and every row with
     the kept id is marked ``kept``; :func:`drop_exact_copies` leaves just one of them.
     """
-    texts = docs.select(sortable_id().alias("id"), normalize(text_or_empty()).alias("content"))
+    content = normalize(text_or_empty()).alias("content")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), content)
     texts = texts.withColumn("digest", digest(F.col("content")))
     groups = store(_combine(texts, salts).drop("content"))
 
@@ -61,10 +62,10 @@ def find_exact_copies(
         resolved = lookup(unclear, _combine(unclear, salts), ["digest", "content"])
         members = lookup(clear, groups, "digest").unionByName(resolved.drop("content"))
     return members.select(
-        original_id("id").alias("doc_id"),
-        original_id("winner").alias("keep_id"),
+        F.col("id").alias("doc_id"),
+        F.col("winner").alias("keep_id"),
         "group_size",
-        (F.col("id") == F.col("winner")).alias("kept"),
+        F.equal_null("id", "winner").alias("kept"),
         "digest",
     )
 
@@ -80,11 +81,13 @@ def drop_exact_copies(
     Among rows that tie on the id, a hash of all their columns decides.
     """
     content = normalize(text_or_empty()).alias("content")
-    rows = docs.select(sortable_id().alias("id"), content, packed(docs))
-    rows = rows.withColumn("digest", digest(F.col("content")))
-    variant = F.xxhash64("content").alias("variant")
-    winners = store(_combine(rows, salts).select(F.col("winner").alias("id"), variant))
-    return one_row_each(rows.select("id", variant, "row"), winners)
+    rows = docs.select("doc_id", content, packed(docs))
+    texts = rows.withColumns({"id": F.col("doc_id"), "digest": digest(F.col("content"))})
+    key = key_columns(F.col("content"))
+    winners = store(_combine(texts, salts).withColumnRenamed("winner", "doc_id").select(*key))
+    keyed = rows.select(*key, "row")
+    decisions = lookup(keyed.select(*KEY), winners.withColumn("stays", F.lit(True)), KEY)
+    return one_row_each(keyed, decisions.fillna(False))
 
 
 def _combine(texts: DataFrame, salts: int) -> DataFrame:

@@ -57,9 +57,9 @@ def group_near_copies(
     is no link. ``max_matches`` bounds how far prefixes are lengthened, and changes no result.
     """
     return _grouped(docs, shingle_words, percent, max_matches).select(
-        original_id("id").alias("doc_id"),
+        original_id().alias("doc_id"),
         F.col("size").cast("bigint").alias("n_shingles"),
-        original_id("first.id").alias("component_id"),
+        original_id("first.").alias("component_id"),
     )
 
 
@@ -71,8 +71,8 @@ def drop_near_copies(
     It keeps all its columns. Among rows that tie on the id, a hash decides.
     """
     grouped = _grouped(docs, shingle_words, percent, max_matches)
-    firsts = store(grouped.select("first.*").distinct())
-    return one_row_each(docs.select(*key_columns(), packed(docs)), firsts)
+    decisions = grouped.withColumn("stays", F.struct(*KEY) == F.col("first"))
+    return one_row_each(docs.select(*key_columns(), packed(docs)), decisions)
 
 
 def join_near_copies(
@@ -91,20 +91,20 @@ def join_near_copies(
     members, sets = _distinct_sets(docs, shingle_words, percent, max_matches)
     linkable = members.where(F.isnotnull("digest"))
     classes = lookup(sets, linkable.groupBy("digest").count(), "digest")
-    classes = store(classes.select("digest", "node", "first.id", "count"))
+    classes = store(classes.select("digest", "node", "first", "count"))
     ends = classes.drop("digest")
     links = lookup(similar_pairs(sets, percent, max_matches), ends, "node")
-    links = store(lookup(links, ends.toDF("other_node", "other_id", "other_count"), "other_node"))
+    links = store(lookup(links, ends.toDF("other_node", "other_first", "other_count"), "other_node"))
 
     both_ways = links.select("node", "other_count").union(links.select("other_node", "count"))
     partners = both_ways.groupBy("node").agg(F.sum("other_count").alias("partners"))
     n_links = F.expr("count - 1 + coalesce(partners, 0) AS n_links")
-    own_id = original_id("id")
-    counted = lookup(classes, partners, "node").select("digest", own_id.alias("class_id"), n_links)
+    own_id, class_id = original_id(), original_id("first.").alias("class_id")
+    counted = lookup(classes, partners, "node").select("digest", class_id, n_links)
     linked = lookup(linkable, counted, "digest").select(own_id, "class_id", "n_links")
     settled = members.where(F.isnull("digest")).select(own_id, own_id, F.lit(0))
-    ids = F.least("id", "other_id"), F.greatest("id", "other_id")
-    pairs = links.select(*map(original_id, ids), "similarity")
+    sides = {"low": F.least("first", "other_first"), "high": F.greatest("first", "other_first")}
+    pairs = links.withColumns(sides).select(original_id("low."), original_id("high."), "similarity")
     return NearCopyJoin(
         linked.union(settled).toDF("doc_id", "class_id", "n_links"),
         pairs.toDF("class_id", "other_class_id", "similarity"),
@@ -136,7 +136,7 @@ def _grouped(docs: DataFrame, width: int, percent: int, max_matches: int) -> Dat
     components = similar_components(sets, percent, max_matches)
 
     placed = lookup(sets.select("node", "digest", "first"), components, "node")
-    placed = placed.withColumn("component", F.coalesce("component", "node"))
+    placed = store(placed.withColumn("component", F.coalesce("component", "node")))
     firsts = placed.groupBy("component").agg(F.min("first").alias("first"))
     by_digest = lookup(placed.drop("first"), firsts, "component").select("digest", "first")
     settled = members.where(F.isnull("digest")).withColumn("first", F.struct(*KEY))

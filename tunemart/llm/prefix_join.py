@@ -9,6 +9,10 @@ filtering? An adaptive framework for similarity join and search" (SIGMOD 2012).
 Where only the components are wanted, the pairs within a group are never listed. Every set is first
 tried against one leader for each of its prefix tokens, which connects most of a group.
 After that, only candidates from different components remain, and all of those are tried.
+
+Tokens that exactly the same sets hold, as those of a shared passage do, lie side by side in the order
+and are matched as one run. Sets that crowd under a token are joined on their next runs as well, for
+as long as that halves their pairs, and what crowds remain are tiled over tasks.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,13 +20,16 @@ from pyspark.sql import functions as F
 
 from tunemart.llm.documents import store
 from tunemart.operators.components import connected_components
-from tunemart.operators.joins import lookup
+from tunemart.operators.joins import drop_matching, keep_matching, lookup, union_all
 
 # Components up to this size are not told apart when candidates are listed, only afterwards.
 _SMALL_COMPONENT = 8
 _NO_CROWD = -1
 
-_CELL = ["size", "position", "crowd"]
+# More components than this under one token are divided further, or else tiled.
+_CROWDED, _TILE = 8, 256
+
+_CELL = ["tile", "size", "position", "crowd"]
 _ENDS = ["node", "other_node"]
 
 
@@ -38,7 +45,9 @@ def similar_components(sets: DataFrame, percent: int, max_matches: int) -> DataF
         return store(_verified(pairs, prefixes, sets, percent).select(*_ENDS))
 
     components = connected_components(links_among(_leader_pairs(postings, percent)), *_ENDS)
-    further_links = links_among(_pairs_across(_with_components(postings, components), percent))
+    further_links = links_among(
+        _pairs_across(_with_components(postings, components), prefixes, percent)
+    )
     if further_links.isEmpty():
         return components
     return connected_components(further_links.union(components), *_ENDS)
@@ -47,28 +56,43 @@ def similar_components(sets: DataFrame, percent: int, max_matches: int) -> DataF
 def similar_pairs(sets: DataFrame, percent: int, max_matches: int) -> DataFrame:
     """Return ``node``, a larger ``other_node`` and their ``similarity`` for every link."""
     prefixes = store(adaptive_prefixes(sets, percent, max_matches))
+    return _verified(candidate_pairs(prefixes, percent), prefixes, sets, percent)
+
+
+def candidate_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
+    """List a ``node`` and an ``other_node`` at least once if they might be linked."""
     each_alone = {"component": F.col("node"), "crowd": F.lit(_NO_CROWD)}
-    pairs = _pairs_across(_postings(prefixes, percent).withColumns(each_alone), percent)
-    return _verified(pairs, prefixes, sets, percent)
+    return _pairs_across(_postings(prefixes, percent).withColumns(each_alone), prefixes, percent)
 
 
 def adaptive_prefixes(sets: DataFrame, percent: int, max_matches: int) -> DataFrame:
     """Return ``node``, ``size``, ``unshared``, ``prefix`` and ``matches`` where a link is possible.
 
     The ``unshared`` tokens, which no other set has, come first in the order and are left out of
-    ``prefix``. It is long enough that any similar set has ``matches`` of its tokens.
+    ``prefix``. It is long enough that any similar set has ``matches`` of its tokens. ``runs`` has
+    the first ``token`` and the ``start`` of each run in the whole set, and then the set's end.
     """
     occurrences = sets.select("node", "size", F.explode("tokens").alias("token"))
-    counts = occurrences.groupBy("token").agg((F.count("*") - 1).alias("others"))
+    counts = occurrences.groupBy("token").agg(
+        (F.count("*") - 1).alias("others"), F.bit_xor(F.xxhash64("node")).alias("holders")
+    )
     shared = lookup(occurrences, counts.where("others > 0"), "token", "drop")
     ordered = shared.groupBy("node", "size").agg(
-        F.sort_array(F.collect_list(F.struct("others", "token"))).alias("ordered")
+        F.sort_array(F.collect_list(F.struct("others", "holders", "token"))).alias("ordered")
     )
     unshared = F.col("size") - F.size("ordered")
     shortest = _spare_tokens(F.col("size"), percent) + 1 - unshared
+
+    def run_at(entry: Column, at: Column) -> Column:
+        starts_run = ~entry["holders"].eqNullSafe(F.get("ordered", at - 1)["holders"])
+        return F.when(starts_run, F.struct(entry["token"], at + unshared).cast(run))
+
+    run = "struct<token bigint, start int>"
+    end = F.struct(F.lit(0), "size").cast(run)
     heads = ordered.where(shortest > 0).select(
         "node",
         "size",
+        F.array_append(F.array_compact(F.transform("ordered", run_at)), end).alias("runs"),
         unshared.alias("unshared"),
         shortest.alias("shortest"),
         F.slice("ordered", 1, shortest + max_matches - 1).alias("head"),
@@ -90,15 +114,18 @@ def adaptive_prefixes(sets: DataFrame, percent: int, max_matches: int) -> DataFr
     heads = heads.withColumn("candidates", postings_met(F.col("shortest")))
     chosen = heads.withColumn("matches", F.array_min(F.transform(choices, cost))["matches"])
     prefix = F.slice("head.token", 1, F.col("shortest") + F.col("matches") - 1)
-    return chosen.select("node", "size", "unshared", prefix.alias("prefix"), "matches")
+    return chosen.select("node", "size", "unshared", prefix.alias("prefix"), "matches", "runs")
 
 
 def _postings(prefixes: DataFrame, percent: int) -> DataFrame:
-    """List the tokens of each set's shortest prefix, with their ``position`` in the whole set."""
-    n_probes = _spare_tokens(F.col("size"), percent) + 1 - F.col("unshared")
-    probes = F.posexplode(F.slice("prefix", 1, n_probes)).alias("at", "token")
-    return prefixes.select("node", "size", "unshared", probes).select(
-        "token", "node", "size", F.expr("unshared + at AS position")
+    """List the runs that start in each set's shortest prefix.
+
+    ``position`` counts the tokens that a set is known not to share with one that it first meets
+    there, and ``n_passed`` the runs up to and with this one.
+    """
+    probes = F.filter("runs", lambda run: run["start"] <= _spare_tokens(F.col("size"), percent))
+    return prefixes.select("node", "size", F.posexplode(probes).alias("at", "run")).selectExpr(
+        "run.token", "node", "size", "run.start AS position", "at + 1 AS n_passed"
     )
 
 
@@ -139,18 +166,74 @@ def _with_components(postings: DataFrame, components: DataFrame) -> DataFrame:
     return placed.fillna(_NO_CROWD, "crowd")
 
 
-def _pairs_across(placed: DataFrame, percent: int) -> DataFrame:
-    """List all candidates that are not yet in one component.
+def _contested(postings: DataFrame) -> DataFrame:
+    """Store the postings of tokens that several components hold, with about how many ``rivals``."""
+    tokens = postings.groupBy("token").agg(
+        (F.min("component") < F.max("component")).alias("mixed"),
+        F.approx_count_distinct("component", 0.15).alias("rivals"),
+    )
+    return store(lookup(postings, tokens.where("mixed").drop("mixed"), "token", "drop"))
 
-    Postings of a token that are alike in size, position and large component form a cell. Cells are
-    matched before their members, so no pair that these rule out is so much as looked at.
+
+def _divided(placed: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
+    """Replace crowded tokens by signatures of several runs, where that at least halves the cost.
+
+    Two sets that meet under a signature also meet under its extension by the next run that they
+    share, or by their ends if there is none. A set tries every run that it can reach without
+    skipping more tokens than it can spare, so no link is lost.
     """
-    divided = placed.groupBy("token").agg((F.min("component") < F.max("component")).alias("mixed"))
-    placed = store(lookup(placed, divided.where("mixed").drop("mixed"), "token", "drop"))
+    ahead = F.slice("runs", F.col("n_passed") + 1, F.size("runs"))
+    resumed_at = F.get("runs", "n_passed")["start"]
+    limit = resumed_at + _spare_tokens(F.col("size"), percent) - F.col("position")
+    extension = {
+        "shorter": F.col("token"),
+        "token": F.xxhash64("token", "run.token"),
+        "position": F.col("position") + F.col("run.start") - resumed_at,
+        "n_passed": F.expr("n_passed + at + 1"),
+    }
+    settled, columns = [], placed.drop("rivals").columns
+    while not (crowded := placed.where(F.col("rivals") > _CROWDED)).isEmpty():
+        reaching = lookup(crowded, prefixes.select("node", "runs"), "node").withColumn(
+            "reachable", F.filter(ahead, lambda run: run["start"] <= limit)
+        )
+        costs = reaching.groupBy("token").agg(
+            F.sum("rivals").alias("cost"), F.sum(F.size("reachable")).alias("n_longer")
+        )
+        costs = store(costs.where("n_longer BETWEEN 1 AND cost / 2"))
+        longer = _contested(
+            keep_matching(reaching, costs, "token")
+            .select("*", F.posexplode("reachable").alias("at", "run"))
+            .withColumns(extension)
+            .select(*columns, "shorter")
+        )
+        after = longer.groupBy(F.col("shorter").alias("token")).agg(F.sum("rivals").alias("left"))
+        gainful = store(
+            lookup(costs, after, "token").where("n_longer + coalesce(left, 0) <= cost / 2")
+        )
+        settled.append(drop_matching(placed, gainful, "token"))
+        chosen = keep_matching(longer, gainful.withColumnRenamed("token", "shorter"), "shorter")
+        placed = store(chosen.drop("shorter"))
+    return store(union_all([*settled, placed])) if settled else placed
+
+
+def _pairs_across(postings: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
+    """List all candidates that are not yet in one component.
 
-    cells = placed.select("token", *_CELL).distinct()
-    other_cell = [f"other_{name}" for name in _CELL]
-    matched = cells.join(_as_other(cells), "token").where(
+    Postings of a token that are alike in tile, size, position and large component form a cell. Cells
+    are matched before their members, so no pair that these rule out is so much as looked at.
+    """
+    n_tiles = F.floor(F.col("rivals") / _TILE) + 1
+    unit = F.xxhash64("size", "position", "crowd", F.when(F.col("crowd") < 0, F.col("node")))
+    placed = _divided(_contested(postings), prefixes, percent)
+    placed = placed.withColumn("tile", F.pmod(unit, n_tiles))
+
+    cells = placed.select("token", *_CELL, n_tiles.alias("n_tiles")).distinct()
+    other_cell, tiles = [f"other_{name}" for name in _CELL], ["token", "tile", "other_tile"]
+    lower = cells.withColumn("other_tile", F.expr("explode(sequence(tile, n_tiles - 1))"))
+    upper = _as_other(cells).withColumn("tile", F.expr("explode(sequence(0L, other_tile))"))
+    # Few bytes go into these tasks and many come out, so adaptive execution must not merge them.
+    n_tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    matched = lower.repartition(n_tasks, *tiles).join(upper.hint("shuffle_hash"), tiles).where(
         _may_link(percent)
         & (F.array(*_CELL) <= F.array(*other_cell))
         & ((F.col("crowd") != F.col("other_crowd")) | (F.col("crowd") < 0))
@@ -174,7 +257,7 @@ def _verified(pairs: DataFrame, prefixes: DataFrame, sets: DataFrame, percent: i
         return F.slice(f"{side}prefix", 1, F.greatest(length, F.lit(0)))
 
     in_both_prefixes = F.array_intersect(prefix_for_pair(""), prefix_for_pair("other_"))
-    promising = with_both(pairs, prefixes).where(F.size(in_both_prefixes) >= matches)
+    promising = with_both(pairs, prefixes.drop("runs")).where(F.size(in_both_prefixes) >= matches)
     whole = with_both(promising.select(*_ENDS), sets.select("node", "size", "tokens"))
     overlap = F.size(F.array_intersect("tokens", "other_tokens"))
     similarity = overlap / (F.col("size") - overlap + F.col("other_size"))

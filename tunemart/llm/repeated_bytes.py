@@ -27,7 +27,6 @@ from tunemart.llm.documents import (
     columns_ddl,
     keyed_bytes,
     map_slices,
-    original_id,
     store,
     with_columns,
 )
@@ -68,9 +67,9 @@ def remove_repeated_bytes(
         raise ValueError("The length and the limit must be positive.")
     pieces = keyed_bytes(docs).withColumn("has_copy", F.lit(False))
     spans = _repeated_spans(pieces, min_length, min_length // 2, max_stretches)
-    schema = "id bigint, spans array<struct<start: int, end: int>>, n_bytes bigint, kept binary"
+    schema = "doc_id bigint, spans array<struct<start: int, end: int>>, n_bytes bigint, kept binary"
     cut = map_slices(with_spans(docs, spans), _cut_out, schema)
-    return cut.select(original_id("id").alias("doc_id"), "n_bytes", "spans", "kept")
+    return cut.select("doc_id", "n_bytes", "spans", "kept")
 
 
 def _repeated_spans(pieces: DataFrame, width: int, slack: int, max_stretches: int) -> DataFrame:

@@ -2,11 +2,13 @@
 
 Every window of words is anchored at a high-level symbol of its interior (see
 :mod:`~tunemart.llm.recompression`), and Spark groups the stretches of all documents by that symbol.
-A symbol that several documents share reveals a possible repeat, and its surroundings verify it:
-stretches that are equal throughout at once, the others window by window.
+A symbol that several documents share reveals a possible repeat, and its surroundings show how far
+that reaches: stretches that are equal throughout at once, the others window by window. Names are
+hashes, so every repeat is finally compared with its source, word by word.
 """
 
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ from tunemart.llm.arrays import hash_windows, offsets_of, owners, ranges
 from tunemart.llm.documents import (
     KEY,
     as_bytes,
+    columns_ddl,
     keyed_bytes,
     map_slices,
     original_id,
@@ -25,12 +28,21 @@ from tunemart.llm.documents import (
     with_findings,
 )
 from tunemart.llm.recompression import interior_anchors
-from tunemart.llm.stretches import CONTENT, STRETCH_COLUMNS, gaps, list_stretches, with_spans
+from tunemart.llm.stretches import (
+    CONTENT,
+    STRETCH_COLUMNS,
+    gaps,
+    list_stretches,
+    merged,
+    with_spans,
+)
 from tunemart.llm.words import hash_words
 from tunemart.operators.joins import lookup
 
 # Recompression makes many passes over a slice, which is quickest while it fits the cache.
 _SLICE_BYTES = 2**18
+# A source is fetched in pages of this many words, each once, however often it is repeated.
+_PAGE_WORDS = 128
 
 
 def remove_repeated_words(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -41,45 +53,84 @@ def remove_repeated_words(docs: DataFrame, min_words: int = 50) -> DataFrame:
     Spans are maximal runs of words, from ``start`` up to but without ``end``. Null and empty texts
     have no words. Rows with equal ids, such as repeated rows, take nothing from each other.
 
-    Windows count as equal if their symbols and a further 64-bit hash of all their words agree.
+    Should hashes ever collide, the search is repeated with others, so the result is exact.
     """
     if min_words < 1:
         raise ValueError("A passage has at least one word.")
-    texts, schema = keyed_bytes(docs), f"id bigint, variant bigint, {STRETCH_COLUMNS}"
-    stretches = store(map_slices(texts, partial(_find_stretches, min_words), schema, _SLICE_BYTES))
+    texts = keyed_bytes(docs)
+    searches = (_find_repeats(texts, min_words, seed) for seed in count())
+    spans = next(filter(partial(_are_verbatim, texts), searches)).select(*KEY, "start", "end")
+    schema = "doc_id bigint, spans array<struct<start: int, end: int>>, n_words bigint, text binary"
+    cut = map_slices(with_spans(docs, spans), _cut_out, schema)
+    return cut.select("doc_id", "n_words", "spans", F.col("text").cast("string"))
+
+
+def _find_repeats(texts: DataFrame, width: int, seed: int) -> DataFrame:
+    """Return ``KEY``, ``start`` and ``end`` of what a ``source`` has too, ``shift`` words on."""
+    schema = f"id bigint, variant bigint, {STRETCH_COLUMNS}"
+    stretches = store(map_slices(texts, partial(_find_stretches, width, seed), schema, _SLICE_BYTES))
     symbols = stretches.groupBy("anchor").agg(
-        (F.min("id") < F.max("id")).alias("is_shared"),
-        (F.min("digest") < F.max("digest")).alias("varies"),
+        F.count("*").alias("n"), (F.min("digest") < F.max("digest")).alias("varies")
     )
-    shared = store(lookup(stretches, symbols.where("is_shared"), "anchor", "drop"))
-    earliest = shared.groupBy(*CONTENT).agg(F.min("id").alias("first_id"))
-    shared = lookup(shared, earliest, CONTENT)
+    shared = store(lookup(stretches, symbols.where("n > 1").drop("n"), "anchor", "drop"))
+    first = F.min(F.struct(*KEY, "start")).alias("first")
+    is_later = ~original_id().eqNullSafe(original_id("first."))
+    shared = store(lookup(shared, shared.groupBy(*CONTENT).agg(first), CONTENT))
 
-    later_copies = shared.where("id > first_id")
     # The earliest copy of a stretch speaks for all of them against the symbol's other stretches.
-    windows = _windows(texts, shared.where("id = first_id AND varies"), min_words)
-    earliest = windows.groupBy(*CONTENT).agg(F.min("id").alias("first_id"), F.count("*").alias("n"))
-    later_windows = lookup(windows, earliest.where("n > 1"), CONTENT, "drop").where("id > first_id")
-
-    spans = later_copies.select(*KEY, "start", F.expr("start + length AS end")).union(
-        later_windows.select(*KEY, "start", F.col("start") + min_words)
+    windows = _windows(texts, shared.where(~is_later & F.col("varies")), width, seed)
+    recurring = windows.groupBy("digest").count().where("count > 1").drop("count")
+    windows = store(lookup(windows, recurring, "digest", "drop").withColumn("length", F.lit(width)))
+    windows = lookup(windows, windows.groupBy(*CONTENT).agg(first), CONTENT)
+
+    repeats = shared.drop("varies").unionByName(windows).where(is_later)
+    origin = "struct(first.id, first.variant) AS source", "first.start - start AS shift"
+    return store(merged(repeats.selectExpr(*KEY, "start", "start + length AS end", *origin)))
+
+
+def _are_verbatim(texts: DataFrame, repeats: DataFrame) -> bool:
+    """Tell whether all repeats have the very words of their sources."""
+
+    def copy_out(batch: pa.RecordBatch) -> pa.RecordBatch:
+        wanted = pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
+        words = [text.split() for text in as_bytes(batch["data"])]
+        rows = owners(batch["wanted"].value_lengths().to_numpy()).tolist()
+        places = zip(rows, wanted["start"].to_pylist(), wanted["end"].to_pylist())
+        copies = pa.array([b" ".join(words[row][a:b]) for row, a, b in places], pa.binary())
+        return with_columns(wanted.drop_columns(["start", "end"]), words=copies)
+
+    page, size = ["source", "page"], _PAGE_WORDS
+    pages = F.expr(f"explode(sequence((start + shift) div {size}, (end + shift - 1) div {size}))")
+    quotes = repeats.withColumn("page", pages).selectExpr(
+        *(*KEY, *page, f"greatest(start + shift - page * {size}, 0) AS offset"),
+        f"greatest(start, page * {size} - shift) AS start",
+        f"least(end, (page + 1) * {size} - shift) AS end",
     )
-    schema = "id bigint, spans array<struct<start: int, end: int>>, n_words bigint, text binary"
-    return map_slices(with_spans(docs, spans), _cut_out, schema).select(
-        original_id("id").alias("doc_id"), "n_words", "spans", F.col("text").cast("string")
+    originals = quotes.select(*page).distinct()
+    both = quotes.union(
+        originals.selectExpr("source.*", *page, "NULL", f"page * {size}", f"(page + 1) * {size}")
     )
+    wanted = F.collect_list(F.struct(*both.drop(*KEY).columns)).alias("wanted")
+    holders = with_findings(texts, both.groupBy(*KEY).agg(wanted), "drop")
+    schema = f"{columns_ddl(both.select(*page, 'offset'))}, words binary"
+    copied = store(map_slices(holders, copy_out, schema, _SLICE_BYTES).distinct())
+
+    sources = copied.where("offset IS NULL").selectExpr(*page, "words AS original")
+    quoted, original = (F.split(F.col(name).cast("string"), " ") for name in ("words", "original"))
+    is_verbatim = quoted.eqNullSafe(F.slice(original, F.col("offset") + 1, F.size(quoted)))
+    return not lookup(copied.where("offset >= 0"), sources, page).where(~is_verbatim).count()
 
 
-def _find_stretches(width: int, batch: pa.RecordBatch) -> pa.RecordBatch:
-    words, counts = hash_words(as_bytes(batch["data"]))
+def _find_stretches(width: int, seed: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+    words, counts = hash_words(as_bytes(batch["data"]), seed)
     return list_stretches(batch.select(KEY), words, counts, interior_anchors(words, width), width)
 
 
-def _windows(texts: DataFrame, stretches: DataFrame, width: int) -> DataFrame:
+def _windows(texts: DataFrame, stretches: DataFrame, width: int, seed: int) -> DataFrame:
     """Return ``KEY``, ``start`` and ``CONTENT`` for every window of the given stretches."""
 
     def hash_stretches(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words, counts = hash_words(as_bytes(batch["data"]))
+        words, counts = hash_words(as_bytes(batch["data"]), seed)
         starts, lengths, anchors = (part.to_numpy() for part in batch["wanted"].flatten().flatten())
         n_windows = lengths - width + 1
         rows = owners(batch["wanted"].value_lengths().to_numpy()).repeat(n_windows)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemart.llm.arrays import hash_all, offsets_of
-from tunemart.llm.documents import KEY, keyed_bytes, store, with_columns, with_findings
+from tunemart.llm.documents import KEY, keyed_bytes, original_id, store, with_columns, with_findings
 
 STRETCH_COLUMNS = "start int, length int, anchor bigint, digest bigint"
 
@@ -52,21 +52,26 @@ def list_stretches(
     )
 
 
+def merged(spans: DataFrame) -> DataFrame:
+    """Join spans, from ``start`` up to ``end``, that touch and agree in all their other columns."""
+    alike = spans.drop("start", "end").columns
+    in_order = Window.partitionBy(*alike).orderBy("start")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    longest = spans.groupBy(*alike, "start").agg(F.max("end").alias("end"))
+    marked = longest.withColumn("follows_gap", F.col("start") > reach)
+    runs = marked.withColumn("run", F.count_if("follows_gap").over(in_order)).groupBy(*alike, "run")
+    return runs.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
+
+
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Return every row's ``id``, ``data`` and ``spans``, merged where they touch, and sorted.
+    """Return every row's ``doc_id``, ``data`` and ``spans``, merged where they touch, and sorted.
 
     The given spans have ``KEY``, ``start`` and ``end``.
     """
-    in_order = Window.partitionBy(*KEY).orderBy("start")
-    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    longest = spans.groupBy(*KEY, "start").agg(F.max("end").alias("end"))
-    marked = longest.withColumn("follows_gap", F.col("start") > reach)
-    runs = marked.withColumn("run", F.count_if("follows_gap").over(in_order)).groupBy(*KEY, "run")
-    span = F.struct(F.min("start").alias("start"), F.max("end").alias("end"))
-    merged = runs.agg(span.alias("span")).groupBy(*KEY)
-    lists = store(merged.agg(F.sort_array(F.collect_list("span")).alias("spans")))
-    joined = with_findings(keyed_bytes(docs), lists)
-    return joined.select("id", "data", F.coalesce("spans", F.array()).alias("spans"))
+    listed = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
+    joined = with_findings(keyed_bytes(docs), store(merged(spans).groupBy(*KEY).agg(listed)))
+    spans_or_none = F.coalesce("spans", F.array()).alias("spans")
+    return joined.select(original_id().alias("doc_id"), "data", spans_or_none)
 
 
 def gaps(spans: list[dict[str, int]]) -> list[slice]:

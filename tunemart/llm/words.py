@@ -43,7 +43,7 @@ class Words(NamedTuple):
         return self._eight_bytes(self.starts) & _LOW_BYTES[sizes]
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of all the bytes of each word."""
+        """A quick hash of each word, for features; :func:`hash_words` is for telling words apart."""
         lengths = self.ends - self.starts
         hashes = hash_pairs(self.beginnings(8), lengths.view(np.uint64))
         longer = np.flatnonzero(lengths > 8)
@@ -64,7 +64,9 @@ class Words(NamedTuple):
         return np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))[places]
 
 
-def hash_words(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Return the hashes of all the texts' words, and each text's word count."""
+def hash_words(texts: Iterable[bytes], seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Return the XXH3 hashes of all the texts' words, and each text's word count."""
     words = Words.of(texts)
-    return words.hashes(), words.counts
+    coded = words.to_arrow().dictionary_encode()
+    distinct = hash_all(coded.dictionary.to_numpy(zero_copy_only=False), seed)
+    return distinct[coded.indices.to_numpy()], words.counts
