@@ -19,6 +19,7 @@ from tunemart.llm.queries import SOURCE_WEIGHTS, TOXIC_FROM, TRAINING_MIX
 from tunemart.llm.toxicity import drop_toxic, fit_toxicity
 from tunemart.session import create_session
 from tunemart.sources.catalog import Catalog
+from tunemart.sources.scratch import scratch_location, scratch_scope
 from tunemart.sources.store import write_table
 
 
@@ -57,10 +58,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's ``documents``, each reading the Parquet of the one before."""
-    docs = Catalog(spark, sf_dir)["documents"]
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    """Apply the stages to a folder's ``documents``, each reading the Parquet of the one before.
+
+    A stage's working tables are removed when it ends, and all but the last corpus when the run does.
+    """
+    docs, result = Catalog(spark, sf_dir)["documents"], scratch_location(spark)
+    with scratch_scope():
+        outputs = [*(scratch_location(spark) for _ in STAGES[1:]), result]
+        for (_, stage), output in zip(STAGES, outputs, strict=True):
+            with scratch_scope():
+                docs = store(stage(spark, docs, sf_dir), output)
     return docs
 
 
