@@ -1,5 +1,7 @@
 """Licences are recognised by their sentences, in order. The holders named here are made up."""
 
+from fnmatch import fnmatchcase
+
 import regex
 
 from tests.compare import assert_rows, run_sql
@@ -166,11 +168,13 @@ FURTHER_NOTICES = {
     "General Public\nLicense, supplemented by the additional permissions listed below.": [
         "LGPL-3.0-only"
     ],
-    "The Artistic License 2.0\n\nPreamble\n\nThis license establishes the terms under which a given "
+    "The Artistic License 2.0\n\nPreamble\n\n"
+    "This license establishes the terms under which a given "
     "free software\nPackage may be copied, modified, distributed, and/or redistributed.": [
         "Artistic-2.0"
     ],
-    "The intent of this document is to state the conditions under which a\nPackage may be copied.": [
+    "The intent of this document is to state the conditions under which a\n"
+    "Package may be copied.": [
         "Artistic-1.0"
     ],
     "Apache License\nVersion 2.0, January 2004\n\nTERMS AND CONDITIONS": ["Apache-2.0"],
@@ -181,7 +185,8 @@ FURTHER_NOTICES = {
 def by_plain_matching(text):
     """Apply the same tables sentence by sentence and rule by rule, in Python."""
     ids = []
-    for sentence in regex.split(licenses._SENTENCE_END, regex.sub(licenses._TAG, r". \g<0>. ", text)):
+    with_stops = regex.sub(licenses._TAG, r". \g<0>. ", text)
+    for sentence in regex.split(licenses._SENTENCE_END, with_stops):
         if tagged := regex.findall(licenses._SPDX_LICENSE, sentence):
             names = (name.replace(" or later", "+") for name in tagged)
             ids += [f"spdx:{license_rules.SPELLINGS.get(name.lower(), name)}" for name in names]
@@ -193,7 +198,8 @@ def by_plain_matching(text):
             if regex.search(license_rules.GRANTING, plain):
                 plain = regex.sub(license_rules.FURTHER_GRANT, "\nlicensed under ", plain)
             for clause in plain.split("\n"):
-                known = (x for x, own in license_rules.SENTENCES.items() if regex.search(own, clause))
+                patterns = license_rules.SENTENCES.items()
+                known = (name for name, pattern in patterns if regex.search(pattern, clause))
                 if (name := next(known, "other")) != "other" or ids[-1:] != ["other"]:
                     ids.append(name)
     found, ids = [], [*ids, ""]
@@ -201,7 +207,7 @@ def by_plain_matching(text):
         for start in range(len(ids)):
             end = start
             for step in wanted.split():
-                if ids[end] == step.rstrip("?") or step[-1] == "*" and ids[end].startswith(step[:-1]):
+                if fnmatchcase(ids[end], step.rstrip("?")):
                     end += 1
                 elif not step.endswith("?"):
                     break

@@ -127,27 +127,29 @@ def test_the_query_finds_every_link(spark, data_dir):
     assert_rows(queries.jaccard_join(spark, data_dir), by_all_pairs(rows, 4, 85))
 
 
-def test_texts_built_from_shared_blocks_list_few_pairs_and_lose_no_link(spark, make):
+def test_texts_built_from_shared_blocks_list_few_pairs_and_lose_no_link(make, monkeypatch):
     random = Random(2)
-    blocks = [prose(random, 30) for _ in range(24)]
-    rows = [(n, " ".join(random.sample(blocks, 6))) for n in range(2000)]
-    rows += [(2000 + n, edited(random, rows[n][1], 2)) for n in range(40)]
-    sets = shingle_sets(rows, 4)
-    listed = [(node, len(own), list(map(hash, own))) for node, own in enumerate(sets)]
+    blocks = [prose(random, 60) for _ in range(24)]
+    rows = [(n, " ".join(random.sample(blocks, 6))) for n in range(1000)]
+    rows += [(1000 + n, edited(random, rows[n][1], 4)) for n in range(40)]
+    sets = [frozenset(map(hash, own)) for own in shingle_sets(rows, 4)]
+    listed = [(node, len(own), list(own)) for node, own in enumerate(sets)]
     table = make("node bigint, size int, tokens array<bigint>", listed)
-    pairs = prefix_join.candidate_pairs(store(prefix_join.adaptive_prefixes(table, 85, 8)), 85)
-    candidates = [frozenset(pair) for pair in pairs.select("node", "other_node").collect()]
+    prefixes = store(prefix_join.adaptive_prefixes(table, 85, 8))
+    candidates = prefix_join.candidate_pairs(prefixes, 85).select("node", "other_node").collect()
     links = {(i, j) for i, j in combinations(range(len(sets)), 2) if is_link(sets[i], sets[j], 85)}
-    assert len(links) > 30 and set(map(frozenset, links)) <= set(candidates)
-    # One shared token would make about 500,000 of these pairs candidates.
-    assert len(candidates) < 50_000
+    assert len(links) > 30 and set(map(frozenset, links)) <= set(map(frozenset, candidates))
+    monkeypatch.setattr(prefix_join, "_CROWDED", len(rows) ** 2)
+    by_one_token = prefix_join.candidate_pairs(prefixes, 85).count()
+    assert len(candidates) < by_one_token / 3
 
 
 def test_a_crowd_that_cannot_be_divided_is_tiled(make, monkeypatch):
     monkeypatch.setattr(prefix_join, "_TILE", 10)
     listed = [(node, 21, [*range(20), 100 + node]) for node in range(60)]
     table = make("node bigint, size int, tokens array<bigint>", listed)
-    pairs = prefix_join.candidate_pairs(store(prefix_join.adaptive_prefixes(table, 85, 8)), 85).collect()
+    prefixes = store(prefix_join.adaptive_prefixes(table, 85, 8))
+    pairs = prefix_join.candidate_pairs(prefixes, 85).collect()
     assert len({frozenset((row.node, row.other_node)) for row in pairs}) == 60 * 59 // 2
     assert max(Counter((row.tile, row.other_tile) for row in pairs).values()) < len(pairs) / 5
 

@@ -39,7 +39,7 @@ class Clusters(NamedTuple):
 
 
 class Shard(NamedTuple):
-    """Rows as ids and, for each block of dimensions, its distinct subvectors and the rows' codes."""
+    """Rows as ids and, for each block of dimensions, its distinct subvectors and their codes."""
 
     ids: np.ndarray
     dictionaries: list[np.ndarray]

@@ -37,7 +37,7 @@ from tunemart.llm.suffix_arrays import END, search, suffix_array
 from tunemart.llm.words import PLAIN_WORDS, Words
 from tunemart.operators.joins import drop_matching, lookup, union_all
 
-# The benchmark is broadcast one block of about this size at a time, for one pass over the documents.
+# The benchmark is broadcast in blocks of about this size, one at a time, each for one pass.
 BLOCK_BYTES = 2**24
 
 _SHARD_BYTES = 2**21

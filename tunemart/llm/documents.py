@@ -76,7 +76,7 @@ def packed(docs: DataFrame) -> Column:
 def one_row_each(rows: DataFrame, decisions: DataFrame) -> DataFrame:
     """Unpack one ``row`` for each ``KEY`` that ``stays``; ``decisions`` has a row for each row.
 
-    Only the keys that go or repeat are joined to the rows. Among rows of one key, their hash decides.
+    Only keys that go or repeat are joined to the rows. Among rows of one key, their hash decides.
     """
     counted = decisions.groupBy(*KEY, "stays").count()
     exceptions = store(counted.where("NOT stays OR count > 1"))

@@ -96,7 +96,7 @@ def _select_content(nodes: list[Node]) -> set[Node]:
 
     def is_content(node: Node) -> bool:
         """Within the article, the threshold applies to blocks that are doubted or mostly links."""
-        is_part = node.is_container and node.tag not in _TABLE_PARTS and node.parent.tag not in PROSE
+        is_part = node.is_container and not (node.tag in _TABLE_PARTS or node.parent.tag in PROSE)
         is_linked = 2 * node.link_chars > node.chars and not node.has_landmark
         return node.density >= threshold or not (node.doubt or is_part and is_linked)
 
@@ -122,7 +122,8 @@ def _opening_headings(nodes: list[Node]) -> dict[Node, str]:
     """The tag of the heading with which a node's undoubted text opens, where it does."""
     openings: dict[Node, str] = {}
     for node in reversed(nodes):
-        plain = (x for x in node.children if not x.doubt and (x.link_chars < x.chars or x in openings))
+        trusted = (child for child in node.children if not child.doubt)
+        plain = (child for child in trusted if child.link_chars < child.chars or child in openings)
         if opening := node.tag if node.tag in HEADINGS else openings.get(next(plain, None)):
             openings[node] = opening
     return openings

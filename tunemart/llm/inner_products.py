@@ -29,7 +29,7 @@ BLOCK_VALUES = 2**21
 
 _TILE_QUERIES, _TILE_VECTORS = 256, 1024
 _VERIFIED_AT_ONCE = 2**14
-# Partial sums can end at this many places, and are lengthened until this share of the pairs is left.
+# Partial sums can end at this many places, and grow until only this share of the pairs is left.
 _N_CUTS, _SURVIVING_SHARE = 8, 1 / 64
 # Bounds are floats. This part of the product of two lengths is far more than they can be off by.
 _SLACK = 1e-9
@@ -95,7 +95,8 @@ def _answer(
         yield pa.record_batch(columns, ["query", "query_id", "vec_id", "score"])
 
     schema = "query bigint, query_id bigint, vec_id bigint, score bigint"
-    best = top_rows(vectors.mapInArrow(search_task, schema), [F.desc("score"), "vec_id"], k, ["query"])
+    finalists = vectors.mapInArrow(search_task, schema)
+    best = top_rows(finalists, [F.desc("score"), "vec_id"], k, per=["query"])
     try:
         return store(best.select("query_id", F.col("position").alias("rank"), "vec_id", "score"))
     finally:

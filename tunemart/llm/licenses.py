@@ -51,7 +51,7 @@ def scan_licenses(
     ``licenses`` has each licence once, in the order of the rules, and ``sentence_ids`` the known
     sentences in the order of the text. Both are empty for a null or empty text, and for one
     without a notice. Rows are judged each by itself, and notices are found anywhere in a text.
-    Every identifier in an SPDX tag is reported, known or not, and so is each part of a dual licence.
+    Every identifier in an SPDX tag is reported, known or not, as is each part of a dual licence.
     With ``stems``, a sentence is only looked up if its lower-case text has one of them. By default,
     no sentence that could match is skipped.
     """
@@ -106,7 +106,8 @@ def _spdx_ids(tag: Column) -> Column:
 
     def identifier(written: Column) -> Column:
         name = F.regexp_replace(written, "(?i) or later", "+")
-        return F.concat(F.lit("spdx:"), F.coalesce(F.try_element_at(spellings, F.lower(name)), name))
+        present = F.coalesce(F.try_element_at(spellings, F.lower(name)), name)
+        return F.concat(F.lit("spdx:"), present)
 
     return F.transform(F.regexp_extract_all(tag, F.lit(_SPDX_LICENSE), 1), identifier)
 

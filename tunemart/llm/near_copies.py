@@ -94,7 +94,8 @@ def join_near_copies(
     classes = store(classes.select("digest", "node", "first", "count"))
     ends = classes.drop("digest")
     links = lookup(similar_pairs(sets, percent, max_matches), ends, "node")
-    links = store(lookup(links, ends.toDF("other_node", "other_first", "other_count"), "other_node"))
+    other_ends = ends.toDF("other_node", "other_first", "other_count")
+    links = store(lookup(links, other_ends, "other_node"))
 
     both_ways = links.select("node", "other_count").union(links.select("other_node", "count"))
     partners = both_ways.groupBy("node").agg(F.sum("other_count").alias("partners"))

@@ -42,9 +42,9 @@ _AMBIGUOUS_WORDS = (
     "related replies reply share social"
 ).split()
 _LAYOUT_WORDS = (
-    "area article bar block body bottom box button container content form icon inner item left link "
-    "list main media page panel post primary reader right section site stories text thread top user "
-    "wrapper wrap"
+    "area article bar block body bottom box button container content form icon inner item left "
+    "link list main media page panel post primary reader right section site stories text thread "
+    "top user wrapper wrap"
 ).split()
 _QUALIFIERS = set("category has is no tag topic with without".split())
 
@@ -206,7 +206,8 @@ def _doubt_comments(nodes: list[Node]) -> None:
             if node in in_article and any(x.tag == "article" for x in (node, node.parent or node)):
                 comments += [child for child in node.children if child.tag == "article"]
             if n_paragraphs or node.has_prose:
-                comments += _signed_series(node, signatures, n_paragraphs > 1 and node not in in_article)
+                follows_article = n_paragraphs > 1 and node not in in_article
+                comments += _signed_series(node, signatures, follows_article)
             for comment in comments:
                 comment.doubt, comment.is_comment = 1.0, True
 
@@ -226,7 +227,8 @@ def _under_comments_heading(parent: Node) -> list[Node]:
             title = " ".join("".join(parts).lower().split())
             match = _COMMENTS_HEADING.fullmatch(title)
             is_counted = match and (match[1] or title.rstrip("):")[-1].isdigit())
-            if child.tag != "h1" and (is_counted or match and title.rstrip(":").endswith("comments")):
+            is_plain = match and title.rstrip(":").endswith("comments")
+            if child.tag != "h1" and (is_counted or is_plain):
                 return parent.children[at:]
     return []
 
@@ -234,7 +236,7 @@ def _under_comments_heading(parent: Node) -> list[Node]:
 def _signed_series(parent: Node, signatures: dict[Node, str], follows_article: bool) -> list[Node]:
     """The last children, if several of them each open with an author's name and go on from there.
 
-    Paragraphs and plain list items of an article may open in bold too, so those count only after it.
+    An article's paragraphs and plain list items may open in bold too, so those count only after it.
     """
     series = []
     for child in reversed(parent.children):
@@ -268,7 +270,7 @@ def _trust_wrappers(nodes: list[Node]) -> None:
 
 
 def _doubt_notices(nodes: list[Node]) -> None:
-    """An article of paragraphs starts at its headline; a block of bare text before it is a notice."""
+    """An article of paragraphs starts at its headline; bare text before it is a notice."""
     bare_blocks = []
     for node in nodes[1:]:
         if node.has_landmark and _is_headed_prose(node):

@@ -10,7 +10,7 @@ Where only the components are wanted, the pairs within a group are never listed.
 tried against one leader for each of its prefix tokens, which connects most of a group.
 After that, only candidates from different components remain, and all of those are tried.
 
-Tokens that exactly the same sets hold, as those of a shared passage do, lie side by side in the order
+Tokens that exactly the same sets hold, such as a shared passage's, lie side by side in the order
 and are matched as one run. Sets that crowd under a token are joined on their next runs as well, for
 as long as that halves their pairs, and what crowds remain are tiled over tasks.
 """
@@ -219,7 +219,7 @@ def _divided(placed: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
 def _pairs_across(postings: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
     """List all candidates that are not yet in one component.
 
-    Postings of a token that are alike in tile, size, position and large component form a cell. Cells
+    A token's postings that are alike in tile, size, position and large component form a cell. Cells
     are matched before their members, so no pair that these rule out is so much as looked at.
     """
     n_tiles = F.floor(F.col("rivals") / _TILE) + 1

@@ -2,7 +2,7 @@
 
 A node is named by a chained digest of the turns that lead to it, so one grouping finds all nodes.
 Sums over subtrees come from the Euler tour (Tarjan and Vishkin, 1985): every node has an arc that
-enters it and one that leaves it, the arcs form one linked list, and a subtree is the stretch of that
+enters it and one that leaves it, the arcs form one linked list, and a subtree is the part of that
 list between its top's two arcs. So a deeper trie takes no more steps, and no step gathers a
 conversation's turns, a node's members or a node's children in one task.
 """
@@ -135,7 +135,8 @@ def _visits(turns: DataFrame, n_tokens: Column, block_turns: int) -> DataFrame:
     within = store(_chained(steps, "conv_id", "block").drop("digest"))
 
     full_blocks = within.where(F.col("step") == block_turns - 1)
-    chains = _chained(full_blocks.selectExpr("conv_id", "block AS step", "after AS digest"), "conv_id")
+    block_steps = full_blocks.selectExpr("conv_id", "block AS step", "after AS digest")
+    chains = _chained(block_steps, "conv_id")
     carried = chains.selectExpr(
         "conv_id", "step + 1 AS block", "after AS earlier", "concat(before, digest) AS entrance"
     )

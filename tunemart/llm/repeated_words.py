@@ -68,7 +68,8 @@ def remove_repeated_words(docs: DataFrame, min_words: int = 50) -> DataFrame:
 def _find_repeats(texts: DataFrame, width: int, seed: int) -> DataFrame:
     """Return ``KEY``, ``start`` and ``end`` of what a ``source`` has too, ``shift`` words on."""
     schema = f"id bigint, variant bigint, {STRETCH_COLUMNS}"
-    stretches = store(map_slices(texts, partial(_find_stretches, width, seed), schema, _SLICE_BYTES))
+    find_stretches = partial(_find_stretches, width, seed)
+    stretches = store(map_slices(texts, find_stretches, schema, _SLICE_BYTES))
     symbols = stretches.groupBy("anchor").agg(
         F.count("*").alias("n"), (F.min("digest") < F.max("digest")).alias("varies")
     )

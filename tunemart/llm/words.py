@@ -43,7 +43,7 @@ class Words(NamedTuple):
         return self._eight_bytes(self.starts) & _LOW_BYTES[sizes]
 
     def hashes(self) -> np.ndarray:
-        """A quick hash of each word, for features; :func:`hash_words` is for telling words apart."""
+        """A quick hash of each word, for features. To tell words apart, use :func:`hash_words`."""
         lengths = self.ends - self.starts
         hashes = hash_pairs(self.beginnings(8), lengths.view(np.uint64))
         longer = np.flatnonzero(lengths > 8)
