@@ -60,7 +60,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's ``documents``, each reading the Parquet of the one before.
 
-    A stage's working tables are removed when it ends, and all but the last corpus when the run does.
+    A stage's working tables go when it ends, and all but the last corpus when the run does.
     """
     docs, result = Catalog(spark, sf_dir)["documents"], scratch_location(spark)
     with scratch_scope():

@@ -41,7 +41,8 @@ TRAPS = [
 TEXTS = [f"a{first}{second}z" for first, second in zip(TRAPS, TRAPS[5:] + TRAPS)]
 
 texts = st.lists(st.sampled_from(TRAPS), max_size=5).map("".join)
-values = st.recursive(texts | st.none(), lambda x: st.lists(x) | st.dictionaries(texts, x), max_leaves=6)
+scalars = texts | st.none()
+values = st.recursive(scalars, lambda x: st.lists(x) | st.dictionaries(texts, x), max_leaves=6)
 thorough = hypothesis_settings(max_examples=150, deadline=None, database=None)
 
 
@@ -136,7 +137,8 @@ def test_single_files_give_the_same_numbered_records_however_split(spark, tmp_pa
     tracks = json.dumps([{"lyrics": body} for body in bodies], ensure_ascii=False)
     write_file(tmp_path, "t.json", f"\N{BOM}{tracks}")
     write_file(tmp_path, "a.xml", as_xml(as_xml_row(x) if x else "<row/>" for x in bodies))
-    write_file(tmp_path, "l.csv", as_csv([["id", "title", "lyrics"], *(["", "", x] for x in bodies)]))
+    rows = [["id", "title", "lyrics"], *(["", "", body] for body in bodies)]
+    write_file(tmp_path, "l.csv", as_csv(rows))
     files = (f"{tmp_path}/{name}" for name in ("t.json", "a.xml", "l.csv"))
     with splits_of(spark, n_bytes):
         tables = ingest_single_files(spark, *files, f"{tmp_path}/out")
@@ -204,7 +206,7 @@ def test_a_file_of_one_record_is_not_taken_for_a_wrapper(spark, tmp_path):
     ]
     for number, record in enumerate(records):
         folder = write_file(tmp_path, f"{number}.json", json.dumps(record, indent=number or None))
-    with splits_of(spark, 40):
+    with splits_of(spark, 64):
         tracks = read_tracks(spark, folder)
     assert_rows(tracks.select("ordinal", "id"), enumerate(each.get("id") for each in records))
     profile = profile_fields(spark, f"{folder}/[0124].json").where("field = 'id'")

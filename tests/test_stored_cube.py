@@ -20,7 +20,9 @@ TABLES = {
         *((3, 20030101, 9, "no", 4, 40), (4, 20100000, 1, "no", 8, 80), (5, -1, 1, "no", 16, 160)),
     ),
     "song_artist": records(
-        "song_id artist_id", *((1, key) for key in FAR_APART), (2, 1), (2, 1), (2, 5), (3, 5), (5, 6)
+        "song_id artist_id",
+        *((1, key) for key in FAR_APART),
+        *((2, 1), (2, 1), (2, 5), (3, 5), (5, 6)),
     ),
 }
 

@@ -1,4 +1,4 @@
-"""A warehouse that is stored by year: what it reads, what it rewrites, and how it survives a stop."""
+"""A warehouse stored by year: what it reads, what it rewrites, and how it survives a stop."""
 
 from datetime import datetime
 from pathlib import Path
@@ -85,7 +85,8 @@ def test_newly_dated_songs_move_with_their_links(spark, warehouse, tmp_path, mon
         ("never", 1899, 1, 1, None),
         ("old", 2001, 1, 1, None),
     )
-    songs = [(1, 19990101, 1999, 1), (2, 20200000, 2020, 1), (5, -1, None, 1), (6, 20050505, 2005, 0)]
+    songs = [(1, 19990101, 1999, 1), (2, 20200000, 2020, 1)]
+    songs += [(5, -1, None, 1), (6, 20050505, 2005, 0)]
     stop_before_the_index(monkeypatch, lambda: date_undated_songs(spark, tracks, warehouse.folder))
     assert_rows(links_per_song(warehouse.yearly), [*songs, (3, -1, None, 2), (4, -1, None, 0)])
 
@@ -102,11 +103,14 @@ def test_an_append_writes_only_the_years_that_change(spark, flat, warehouse, tmp
     tracks = delivery(
         tmp_path,
         "id streams_1month year id_artist featured_artists",
-        *(("old", 1, None, None, None), ("known", 20, None, None, None), ("new", 7, 2024, "A", "Leo")),
+        ("old", 1, None, None, None),
+        ("known", 20, None, None, None),
+        ("new", 7, 2024, "A", "Leo"),
     )
 
     def append(target):
-        return append_delivery(spark, tracks, flat.location("raw_artists"), target.folder, RAW_LABELS)
+        artists = flat.location("raw_artists")
+        return append_delivery(spark, tracks, artists, target.folder, RAW_LABELS)
 
     before = files_of(warehouse)
     stop_before_the_index(monkeypatch, lambda: append(warehouse))
@@ -121,7 +125,8 @@ def test_an_append_writes_only_the_years_that_change(spark, flat, warehouse, tmp
 
 def test_merged_play_counts_leave_the_links_alone(spark, warehouse, tmp_path):
     before = files_of(warehouse)
-    merge_track_delivery(spark, delivery(tmp_path, "id streams_1month", ("old", 9)), warehouse.folder)
+    tracks = delivery(tmp_path, "id streams_1month", ("old", 9))
+    merge_track_delivery(spark, tracks, warehouse.folder)
     assert years_written(warehouse, before) == {("song_fact", 1999)}
     assert_rows(warehouse["song_fact"].select("stream_1month"), zip([9, 2, 3, 4, 5, 6]))
     with pytest.raises(ValueError, match="by year"):
@@ -138,7 +143,8 @@ def test_a_slice_of_years_is_pruned_and_joined_without_a_shuffle(spark, flat, wa
         links_of(warehouse, described_songs(warehouse, ["year"], where), where).explain("formatted")
     plan = capsys.readouterr().out
     assert "Join" in plan and "Exchange" not in plan
-    assert sum(line.startswith("PartitionFilters") and YEAR in line for line in plan.splitlines()) == 2
+    filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
+    assert [YEAR in line for line in filters] == [True, True]
     for cube, attribute in ((cube_measures, "year"), (artist_bridge_cube, "name")):
         assert_rows(cube(warehouse, [attribute], where), cube(flat, [attribute], where).collect())
 

@@ -42,9 +42,9 @@ def flatten_members(records: DataFrame, key: str, members: Column) -> DataFrame:
             return union_all(leaves).withColumnRenamed("scalar", "value")
         children = records.sparkSession.tvf.variant_explode(F.col("node").outer())
         step = _step(F.coalesce("child.key", F.col("child.pos").cast("string")))
-        level = parents.alias("parent").lateralJoin(children.alias("child")).select(
-            f"parent.{key}", F.concat("path", step).alias("path"), F.col("child.value").alias("node")
-        )
+        columns = f"parent.{key}", F.concat("path", step), "child.value"
+        opened = parents.alias("parent").lateralJoin(children.alias("child"))
+        level = opened.select(*columns).toDF(key, "path", "node")
 
 
 def _step(name: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Count kinds of rows while a table is being written, so that the counts need no scan of their own."""
+"""Count kinds of rows while a table is written, so that the counts need no scan of their own."""
 
 from collections.abc import Hashable, Mapping
 

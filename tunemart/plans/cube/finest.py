@@ -23,7 +23,7 @@ _RANGE, _BITMAP = "artist_range", "artist_bitmap"
 
 
 def finest_cells(warehouse: Tables, attributes: Sequence[str] = CUBE_ATTRIBUTES) -> DataFrame:
-    """For each combination of the songs' own attributes, one row of sums and those of its bitmaps."""
+    """For each combination of the songs' own attributes, a row of sums and rows of bitmaps."""
     songs = described_songs(warehouse, attributes, {})
     # A bitmap takes 4 KB however few its bits, so keys are shuffled and each is built only once.
     artists = (

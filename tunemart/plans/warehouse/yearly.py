@@ -74,8 +74,9 @@ def upsert_songs(
     songs = materialize(songs.select(*WAREHOUSE["song_fact"], key_year("date_id").alias(YEAR)))
     homes = songs.select("song_id", F.struct(YEAR).alias("home"))
     home = F.col("home")[YEAR]
-    stored = stored_songs, stored_links = [tables.read(name) for name in YEARLY_TABLES]
-    old_songs, old_links = (x if stored_in is None else x.where(in_years(stored_in)) for x in stored)
+    stored_songs, stored_links = map(tables.read, YEARLY_TABLES)
+    searched = F.lit(True) if stored_in is None else in_years(stored_in)
+    old_songs, old_links = stored_songs.where(searched), stored_links.where(searched)
     added = [] if new_links is None else [new_links]
 
     moving = lookup(old_links, homes, "song_id", "drop").where(~home.eqNullSafe(F.col(YEAR)))
@@ -88,9 +89,10 @@ def upsert_songs(
 
     links = lookup(union_all([stored_links, *added]), homes, "song_id")
     links = links.where(in_years(years[1]) | F.isnull(YEAR))
+    new_year = F.when(F.isnull("home"), F.col(YEAR)).otherwise(home)
     revised = {
         "song_fact": drop_matching(stored_songs, songs, "song_id").unionByName(songs),
-        "song_artist": links.withColumn(YEAR, F.when(F.isnull("home"), F.col(YEAR)).otherwise(home)),
+        "song_artist": links.withColumn(YEAR, new_year),
     }
     tables.replace_years(revised, dict(zip(YEARLY_TABLES, years, strict=True)))
 

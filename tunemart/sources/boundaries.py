@@ -36,7 +36,7 @@ class Boundaries(Protocol):
         """Give each block of a file its state, and tell whether a record starts or ends in it."""
 
     def cut(self, data: bytes, state: Any) -> tuple[np.ndarray, np.ndarray]:
-        """Return where each piece ends and the next starts, in turn, and the kinds of all pieces."""
+        """Return where each piece ends and the next starts, in turn, and the pieces' kinds."""
 
 
 class CsvBoundaries:

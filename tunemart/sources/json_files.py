@@ -92,10 +92,12 @@ def _parsed(texts: DataFrame, schema: Schema, keep_undeclared: bool) -> DataFram
         others = F.map_filter("members.value", lambda name, _: ~F.array_contains(names, name))
         columns.append(F.when(F.size(others) > 0, others).alias(UNDECLARED))
 
-    layout = F.create_map([F.lit(item) for pair in _LAYOUTS.items() for item in pair])[F.col("kind")]
+    layouts = F.create_map([F.lit(item) for pair in _LAYOUTS.items() for item in pair])
+    layout = layouts[F.col("kind")]
     is_malformed = layout.isNull()
     for reading in map(F.col, readings):
-        is_malformed |= reading["flaw"].isNotNull() | reading.isNotNull() & reading["value"].isNull()
+        is_no_record = reading.isNotNull() & reading["value"].isNull()
+        is_malformed |= reading["flaw"].isNotNull() | is_no_record
     return texts.withColumns(readings).select(
         *columns,
         F.when(is_malformed, F.make_valid_utf8("text")).alias(MALFORMED),
@@ -107,7 +109,8 @@ def _declared(name: str, sql_type: str) -> Column:
     """A declared field. Spark puts quotes around a bare NaN or Infinity that it reads as text."""
     value = f"declared.value.`{name}`"
     if sql_type == "string":
-        was_bare = rf"""{value} IN {_QUOTED_NUMBERS} AND instr(text, replace({value}, '"', r'\"')) = 0"""
+        was_quoted = rf"""contains(text, replace({value}, '"', r'\"'))"""
+        was_bare = f"{value} IN {_QUOTED_NUMBERS} AND NOT {was_quoted}"
         value = f"""if({was_bare}, btrim({value}, '"'), {value})"""
     return F.expr(f"{value} AS `{name}`")
 

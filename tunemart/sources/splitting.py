@@ -80,7 +80,8 @@ def _records_in(blocks: DataFrame, boundaries: Boundaries) -> DataFrame:
             "file string, block bigint, state string, opened bigint, goes_on boolean",
         )
     )
-    entered = lookup(blocks.select("file", "block", "data"), materialize(entries), ["file", "block"])
+    key = ["file", "block"]
+    entered = lookup(blocks.select(*key, "data"), materialize(entries), key)
 
     def cut_task(only_ends: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

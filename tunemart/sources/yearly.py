@@ -4,7 +4,7 @@ A link lies under the year of its song, or under the null year if that is undate
 question about some years reads only their files, and links join their songs without a shuffle.
 
 Spark's dynamic partition overwrite would delete a year's files before its new ones are in place,
-and cannot change two tables at once. Here a changed year is written to a new folder instead, and the
+and cannot change two tables at once. Here a changed year is written to a new folder, and the
 small table ``index`` says which folders are the partitions. Storing it is the only step that
 readers notice, so a stopped job has changed nothing.
 """
@@ -40,7 +40,7 @@ def in_years(years: Years) -> Column:
 
 
 class YearlyTables:
-    """The songs and links in the folder ``by_year`` of a warehouse. It takes one writer at a time."""
+    """The songs and links in a warehouse's folder ``by_year``, which takes one writer at a time."""
 
     def __init__(self, spark: SparkSession, warehouse: str) -> None:
         self._spark, self._folder = spark, f"{warehouse}/by_year"
@@ -78,7 +78,7 @@ class YearlyTables:
 
     def _commit(self, tables: Mapping[str, DataFrame], buckets: int, kept: list[str]) -> None:
         change = uuid.uuid4().hex
-        writes = (partial(self._write, change, name, rows, buckets) for name, rows in tables.items())
+        writes = (partial(self._write, change, name, tables[name], buckets) for name in tables)
         partitions = sum(side_by_side(self._spark, *writes), kept)
         write_table(small_table(self._spark, [(buckets, partitions)], _INDEX), self._index, change)
 
