@@ -127,21 +127,37 @@ def test_the_query_finds_every_link(spark, data_dir):
     assert_rows(queries.jaccard_join(spark, data_dir), by_all_pairs(rows, 4, 85))
 
 
-def test_texts_built_from_shared_blocks_list_few_pairs_and_lose_no_link(make, monkeypatch):
+def prefixes_of_shared_blocks(make, n_edited):
+    """A thousand texts of 6 out of 24 blocks, and near copies of some: their sets and prefixes."""
     random = Random(2)
     blocks = [prose(random, 60) for _ in range(24)]
     rows = [(n, " ".join(random.sample(blocks, 6))) for n in range(1000)]
-    rows += [(1000 + n, edited(random, rows[n][1], 4)) for n in range(40)]
+    rows += [(1000 + n, edited(random, rows[n][1], 4)) for n in range(n_edited)]
     sets = [frozenset(map(hash, own)) for own in shingle_sets(rows, 4)]
     listed = [(node, len(own), list(own)) for node, own in enumerate(sets)]
     table = make("node bigint, size int, tokens array<bigint>", listed)
-    prefixes = store(prefix_join.adaptive_prefixes(table, 85, 8))
+    return sets, store(prefix_join.adaptive_prefixes(table, 85, 8))
+
+
+def test_texts_built_from_shared_blocks_list_few_pairs_and_lose_no_link(make):
+    sets, prefixes = prefixes_of_shared_blocks(make, n_edited=40)
     candidates = prefix_join.candidate_pairs(prefixes, 85).select("node", "other_node").collect()
     links = {(i, j) for i, j in combinations(range(len(sets)), 2) if is_link(sets[i], sets[j], 85)}
     assert len(links) > 30 and set(map(frozenset, links)) <= set(map(frozenset, candidates))
-    monkeypatch.setattr(prefix_join, "_CROWDED", len(rows) ** 2)
-    by_one_token = prefix_join.candidate_pairs(prefixes, 85).count()
-    assert len(candidates) < by_one_token / 3
+    assert len(candidates) < 2 * len(sets)
+
+
+def test_crowded_tokens_are_divided_without_parting_a_link(make):
+    sets, prefixes = prefixes_of_shared_blocks(make, n_edited=0)
+    postings = prefix_join._postings(prefixes, 85).withColumn("component", F.col("node"))
+    by_token = prefix_join._contested(postings)
+    before, after = (
+        [nodes for _, nodes in placed.groupBy("token").agg(F.collect_list("node")).collect()]
+        for placed in (by_token, prefix_join._divided(by_token, prefixes, 85))
+    )
+    assert max(map(len, after)) < max(map(len, before)) / 2
+    links = {(i, j) for i, j in combinations(range(len(sets)), 2) if is_link(sets[i], sets[j], 85)}
+    assert links and links <= {pair for nodes in after for pair in combinations(sorted(nodes), 2)}
 
 
 def test_a_crowd_that_cannot_be_divided_is_tiled(make, monkeypatch):

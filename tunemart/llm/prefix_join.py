@@ -12,12 +12,14 @@ After that, only candidates from different components remain, and all of those a
 
 Tokens that exactly the same sets hold, such as a shared passage's, lie side by side in the order
 and are matched as one run. Sets that crowd under a token are joined on their next runs as well, for
-as long as that halves their pairs, and what crowds remain are tiled over tasks.
+as long as that halves their pairs, and what crowds remain are tiled over tasks. A pair that meets is
+listed only if the parity bitmaps of its sets differ little enough (Sandes and others, 2020).
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunemart.functions.columns import sum_of
 from tunemart.llm.documents import store
 from tunemart.operators.components import connected_components
 from tunemart.operators.joins import drop_matching, keep_matching, lookup, union_all
@@ -27,7 +29,8 @@ _SMALL_COMPONENT = 8
 _NO_CROWD = -1
 
 # More components than this under one token are divided further, or else tiled.
-_CROWDED, _TILE = 8, 256
+_CROWDED, _TILE = 64, 256
+_BITMAP_WORDS = 8
 
 _CELL = ["tile", "size", "position", "crowd"]
 _ENDS = ["node", "other_node"]
@@ -71,14 +74,18 @@ def adaptive_prefixes(sets: DataFrame, percent: int, max_matches: int) -> DataFr
     The ``unshared`` tokens, which no other set has, come first in the order and are left out of
     ``prefix``. It is long enough that any similar set has ``matches`` of its tokens. ``runs`` has
     the first ``token`` and the ``start`` of each run in the whole set, and then the set's end.
+    Every shared token flips one bit of ``bitmap``.
     """
     occurrences = sets.select("node", "size", F.explode("tokens").alias("token"))
     counts = occurrences.groupBy("token").agg(
         (F.count("*") - 1).alias("others"), F.bit_xor(F.xxhash64("node")).alias("holders")
     )
     shared = lookup(occurrences, counts.where("others > 0"), "token", "drop")
-    ordered = shared.groupBy("node", "size").agg(
-        F.sort_array(F.collect_list(F.struct("others", "holders", "token"))).alias("ordered")
+    words = (f"bit_xor(if(bit div 64 = {n}, shiftleft(1L, bit), 0))" for n in range(_BITMAP_WORDS))
+    flipping = shared.withColumn("bit", F.pmod(F.hash("token"), F.lit(64 * _BITMAP_WORDS)))
+    ordered = flipping.groupBy("node", "size").agg(
+        F.sort_array(F.collect_list(F.struct("others", "holders", "token"))).alias("ordered"),
+        F.array(list(map(F.expr, words))).alias("bitmap"),
     )
     unshared = F.col("size") - F.size("ordered")
     shortest = _spare_tokens(F.col("size"), percent) + 1 - unshared
@@ -92,6 +99,7 @@ def adaptive_prefixes(sets: DataFrame, percent: int, max_matches: int) -> DataFr
     heads = ordered.where(shortest > 0).select(
         "node",
         "size",
+        "bitmap",
         F.array_append(F.array_compact(F.transform("ordered", run_at)), end).alias("runs"),
         unshared.alias("unshared"),
         shortest.alias("shortest"),
@@ -114,7 +122,9 @@ def adaptive_prefixes(sets: DataFrame, percent: int, max_matches: int) -> DataFr
     heads = heads.withColumn("candidates", postings_met(F.col("shortest")))
     chosen = heads.withColumn("matches", F.array_min(F.transform(choices, cost))["matches"])
     prefix = F.slice("head.token", 1, F.col("shortest") + F.col("matches") - 1)
-    return chosen.select("node", "size", "unshared", prefix.alias("prefix"), "matches", "runs")
+    return chosen.select(
+        "node", "size", "unshared", prefix.alias("prefix"), "matches", "runs", "bitmap"
+    )
 
 
 def _postings(prefixes: DataFrame, percent: int) -> DataFrame:
@@ -144,6 +154,13 @@ def _may_link(percent: int) -> Column:
     return F.expr("least(size - position, other_size - other_position)") >= _overlap_needed(percent)
 
 
+def _differ_little(percent: int) -> Column:
+    """Whether few enough bits differ: each takes a token that only one of the two sets has."""
+    bits = (F.expr(f"bit_count(bitmap[{n}] ^ other_bitmap[{n}])") for n in range(_BITMAP_WORDS))
+    shared_at_most = F.expr("size - unshared + other_size - other_unshared") - sum_of(bits)
+    return shared_at_most >= 2 * _overlap_needed(percent)
+
+
 def _as_other(table: DataFrame) -> DataFrame:
     return table.toDF(*(name if name == "token" else f"other_{name}" for name in table.columns))
 
@@ -233,13 +250,15 @@ def _pairs_across(postings: DataFrame, prefixes: DataFrame, percent: int) -> Dat
     upper = _as_other(cells).withColumn("tile", F.expr("explode(sequence(0L, other_tile))"))
     # Few bytes go into these tasks and many come out, so adaptive execution must not merge them.
     n_tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    matched = lower.repartition(n_tasks, *tiles).join(upper.hint("shuffle_hash"), tiles).where(
+    met = lower.repartition(n_tasks, *tiles).join(upper.hint("shuffle_hash"), tiles)
+    matched = met.where(
         _may_link(percent)
         & (F.array(*_CELL) <= F.array(*other_cell))
         & ((F.col("crowd") != F.col("other_crowd")) | (F.col("crowd") < 0))
     )
+    placed = lookup(placed, prefixes.select("node", "unshared", "bitmap"), "node")
     pairs = placed.join(matched, ["token", *_CELL]).join(_as_other(placed), ["token", *other_cell])
-    return pairs.where("component != other_component")
+    return pairs.where("component != other_component").where(_differ_little(percent))
 
 
 def _verified(pairs: DataFrame, prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -257,7 +276,7 @@ def _verified(pairs: DataFrame, prefixes: DataFrame, sets: DataFrame, percent: i
         return F.slice(f"{side}prefix", 1, F.greatest(length, F.lit(0)))
 
     in_both_prefixes = F.array_intersect(prefix_for_pair(""), prefix_for_pair("other_"))
-    promising = with_both(pairs, prefixes.drop("runs")).where(F.size(in_both_prefixes) >= matches)
+    promising = with_both(pairs, prefixes).where(F.size(in_both_prefixes) >= matches)
     whole = with_both(promising.select(*_ENDS), sets.select("node", "size", "tokens"))
     overlap = F.size(F.array_intersect("tokens", "other_tokens"))
     similarity = overlap / (F.col("size") - overlap + F.col("other_size"))
