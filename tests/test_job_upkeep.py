@@ -12,7 +12,8 @@ from tests.test_sources import write_file
 from tunemart.functions.text import TRACK_NULL_WORDS
 from tunemart.operators.profiling import emptiness_report, emptiness_while_writing
 from tunemart.operators.tallies import Tally
-from tunemart.plans.cleaning.jobs import validate_track_delivery
+from tunemart.plans.cleaning.jobs import clean_track_delivery, validate_track_delivery
+from tunemart.plans.enrichment.jobs import clean_artist_delivery
 from tunemart.session import side_by_side
 from tunemart.sources.scratch import materialize, scratch_location, scratch_scope
 from tunemart.sources.store import write_table
@@ -63,6 +64,15 @@ def test_a_job_leaves_no_scratch_tables_and_its_results_stay_readable(spark, tmp
     assert sum(table.count() for table in tables.values()) == 2
 
 
+def test_cleaning_keeps_no_scratch_table_but_the_artists_that_it_returns(spark, data_dir, tmp_path):
+    before, tracks = scratch_tables(spark), write_file(tmp_path / "t", "a.json", '{"id": "a"}')
+    cleaned = clean_track_delivery(spark, tracks, data_dir, tracks, f"{tmp_path}/reports")
+    assert scratch_tables(spark) == before and cleaned.first().id == "a"
+    artists = write_file(tmp_path / "a", "a.xml", "<row><name>A</name></row>")
+    cleaned = clean_artist_delivery(spark, artists, data_dir, artists)
+    assert len(scratch_tables(spark) - before) == 1 and cleaned.first().name == "A"
+
+
 def test_a_scope_frees_only_its_own_tables_even_after_a_failure(spark):
     outer, handed_in = materialize(spark.range(2)), scratch_location(spark)
     before = scratch_tables(spark)

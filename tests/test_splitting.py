@@ -234,7 +234,7 @@ def test_any_number_of_keys_in_any_case_survive_cleaning(spark, awkward_dir, tmp
     )
     delivery, output = write_file(tmp_path / "in", "a.json", "\n".join(lines)), f"{tmp_path}/out"
     cleaned = clean_track_delivery(spark, delivery, awkward_dir, output, f"{tmp_path}/reports")
-    assert "key" not in cleaned.schema.simpleString()
+    assert "key" not in read_tracks(spark, delivery, keep_undeclared=True).schema.simpleString()
     written = lines_in(spark, output)
     declared = {*cleaned.columns, *JSON_FIELD_NAMES.values()}
     assert [{x: track[x] for x in track.keys() - declared} for track in written] == extras

@@ -18,8 +18,8 @@ from tunemart.schemas import RAW_ARTISTS, RAW_TRACKS, Schema, conform
 from tunemart.sources import json_files, xml_files
 from tunemart.sources.json_files import MALFORMED, Layout, read_json_records, write_json_records
 from tunemart.sources.positions import POSITION
-from tunemart.sources.scratch import materialize, scratch_location, scratch_scope
-from tunemart.sources.store import read_table
+from tunemart.sources.scratch import as_result, scratch_scope
+from tunemart.sources.store import current_folder, read_table
 from tunemart.sources.undeclared import UNDECLARED
 from tunemart.sources.xml_files import read_xml_rows
 
@@ -84,14 +84,19 @@ def write_tracks(tracks: DataFrame, location: str) -> str:
     return write_json_records(tracks.withColumnsRenamed(JSON_FIELD_NAMES), location)
 
 
+def written_tracks(tracks: DataFrame, location: str) -> DataFrame:
+    """The declared columns of tracks, read from the files that :func:`write_tracks` made."""
+    spark, declared = tracks.sparkSession, tracks.drop(UNDECLARED)
+    reader = spark.read.schema(declared.withColumnsRenamed(JSON_FIELD_NAMES).schema)
+    return reader.json(current_folder(spark, location)).toDF(*declared.columns)
+
+
+@scratch_scope()
 def scan_artists(
     spark: SparkSession, location: str, schema: Schema = RAW_ARTISTS, keep_undeclared: bool = False
 ) -> DataFrame:
     """Read XML artist rows with their places in the files."""
-    stored = scratch_location(spark)
-    with scratch_scope():
-        rows = read_xml_rows(spark, location, schema, keep_undeclared=keep_undeclared)
-        return materialize(rows, stored)
+    return as_result(read_xml_rows(spark, location, schema, keep_undeclared=keep_undeclared))
 
 
 def read_artists(

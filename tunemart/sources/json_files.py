@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tunemart.schemas import Schema, ddl
 from tunemart.sources.boundaries import ARRAY_ELEMENT, LINE, WRAPPED_ELEMENT, JsonBoundaries
 from tunemart.sources.positions import POSITION, file_position
-from tunemart.sources.scratch import materialize, scratch_location, scratch_scope
+from tunemart.sources.scratch import as_result, scratch_scope
 from tunemart.sources.splitting import split_records
 from tunemart.sources.store import current_folder, publish
 from tunemart.sources.undeclared import UNDECLARED, as_record
@@ -28,6 +28,7 @@ _WRITE_OPTIONS = {
 }
 
 
+@scratch_scope()
 def read_json_records(
     spark: SparkSession,
     location: str,
@@ -46,15 +47,13 @@ def read_json_records(
     ``id`` or declared field stands beside it. With an ``ordinal`` it is always a record. One with
     both an ``id`` and a list of a usual name could be either, and is refused.
     """
-    folder, stored = current_folder(spark, location), scratch_location(spark)
-    with scratch_scope():
-        if layout == "lines":
-            lines = spark.read.text(folder, lineSep="\n").where(F.col("value").rlike(r"[^ \t\r]"))
-            texts = lines.select("value", F.lit(LINE), file_position())
-        else:
-            texts = split_records(spark, folder, JsonBoundaries(layout, list(schema)))
-        records = _parsed(texts.toDF("text", "kind", POSITION), schema, keep_undeclared)
-        return materialize(records, stored)
+    folder = current_folder(spark, location)
+    if layout == "lines":
+        lines = spark.read.text(folder, lineSep="\n").where(F.col("value").rlike(r"[^ \t\r]"))
+        texts = lines.select("value", F.lit(LINE), file_position())
+    else:
+        texts = split_records(spark, folder, JsonBoundaries(layout, list(schema)))
+    return as_result(_parsed(texts.toDF("text", "kind", POSITION), schema, keep_undeclared))
 
 
 def write_json_records(df: DataFrame, location: str) -> str:

@@ -19,17 +19,19 @@ _SHARED_FOLDER = "spark.checkpoint.dir"
 _CHECK_SIZE_OFTEN = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "4"}
 
 _session_folder = cache(TemporaryFolder)
-_scope: ContextVar[list[tuple[TemporaryFolder, str]] | None] = ContextVar("scope", default=None)
+# What each open scope has handed out, the innermost first.
+_scopes: ContextVar[tuple[list, ...]] = ContextVar("scopes", default=())
 
 
-def scratch_location(spark: SparkSession) -> str:
+def scratch_location(spark: SparkSession, for_result: bool = False) -> str:
     """Return an unused location that every executor can reach.
 
     It lasts until the innermost :func:`scratch_scope` ends, or else as long as the application.
+    One ``for_result`` of that scope belongs to the scope around it.
     """
     folder, name = _session_folder(spark, _shared_folder(spark)), uuid.uuid4().hex
-    if (handed_out := _scope.get()) is not None:
-        handed_out.append((folder, name))
+    if scopes := _scopes.get()[1 if for_result else 0 :]:
+        scopes[0].append((folder, name))
     return f"{folder.path}/{name}"
 
 
@@ -38,14 +40,15 @@ def scratch_scope() -> Iterator[None]:
     """Remove, at its end, the scratch locations that a block or a decorated function took.
 
     What is to outlive the scope must be written to a location that was chosen outside it, as a
-    job's outputs are. So a session that runs job after job holds the intermediates of only one.
+    job's outputs are, or be kept :func:`as_result`. So a session that runs job after job holds the
+    intermediates of only one.
     """
     handed_out: list[tuple[TemporaryFolder, str]] = []
-    token = _scope.set(handed_out)
+    token = _scopes.set((handed_out, *_scopes.get()))
     try:
         yield
     finally:
-        _scope.reset(token)
+        _scopes.reset(token)
         for folder, name in handed_out:
             folder.remove(name)
 
@@ -62,6 +65,11 @@ def materialize(df: DataFrame, location: str = "", large_rows: bool = False) ->
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
+def as_result(df: DataFrame) -> DataFrame:
+    """:func:`materialize` a table that is to stay readable after the innermost scope."""
+    return materialize(df, scratch_location(df.sparkSession, for_result=True))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(_SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if folder:
