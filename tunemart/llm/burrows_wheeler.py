@@ -48,7 +48,7 @@ def longest_repeats(shards: Sequence[Transform], has_copy: np.ndarray, limit: in
     common = np.zeros(len(symbols), np.int32)
     interleave, intervals = np.arange(len(symbols)), np.zeros(len(symbols), np.int32)
     for length in range(1, limit + 1):
-        dealt, order = stable_sort(symbols[interleave])
+        dealt, order = _deal(symbols[interleave])
         extendable = slice(np.searchsorted(dealt, END, "right"), None)
         dealt, order = dealt[extendable], order[extendable]
         interleave = longer[interleave[order]]
@@ -63,8 +63,17 @@ def longest_repeats(shards: Sequence[Transform], has_copy: np.ndarray, limit: in
     return by_position
 
 
+def _deal(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give :func:`stable_sort`, in linear time for symbols that NumPy can sort by radix."""
+    if symbols.max(initial=0) >= 2**16:
+        return stable_sort(symbols)
+    narrow = symbols.astype(np.uint16)
+    order = np.argsort(narrow, kind="stable")
+    return narrow[order], order
+
+
 def _last_to_first(shard: Transform) -> np.ndarray:
     """Map each row to that of the suffix one symbol longer, from the transform's symbols alone."""
     rows = np.empty(len(shard.symbols), np.int64)
-    rows[stable_sort(shard.symbols)[1]] = np.arange(len(rows))
+    rows[_deal(shard.symbols)[1]] = np.arange(len(rows))
     return rows
