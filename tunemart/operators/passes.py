@@ -7,20 +7,45 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tunemart.operators.rows import top_rows
 
 # The sums of up to this many tasks are fetched as they are; more are first added up in a shuffle.
 MAX_UNMERGED_TASKS = 64
 
+_BLOCKS_PER_TASK = 32
+
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions with the tasks that call them, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def apply_to_blocks(
+    rows: DataFrame,
+    block: Column,
+    n_blocks: int,
+    compute: Callable[[pa.Table], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    """Apply ``compute`` to each block of rows; blocks are of bounded size, and numbered from 0.
+
+    They cost far more to compute than to shuffle, so they are dealt evenly over all cores, where
+    adaptive execution would pile them onto a few.
+    """
+
+    def compute_block(table: pa.Table) -> pa.Table:
+        return compute(table.drop_columns("_block"))
+
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(min(n_blocks, cores), n_blocks // _BLOCKS_PER_TASK)
+    dealt = rows.withColumn("_block", block.cast("int")).repartitionById(n_tasks, "_block")
+    return dealt.groupBy("_block").applyInArrow(compute_block, schema)
+
+
 class Passes:
     """Caches a table for a ``with`` block. Its lineage stays, so lost partitions are recomputed."""
 

@@ -39,6 +39,11 @@ def project_audio_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return melody.project_on_components(Catalog(spark, data_dir)["raw_tracks"])
 
 
+def embed_audio_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each track's place on a map that keeps tracks of like sound together."""
+    return melody.map_neighbourhoods(Catalog(spark, data_dir)["raw_tracks"])
+
+
 def lyrics_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5,000 words and word pairs that describe the lyrics, with their counts and rarity."""
     return learn_vocabulary(lyrics.documents(*_tracks_and_stop_words(spark, data_dir)))
