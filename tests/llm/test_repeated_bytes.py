@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 
 from tests.compare import assert_rows, run_sql
 from tests.llm.corpora import documents, prose, runs, tangled_rows, utf8
-from tunemart.llm import queries, repeated_bytes
+from tunemart.llm import queries, repeated_bytes, stretches
+from tunemart.llm.arrays import hash_all
 from tunemart.llm.burrows_wheeler import longest_repeats, transform
 from tunemart.llm.repeated_bytes import remove_repeated_bytes
 from tunemart.llm.suffix_arrays import END, suffix_array
@@ -70,10 +71,10 @@ def test_tangled_and_odd_rows(spark, width, n_words):
 def test_a_crowded_anchor_is_divided_and_nothing_is_lost(spark, monkeypatch):
     find_repeats = repeated_bytes._find_repeats
 
-    def within_limit(stretches, width):
-        if max(Counter(stretch.anchor for stretch in stretches).values()) > 2:
+    def within_limit(waiting, width):
+        if max(Counter(stretch.anchor for stretch in waiting).values()) > 2:
             raise OverflowError
-        return find_repeats(stretches, width)
+        return find_repeats(waiting, width)
 
     monkeypatch.setattr(repeated_bytes, "_find_repeats", within_limit)
     rows = tangled_rows(0, 30)
@@ -81,6 +82,19 @@ def test_a_crowded_anchor_is_divided_and_nothing_is_lost(spark, monkeypatch):
     assert_rows(found, by_counting(rows, 64))
 
 
+def test_stretches_that_share_a_hash_are_told_apart_by_their_bytes(spark, monkeypatch):
+    def colliding_at_first(strings, seed):
+        return hash_all(strings, seed) * np.uint64(seed > 0)
+
+    monkeypatch.setattr(stretches, "hash_all", colliding_at_first)
+    # Each text is one window, so all stretches are equally long and only their bytes differ.
+    middle = Random(0).randbytes(199).hex()
+    rows = list(enumerate(f"{mark}{middle}{mark}" for mark in "!#$%&&"))
+    expected = list(by_counting(rows, 400))
+    assert [len(kept) for *_, kept in expected] == [400, 400, 400, 400, 0, 0]
+    assert_rows(remove_repeated_bytes(documents(spark, rows)), expected)
+
+
 def test_the_length_is_exact_far_into_a_long_text(spark):
     long = prose(Random(0), 300_000).encode("ascii", "ignore").decode()
     rows = [(1, long), (2, f"#{long[-400:]}#"), (3, f"#{long[5000:5399]}#"), (4, "=" * 400)]

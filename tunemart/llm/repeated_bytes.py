@@ -5,6 +5,7 @@ Spark first divides the problem: the anchor of a window is its lowest-hashed sub
 length, and stretches go to tasks by anchor (see :mod:`~tunemart.llm.stretches`). Equal windows
 then always meet, and a stretch whose anchor occurs nowhere else need not travel. Each task sorts
 small shards of its stretches, merges their transforms, and reads the repeats off the intervals.
+Copies of a stretch enter the merge as one; hashes propose them, and their bytes are compared.
 """
 
 import math
@@ -29,6 +30,7 @@ from tunemart.llm.documents import (
     map_slices,
     store,
     with_columns,
+    with_findings,
 )
 from tunemart.llm.stretches import (
     CONTENT,
@@ -36,10 +38,11 @@ from tunemart.llm.stretches import (
     Anchors,
     gaps,
     list_stretches,
+    merged,
     with_spans,
 )
 from tunemart.llm.suffix_arrays import END
-from tunemart.operators.joins import keep_matching, lookup
+from tunemart.operators.joins import keep_matching, lookup, union_all
 
 # Bytes hashed and bytes merged at a time; at these sizes the arrays stay in the processor's cache.
 _SEGMENT_BYTES = 2**15
@@ -48,6 +51,9 @@ _SHARDS_PER_MERGE = 4
 
 # How much the slack between a window and its anchor shrinks when a crowded anchor is divided.
 _NARROWING = 16
+# What copies are compared with is fetched in pages of this size, each once however often needed.
+_PAGE_BYTES = 2**11
+_PAGE = ["source", "page"]
 
 
 def remove_repeated_bytes(
@@ -62,6 +68,7 @@ def remove_repeated_bytes(
 
     No task gets more than ``max_stretches`` different stretches of one anchor: where there are
     more, they are divided again by longer anchors. The result is the same for any such limit.
+    Should different stretches ever share a hash, the search is repeated with other hashes.
     """
     if min_length < 1 or max_stretches < 1:
         raise ValueError("The length and the limit must be positive.")
@@ -72,23 +79,29 @@ def remove_repeated_bytes(
     return cut.select("doc_id", "n_bytes", "spans", "kept")
 
 
-def _repeated_spans(pieces: DataFrame, width: int, slack: int, max_stretches: int) -> DataFrame:
+def _repeated_spans(
+    pieces: DataFrame, width: int, slack: int, max_stretches: int, seed: int = 0
+) -> DataFrame:
     """Return ``KEY``, ``start`` and ``end`` of the repeats among pieces of text.
 
     Pieces have ``KEY``, ``data`` and ``has_copy``. Anchors are ``slack`` shorter than windows.
     """
     schema = f"{columns_ddl(pieces.drop('data'))}, {STRETCH_COLUMNS}"
-    stretches = store(map_slices(pieces, partial(_find_stretches, width, slack), schema))
+    stretches = store(map_slices(pieces, partial(_find_stretches, width, slack, seed), schema))
     recurs = ((F.count("*") > 1) | F.bool_or("has_copy")).alias("has_copy")
     anchors = stretches.groupBy("anchor").agg(recurs).where("has_copy")
     shared = store(keep_matching(stretches, anchors, "anchor"))
 
     # Copies of a stretch travel as one, so that a group of copies is no hot key.
     place = F.min(F.struct(*KEY, "start", "length")).alias("place")
-    distinct = shared.groupBy(*CONTENT).agg(recurs, place).select(*CONTENT, "has_copy", "place.*")
-    is_crowded = (F.count_distinct("digest") > max_stretches) & F.lit(slack > 0)
-    crowds = shared.groupBy("anchor").agg(is_crowded.alias("is_crowded"))
-    texts = store(_with_bytes(lookup(distinct, crowds, "anchor"), pieces))
+    is_uneven = (F.min("length") < F.max("length")).alias("is_uneven")
+    distinct = store(shared.groupBy(*CONTENT).agg(recurs, place, is_uneven))
+    is_crowded = (F.count("*") > max_stretches) & F.lit(slack > 0)
+    crowds = distinct.groupBy("anchor").agg(is_crowded.alias("is_crowded"))
+    travellers = lookup(distinct.select(*CONTENT, "has_copy", "place.*"), crowds, "anchor")
+    texts = store(_with_bytes(union_all([travellers, *_evidence(shared, distinct)]), pieces))
+    if distinct.where("is_uneven").count() or _misquotes(texts).count():
+        return _repeated_spans(pieces, width, slack, max_stretches, seed + 1)
 
     roomy = texts.where("NOT is_crowded").select(*CONTENT, "has_copy", "data")
     repeats = (
@@ -104,12 +117,41 @@ def _repeated_spans(pieces: DataFrame, width: int, slack: int, max_stretches: in
     return placed.select(*KEY, F.expr("start + low AS start"), F.expr("start + high AS end"))
 
 
-def _find_stretches(width: int, slack: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+def _evidence(shared: DataFrame, distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the places of all copies, and of the pages of the texts that travel for them.
+
+    Successive stretches overlap, so those copied from one source are first joined into a passage.
+    Each part of it then quotes one ``page`` of that ``source``, from an ``offset`` on.
+    """
+    origin = "struct(place.id, place.variant) AS source", "place.start - start AS shift"
+    copies = lookup(shared, distinct.select(*CONTENT, "place").hint("shuffle_hash"), CONTENT)
+    copies = copies.where(F.struct(*KEY, "start", "length") != F.col("place"))
+    passages = store(merged(copies.selectExpr(*KEY, "start", "start + length AS end", *origin)))
+
+    size = _PAGE_BYTES
+    pages = F.expr(f"explode(sequence((start + shift) div {size}, (end + shift - 1) div {size}))")
+    first = f"greatest(start, page * {size} - shift)"
+    quotes = passages.withColumn("page", pages).selectExpr(
+        *(*KEY, *_PAGE, f"({first} + shift) % {size} AS offset", f"{first} AS start"),
+        f"least(end, (page + 1) * {size} - shift) - {first} AS length",
+    )
+    extent = f"page * {size} AS start", f"{size} AS length"
+    return quotes, quotes.select(*_PAGE).distinct().selectExpr("source.*", *_PAGE, *extent)
+
+
+def _misquotes(texts: DataFrame) -> DataFrame:
+    """Return the quotes whose bytes are not those of their page."""
+    pages = texts.where("page >= 0 AND offset IS NULL").selectExpr(*_PAGE, "data AS original")
+    quotes = lookup(texts.where("offset >= 0"), pages.hint("shuffle_hash"), _PAGE)
+    return quotes.where("NOT data <=> substring(original, offset + 1, length(data))")
+
+
+def _find_stretches(width: int, slack: int, seed: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     texts = as_bytes(batch["data"])
     data = np.frombuffer(b"".join(texts), np.uint8)
     lengths = np.array([len(text) for text in texts])
     anchors = _minimizers(data, width, slack)
-    return list_stretches(batch.drop_columns("data"), data, lengths, anchors, width)
+    return list_stretches(batch.drop_columns("data"), data, lengths, anchors, width, seed)
 
 
 def _minimizers(data: np.ndarray, width: int, slack: int) -> Anchors:
@@ -133,9 +175,18 @@ def _minimizers(data: np.ndarray, width: int, slack: int) -> Anchors:
 
 
 def _with_bytes(stretches: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Replace each stretch's place by its bytes, as ``data``."""
+    """Replace each stretch's place by its bytes, as ``data``.
+
+    A repeated row answers once in each task that it reaches, which is one unless Spark splits it.
+    """
+    # Every task gets a copy of its own.
+    answered: set[tuple[int, int]] = set()
 
     def copy_out(batch: pa.RecordBatch) -> pa.RecordBatch:
+        keys = zip(*(batch[name].to_pylist() for name in KEY))
+        fresh = {key: row for row, key in enumerate(keys) if key not in answered}
+        answered.update(fresh)
+        batch = batch.take(pa.array(fresh.values(), pa.int64()))
         wanted = pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
         texts = as_bytes(batch["data"]).repeat(batch["wanted"].value_lengths())
         places = zip(texts, wanted["start"].to_numpy(), wanted["length"].to_numpy())
@@ -144,9 +195,9 @@ def _with_bytes(stretches: DataFrame, pieces: DataFrame) -> DataFrame:
 
     details = stretches.drop(*KEY)
     wanted = stretches.groupBy(*KEY).agg(F.collect_list(F.struct(*details.columns)).alias("wanted"))
-    sources = pieces.select(*KEY, "data").dropDuplicates(KEY).join(wanted, KEY)
+    sources = with_findings(pieces.select(*KEY, "data"), wanted, "drop")
     schema = f"{columns_ddl(details.drop('start', 'length'))}, data binary"
-    return map_slices(sources.select("data", "wanted"), copy_out, schema)
+    return map_slices(sources, copy_out, schema)
 
 
 class _Stretch(NamedTuple):
@@ -162,7 +213,7 @@ def _merge_task(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     stretches = (stretch for batch in columns for stretch in map(_Stretch, *batch))
     waiting, size = [], 0
     for _, same_anchor in groupby(stretches, key=lambda stretch: stretch.anchor):
-        for stretch in same_anchor:
+        for stretch in dict.fromkeys(same_anchor):
             waiting.append(stretch)
             size += len(stretch.data)
         if size >= _MERGE_BYTES:

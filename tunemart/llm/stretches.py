@@ -17,7 +17,7 @@ from tunemart.llm.documents import KEY, keyed_bytes, original_id, store, with_co
 
 STRETCH_COLUMNS = "start int, length int, anchor bigint, digest bigint"
 
-# Stretches that agree in both of these independent 64-bit hashes are copies of one another.
+# Stretches that agree in both of these independent 64-bit hashes are compared as copies.
 CONTENT = ["anchor", "digest"]
 
 
@@ -29,7 +29,12 @@ class Anchors(NamedTuple):
 
 
 def list_stretches(
-    rows: pa.RecordBatch, symbols: np.ndarray, lengths: np.ndarray, anchors: Anchors, width: int
+    rows: pa.RecordBatch,
+    symbols: np.ndarray,
+    lengths: np.ndarray,
+    anchors: Anchors,
+    width: int,
+    seed: int = 0,
 ) -> pa.RecordBatch:
     """Repeat each row for each of its stretches, and add ``STRETCH_COLUMNS``.
 
@@ -48,7 +53,7 @@ def list_stretches(
         start=(starts - offsets[texts]).astype(np.int32),
         length=(ends - starts).astype(np.int32),
         anchor=anchors.hashes[np.searchsorted(anchors.firsts, starts, "right") - 1].view(np.int64),
-        digest=hash_all(contents).view(np.int64),
+        digest=hash_all(contents, seed).view(np.int64),
     )
 
 
