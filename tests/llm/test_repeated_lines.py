@@ -8,7 +8,7 @@ import pytest
 from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.corpora import documents, utf8
 from tunemart.llm import queries
-from tunemart.llm.bloom import may_contain, seen_twice
+from tunemart.llm.bloom import may_contain, seen_twice, split_by_keys
 from tunemart.llm.repeated_lines import remove_repeated_lines
 from tunemart.sql_text import load_sql
 
@@ -35,6 +35,14 @@ def test_the_second_filter_has_every_repeat_and_little_else(spark):
     assert suspected[counts > 1].all() and suspected[counts == 1].mean() < 0.03
 
 
+@pytest.mark.parametrize(("max_bytes", "most_suspects"), [(8, 20_000), (2**20, 1010)])
+def test_a_split_by_keys_misses_no_key_and_loses_no_row(spark, max_bytes, most_suspects):
+    parts = split_by_keys(spark.range(20_000), spark.range(0, 20_000, 20), max_bytes)
+    suspects, others = (part.toArrow()["id"].to_pylist() for part in parts)
+    assert sorted(suspects + others) == list(range(20_000))
+    assert set(range(0, 20_000, 20)) <= set(suspects) and len(suspects) <= most_suspects
+
+
 @pytest.mark.parametrize("max_filter_bytes", [8, 2**20])
 def test_odd_rows_with_a_full_filter_and_a_roomy_one(spark, max_filter_bytes):
     random = Random(0)

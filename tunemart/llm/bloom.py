@@ -24,6 +24,8 @@ from tunemart.llm.arrays import as_lists, run_starts
 _BITS_SET = 4
 _SEGMENT_WORDS = 2**13
 _LEAST_FOLDING = 16
+# What a word costs as a row of a broadcast hash table.
+_TABLE_ROW_BYTES = 64
 
 
 class _Filters(NamedTuple):
@@ -71,6 +73,23 @@ def may_contain(bloom_filter: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return bloom_filter[words] & bits == bits
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame, max_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Return the rows that may have one of the ``keys``, and those that cannot, without a shuffle.
+
+    A plain filter of the keys is broadcast, as a table of words that fits in ``max_bytes``.
+    """
+    n_words = max(min(keys.count(), max_bytes // _TABLE_ROW_BYTES), 1)
+    hashed = f"xxhash64({', '.join(keys.columns)})"
+    word = F.expr(f"pmod({hashed} >> {6 * _BITS_SET}, {n_words})")
+    places = (f"int(({hashed} >> {shift}) & 63)" for shift in range(0, 6 * _BITS_SET, 6))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    tested = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    is_suspect = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    suspects, others = tested.where(is_suspect), tested.where(~is_suspect)
+    return suspects.drop(*words.columns), others.drop(*words.columns)
+
+
 def _merge(parts: _Filters) -> _Filters:
     """Combine the entries for each word, with the outcome of adding them one after another."""
     order = np.argsort(parts.word)

@@ -1,7 +1,8 @@
 """Remove the lines that many documents share, such as menus and signatures.
 
 A first pass fills two Bloom filters with the hashes of all lines, seen once and seen twice. Only
-the lines that the second filter suspects are shuffled, to be counted exactly by their text.
+the lines that the second filter suspects are shuffled, to be counted exactly by their text. A
+document moves only if it is suspected of losing a line.
 """
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.llm.arrays import hash_all, offsets_of, owners
-from tunemart.llm.bloom import may_contain, seen_twice
+from tunemart.llm.bloom import may_contain, seen_twice, split_by_keys
 from tunemart.llm.documents import (
     KEY,
     as_bytes,
@@ -25,7 +26,7 @@ from tunemart.llm.documents import (
     with_columns,
     with_findings,
 )
-from tunemart.operators.joins import lookup
+from tunemart.operators.joins import lookup, union_all
 
 
 def remove_repeated_lines(
@@ -44,7 +45,8 @@ def remove_repeated_lines(
     share an id, null included, count as one document, and repeated rows get equal results.
 
     The filters grow with the number of lines, and the one that is broadcast is folded to at most
-    ``max_filter_bytes``. A fuller filter suspects more lines; the result is the same.
+    ``max_filter_bytes``, which also bounds the filter of documents that lose lines. A fuller filter
+    suspects more lines or documents; the result is the same.
     """
     if min_documents < 2:
         raise ValueError("A repeated line is in at least two documents.")
@@ -57,7 +59,8 @@ def remove_repeated_lines(
     dropped = store(_confirm(suspects, min_documents, keep_first))
 
     split = docs.select("doc_id", *key_columns(), text_or_empty().alias("text"))
-    marked = with_findings(split, dropped).select(
+    touched, untouched = split_by_keys(split, dropped.select(*KEY), max_filter_bytes)
+    marked = union_all([with_findings(touched, dropped), untouched]).select(
         "doc_id", lines.alias("lines"), F.coalesce("dropped", F.array()).alias("dropped")
     )
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
