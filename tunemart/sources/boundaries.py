@@ -29,10 +29,13 @@ class Boundaries(Protocol):
     # A piece of nothing but these characters is no record.
     padding: str
 
-    def summarize(self, data: bytes) -> Any:
-        """Describe a block without knowing what precedes it."""
+    def summarize(self, data: bytes) -> dict:
+        """Describe a block without knowing what precedes it.
+
+        A file is UTF-8, unless its first summary names an ``encoding`` of one byte a character.
+        """
 
-    def chain(self, summaries: list[Any]) -> Iterator[tuple[Any, bool]]:
+    def chain(self, summaries: list[dict]) -> Iterator[tuple[Any, bool]]:
         """Give each block of a file its state, and tell whether a record starts or ends in it."""
 
     def cut(self, data: bytes, state: Any) -> tuple[np.ndarray, np.ndarray]:
@@ -86,6 +89,8 @@ class XmlBoundaries:
 
     _CLOSERS = {b"!--": "-->", b"![CDATA[": "]]>", b"?": "?>"}
     _FIRST_TAG = re.compile(rb"(?:\s|<!--.*?-->|<\?.*?\?>|<!DOCTYPE[^>]*>)*+<([^\s/>!?]+)", re.S)
+    _ENCODING = re.compile(rb"""\s*<\?xml\s[^>]*?\bencoding\s*=\s*["']([\w.-]+)""")
+    _OPENING = re.compile(rb"\s*+(?:<(?!\x00)|\Z)")
 
     def __init__(self, row_tag: str) -> None:
         self.separator, self._row_tag, name = f"<{row_tag}", row_tag, re.escape(row_tag.encode())
@@ -99,14 +104,20 @@ class XmlBoundaries:
         for awaited in ("", *self._CLOSERS.values()):
             _, levels, rise, still_awaited = self._tags(data, awaited)
             exits[awaited] = still_awaited, rise, min(levels, default=None)
-        first_tag = self._FIRST_TAG.match(data)
+        first_tag, declared = self._FIRST_TAG.match(data), self._ENCODING.match(data)
         return {
             "exits": exits,
+            "encoding": declared and _if_single_byte(declared[1].decode()),
+            "is_markup": bool(self._OPENING.match(data)),
             "first_tag": first_tag and first_tag[1].decode(errors="replace"),
             "closes_root": bool(self._ending.search(data.rstrip(), data.rfind(b"<"))),
         }
 
     def chain(self, summaries: list[dict]) -> Iterator[tuple[Any, bool]]:
+        if not summaries[0]["is_markup"]:
+            raise ValueError("is not XML in UTF-8 or in an encoding of single bytes.")
+        if summaries[0]["encoding"] and not self._row_tag.isascii():
+            raise ValueError("must be UTF-8, as the row tag is not ASCII.")
         awaited, depth = "", 0
         for summary in summaries:
             still_awaited, rise, lowest = summary["exits"][awaited]
@@ -144,7 +155,7 @@ class XmlBoundaries:
 
 
 class JsonBoundaries:
-    """Records are a file's lines, or the elements of its array or of its wrapper's first list.
+    """Records are a file's lines or indented objects, or the elements of its (wrapped) list.
 
     ``layout`` and ``fields`` are as :func:`~tunemart.sources.json_files.read_json_records` takes
     them. A punctuation mark's level is the depth of the list or object that it belongs to.
@@ -176,6 +187,7 @@ class JsonBoundaries:
                 shapes[-1] |= self._members(data, quotes, colons)
         return {
             "opening": tight[:1].decode("latin-1"),
+            "is_indented": tight.startswith(b"{\n"),
             "has_lines": has_lines,
             "ends_line": bool(new_line),
             "has_break": b"\n" in data,
@@ -196,6 +208,11 @@ class JsonBoundaries:
         if layout in ("lines", "record", "broken"):
             yield from (([layout], layout == "lines" and each["has_break"]) for each in summaries)
             return
+        if layout == "indented":
+            for in_string, depth, shape in entered:
+                is_cut = shape["lowest"] == 1 - depth and shape["n_opened"] > 0
+                yield (layout, in_string, 1 - depth), is_cut
+            return
 
         level, is_open, is_closed = 1 if layout == "array" else 2, False, False
         outside = BROKEN if layout == "array" or has_several else SKIPPED
@@ -214,9 +231,14 @@ class JsonBoundaries:
         if len(state) == 1:
             return np.empty(0), np.array([LINE if state == ["record"] else BROKEN])
 
-        layout, in_string, level, is_open, is_closed, outside, breaks_off = state
+        layout, in_string, level, *list_state = state
         places, marks, levels = self._punctuation(*self._marks(data), in_string)
         places, marks = places[levels == level], marks[levels == level]
+        if layout == "indented":
+            starts = places[self._RISE[marks] > 0]
+            return np.repeat(starts, 2), np.full(len(starts) + 1, LINE)
+
+        is_open, is_closed, outside, breaks_off = list_state
         opened = np.logical_or.accumulate(np.append(is_open, marks == ord("[")))
         closed = np.logical_or.accumulate(opened & np.append(is_closed, marks == ord("]")))
         inside = opened & ~closed
@@ -238,6 +260,8 @@ class JsonBoundaries:
         opening = next(filter(None, (summary["opening"] for summary in summaries)), "")
         if opening == "[":
             return "array"
+        if has_several and next(each for each in summaries if each["opening"])["is_indented"]:
+            return "indented"
         has_lines = summaries[-1]["has_lines"] or any(each["ends_line"] for each in summaries[:-1])
         if opening != "{" or has_lines or has_several:
             return "lines"
@@ -296,6 +320,17 @@ class JsonBoundaries:
         return {"fields": sorted(fields), "first_list": first_list}
 
 
+def _if_single_byte(encoding: str) -> str | None:
+    """Give the name of an encoding that extends ASCII by one character for each further byte."""
+    try:
+        characters = bytes(range(256)).decode(encoding, "replace")
+    except (LookupError, UnicodeError):
+        return None
+    extends_ascii = characters[:128] == bytes(range(128)).decode()
+    has_more = bool(characters[128:].strip("\ufffd"))
+    return encoding if len(characters) == 256 and extends_ascii and has_more else None
+
+
 def _around(places: np.ndarray) -> np.ndarray:
     """The edges of pieces that are divided by the single characters at these places."""
     return np.column_stack([places, places + 1]).ravel()

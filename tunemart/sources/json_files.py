@@ -40,12 +40,14 @@ def read_json_records(
 
     That last column holds the text of a record that is broken or doesn't fit the schema, or the end
     of a file that is cut off, and is null otherwise. The place also names the record's ``layout``.
-    Field names are compared exactly. A file of any layout and size is split between tasks.
+    Field names are compared exactly, and of a repeated name the last value counts. A record that
+    is not UTF-8 is broken. A file of any layout and size is split between tasks.
 
     Unless a layout is named, each file's own is detected. A file that is a single object is a
     wrapper if its first list holds objects and either has a usual name, such as ``items``, or no
     ``id`` or declared field stands beside it. With an ``ordinal`` it is always a record. One with
-    both an ``id`` and a list of a usual name could be either, and is refused.
+    both an ``id`` and a list of a usual name could be either, and is refused. Indented objects that
+    follow one another are detected too, and count as lines.
     """
     folder = current_folder(spark, location)
     if layout == "lines":
@@ -88,12 +90,13 @@ def _parsed(texts: DataFrame, schema: Schema, keep_undeclared: bool) -> DataFram
         # Listing a record's keys is much cheaper than building its variants.
         has_no_others = F.size(F.array_except(F.json_object_keys("text"), names)).eqNullSafe(0)
         readings["members"] = F.when(~has_no_others, _read(_MEMBERS))
-        others = F.map_filter("members.value", lambda name, _: ~F.array_contains(names, name))
+        members = _last_of_each_name(F.col("members.value"))
+        others = F.map_filter(members, lambda name, _: ~F.array_contains(names, name))
         columns.append(F.when(F.size(others) > 0, others).alias(UNDECLARED))
 
     layouts = F.create_map([F.lit(item) for pair in _LAYOUTS.items() for item in pair])
     layout = layouts[F.col("kind")]
-    is_malformed = layout.isNull()
+    is_malformed = layout.isNull() | ~F.is_valid_utf8("text")
     for reading in map(F.col, readings):
         is_no_record = reading.isNotNull() & reading["value"].isNull()
         is_malformed |= reading["flaw"].isNotNull() | is_no_record
@@ -104,6 +107,17 @@ def _parsed(texts: DataFrame, schema: Schema, keep_undeclared: bool) -> DataFram
     )
 
 
+def _last_of_each_name(members: Column) -> Column:
+    """Spark's parser puts a name into a map as often as the object has it."""
+    names = F.map_keys(members)
+
+    def is_last(entry: Column, at: Column) -> Column:
+        return ~F.array_contains(F.slice(names, at + 2, F.size(names)), entry["key"])
+
+    lasts = F.map_from_entries(F.filter(F.map_entries(members), is_last))
+    return F.when(F.size(F.array_distinct(names)) < F.size(names), lasts).otherwise(members)
+
+
 def _declared(name: str, sql_type: str) -> Column:
     """A declared field. Spark puts quotes around a bare NaN or Infinity that it reads as text."""
     value = f"declared.value.`{name}`"

@@ -23,7 +23,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.operators.joins import lookup
@@ -37,6 +37,7 @@ ship_with_tasks(__name__)
 
 _BLOCK_BYTES, _WHOLE_FILE_BYTES = 2**21, 2**24
 _PIECE = "file string, block bigint, row bigint, kind int, data binary"
+_ENTRY = "file string, block bigint, state string, opened bigint, goes_on boolean, encoding string"
 
 
 def split_records(spark: SparkSession, folder: str, boundaries: Boundaries) -> DataFrame:
@@ -60,6 +61,12 @@ def split_records(spark: SparkSession, folder: str, boundaries: Boundaries) -> D
     return records.select(F.col("data").cast("string").alias("text"), "kind", place)
 
 
+def checked_text() -> Column:
+    """A record's ``text``, or an error for bytes that Spark's parsers would silently replace."""
+    complaint = F.concat(F.col(POSITION)["file"], F.lit(" holds bytes that are not UTF-8."))
+    return F.when(F.is_valid_utf8("text"), F.col("text")).otherwise(F.raise_error(complaint))
+
+
 def enclosed(lines: DataFrame, first: str, last: str) -> DataFrame:
     """Put a line before and after those of every partition, so that each file is a document."""
 
@@ -75,10 +82,7 @@ def _records_in(blocks: DataFrame, boundaries: Boundaries) -> DataFrame:
     entries = (
         blocks.select("file", "block", "summary")
         .groupBy("file")
-        .applyInArrow(
-            lambda summaries: _chain(boundaries, summaries),
-            "file string, block bigint, state string, opened bigint, goes_on boolean",
-        )
+        .applyInArrow(lambda summaries: _chain(boundaries, summaries), _ENTRY)
     )
     key = ["file", "block"]
     entered = lookup(blocks.select(*key, "data"), materialize(entries), key)
@@ -136,8 +140,9 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, bytes]]:
 def _chain(boundaries: Boundaries, summaries: pa.Table) -> pa.Table:
     """Give each block of a file its state, and the block that ``opened`` its first record."""
     ordered = summaries.select(["file", "block", "summary"]).sort_by("block")
+    described = list(map(json.loads, ordered["summary"].to_pylist()))
     try:
-        entries = list(boundaries.chain(list(map(json.loads, ordered["summary"].to_pylist()))))
+        entries = list(boundaries.chain(described))
     except ValueError as error:
         raise ValueError(f"{ordered['file'][0]} {error}") from None
     states, is_cut = zip(*entries)
@@ -146,6 +151,7 @@ def _chain(boundaries: Boundaries, summaries: pa.Table) -> pa.Table:
         "state": list(map(json.dumps, states)),
         "opened": pa.array([None, *last_cut[:-1].tolist()], pa.int64()),
         "goes_on": np.arange(1, len(states) + 1) < len(states),
+        "encoding": pa.array([described[0].get("encoding")] * len(states), pa.string()),
     }
     return pa.table({"file": ordered["file"], "block": ordered["block"], **columns})
 
@@ -153,6 +159,8 @@ def _chain(boundaries: Boundaries, summaries: pa.Table) -> pa.Table:
 def _cut(boundaries: Boundaries, block: dict, only_ends: bool) -> pa.RecordBatch:
     """List the whole records of a block, or else the pieces that it shares with a neighbour."""
     data, opened = block["data"], block["opened"]
+    if block["encoding"]:
+        data = data.decode(block["encoding"]).encode()
     edges, kinds = boundaries.cut(data, json.loads(block["state"]))
     offsets = np.concatenate([[0], edges, [len(data)]]).astype(np.int32)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
