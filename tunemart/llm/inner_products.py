@@ -6,15 +6,19 @@ coordinates, after a rotation onto the singular vectors has moved most of the en
 Cauchy-Schwarz the rest adds at most the product of the remaining lengths, and only pairs that could
 still make it are multiplied in full, as integers. See Li and others, "FEXIPRO" (SIGMOD 2017).
 
-The vectors are never shuffled. Queries visit them in blocks of a bounded size.
+The vectors are never shuffled. Queries visit them in blocks of a bounded size, and the longest
+vectors of the whole table first. So every task starts on its shorter ones with scores to beat from
+all tasks, and vectors too short for every query are left out by the scan.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.llm.arrays import run_starts
@@ -27,6 +31,8 @@ from tunemart.operators.rows import top_rows
 # A block of queries, and a shard of vectors that is sorted at once, hold this many components.
 BLOCK_VALUES = 2**21
 
+# About this share of the vectors, the longest, is searched before all others.
+_LEADING_SHARE = 1 / 64
 _TILE_QUERIES, _TILE_VECTORS = 256, 1024
 _VERIFIED_AT_ONCE = 2**14
 # Partial sums can end at this many places, and grow until only this share of the pairs is left.
@@ -34,6 +40,7 @@ _N_CUTS, _SURVIVING_SHARE = 8, 1 / 64
 # Bounds are floats. This part of the product of two lengths is far more than they can be off by.
 _SLACK = 1e-9
 _NO_SCORE = np.iinfo(np.int64).min + 1
+_FINALIST = "query bigint, query_id bigint, vec_id bigint, score bigint"
 
 
 def top_inner_products(
@@ -49,18 +56,26 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}.")
-    vectors = store(vectors.select("vec_id", "vector"))
+    measured = vectors.select("vec_id", "vector", _length())
+    vectors = store(measured.sortWithinPartitions(F.desc("length")))
     distinct = store(queries.select(F.col("vec_id").alias("query_id"), "vector").distinct())
     numbered = number_rows(distinct, "query", "query_id", "vector", start=0)
-    sizes = union_all([vectors, distinct]).agg(F.max(F.size("vector")), F.count("query_id"))
-    widest, n_queries = sizes.first()
-    width = widest or 1
+    border = F.coalesce(F.percentile_approx("length", 1 - _LEADING_SHARE), F.lit(0.0))
+    sizes = F.max(F.size("vector")), F.count("query_id"), border
+    widest, n_queries, long_from = union_all([vectors, distinct]).agg(*sizes).first()
+    width, is_long = widest or 1, F.col("length") > long_from
+    bands = [vectors.where(is_long), vectors.where(~is_long)]
     rotation, n_rows = _singular_vectors(vectors, width), max(block_values // max(width, k), 1)
     blocks = (
         numbered.where(F.col("query").between(first, first + n_rows - 1))
         for first in range(0, max(n_queries, 1), n_rows)
     )
-    return union_all([_answer(block.toArrow(), vectors, rotation, k, n_rows) for block in blocks])
+    return union_all([_answer(block, bands, rotation, k, n_rows) for block in blocks])
+
+
+def _length() -> Column:
+    squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    return F.sqrt(squared).alias("length")
 
 
 def _singular_vectors(vectors: DataFrame, width: int) -> np.ndarray:
@@ -73,34 +88,55 @@ def _singular_vectors(vectors: DataFrame, width: int) -> np.ndarray:
             gram += matrix.T @ matrix
         yield pa.record_batch({"cell": np.arange(gram.size), "value": gram.ravel()})
 
-    partial = vectors.select("vector").mapInArrow(gram_task, "cell bigint, value double")
-    cells, values = partial.groupBy("cell").sum("value").toArrow().columns
+    grams = vectors.select("vector").mapInArrow(gram_task, "cell bigint, value double")
+    cells, values = grams.groupBy("cell").sum("value").toArrow().columns
     gram = np.bincount(cells.to_numpy(), values.to_numpy(), width**2).reshape(width, width)
     return np.linalg.eigh(gram).eigenvectors[:, ::-1].copy()
 
 
 def _answer(
-    block: pa.Table, vectors: DataFrame, rotation: np.ndarray, k: int, shard_rows: int
+    queries: DataFrame, bands: list[DataFrame], rotation: np.ndarray, k: int, shard_rows: int
 ) -> DataFrame:
-    """Store the answers to one block of queries, and release its broadcast."""
-    shared = vectors.sparkSession.sparkContext.broadcast(block)
-
-    def search_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, asked, numbers = (column.combine_chunks() for column in shared.value.columns)
-        search = Search(ids.to_numpy(), as_matrix(asked, len(rotation)), rotation, k)
-        for shard in regroup(batches, shard_rows):
-            search.visit(shard["vec_id"].to_numpy(), as_matrix(shard["vector"], len(rotation)))
-        rows, _ = found = np.nonzero(search.scores > _NO_SCORE)
-        columns = [numbers.take(rows), ids.take(rows), search.found[found], search.scores[found]]
-        yield pa.record_batch(columns, ["query", "query_id", "vec_id", "score"])
-
-    schema = "query bigint, query_id bigint, vec_id bigint, score bigint"
-    finalists = vectors.mapInArrow(search_task, schema)
-    best = top_rows(finalists, [F.desc("score"), "vec_id"], k, per=["query"])
-    try:
-        return store(best.select("query_id", F.col("position").alias("rank"), "vec_id", "score"))
-    finally:
-        shared.destroy()
+    """Store the answers to one block of queries, from bands of ever shorter vectors."""
+    block = queries.select("query", "query_id", "vector", _length()).toArrow().sort_by("query")
+    floors, earlier = np.full(len(block), _NO_SCORE), []
+    for band in bands:
+        for best in earlier:
+            last = best.where(F.col("position") == k).select("query", "score").toArrow()
+            floors[np.searchsorted(block["query"], last["query"])] = last["score"]
+        shortest = _shortest_useful(floors, block["length"].to_numpy())
+        in_reach = band.where(F.col("length") >= shortest).select("vec_id", "vector")
+        shared = queries.sparkSession.sparkContext.broadcast((block, floors))
+        try:
+            task = partial(_search_task, shared, rotation, k, shard_rows)
+            finalists = union_all([in_reach.mapInArrow(task, _FINALIST), *earlier]).drop("position")
+            earlier = [store(top_rows(finalists, [F.desc("score"), "vec_id"], k, per=["query"]))]
+        finally:
+            shared.destroy()
+    return earlier[0].select("query_id", F.col("position").alias("rank"), "vec_id", "score")
+
+
+def _shortest_useful(floors: np.ndarray, lengths: np.ndarray) -> float:
+    """The length below which a vector reaches the floor of no query, given the queries' lengths."""
+    needed = np.divide(floors, lengths, out=np.zeros(len(floors)), where=floors > 0)
+    return float(needed.min(initial=np.inf)) * (1 - _SLACK)
+
+
+def _search_task(
+    shared: Broadcast,
+    rotation: np.ndarray,
+    k: int,
+    shard_rows: int,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    block, floors = shared.value
+    numbers, ids, asked, _ = (column.combine_chunks() for column in block.columns)
+    search = Search(ids.to_numpy(), as_matrix(asked, len(rotation)), rotation, k, floors)
+    for shard in regroup(batches, shard_rows):
+        search.visit(shard["vec_id"].to_numpy(), as_matrix(shard["vector"], len(rotation)))
+    rows, _ = found = np.nonzero(search.scores > _NO_SCORE)
+    columns = [numbers.take(rows), ids.take(rows), search.found[found], search.scores[found]]
+    yield pa.record_batch(columns, ["query", "query_id", "vec_id", "score"])
 
 
 class _Rotated(NamedTuple):
@@ -119,11 +155,20 @@ class _Rotated(NamedTuple):
 class Search:
     """The ``k`` best ``scores`` of some queries so far, and the ids that they were ``found`` at.
 
+    Scores below a query's floor, which ``k`` vectors elsewhere are known to reach, are left out.
     ``n_bounded`` and ``n_verified`` count the pairs that got a partial and a full product.
     """
 
-    def __init__(self, ids: np.ndarray, queries: np.ndarray, rotation: np.ndarray, k: int) -> None:
+    def __init__(
+        self,
+        ids: np.ndarray,
+        queries: np.ndarray,
+        rotation: np.ndarray,
+        k: int,
+        floors: np.ndarray | int = _NO_SCORE,
+    ) -> None:
         self._ids, self._queries, self._rotation, self._k = ids, queries, rotation, k
+        self._floors = np.broadcast_to(floors, len(ids))
         self._cuts = np.unique(-(-np.arange(1, _N_CUTS + 1) * len(rotation) // _N_CUTS))
         self._cut = 0
         self._lengths = np.linalg.norm(queries, axis=1)
@@ -138,7 +183,7 @@ class Search:
         while start < len(order):
             tile = order[start : start + min(start + self._k + 1, _TILE_VECTORS)]
             reach = self._lengths * np.linalg.norm(vectors[tile[0]])
-            bars = self.scores[:, -1] - _SLACK * reach
+            bars = np.maximum(self.scores[:, -1], self._floors) - _SLACK * reach
             active = np.flatnonzero(reach >= bars)
             if not len(active):
                 return
@@ -176,7 +221,8 @@ class Search:
         """Multiply pairs in full, and merge those that are good enough into the best."""
         self.n_verified += len(queries)
         scores = np.einsum("ij,ij->i", self._queries[queries], vectors)
-        good = (scores >= self.scores[queries, -1]) & (ids != self._ids[queries])
+        bars = np.maximum(self.scores[queries, -1], self._floors[queries])
+        good = (scores >= bars) & (ids != self._ids[queries])
         changed = np.unique(queries[good])
         owners = np.concatenate([np.repeat(changed, self._k), queries[good]])
         scores = np.concatenate([self.scores[changed].ravel(), scores[good]])
