@@ -5,9 +5,11 @@ import pyarrow as pa
 import pytest
 
 from tests.exact_maps import exact_affinities, exact_map, squared_distances, trustworthiness
+from tunemart.operators import embedding
 from tunemart.operators.embedding import Descent, embed_points, pulls
 from tunemart.operators.mesh import Census, Mesh
 from tunemart.operators.neighbours import as_rows, nearest_neighbours
+from tunemart.operators.parcels import deal, unpack
 from tunemart.plans.labelling.melody import map_neighbourhoods
 
 
@@ -86,3 +88,20 @@ def test_hardly_any_tracks(make, tempos):
     found = map_neighbourhoods(tracks, descent=Descent(sweeps=2)).collect()
     assert sorted(row.ordinal for row in found) == list(range(1, len(tempos) + 1))
     assert np.isfinite([row[1:] for row in found]).all()
+
+
+def test_links_never_become_rows_of_their_own(spark, monkeypatch, capsys):
+    store = embedding.as_result
+    monkeypatch.setattr(embedding, "as_result", lambda df: df.explain() or store(df))
+    rows = spark.createDataFrame(pa.table(dict(zip("kab", [np.arange(40), *blobs(40, 2).T]))))
+    assert embed_points(rows, "k", ["a", "b"], 5, 0, Descent(1, tile_points=10)).count() == 40
+    plans = capsys.readouterr().out
+    assert "Exchange" in plans and "Generate" not in plans
+
+
+def test_parcels_keep_every_record_and_bring_equal_keys_together():
+    keys = np.tile(np.arange(-300, 300) * 2**40, 2)
+    parcels = pa.table(deal(keys, keys, 7))["parcel"]
+    blocks = [unpack(parcels[at : at + 1], keys.dtype) for at in range(7)]
+    assert sorted(np.concatenate(blocks)) == sorted(keys)
+    assert sum(len(set(block)) for block in blocks) == 600 and max(map(len, blocks)) < 250
