@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 
 from tests.compare import assert_rows, run_sql
-from tunemart.operators import kmeans, passes, terms
+from tunemart.operators import kmeans, passes, terms, topics
+from tunemart.operators.points import SparsePoints
 from tunemart.plans.labelling import lyrics, melody, queries
 from tunemart.plans.labelling.jobs import label_track_delivery
 from tunemart.plans.labelling.labels import NO_LYRICS, label_tracks
@@ -248,3 +249,30 @@ def test_tracks_without_any_usable_values_are_still_labelled(make):
 def test_label_names_must_differ(make):
     with pytest.raises(ValueError, match="must differ"):
         label_tracks(make.table("raw_tracks"), make("word string", []), melody_names=["A", "A"])
+
+
+def sparse_rows(lengths, n_terms):
+    random = np.random.default_rng(0)
+    term_ids = [random.choice(n_terms, length, replace=False) for length in lengths]
+    return pa.record_batch({"term_ids": term_ids, "weights": list(map(random.random, lengths))})
+
+
+def test_sparse_points_meet_the_centres_of_all_starts_at_once():
+    points = SparsePoints.of(sparse_rows([1, 8, 9, 300, 33, 47, 48, 49] * 20, 300), 300)
+    runs = [np.random.default_rng(k).random((k, 300)) for k in (1, 4, 25)]
+    for centres, found in zip(runs, points.distances_to_each(runs), strict=True):
+        assert np.allclose(found, squared_distances(points.to_dense(), centres))
+
+
+def test_documents_fitted_in_groups_settle_as_each_would_alone():
+    batch = sparse_rows([0, 1, 8, 9, 200, 33, 47, 0, 48] * 3, 200)
+    affinities = np.random.default_rng(1).random((4, 200)) ** 4
+    found = topics._fit_mixtures(topics._grouped(batch, affinities), 4, len(batch))
+    for row, mixture in zip(batch.to_pylist(), found.T, strict=True):
+        after = np.ones(4)
+        for update in range(1, 101 if row["weights"] else 0):
+            parts = topics._geometric_means(after, 0)[:, None] * affinities[:, row["term_ids"]]
+            before, after = after, 0.25 + parts / parts.sum(axis=0) @ row["weights"]
+            if update % 4 == 0 and np.abs(after - before).mean() < 1e-3:
+                break
+        assert np.allclose(mixture, after, rtol=1e-9)
