@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.tables import settings
 from tunemart.cli import QUERIES
+from tunemart.operators import cells
 from tunemart.operators.joins import lookup
 from tunemart.plans.cleaning.duplicates import duplicate_audit
 from tunemart.plans.cube.allocation import allocate_song_streams
@@ -125,3 +126,15 @@ def test_undated_songs_are_left_in_the_scan(spark, awkward_dir, plan_of):
         plan = plan_of(QUERIES["artist_yearly_share"](spark, awkward_dir))
     scans = re.findall(r"FileScan.*song_fact.*", plan)
     assert scans and all("GreaterThan(date_id,0)" in scan for scan in scans)
+
+
+@pytest.mark.parametrize("tasks_per_core", [2, 4])
+def test_more_links_make_more_sorts_and_not_larger_ones(
+    spark, plan_of, monkeypatch, tasks_per_core
+):
+    monkeypatch.setattr(cells, "MAX_SORTED_ROWS", 100)
+    n_tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    links = spark.range(50 * n_tasks).selectExpr("id AS artist", "id % 2 AS a", "id % 3 AS b")
+    levels = cells.cube_levels(["a", "b"])
+    plan = plan_of(cells.total_once_per_cell(links, levels, [["artist"]], {"n": F.count("*")}))
+    assert re.search(rf"hashpartitioning\(artist#\w+, {n_tasks}\), REPARTITION_BY_NUM", plan)

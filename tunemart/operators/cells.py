@@ -17,6 +17,9 @@ from tunemart.functions.columns import named, sums
 
 Level = tuple[str, ...]
 
+# A task holds its rows once for each sort, and gets so few that they come to no more than this.
+MAX_SORTED_ROWS = 2_000_000
+
 
 def hierarchy_levels(path: Sequence[str]) -> list[Level]:
     """Every level of a hierarchy from its top down, without the grand total."""
@@ -54,13 +57,19 @@ def total_once_per_cell(
     Links are not copied to every level, which would multiply the shuffle. They are reduced to one
     row per entity and finest cell, so even the busiest entity has no more rows than the result.
     Sorting those rows shows at which levels each is its entity's first, and only the sums over
-    equal rows are then spread to these levels.
+    equal rows are then spread to these levels. The links are counted first, so that more of them
+    make more tasks and not larger sorts.
     """
     attributes = max(levels, key=len)
     finest = [[*entity, *attributes] for entity in entities]
     rows = links.groupingSets(finest, *chain(*entities), *attributes).agg(F.lit(0).alias("_at_0"))
-    own_rows = Window.partitionBy(*(key for key, *_ in entities))
-    for nest in _nests(level for level in levels if level != attributes):
+    keys = [key for key, *_ in entities]
+    if nests := _nests(level for level in levels if level != attributes):
+        n_sorted = links.count() * len(entities) * len(nests)
+        cores = links.sparkSession.sparkContext.defaultParallelism
+        rows = rows.repartition(max(cores, -(-n_sorted // MAX_SORTED_ROWS)), *keys)
+    own_rows = Window.partitionBy(*keys)
+    for nest in nests:
         in_order = own_rows.orderBy(*dict.fromkeys(chain(*nest, attributes[:1])))
         rows = rows.select("*", *(_mark_if_first(level, attributes, in_order) for level in nest))
 
