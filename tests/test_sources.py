@@ -283,3 +283,12 @@ def test_scratch_lies_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert scratch_location(spark).startswith(shared)
     assert scratch_location(spark) != scratch_location(spark)
+
+
+def test_measures_are_parsed_once_and_not_in_every_pass(spark, tmp_path, capsys):
+    written = [{"bpm": 120.5, "year": 2020}, {"bpm": "1,5", "year": "007"}, {"year": 10**14}]
+    numbered = [{"ordinal": at, **record} for at, record in enumerate(written)]
+    tracks = read_tracks(spark, write_file(tmp_path, "a.json", json.dumps(numbered)))
+    tracks.select("bpm", "year").explain()
+    assert "regexp" not in capsys.readouterr().out
+    assert_rows(tracks.select("bpm", "year"), [(120.5, 2020), (1.5, 7), (None, None)])
