@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows
 from tests.tables import settings
 from tests.test_sources import SPARK_ERRORS, write_file
+from tunemart.operators import joins
 from tunemart.plans.cleaning.jobs import clean_track_delivery, flatten_delivery, ingest_single_files
 from tunemart.plans.profiling.fields import profile_fields
 from tunemart.schemas import typed
@@ -30,7 +31,7 @@ from tunemart.sources.deliveries import (
     scan_tracks,
     write_tracks,
 )
-from tunemart.sources.positions import POSITION
+from tunemart.sources.positions import POSITION, number_in_files
 from tunemart.sources.store import current_folder
 from tunemart.sources.xml_files import read_xml_rows, write_xml_rows
 
@@ -289,3 +290,18 @@ def test_flattening_gives_every_leaf_and_the_same_records(spark, tmp_path):
     ]
     assert_rows(flatten_delivery(spark, delivery, f"{tmp_path}/out"), expected)
     assert lines_in(spark, f"{tmp_path}/out/records") == records
+
+
+@pytest.mark.parametrize("join", ["BroadcastHashJoin", "ShuffledHashJoin"])
+def test_a_split_file_is_cut_and_numbered_without_sorting_its_text(
+    spark, tmp_path, monkeypatch, capsys, join
+):
+    if join == "ShuffledHashJoin":
+        monkeypatch.setattr(joins, "_BROADCAST_ROWS", 1)
+    (tmp_path / "texts.csv").write_bytes(as_csv([text] for text in ["text", *TEXTS]).encode())
+    with splits_of(spark, 64), settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        numbered = number_in_files(scan_csv_rows(spark, str(tmp_path), typed("string", "text")))
+        numbered.explain()
+        assert_rows(numbered, enumerate(TEXTS, start=1))
+    plan = capsys.readouterr().out
+    assert join in plan and "Sort" not in plan
